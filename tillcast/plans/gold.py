@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.times import day_in_zone
 from tillcast.plans.sales import typed_sales
+from tillcast.plans.sales_files import ingest_sales
 from tillcast.plans.silver import STORE_DAY, observations
 from tillcast.schemas import SALES_COLUMNS
 from tillcast.sources import storage
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 SALE_MEASURES = ["product_name", "units_sold", "sales_amount"]
 WEATHER_MEASURES = ["temperature_celsius", "humidity_percent", "weather_condition", "weather_description"]
 
+_FINISHED_RUNS = "state/finished_gold_runs"
+
 
 def project_gold(pairs: DataFrame, *carried: str) -> DataFrame:
     """Gold's ten columns, and any ``carried`` ones. ``sale_date`` keeps the day inside the files."""
@@ -78,6 +81,11 @@ def same_folder_pairs(sales: DataFrame, silver: DataFrame, how: str = "inner") -
     return sales.join(observations(silver).withColumnRenamed("filed_on", "date_key"), ["date_key", *STORE_DAY], how)
 
 
+def _pending_runs(lake: Lake, days: Collection[date], redo: bool) -> list[date]:
+    finished = [] if redo else storage.matches(lake.spark, lake.path(_FINISHED_RUNS), "*")
+    return sorted(set(days) - set(map(date.fromisoformat, finished)))
+
+
 def write_daily_runs(
     lake: Lake,
     raw_sales: DataFrame,
@@ -92,21 +100,23 @@ def write_daily_runs(
     another day without erasing that day, and repeating it changes nothing. Runs that gave rows are marked as
     finished and skipped unless ``redo``. A backfill does many runs in one job, with the folder as a join key.
     """
-    markers = storage.join(lake.gold.root, "_finished_runs")
-    finished = set() if redo else set(storage.matches(lake.spark, markers, "*"))
-    pending = sorted(day for day in set(days) if day.isoformat() not in finished)
+    pending = _pending_runs(lake, days, redo)
     for group in batched(pending, days_per_job):
         in_group = F.col("date_key").isin(*group)
         pairs = same_folder_pairs(typed_sales(raw_sales.where(in_group)), silver.where(in_group))
         rows = project_gold(pairs.withColumnRenamed("date_key", "run_date"), "run_date")
         written = lake.gold.replace_slices(rows, "run_date", group)
-        storage.touch(lake.spark, {storage.join(markers, folder.rpartition("=")[2]) for folder in written.folders})
+        storage.touch(lake.spark, {lake.path(_FINISHED_RUNS, folder.rpartition("=")[2]) for folder in written.folders})
         log.info("Runs from %s to %s wrote %d gold rows.", group[0], group[-1], written.n_rows)
     return pending
 
 
-def run_gold_daily(lake: Lake, days: Collection[date] | None = None, redo: bool = False) -> list[date]:
-    """``write_daily_runs`` on the lake's own folders of ``days``, today by default."""
-    days = [date.today()] if days is None else days
+def run_gold_daily(lake: Lake, days: Collection[date] | None = None, redo: bool = False, strict: bool = True) -> list[date]:
+    """``write_daily_runs`` from the landed sales files and the silver weather of ``days``, today by default.
+
+    A sales file with a wrong header fails the run; without ``strict`` it is set aside instead.
+    """
+    days = _pending_runs(lake, [date.today()] if days is None else days, redo)
+    ingest_sales(lake, days, strict)
     sales = lake.ingested_sales.read(days).select(*SALES_COLUMNS, "date_key")
     return write_daily_runs(lake, sales, lake.silver_weather.read(days), days, redo)

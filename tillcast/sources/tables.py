@@ -8,7 +8,7 @@ from tillcast import schemas
 from tillcast.operators.columns import require_columns
 from tillcast.sources import storage
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     "raw_sales": schemas.RAW_SALES,
     "raw_weather": schemas.RAW_WEATHER,
     "weather_replies": schemas.WEATHER_REPLIES,
@@ -33,11 +33,11 @@ class Tables:
         path = storage.join(self.folder, f"{name}.parquet")
         if name == "raw_sales":
             require_columns(self.spark.read.parquet(path), schemas.SALES_COLUMNS, ignoring=["date_key"])
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first, including files that are added later."""
-        reader = self.spark.readStream.schema(_SCHEMAS[name])
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a single file only when it is named by a pattern.
