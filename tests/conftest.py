@@ -2,10 +2,12 @@ import uuid
 
 import pytest
 
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tillcast.session import build_session
 from tillcast.sources.database import Database
 from tillcast.sources.lake import Lake
 from tillcast.sources.serving import ServingTable
+from tillcast.sources.weather_service import URL_VARIABLE
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory):
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(autouse=True)
+def no_live_service(monkeypatch):
+    monkeypatch.delenv(URL_VARIABLE, raising=False)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "the lake"))

@@ -111,7 +111,9 @@ def _sort_key(row: tuple) -> tuple:
 
 
 def _close(a: object, b: object) -> bool:
-    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-10))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-10) or (math.isnan(a) and math.isnan(b))
+    return a == b
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
