@@ -39,6 +39,15 @@ def test_the_sales_table_follows_its_files_and_keeps_what_vanished(spark, lake,
     assert (columns["units"], columns["till"]) == (("double", None), ("bigint", "deprecated"))
 
 
+def test_a_table_over_another_folder_is_left_alone(spark, lake, prefix, tmp_path):
+    other = Lake(spark, str(tmp_path / "other"))
+    for root in (lake.root, other.root):
+        write_tree(root, {FIRST: "id\n1"})
+    crawl_sales(lake, prefix)
+    with pytest.raises(ValueError, match="exists"):
+        crawl_sales(other, prefix)
+
+
 @pytest.mark.parametrize("packed", [False, True], ids=["loose", "packed"])
 def test_the_weather_table_is_nested_and_marks_vanished_fields_and_days(spark, lake, prefix, packed):
     lake, inside = Lake(spark, lake.root, packed), "document." if packed else ""

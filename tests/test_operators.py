@@ -52,9 +52,10 @@ def test_numbering_in_order_with_a_mass_of_identical_rows(spark):
     assert_rows(number_rows_in_order(rows, "place", ["value"]), zip(sorted(values), range(1, 1001)))
 
 
-def test_numbering_within_groups_has_no_gaps(spark):
-    numbered = number_rows(spark.range(0, 100, numPartitions=6).withColumn("group", F.col("id") % 3), "place", ["group"])
-    assert_rows(numbered.drop("id"), [(number % 3, number // 3 + 1) for number in range(100)])
+def test_numbering_in_place_passes_over_empty_partitions(spark):
+    kept = [*range(30, 40), *range(85, 100)]
+    numbered = number_rows(spark.range(0, 100, numPartitions=6).where(F.col("id").isin(kept)), "place")
+    assert_rows(numbered, zip(kept, range(1, 26)))
     assert number_rows(spark.range(0), "place").isEmpty()
 
 

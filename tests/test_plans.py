@@ -52,8 +52,10 @@ def test_the_weather_joins_split_a_hot_store(as_if_large, hot_store, join):
     assert "skew=true" in final_plan(join(*hot_store))
 
 
-def test_a_large_gold_day_is_written_by_many_tasks(as_if_large, hot_store, lake):
-    lake.gold.replace(gold_rows(*hot_store))
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_large_gold_day_is_written_by_many_tasks(spark, as_if_large, hot_store, lake, adaptive):
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        lake.gold.replace(gold_rows(*hot_store))
     assert len(lake.gold.read().inputFiles()) >= 8
 
 

@@ -67,8 +67,7 @@ def share_moments(sales: DataFrame, item: str, store_days: DataFrame, readings:
     """The moments of each non-null ``item`` of dated ``sales``, over the store-days that have all ``readings``."""
     days = _days_with(store_days, readings)
     n_days, means, scatter = _reading_moments(days, readings)
-    # Grouping after the join reuses its shuffle, whose hot partitions adaptive execution splits.
-    sold = sales.where(F.col(item).isNotNull()).join(days, STORE_DAY).groupBy(item, *days.columns).count()
+    sold = sales.where(F.col(item).isNotNull()).groupBy(*STORE_DAY, item).count().join(days, STORE_DAY)
 
     share, n_selling = F.col("count") / F.col("n_sales"), F.count("*")
     between_selling_and_idle = F.avg(share) ** 2 * n_selling * (1 - n_selling / n_days)

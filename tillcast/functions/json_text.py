@@ -14,9 +14,13 @@ def parse_framed(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
-def unframe(framed: Column) -> Column:
-    """The variant inside ``parse_framed``; null unless the text was exactly one valid JSON value."""
-    return F.when(F.try_variant_get(framed, "$[1]", "string") == _END_MARK, F.try_variant_get(framed, "$[0]", "variant"))
+def unframe(framed: Column, as_type: str = "variant") -> Column:
+    """The value inside ``parse_framed``; null unless the text was exactly one valid JSON value.
+
+    Where a part of the value does not fit ``as_type``, only that part is null.
+    """
+    is_whole = F.try_variant_get(framed, "$[1]", "string") == _END_MARK
+    return F.when(is_whole, F.try_variant_get(framed, "$[0]", as_type))
 
 
 def json_field(value: Column, key: str) -> Column:

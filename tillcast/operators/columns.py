@@ -50,6 +50,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` parsed as a variant; null unless it is exactly one valid JSON value of any shape."""
-    return with_column_once(rows, name, parse_framed(text)).withColumn(name, unframe(F.col(name)))
+def with_json(rows: DataFrame, name: str, text: Column, as_type: str = "variant") -> DataFrame:
+    """Add ``text`` parsed into ``as_type``; null unless it is exactly one valid JSON value."""
+    return with_column_once(rows, name, parse_framed(text)).withColumn(name, unframe(F.col(name), as_type))

@@ -1,38 +1,36 @@
 """Gap-free row numbers and running totals without sending the table through one task.
 
-Rows are written once with the partition that they fell in. Each partition's total, accumulated over the
-partitions before it, is then the offset for its rows. Only those totals, one per task, meet in one place.
+Rows are written once with the partition that they fell in. The total of the partitions before a row's own is
+then its offset. Only those totals, one number per task, leave the executors.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.keyed import join_summary
 from tillcast.scratch import materialize
 
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+_ROWS_PER_PARTITION = 1 << 33
+_WHOLE_NUMBER = "decimal(38,0)"
 
-def _partition_offsets(totals: DataFrame, within: Sequence[str]) -> DataFrame:
-    # Without ``within`` the window spans all totals, whose number is that of the tasks.
-    so_far = Window.partitionBy(*within).orderBy("_partition").rowsBetween(Window.unboundedPreceding, 0)
-    return totals.withColumn("_offset", F.sum("_total").over(so_far) - F.col("_total")).drop("_total")
 
+def _offset(placed: DataFrame, total: Column, data_type: str) -> Column:
+    """For each row, the sum of the aggregate ``total`` over all partitions before its own."""
+    totals = dict(placed.groupBy("_partition").agg(total).collect())
+    in_order = (int(totals.get(partition, 0)) for partition in range(max(totals, default=0)))
+    offsets = F.from_json(F.lit(str(list(accumulate(in_order, initial=0)))), f"array<{data_type}>")
+    return F.get(offsets, "_partition")
 
-def number_rows(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number rows 1, 2, ... in their current order, restarting for each non-null value of ``within``.
 
-    The rows are not shuffled, and the numbers stay the same however often the result is read.
-    """
-    if within:
-        rows = rows.sortWithinPartitions(*within)
-    places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows 1, 2, ... in their current order, without a shuffle. Every read gives the same numbers."""
+    places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % _ROWS_PER_PARTITION}
     placed = materialize(rows.withColumns(places), "numbered")
-    keys = [*within, "_partition"]
-    totals = placed.groupBy(*keys).agg(F.count("*").alias("_total"), F.min("_place").alias("_first_place"))
-    offsets = materialize(_partition_offsets(totals, within), "offsets")
-    number = F.col("_offset") + F.col("_place") - F.col("_first_place") + 1
-    return placed.join(offsets, keys).select(*rows.columns, number.alias(name))
+    number = _offset(placed, F.count("*"), "bigint") + F.col("_place") + 1
+    return placed.select(*rows.columns, number.alias(name))
 
 
 def number_rows_in_order(rows: DataFrame, name: str, order_by: Sequence[Column | str]) -> DataFrame:
@@ -43,10 +41,8 @@ def number_rows_in_order(rows: DataFrame, name: str, order_by: Sequence[Column |
 
 
 def running_total(rows: DataFrame, name: str, value: str, order_by: str) -> DataFrame:
-    """Add the sum of ``value`` over all rows up to and including this one, by the unique column ``order_by``."""
-    ranged = rows.repartitionByRange(order_by).withColumn("_partition", F.spark_partition_id())
-    placed = materialize(ranged, "ranged")
-    offsets = _partition_offsets(placed.groupBy("_partition").agg(F.sum(value).alias("_total")), ())
+    """Add the exact sum of the whole numbers in ``value`` up to and including each row, by the unique ``order_by``."""
+    placed = materialize(rows.repartitionByRange(order_by).withColumn("_partition", F.spark_partition_id()), "ranged")
     so_far = Window.partitionBy("_partition").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_offset") + F.sum(value).over(so_far)
-    return join_summary(placed, offsets, "_partition").select(*rows.columns, total.alias(name))
+    total = _offset(placed, F.sum(value), _WHOLE_NUMBER) + F.sum(value).over(so_far)
+    return placed.select(*rows.columns, total.alias(name))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.plans.gold import write_gold
 from tillcast.plans.silver import flatten_documents
+from tillcast.scratch import materialize
 from tillcast.sources.lake import Lake
 from tillcast.sources.tables import Tables
 
@@ -17,5 +18,6 @@ def sales_and_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     """A temporary lake whose gold layer is built from all of the tables' history."""
     lake = Lake.temporary(spark)
-    write_gold(lake, *sales_and_silver(spark, data_dir))
+    raw_sales, silver = sales_and_silver(spark, data_dir)
+    write_gold(lake, raw_sales, materialize(silver, "silver"))
     return lake

@@ -28,7 +28,7 @@ _MERGED_FOLDERS = "batch_id bigint, sales_folders array<date>, weather_folders a
 
 def _store_batch(table: PartitionedTable, rows: DataFrame, batch_id: int) -> list[str]:
     """Keep a batch's rows under their own days, and return those days."""
-    written = table.replace_slices(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id", [batch_id])
+    written = table.write_batch(rows, batch_id)
     return [folder.split("/")[0].removeprefix("day=") for folder in written.folders]
 
 
@@ -52,7 +52,7 @@ def add_arrivals(lake: Lake, batch_id: int, raw_sales: DataFrame, silver: DataFr
         earlier_sales = sales.read(weather_days).where(batch < batch_id).drop("batch_id")
         new_weather = weather.read(weather_days).where(batch == batch_id).drop("batch_id")
         pairs = pairs.unionByName(earlier_sales.join(new_weather, STORE_DAY))
-    written = lake.gold.replace_slices(project_gold(pairs).withColumn("batch_id", F.lit(batch_id)), "batch_id", [batch_id])
+    written = lake.gold.write_batch(project_gold(pairs), batch_id)
     log.info("Batch %d added %d rows to %d gold days.", batch_id, written.n_rows, len(written.folders))
     return pairs
 

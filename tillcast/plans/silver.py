@@ -25,8 +25,8 @@ def flatten_documents(documents: DataFrame, *carried: str) -> DataFrame:
     Numbers may come quoted. A missing or bad field nulls only its own column, and a body that is not a JSON
     object keeps its row with all readings null. Of several conditions the first counts.
     """
-    parsed = with_json(documents, "parsed", F.col("body"))
-    typed = with_column_once(parsed, "document", F.try_variant_get("parsed", "$", schemas.WEATHER_DOCUMENT))
+    parsed = with_json(documents, "parsed", F.col("body"), schemas.WEATHER_DOCUMENT)
+    typed = with_column_once(parsed, "document", F.col("parsed"))
     timed = with_column_once(typed, "epoch", json_integer(F.col("document.dt")))
     condition = F.get("document.weather", 0)
     return timed.select(

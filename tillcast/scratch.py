@@ -48,13 +48,13 @@ def scratch_scope() -> Iterator[None]:
             filesystem.cancelDeleteOnExit(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` once and read them back.
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` once and read them back, in their own session or in ``spark``.
 
     This cuts lineage, freezes side effects and random values, and shows the planner the table's true
     size, so that Spark broadcasts it only while it is under ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_dir(spark, label)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

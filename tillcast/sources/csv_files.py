@@ -20,6 +20,9 @@ from tillcast.sources.partitioned import PartitionedTable
 
 LARGE_FILE_BYTES = 4 << 20
 
+# Spark's CSV parser sets up its buffer anew for every file; the default megabyte costs more than a small file does.
+_PARSER_BUFFER = 1 << 14
+
 # Unicode sets these two code points aside, so they can stand in for CSV syntax that is to be switched off.
 _NONCHARACTERS = ("\uffff", "\ufffe")
 
@@ -87,6 +90,7 @@ class CsvFiles:
             escape=quote,
             columnNameOfCorruptRecord="whole_line",
             recursiveFileLookup=True,
+            inputBufferSize=_PARSER_BUFFER,
         )
         after_root = F.lit(len(storage.qualified(spark, root)) + 2)
         lines = reader.csv([storage.join(root, folder) for folder in folders]).select(

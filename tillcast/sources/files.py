@@ -32,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CHUNK_BYTES = 1 << 20
 _PEEK_BYTES = 1 << 12
 _REMOTE_THREADS = 16
+_PARTIAL_PREFIX = ".partial-"
 # An optional UTF-8 byte order mark and any empty lines, then the line itself and its end.
 _FIRST_LINE = re.compile(rb"(?:\xef\xbb\xbf)?(?:\r?\n)*([^\n]*)(\n?)")
 
@@ -85,7 +86,8 @@ class _Folder:
     def names(self, subfolder: str) -> Iterator[str]:
         filesystem, path = self._locate(subfolder)
         entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
-        return (entry.path[len(self._opened[1]) + 1 :] for entry in entries if entry.is_file)
+        complete = (entry for entry in entries if entry.is_file and not entry.base_name.startswith(_PARTIAL_PREFIX))
+        return (entry.path[len(self._opened[1]) + 1 :] for entry in complete)
 
     def chunks(self, name: str, size: int = _CHUNK_BYTES) -> Iterator[bytes]:
         filesystem, path = self._locate(name)
@@ -97,7 +99,7 @@ class _Folder:
         """Write under a hidden name and then rename, so that no reader ever sees half a file."""
         filesystem, path = self._locate(name)
         parent = path.rpartition("/")[0]
-        partial = f"{parent}/.{uuid.uuid4().hex}.partial"
+        partial = f"{parent}/{_PARTIAL_PREFIX}{uuid.uuid4().hex}"
         filesystem.create_dir(parent)
         with filesystem.open_output_stream(partial, compression=None) as stream:
             for chunk in chunks:

@@ -8,7 +8,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,18 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*columns).where(F.lit(False))
 
 
+def _balanced(rows: DataFrame, layout: list[str]) -> DataFrame:
+    """Pack small partitions together and split large ones, so that files have an even size."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", *layout)
+    return rows.repartitionByRange(*layout, F.xxhash64(*rows.columns))
+
+
+def _folder_of_row(layout: list[str]) -> Column:
+    values = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in layout}
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+
+
 @dataclass(frozen=True)
 class Written:
     """What a write produced: its number of rows and its folders, relative to the table's root."""
@@ -98,6 +110,13 @@ class PartitionedTable:
         self._blank(before - written.folders, [self.column, slice_column])
         return written
 
+    def write_batch(self, rows: DataFrame, batch_id: int) -> Written:
+        """Add a numbered batch of rows under ``batch_id``. Writing the batch again replaces it."""
+        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if self.column == "batch_id":
+            return self.replace(tagged)
+        return self.replace_slices(tagged, "batch_id", [batch_id])
+
     def merge(self, updates: DataFrame, keys: Sequence[str], newest: Sequence[str] = ()) -> None:
         """Upsert by ``keys``, which include the partition column, rewriting only the partitions touched.
 
@@ -134,11 +153,10 @@ class PartitionedTable:
                 storage.touch(self.spark, [storage.join(redo, "_APPLIED")])
 
     def _write(self, rows: DataFrame, layout: list[str], mode: str) -> Written:
-        names = (F.concat(F.lit(f"{name}="), F.ifnull(F.col(name).cast("string"), F.lit(_NULL_FOLDER))) for name in layout)
         seen = Observation()
-        # Rebalancing packs small partitions together and splits large ones, so files have an even size.
-        balanced = rows.select(*dict.fromkeys(self.columns + layout)).hint("rebalance", *layout)
-        watched = balanced.observe(seen, F.count("*").alias("n_rows"), F.collect_set(F.concat_ws("/", *names)).alias("folders"))
+        watched = _balanced(rows.select(*dict.fromkeys(self.columns + layout)), layout).observe(
+            seen, F.count("*").alias("n_rows"), F.collect_set(_folder_of_row(layout)).alias("folders")
+        )
         writer = self._encode(watched).write.partitionBy(*layout).mode(mode).option("partitionOverwriteMode", "dynamic")
         self._save(writer, self.root)
         return Written(seen.get["n_rows"], frozenset(seen.get["folders"]))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillcast import schemas
 from tillcast.operators.columns import require_columns
@@ -20,6 +21,10 @@ TABLE_SCHEMAS = {
     "served_facts": schemas.SERVED_FACTS,
 }
 
+# These hold text that compresses very well and is slow to parse.
+_TEXT_TABLES = {"raw_weather": ["date_key", "store_id"], "weather_replies": ["reply_id"], "lake_files": ["object_key"]}
+_SPREAD_BYTES = range(256 << 10, 128 << 20)
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -29,11 +34,13 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        """A whole table. Sales must have their seven columns: a declared schema would hide a missing one."""
-        path = storage.join(self.folder, f"{name}.parquet")
+        """A whole table."""
         if name == "raw_sales":
-            require_columns(self.spark.read.parquet(path), schemas.SALES_COLUMNS, ignoring=["date_key"])
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+            # Reading with the declared schema would hide a missing or an extra column.
+            stored = self.spark.read.parquet(self._path(name))
+            require_columns(stored, schemas.SALES_COLUMNS, ignoring=["date_key"])
+            return stored.to(StructType.fromDDL(schemas.RAW_SALES))
+        return self._spread(name, self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name)))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first, including files that are added later."""
@@ -41,4 +48,17 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a single file only when it is named by a pattern.
-        return reader.parquet(storage.join(self.folder, f"{{{name}}}.parquet"))
+        return self._spread(name, reader.parquet(self._path(f"{{{name}}}")))
+
+    def _path(self, name: str) -> str:
+        return storage.join(self.folder, f"{name}.parquet")
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Spread a text table over all cores if it is a single file that Spark would give to a task or two."""
+        if name not in _TEXT_TABLES:
+            return rows
+        filesystem, path = storage.resolve(self.spark, self._path(name))
+        status = filesystem.getFileStatus(path)
+        if not status.isFile() or status.getLen() not in _SPREAD_BYTES:
+            return rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *_TEXT_TABLES[name])

@@ -8,13 +8,12 @@ from tillcast.functions.keys import SALES_FOLDER
 from tillcast.functions.numbers import parse_money
 from tillcast.operators.columns import union_all
 from tillcast.plans.late_arrivals import add_arrivals
-from tillcast.plans.sales_files import accepted_records, has_sales_header, quarantined, sales_files_among
+from tillcast.plans.sales_files import accepted, has_sales_header, quarantined, sales_files_among, sales_records
 from tillcast.plans.silver import flatten_documents
 from tillcast.plans.weather_collection import DOCUMENT_KEY, with_reply_class
 from tillcast.schemas import MONEY_TOTAL, SALES_COLUMNS
 from tillcast.scratch import cached
 from tillcast.sources import storage
-from tillcast.sources.csv_files import CsvFiles
 from tillcast.sources.lake import Lake
 from tillcast.streaming.runner import run_stream
 
@@ -29,14 +28,15 @@ def landed_sales_stream(lake: Lake, files_per_batch: int = 100_000) -> DataFrame
     return landed.select(F.substr("path", after_root).alias("object_key"), F.col("content").cast("string"))
 
 
-def file_ledger(files: CsvFiles) -> DataFrame:
+def _file_ledger(headers: DataFrame, records: DataFrame) -> DataFrame:
     """One row per sales file: LOADED or REFUSED, its sound and broken records, and its revenue."""
-    sound = ~F.col("is_broken")
-    amount = parse_money(F.get("fields", SALES_COLUMNS.index("sales_amount")))
-    totals = files.records.where(has_sales_header()).groupBy("object_key").agg(
-        F.count_if(sound).alias("n_rows"), F.count_if(~sound).alias("n_broken"), F.sum(F.when(sound, amount)).alias("revenue")
+    is_sound = F.col("broken_line").isNull()
+    totals = records.groupBy("object_key").agg(
+        F.count_if(is_sound).alias("n_rows"),
+        F.count_if(~is_sound).alias("n_broken"),
+        F.sum(F.when(is_sound, parse_money(F.col("sales_amount")))).alias("revenue"),
     )
-    statuses = files.headers.select("object_key", F.when(has_sales_header(), "LOADED").otherwise("REFUSED").alias("status"))
+    statuses = headers.select("object_key", F.when(has_sales_header(), "LOADED").otherwise("REFUSED").alias("status"))
     return statuses.join(totals, "object_key", "left").fillna(0, ["n_rows", "n_broken"])
 
 
@@ -45,12 +45,11 @@ def ingest_files(lake: Lake, landed: DataFrame, every: str | None = None) -> Dat
     ledger = lake.table("state/ingested_files", _FILE_LEDGER, "batch_id")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        files, this_batch = sales_files_among(batch), F.lit(batch_id)
-        with cached(files.headers) as headers, cached(files.records.where(has_sales_header())) as records:
-            parsed = CsvFiles(headers, records)
-            lake.ingested_sales.replace_slices(accepted_records(parsed).withColumn("batch_id", this_batch), "batch_id", [batch_id])
-            lake.file_quarantine.replace_slices(quarantined(parsed).withColumn("batch_id", this_batch), "batch_id", [batch_id])
-            ledger.replace(file_ledger(parsed).withColumn("batch_id", this_batch))
+        files = sales_files_among(batch)
+        with cached(files.headers) as headers, cached(sales_records(files)) as records:
+            lake.ingested_sales.write_batch(accepted(records), batch_id)
+            lake.file_quarantine.write_batch(quarantined(headers, records), batch_id)
+            ledger.write_batch(_file_ledger(headers, records), batch_id)
 
     run_stream(landed, load, lake.checkpoint("ingest_files"), every=every)
     return ledger.read().drop("batch_id")
@@ -65,7 +64,7 @@ def upsert_silver(lake: Lake, replies: DataFrame, every: str | None = None) -> D
         is_good = F.col("reply_class") == "GOOD"
         with cached(batch):
             silver.merge(flatten_documents(batch.where(is_good), "reply_id"), DOCUMENT_KEY, newest=["reply_id"])
-            errors.replace(batch.where(~is_good).withColumn("batch_id", F.lit(batch_id)))
+            errors.write_batch(batch.where(~is_good), batch_id)
 
     run_stream(with_reply_class(replies), upsert, lake.checkpoint("silver_weather"), every=every)
     return silver.read()

@@ -26,7 +26,8 @@ def _keep_current(lake: Lake, name: str, aggregate: DataFrame, partition: str, k
     table = lake.table(f"running/{name}", aggregate.schema.toNullable().toDDL(), partition)
 
     def upsert(changed: DataFrame, _: int) -> None:
-        table.merge(materialize(changed, name), [partition, *keys])
+        # A stateful stream's own session has adaptive execution off, so the merge runs in the lake's.
+        table.merge(materialize(changed, name, lake.spark), [partition, *keys])
 
     run_stream(aggregate, upsert, lake.checkpoint(name), "update", every)
     return table.read()
@@ -77,9 +78,5 @@ def keep_first_notices(lake: Lake, messages: DataFrame, every: str | None = None
     # On its own, dropDuplicates would keep any one of a request's messages that share a batch.
     earliest = messages.groupBy("request_id").agg(F.min(F.struct("message_id", "published_at", "body")).alias("first"))
     firsts = earliest.select("request_id", "first.*").dropDuplicates(["request_id"])
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        passed.replace(batch.withColumn("batch_id", F.lit(batch_id)))
-
-    run_stream(firsts, append, lake.checkpoint("first_notices"), "update", every)
+    run_stream(firsts, passed.write_batch, lake.checkpoint("first_notices"), "update", every)
     return passed.read().select(*firsts.columns)
