@@ -9,6 +9,7 @@ SECONDS_PER_DAY = 86_400
 
 _SALE_TIME = r"\A(?!0000)\d{8} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_COMPACT_DATE = r"\A(?!0000)\d{8}\z"
 _MILLISECONDS_ABOVE = 10**12
 _TIMESTAMP_LIMIT_SECONDS = 9 * 10**12
 
@@ -24,7 +25,7 @@ def _hyphenated(text: Column) -> Column:
 
 def parse_compact_date(text: Column) -> Column:
     """A real date written exactly as ``yyyyMMdd``, else null."""
-    return F.when(F.length(text) == 8, parse_iso_date(_hyphenated(text)))
+    return F.when(text.rlike(_COMPACT_DATE), _hyphenated(text).try_cast("date"))
 
 
 def parse_sale_day(text: Column) -> Column:

@@ -22,14 +22,18 @@ COORDINATES = ["latitude", "longitude"]
 LEAF_SPOTS = 48
 
 _AXES = ("x", "y", "z")
+_CELL = [f"cell_{axis}" for axis in _AXES]
 _SPLIT = 4
 _DEEPEST_LEVEL = 14
-# Box tests leave this much room for rounding, so that the great-circle distance decides every close case.
+# A patch's id holds its three cell indexes in 21 bits each, which is enough down to this radius.
+_PATCH_BASE = 1 << 21
+_LEAST_RADIUS_KM = 0.02
+# Straight-line tests leave this much room for rounding; the great-circle distance decides every close call.
 _SLACK_KM = 1e-9
 
 
 def _placed(spots: DataFrame) -> DataFrame:
-    return spots.withColumns(dict(zip(_AXES, cartesian_km(F.col("latitude"), F.col("longitude")))))
+    return spots.withColumns(dict(zip(_AXES, cartesian_km(F.col("latitude"), F.col("longitude")), strict=True)))
 
 
 def _length(components: Sequence[Column]) -> Column:
@@ -41,6 +45,8 @@ class _Grid:
     """Nested cells over ``targets``: spots with a ``weight`` and a ``label``, apart for each value of ``keys``."""
 
     def __init__(self, targets: DataFrame, keys: Sequence[str], radius_km: float, leaf_spots: int):
+        if radius_km < _LEAST_RADIUS_KM:
+            raise ValueError(f"The radius must be at least {_LEAST_RADIUS_KM} km.")
         self.targets = materialize(_placed(targets), "spots")
         self.keys = list(keys)
         self.radius_km = radius_km
@@ -48,44 +54,49 @@ class _Grid:
         self.top_side = 2 * (self.reach + _SLACK_KM)
         self.depth = self._first_level_without_crowding(leaf_spots)
 
-    def cell(self, level: int, position: Sequence[Column] | None = None) -> Column:
-        """The cell of a position. Scaling by a power of two is exact, so the levels nest exactly."""
-        position = position or [F.col(axis) for axis in _AXES]
-        indexes = (F.floor(value / self.top_side * float(_SPLIT**level)) for value in position)
-        return F.struct(*(index.alias(axis) for index, axis in zip(indexes, _AXES)))
+    def _indexes(self, level: int) -> list[Column]:
+        """A position's cell. Scaling by a power of two is exact, so the levels nest exactly."""
+        return [F.floor(F.col(axis) / self.top_side * float(_SPLIT**level)) for axis in _AXES]
+
+    def _cell(self, level: int, name: str = "cell") -> list[Column]:
+        return [index.alias(f"{name}_{axis}") for index, axis in zip(self._indexes(level), _AXES, strict=True)]
 
     def patch(self) -> Column:
-        """The cell of level 1. Its diagonal is shorter than the radius, so its spots all reach one another."""
-        return self.cell(1)
+        """The id of the cell of level 1. Its diagonal is shorter than the radius, so its spots reach one another."""
+        x, y, z = self._indexes(1)
+        return (x * _PATCH_BASE + y) * _PATCH_BASE + z
 
     def _first_level_without_crowding(self, leaf_spots: int) -> int:
         for level in range(_DEEPEST_LEVEL):
-            sizes = self.targets.groupBy(*self.keys, self.cell(level)).count()
+            sizes = self.targets.groupBy(*self.keys, *self._cell(level)).count()
             if sizes.where(F.col("count") > leaf_spots).isEmpty():
                 return level
         return _DEEPEST_LEVEL
 
+    def _join(self, frontier: DataFrame, contents: DataFrame) -> DataFrame:
+        # Each level multiplies the rows. Broadcasting would leave them all in the few tasks that read the probes.
+        return join_summary(frontier, contents.hint("shuffle_hash"), [*self.keys, *_CELL])
+
     def start(self, probes: DataFrame) -> DataFrame:
-        """Each probe with the top cells, eight at most, that its range can touch."""
-        for axis in _AXES:
+        """Each probe with the eight top cells that its range can touch."""
+        frontier = _placed(probes.select(*self.keys, *COORDINATES))
+        for axis, name in zip(_AXES, _CELL, strict=True):
             lowest = F.floor(F.col(axis) / self.top_side - 0.5)
-            probes = probes.withColumn(f"_{axis}", F.explode(F.array(lowest, lowest + 1)))
-        cell = F.struct(*(F.col(f"_{axis}").alias(axis) for axis in _AXES))
-        return probes.withColumn("cell", cell).drop(*(f"_{axis}" for axis in _AXES))
+            frontier = frontier.withColumn(name, F.explode(F.array(lowest, lowest + 1)))
+        return frontier
 
     def descend(self, frontier: DataFrame, level: int) -> DataFrame:
         """Swap each probe's cells for their children in range, with the ``nearest`` and ``farthest`` they can be."""
-        boxes = self.targets.groupBy(
-            *self.keys, self.cell(level - 1).alias("cell"), self.cell(level).alias("child"), self.patch().alias("other_patch")
-        ).agg(
+        boxes = self.targets.groupBy(*self.keys, *self._cell(level - 1), *self._cell(level, "child")).agg(
+            F.min(self.patch()).alias("other_patch"),
             F.sum("weight").alias("weight"),
             *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
             *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
         )
         gaps = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in _AXES]
-        children = join_summary(frontier, boxes, [*self.keys, "cell"]).withColumns(
+        children = self._join(frontier, boxes).withColumns(
             {
-                "cell": F.col("child"),
+                **{f"cell_{axis}": F.col(f"child_{axis}") for axis in _AXES},
                 "nearest": _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps]),
                 "farthest": _length([F.least(below, above) for below, above in gaps]),
             }
@@ -94,13 +105,19 @@ class _Grid:
 
     def measure(self, frontier: DataFrame) -> DataFrame:
         """Each probe with the targets of its bottom cells that are in range, and their ``distance_km``."""
-        others = [f"other_{name}" for name in COORDINATES]
-        leaves = self.targets.withColumnsRenamed(dict(zip(COORDINATES, others))).select(
-            *self.keys, *others, "weight", "label", self.cell(self.depth).alias("cell"), self.patch().alias("other_patch")
+        leaves = self.targets.select(
+            *self.keys,
+            *self._cell(self.depth),
+            *(F.col(name).alias(f"other_{name}") for name in (*COORDINATES, *_AXES)),
+            self.patch().alias("other_patch"),
+            "weight",
+            "label",
         )
-        distance = great_circle_km(*(F.col(name) for name in COORDINATES + others))
-        measured = frontier.join(leaves, [*self.keys, "cell"]).withColumn("distance_km", distance)
-        return measured.where(F.col("distance_km") <= self.radius_km)
+        chord = _length([F.col(axis) - F.col(f"other_{axis}") for axis in _AXES])
+        distance = great_circle_km(*map(F.col, COORDINATES), *(F.col(f"other_{name}") for name in COORDINATES))
+        is_close_call = F.abs(chord - self.reach) <= _SLACK_KM
+        in_range = F.when(is_close_call, distance <= self.radius_km).otherwise(chord < self.reach)
+        return self._join(frontier, leaves).where(in_range).withColumn("distance_km", distance)
 
 
 def nearest_within(
@@ -118,10 +135,11 @@ def nearest_within(
     identity = [*keys, *COORDINATES]
     labelled = targets.select(*identity, F.col(label).alias("label"), F.lit(1).alias("weight"))
     grid = _Grid(labelled, keys, radius_km, leaf_spots)
-    frontier = grid.start(_placed(probes.select(*identity)))
+    # Every box holds a target, so the winner is no farther than the far corner of any of them.
+    bound = F.min("farthest").over(Window.partitionBy(*identity))
+    frontier = grid.start(probes)
     for level in range(1, grid.depth + 1):
-        # Every box holds a target, so the winner is no farther than the far corner of any of them.
-        boxes = grid.descend(frontier, level).withColumn("bound", F.min("farthest").over(Window.partitionBy(*identity)))
+        boxes = grid.descend(frontier, level).withColumn("bound", bound)
         frontier = boxes.where(F.col("nearest") <= F.col("bound") + _SLACK_KM).select(*frontier.columns)
     best = F.min(F.struct("distance_km", F.col("label").alias(label)))
     return grid.measure(frontier).groupBy(*identity).agg(best.alias("best")).select(*identity, "best.*")
@@ -135,13 +153,13 @@ def weight_within(spots: DataFrame, weight: str, radius_km: float, leaf_spots: i
     """
     weighted = spots.select(*COORDINATES, F.col(weight).alias("weight"), F.lit(0).alias("label"))
     grid = _Grid(weighted, (), radius_km, leaf_spots)
-    frontier = grid.start(grid.targets.select(*COORDINATES, *_AXES))
-    reached = []
+    wholly_in_range = F.col("farthest") <= grid.reach - _SLACK_KM
+    frontier, reached = grid.start(grid.targets), []
     for level in range(1, grid.depth + 1):
         boxes = grid.descend(frontier, level)
-        wholly_in_range = F.col("farthest") <= grid.reach - _SLACK_KM
         reached.append(boxes.where(wholly_in_range))
         frontier = boxes.where(~wholly_in_range).select(*frontier.columns)
     reached.append(grid.measure(frontier))
-    hits = union_all(*(part.select(*COORDINATES, grid.patch().alias("patch"), "other_patch", "weight") for part in reached))
-    return hits.groupBy(*COORDINATES, "patch", "other_patch").agg(F.sum("weight").alias(weight))
+    hits = union_all(*(part.select(*COORDINATES, "other_patch", "weight") for part in reached))
+    totals = hits.groupBy(*COORDINATES, "other_patch").agg(F.sum("weight").alias(weight))
+    return _placed(totals).select(*COORDINATES, grid.patch().alias("patch"), "other_patch", weight)
