@@ -62,7 +62,9 @@ class _Builder(random.Random):
         records = [[*self.sale(folder), "7"][: len(header) - (self.random() < 0.1)] for _ in range(self.randint(0, 9))]
         text = io.StringIO()
         quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        csv.writer(text, lineterminator=self.choice(["\n", "\r\n", "\n\n"]), quoting=quoting).writerows([header, *records])
+        csv.writer(text, lineterminator=self.choice(["\n", "\r\n", "\n\n"]), quoting=quoting).writerows(
+            [header, *records]
+        )
         return self.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + self.choice([text.getvalue()] * 8 + [""])
 
     def raw_sales(self) -> list[tuple]:
@@ -70,7 +72,12 @@ class _Builder(random.Random):
         return rows + self.sample(rows, 40) + [rows[0]] * 300
 
     def raw_weather(self) -> list[tuple]:
-        return [(day, store, self.body(day)) for day in DAYS for store in [*STORES, "S98"] if store != "S3" and self.random() < 0.85]
+        return [
+            (day, store, self.body(day))
+            for day in DAYS
+            for store in [*STORES, "S98"]
+            if store != "S3" and self.random() < 0.85
+        ]
 
     def weather_replies(self) -> list[tuple]:
         calls = [(store, day) for day in DAYS[-3:] for store in [*STORES, "S98"] for _ in range(self.randint(0, 6))]
@@ -88,10 +95,22 @@ class _Builder(random.Random):
         ]
 
     def dim_store(self) -> list[tuple]:
-        spots = [(9.0, 108.0), (9.0, 108.0), (9.015, 108.0), (9.03, 108.001), (None, 108.0), (91.0, 108.0), (0.0, 179.995), (0.0, -179.995)]
+        spots = [
+            (9.0, 108.0),
+            (9.0, 108.0),
+            (9.015, 108.0),
+            (9.03, 108.001),
+            (None, 108.0),
+            (91.0, 108.0),
+            (0.0, 179.995),
+            (0.0, -179.995),
+        ]
         weights = [5.0, 0.0, None, -1.0, math.nan, math.inf, 1.0, 2.0]
         regions = ["North", "north", None, "North"] * 2
-        return [(store, "Town", None, *spot, *rest) for store, spot, *rest in zip(STORES, spots, regions, weights, strict=True)]
+        return [
+            (store, "Town", None, *spot, *rest)
+            for store, spot, *rest in zip(STORES, spots, regions, weights, strict=True)
+        ]
 
     def dim_product(self) -> list[tuple]:
         return [
@@ -102,7 +121,11 @@ class _Builder(random.Random):
         ]
 
     def source_files(self) -> list[tuple]:
-        files = {f"sales_transaction_data_{day:%Y%m%d}_{part}.csv": self.sales_file(day) for day in DAYS[-3:] for part in range(4)}
+        files = {
+            f"sales_transaction_data_{day:%Y%m%d}_{part}.csv": self.sales_file(day)
+            for day in DAYS[-3:]
+            for part in range(4)
+        }
         files |= {
             "dim_store.csv": "store_id,city,latitude,longitude,Region\nS1,Town,9,108,North\nS2,,x,,\nS7,New,1,2,\n,,,,",
             "dim_store_1.csv": "city,store_id\nNewer,S7",
@@ -114,7 +137,11 @@ class _Builder(random.Random):
         return [(name, _midnight(DAYS[-1]), content) for name, content in files.items()]
 
     def lake_files(self) -> list[tuple]:
-        keys = [(day, f"raw/sales/date_key={day}/sales_data_{day:%Y%m%d}_{part}.csv") for day in DAYS[-4:-1] for part in range(6)]
+        keys = [
+            (day, f"raw/sales/date_key={day}/sales_data_{day:%Y%m%d}_{part}.csv")
+            for day in DAYS[-4:-1]
+            for part in range(6)
+        ]
         files = {key: self.sales_file(day) for day, key in keys} | {"raw/master/a.csv": "", "raw/master/b.csv": ""}
         files["raw/sales/date_key=someday/copies/again.csv"] = files[keys[0][1]]
         return [(key, _midnight(self.choice(DAYS[:2])), content) for key, content in files.items()]
@@ -123,12 +150,25 @@ class _Builder(random.Random):
         days = [*map(str, DAYS[:8]), "2023-01-01", "2024-02-30", " 2024-03-01", 20240301, None, ["2024-03-01"]]
         bodies = [json.dumps({"status": self.choice(["READY", 1]), "layer": None, "date_key": day}) for day in days]
         texts = self.sample(bodies * 2 + NOT_WEATHER, 30)
-        return [(3 * number, f"r{self.randint(1, 25)}", _midnight(self.choice(DAYS)), text) for number, text in enumerate(texts)]
+        return [
+            (3 * number, f"r{self.randint(1, 25)}", _midnight(self.choice(DAYS)), text)
+            for number, text in enumerate(texts)
+        ]
 
     def served_facts(self) -> list[tuple]:
         days = [None, date(2024, 1, 1), DAYS[0], DAYS[-1]]
         return [
-            (7 * number, f"uid-{number}", _midnight(self.choice(DAYS[:2])), "S1", None, 1, self.choice([None, Decimal(5)]), *[None] * 4, self.choice(days))
+            (
+                7 * number,
+                f"uid-{number}",
+                _midnight(self.choice(DAYS[:2])),
+                "S1",
+                None,
+                1,
+                self.choice([None, Decimal(5)]),
+                *[None] * 4,
+                self.choice(days),
+            )
             for number in range(30)
         ]
 

@@ -38,7 +38,9 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
-def sale(store: str | None, day: int, folder: int | None = None, amount: str | None = "10.00", product: str = "Tea") -> tuple:
+def sale(
+    store: str | None, day: int, folder: int | None = None, amount: str | None = "10.00", product: str = "Tea"
+) -> tuple:
     """A raw sales row for noon on a day of March, in that day's folder unless another is given."""
     return ("TRX0000001", store, f"202403{day:02d} 12:00:00", "P001", product, "1", amount, march(folder or day))
 
@@ -47,7 +49,9 @@ def body(day: int, hour: int = 3, condition: str | None = "Rain", degrees: float
     """A weather document observed on a day of March, UTC."""
     observed = int(datetime(2024, 3, day, hour, tzinfo=UTC).timestamp())
     conditions = [{"main": condition, "description": f"{condition} sky"}] if condition else []
-    return json.dumps({"dt": observed, "main": {"temp": degrees, "humidity": humidity}, "wind": {"speed": 2}, "weather": conditions})
+    return json.dumps(
+        {"dt": observed, "main": {"temp": degrees, "humidity": humidity}, "wind": {"speed": 2}, "weather": conditions}
+    )
 
 
 def document(store: str, day: int, folder: int | None = None, **readings: object) -> tuple:
@@ -97,7 +101,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    columns = (
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    )
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
@@ -119,10 +125,15 @@ def _close(a: object, b: object) -> bool:
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """The same rows, each as often, in any order. Doubles may differ in their last digits."""
     found, wanted = rows_of(actual), sorted(expected, key=_sort_key)
-    if len(found) == len(wanted) and all(a == b or all(_close(*pair) for pair in zip(a, b, strict=True)) for a, b in zip(found, wanted)):
+    if (
+        len(found) == len(wanted)
+        and all(a == b or all(_close(*pair) for pair in zip(a, b, strict=True)) for a, b in zip(found, wanted))
+    ):
         return
     surplus, lacking = Counter(found) - Counter(wanted), Counter(wanted) - Counter(found)
-    raise AssertionError(f"{len(found)} rows for {len(wanted)}; surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}")
+    raise AssertionError(
+        f"{len(found)} rows for {len(wanted)}; surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"
+    )
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:

@@ -34,7 +34,12 @@ def test_mock_sales_travel_through_every_stage(spark, lake, database):
 
 
 def test_the_exit_code_tells_of_missing_files_and_weather(spark, lake, tmp_path, target):
-    paths = ["--lake", lake.root, "--source", write_tree(tmp_path / "in", {"dim_store.csv": "store_id,latitude,longitude\nS1,9,108"})]
+    paths = [
+        "--lake",
+        lake.root,
+        "--source",
+        write_tree(tmp_path / "in", {"dim_store.csv": "store_id,latitude,longitude\nS1,9,108"}),
+    ]
     assert main(["land", *paths], spark) == 0
     assert main(["land", *paths, "--day", "2024-03-01"], spark) == INCOMPLETE
     assert main(["stores", "--lake", lake.root], spark) == 0
@@ -44,5 +49,7 @@ def test_the_exit_code_tells_of_missing_files_and_weather(spark, lake, tmp_path,
 
 
 def test_a_query_is_written_to_a_new_folder(spark, tmp_path):
-    main(["query", "stage_row_counts", "--tables", sample_tables("sf0.001"), "--output", str(tmp_path / "counts")], spark)
+    main(
+        ["query", "stage_row_counts", "--tables", sample_tables("sf0.001"), "--output", str(tmp_path / "counts")], spark
+    )
     assert "dropped_rows" in spark.read.parquet(str(tmp_path / "counts")).columns

@@ -24,16 +24,24 @@ def test_the_sales_table_follows_its_files_and_keeps_what_vanished(spark, lake,
     write_tree(lake.root, {FIRST: "Id, units,note,\n1,2,,x\n3,oops\n", FIRST.replace("a.csv", "empty.csv"): ""})
     untouched = file_stamps(lake.raw_sales.root)
     crawl = crawl_sales(lake, prefix)
-    assert_rows(crawl.found.drop("kind"), [("id", "bigint", 1), ("units", "bigint", 1), ("note", "string", 1), ("2024-03-01", None, 2)])
+    assert_rows(
+        crawl.found.drop("kind"),
+        [("id", "bigint", 1), ("units", "bigint", 1), ("note", "string", 1), ("2024-03-01", None, 2)],
+    )
     assert (1, 2, None, "2024-03-01") in rows_of(spark.table(crawl.table))
     assert file_stamps(lake.raw_sales.root) == untouched
 
     write_tree(lake.root, {SECOND: "id,units,note,till\n5,6,,7\n"})
-    assert changed(crawl_sales(lake, prefix)) == [("2024-03-02", None, None, "ADDED"), ("till", None, "bigint", "ADDED")]
+    assert (
+        changed(crawl_sales(lake, prefix)) == [("2024-03-02", None, None, "ADDED"), ("till", None, "bigint", "ADDED")]
+    )
     assert (5, 6, None, 7, "2024-03-02") in rows_of(spark.table(crawl.table))
 
     write_tree(lake.root, {SECOND: "id,units\n5,6.5\n"})
-    assert changed(crawl_sales(lake, prefix)) == [("till", "bigint", None, "DEPRECATED"), ("units", "bigint", "double", "UPDATED")]
+    assert (
+        changed(crawl_sales(lake, prefix))
+        == [("till", "bigint", None, "DEPRECATED"), ("units", "bigint", "double", "UPDATED")]
+    )
     assert changed(crawl_sales(lake, prefix)) == []
     columns = {column.name: (column.dataType, column.description) for column in spark.catalog.listColumns(crawl.table)}
     assert (columns["units"], columns["till"]) == (("double", None), ("bigint", "deprecated"))
@@ -51,9 +59,13 @@ def test_a_table_over_another_folder_is_left_alone(spark, lake, prefix, tmp_path
 @pytest.mark.parametrize("packed", [False, True], ids=["loose", "packed"])
 def test_the_weather_table_is_nested_and_marks_vanished_fields_and_days(spark, lake, prefix, packed):
     lake, inside = Lake(spark, lake.root, packed), "document." if packed else ""
-    lake.raw_weather.put(frame(spark, [(march(1), "S1", '{"main": {"temp": 20, "old": true}, "sky": [{"id": 1}]}')], schemas.RAW_WEATHER))
+    lake.raw_weather.put(
+        frame(spark, [(march(1), "S1", '{"main": {"temp": 20, "old": true}, "sky": [{"id": 1}]}')], schemas.RAW_WEATHER)
+    )
     crawl_weather(lake, prefix)
-    lake.raw_weather.put(frame(spark, [(march(2), "S2", '{"main": {"temp": 20.5}, "sky": [{"id": 2}]}')], schemas.RAW_WEATHER))
+    lake.raw_weather.put(
+        frame(spark, [(march(2), "S2", '{"main": {"temp": 20.5}, "sky": [{"id": 2}]}')], schemas.RAW_WEATHER)
+    )
     crawl = crawl_weather(lake, prefix, [march(2)])
     assert changed(crawl) == [
         ("2024-03-01", None, None, "DEPRECATED"),
@@ -62,10 +74,15 @@ def test_the_weather_table_is_nested_and_marks_vanished_fields_and_days(spark, l
         ("main.temp", "bigint", "double", "UPDATED"),
     ]
     assert changed(crawl_weather(lake, prefix, [march(2)])) == []
-    values = spark.table(crawl.table).selectExpr("date_key", "store_id", f"{inside}main.temp", f"{inside}main.old", f"{inside}sky[0].id")
+    values = spark.table(crawl.table).selectExpr(
+        "date_key", "store_id", f"{inside}main.temp", f"{inside}main.old", f"{inside}sky[0].id"
+    )
     assert_rows(values, [("2024-03-01", "S1", 20.0, True, 1), ("2024-03-02", "S2", 20.5, None, 2)])
     assert ("deprecated_partitions", "2024-03-01") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {crawl.table}"))
-    assert spark.table(crawl.table).select(f"{inside}main").schema["main"].dataType["old"].metadata == {"comment": "deprecated"}
+    assert (
+        spark.table(crawl.table).select(f"{inside}main").schema["main"].dataType["old"].metadata
+        == {"comment": "deprecated"}
+    )
 
 
 def test_paths_of_deep_mixed_and_unreadable_documents(spark, lake, prefix):

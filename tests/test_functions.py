@@ -26,7 +26,10 @@ def check(spark, request):
 
 def test_integers(check):
     good = {"7": 7, " +07\t": 7, "-2147483648": -(2**31), "0" * 40 + "1": 1}
-    check(numbers.parse_int, good | dict.fromkeys(["2147483648", "2.5", "2.", "2 pcs", "1e3", "", "-", "٣", "\x011", None]))
+    check(
+        numbers.parse_int,
+        good | dict.fromkeys(["2147483648", "2.5", "2.", "2 pcs", "1e3", "", "-", "٣", "\x011", None]),
+    )
 
 
 def test_money(check):
@@ -37,11 +40,21 @@ def test_money(check):
 
 
 def test_doubles(check):
-    check(numbers.parse_double, {"31.5": 31.5, "-1e2": -100.0} | dict.fromkeys(["1e999", "NaN", "inf", "0x1p3", "2f", "--"]))
+    check(
+        numbers.parse_double,
+        {"31.5": 31.5, "-1e2": -100.0} | dict.fromkeys(["1e999", "NaN", "inf", "0x1p3", "2f", "--"]),
+    )
 
 
 def test_sale_days(check):
-    bad = ["20240230 08:00:00", "20240105 8:00:00", "20240105", "20240105 24:00:00", "20240105 08:00:60", "00000105 08:00:00"]
+    bad = [
+        "20240230 08:00:00",
+        "20240105 8:00:00",
+        "20240105",
+        "20240105 24:00:00",
+        "20240105 08:00:60",
+        "00000105 08:00:00",
+    ]
     padded = [" 20240105 08:00:00", "20240105 08:00:00\n", "2024-01-05 08:00:00", None]
     good = {"20240229 23:59:59": date(2024, 2, 29), "15821010 00:00:00": date(1582, 10, 10)}
     check(times.parse_sale_day, good | dict.fromkeys(bad + padded))
@@ -54,24 +67,46 @@ def test_iso_dates(check):
 
 def test_sale_times_survive_parsing_and_formatting_even_when_local_clocks_skip_them(check):
     texts = ["20240310 02:30:00", "20240101 00:00:00", "20241231 23:59:59"]
-    check(lambda text: times.format_sale_time(times.parse_sale_day(text), times.parse_sale_second(text)), {text: text for text in texts})
+    check(
+        lambda text: times.format_sale_time(times.parse_sale_day(text), times.parse_sale_second(text)),
+        {text: text for text in texts},
+    )
 
 
 def test_epochs_are_milliseconds_only_above_ten_to_the_twelfth(check):
-    cases = {0: 0, -5: -5, 10**12: 10**12, 10**12 + 1: 10**9, 1704423600999: 1704423600, 2**63 - 1: None, -(2**63): None}
+    cases = {
+        0: 0,
+        -5: -5,
+        10**12: 10**12,
+        10**12 + 1: 10**9,
+        1704423600999: 1704423600,
+        2**63 - 1: None,
+        -(2**63): None,
+    }
     check(lambda epoch: F.unix_seconds(times.epoch_to_timestamp(epoch)), cases, "bigint")
 
 
 @pytest.mark.parametrize("zone", ["+07:00", "Asia/Bangkok"])
 def test_days_and_instants_in_a_zone(check, zone):
-    check(lambda second: times.day_in_zone(F.timestamp_seconds(second), zone), {61199: date(1970, 1, 1), 61200: date(1970, 1, 2), -25201: date(1969, 12, 31)}, "int")
-    check(lambda day: times.wall_clock_instant(day, F.lit(3600), zone), {date(2024, 3, 5): datetime(2024, 3, 4, 18)}, "date")
+    check(
+        lambda second: times.day_in_zone(F.timestamp_seconds(second), zone),
+        {61199: date(1970, 1, 1), 61200: date(1970, 1, 2), -25201: date(1969, 12, 31)},
+        "int",
+    )
+    check(
+        lambda day: times.wall_clock_instant(day, F.lit(3600), zone),
+        {date(2024, 3, 5): datetime(2024, 3, 4, 18)},
+        "date",
+    )
 
 
 def test_only_a_single_complete_json_value_is_valid(check):
     valid = ["{}", "[]", "null", " 5 ", '"text"', '{\n"a": [1]\n}']
     invalid = ["", " ", "404 Not Found", "{} {}", "1,2", '{"a": 1}]', '{"a": 1', "{'a': 1}", '{"a": NaN}', "[1,]", None]
-    check(lambda text: json_text.unframe(json_text.parse_framed(text)).isNotNull(), dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
+    check(
+        lambda text: json_text.unframe(json_text.parse_framed(text)).isNotNull(),
+        dict.fromkeys(valid, True) | dict.fromkeys(invalid, False),
+    )
 
 
 def test_csv_lines_split_as_in_the_standard_library(check):
@@ -103,7 +138,13 @@ def test_routes(check):
         "sales_transaction_data_20240229.csv": "raw/sales/date_key=2024-02-29/sales_data_20240229.csv",
         "sales_transaction_data_20240301_12.csv": "raw/sales/date_key=2024-03-01/sales_data_20240301_12.csv",
     }
-    stray = ["dim_store.CSV", "dim_store_.csv", "old/dim_store.csv", "dim_store.csv\n", "sales_transaction_data_20240431.csv"]
+    stray = [
+        "dim_store.CSV",
+        "dim_store_.csv",
+        "old/dim_store.csv",
+        "dim_store.csv\n",
+        "sales_transaction_data_20240431.csv",
+    ]
     check(keys.route, routed | dict.fromkeys(stray))
 
 
@@ -123,7 +164,9 @@ def test_quantities_have_a_floor_and_no_overflow(check):
 def test_draws_follow_their_distributions(spark):
     key = F.col("id").cast("string")
     quantity, second = draws.draw_quantity(F.lit(100.0), key, 1), draws.draw_opening_second(key, 1)
-    mean, deviation, first, last = spark.range(50_000).select(F.avg(quantity), F.stddev(quantity), F.min(second), F.max(second)).first()
+    mean, deviation, first, last = (
+        spark.range(50_000).select(F.avg(quantity), F.stddev(quantity), F.min(second), F.max(second)).first()
+    )
     assert (mean, deviation) == pytest.approx((100, 20), abs=0.3)
     assert draws.OPENING_SECOND <= first < draws.OPENING_SECOND + 20
     assert draws.CLOSING_SECOND - 20 < last < draws.CLOSING_SECOND

@@ -15,20 +15,38 @@ BYTES = b"\xef\xbb\xbf" + bytes(range(256)) * 10_000
 
 @pytest.fixture
 def source(tmp_path):
-    return write_tree(tmp_path / "in", {"dim_store.csv": "same", "dim_product.csv": "new!", FIRST: BYTES, SECOND: "", "notes.txt": "x"})
+    return write_tree(
+        tmp_path / "in",
+        {"dim_store.csv": "same", "dim_product.csv": "new!", FIRST: BYTES, SECOND: "", "notes.txt": "x"},
+    )
 
 
 def test_only_new_and_changed_files_are_copied_byte_for_byte(lake, source):
-    write_tree(lake.root, {"raw/master/dim_store.csv": "same", "raw/master/dim_product.csv": "old!", "raw/master/other.csv": "kept"})
+    write_tree(
+        lake.root,
+        {"raw/master/dim_store.csv": "same", "raw/master/dim_product.csv": "old!", "raw/master/other.csv": "kept"},
+    )
     before = file_stamps(lake.root)
     landing = land_files(lake, source)
 
-    actions = {"dim_store.csv": "SKIP", "dim_product.csv": "UPDATE", FIRST: "NEW", SECOND: "NEW", "notes.txt": "IGNORED"}
+    actions = {
+        "dim_store.csv": "SKIP",
+        "dim_product.csv": "UPDATE",
+        FIRST: "NEW",
+        SECOND: "NEW",
+        "notes.txt": "IGNORED",
+    }
     assert_rows(landing.report.select("file_name", "action"), actions.items())
-    assert (FIRST_KEY, hashlib.md5(BYTES).hexdigest(), len(BYTES)) in rows_of(landing.report, "object_key", "md5", "size_bytes")
+    assert (
+        (FIRST_KEY, hashlib.md5(BYTES).hexdigest(), len(BYTES))
+        in rows_of(landing.report, "object_key", "md5", "size_bytes")
+    )
     assert Path(lake.path(FIRST_KEY)).read_bytes() == BYTES
     assert Path(lake.path("raw/master/dim_product.csv")).read_text() == "new!"
-    assert dict(before.items() & file_stamps(lake.root).items()).keys() == {"raw/master/dim_store.csv", "raw/master/other.csv"}
+    assert (
+        dict(before.items() & file_stamps(lake.root).items()).keys()
+        == {"raw/master/dim_store.csv", "raw/master/other.csv"}
+    )
     assert landing.is_complete
 
 

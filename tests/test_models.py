@@ -34,12 +34,23 @@ def store_days(data_dir):
 
 def test_demand_factors_follow_the_plain_iteration(spark, data_dir, store_days):
     rows = store_days.dropna(subset="weather_condition")
-    levels = {"store": rows.store_id, "weekday": rows.sale_date.map(lambda day: str(day.isoweekday())), "condition": rows.weather_condition}
+    levels = {
+        "store": rows.store_id,
+        "weekday": rows.sale_date.map(lambda day: str(day.isoweekday())),
+        "condition": rows.weather_condition,
+    }
     factors = {kind: rows.n_sales * 0 + 1.0 for kind in levels}
     for kind in list(levels) * 10:
         first, second = (factors[other] for other in levels if other != kind)
-        factors[kind] = rows.n_sales.groupby(levels[kind]).transform("sum") / (first * second).groupby(levels[kind]).transform("sum")
-    expected = [(kind, name, len(own), float(own.iloc[0])) for kind in levels for name, own in factors[kind].groupby(levels[kind])]
+        factors[kind] = (
+            rows.n_sales.groupby(levels[kind]).transform("sum")
+            / (first * second).groupby(levels[kind]).transform("sum")
+        )
+    expected = [
+        (kind, name, len(own), float(own.iloc[0]))
+        for kind in levels
+        for name, own in factors[kind].groupby(levels[kind])
+    ]
     assert_rows(queries.fit_weather_demand_factors(spark, data_dir), expected)
 
 
@@ -51,7 +62,9 @@ def test_category_regression_equals_dense_least_squares(spark, data_dir, store_d
     design = np.column_stack([np.ones(len(days)), days[readings].astype(float)])
     expected = []
     for category in {key[0] for key in counts}:
-        shares = np.array([counts.get((category, day.store_id, day.sale_date), 0) / day.n_sales for day in days.itertuples()])
+        shares = np.array(
+            [counts.get((category, day.store_id, day.sale_date), 0) / day.n_sales for day in days.itertuples()]
+        )
         coefficients, (residual,), *_ = np.linalg.lstsq(design, shares)
         expected.append((category, len(days), *coefficients.tolist(), float(1 - residual / (shares.var() * len(days)))))
     assert_rows(queries.category_weather_regression(spark, data_dir), expected)
@@ -68,7 +81,10 @@ def test_category_regression_equals_dense_least_squares(spark, data_dir, store_d
 )
 def test_degenerate_regressions(spark, humidities, conditions, fit):
     days = range(1, 6)
-    documents = [document("S1", day, degrees=20 + day / 10, humidity=humidities[day - 1], condition=conditions[day - 1]) for day in days]
+    documents = [
+        document("S1", day, degrees=20 + day / 10, humidity=humidities[day - 1], condition=conditions[day - 1])
+        for day in days
+    ]
     sales = frame(spark, [sale("S1", day) for day in days], schemas.RAW_SALES)
     summary = summarize(sales, flatten_documents(frame(spark, documents, schemas.RAW_WEATHER)))
     products = frame(spark, [("P001", "Tea", 10, "Drinks", 1.0, 1.0)], schemas.DIM_PRODUCT)
@@ -82,7 +98,10 @@ def test_the_forecast_beats_the_baseline_and_never_sees_later_sales(spark, lake,
     means = store_days[store_days.sale_date < CUT].groupby("store_id").n_sales.mean()
     overall = store_days[store_days.sale_date < CUT].n_sales.mean()
     held_out = store_days[store_days.sale_date >= CUT].itertuples()
-    assert_rows(result.forecasts.drop("predicted_sales"), [(*row[1:4], float(means.get(row.store_id, overall))) for row in held_out])
+    assert_rows(
+        result.forecasts.drop("predicted_sales"),
+        [(*row[1:4], float(means.get(row.store_id, overall))) for row in held_out],
+    )
 
     predictions = rows_of(result.forecasts.drop("actual_sales"))
     inflated = summary.withColumn("n_sales", F.when(F.col("sale_date") >= CUT, 999).otherwise(F.col("n_sales")))
@@ -92,7 +111,10 @@ def test_the_forecast_beats_the_baseline_and_never_sees_later_sales(spark, lake,
 def test_a_saved_model_scores_new_stores_and_weather_without_training(spark, lake):
     schema = "store_id string, sale_date date, weather_condition string, n_sales long"
     later = frame(spark, [("S1", march(20), None, 0), ("new", march(21), "Hail", 0)], schema)
-    assert_rows(backtest(DemandModel(lake), later, march(1)).forecasts.select("baseline_sales", "predicted_sales"), [(None, None)] * 2)
+    assert_rows(
+        backtest(DemandModel(lake), later, march(1)).forecasts.select("baseline_sales", "predicted_sales"),
+        [(None, None)] * 2,
+    )
     DemandModel(lake).train(frame(spark, [("S1", march(1) + timedelta(days=n), "Rain", 12) for n in range(3)], schema))
     assert_rows(DemandModel(lake).predict(later).select("baseline_sales", "predicted_sales"), [(12.0, 12.0)] * 2)
 
@@ -106,11 +128,15 @@ def test_wet_weather_is_inferred_better_than_by_its_share(spark, data_dir):
     labels, chances = np.array(rows_of(scored.dropna(), "is_wet", "wet_probability")).T
     assert np.mean((chances - labels) ** 2) <= 0.7 * np.mean((share - labels) ** 2)
 
-    relabelled = silver.withColumn("weather_main", F.when(F.col("date_key") < CUT, F.col("weather_main")).otherwise("Rain"))
+    relabelled = silver.withColumn(
+        "weather_main", F.when(F.col("date_key") < CUT, F.col("weather_main")).otherwise("Rain")
+    )
     assert_rows(infer_wet(relabelled.repartition(3), CUT).drop("is_wet"), rows_of(scored.drop("is_wet")))
 
 
-@pytest.mark.parametrize(("training", "chance"), [([], 0.5), ([document("S1", 1)], 1.0)], ids=["no labels", "one label"])
+@pytest.mark.parametrize(
+    ("training", "chance"), [([], 0.5), ([document("S1", 1)], 1.0)], ids=["no labels", "one label"]
+)
 def test_wet_probability_is_never_null(spark, training, chance):
     silver = flatten_documents(frame(spark, [*training, (march(2), "S1", "{}")], schemas.RAW_WEATHER))
     assert rows_of(infer_wet(silver, march(18))) == [("S1", march(2), None, chance)]
@@ -136,7 +162,9 @@ def test_segments_are_as_tight_as_random_restarts_make_them(spark, size):
     )
     mixes = counts.df().pivot(index="store_id", columns="category", values="n").fillna(0).sort_index()
     profiles = mixes.div(mixes.sum(axis=1), axis=0).to_numpy()
-    stores, n_sales, segments, distances = map(np.array, zip(*rows_of(queries.segment_stores(spark, sample_tables(size))), strict=True))
+    stores, n_sales, segments, distances = map(
+        np.array, zip(*rows_of(queries.segment_stores(spark, sample_tables(size))), strict=True)
+    )
     assert (list(stores), list(n_sales), set(segments)) == (list(mixes.index), list(mixes.sum(axis=1)), {0, 1, 2, 3})
     means = np.array([profiles[segments == segment].mean(axis=0) for segment in range(4)])
     assert distances == pytest.approx(np.linalg.norm(profiles - means[segments], axis=1), abs=1e-9)

@@ -68,7 +68,9 @@ def test_normalizing_ignores_unusable_weights_and_does_not_overflow(spark):
     weights = [1.5e308, 0.5e308, 0.0, -1.0, None, math.inf, math.nan]
     shares = normalize(frame(spark, enumerate(weights), "id int, weight double"), "weight", "share")
     assert_rows(shares.drop("weight"), enumerate([0.75, 0.25, 0.0, 0.0, 0.0, 0.0, 0.0]))
-    assert_rows(normalize(frame(spark, [(0.0,), (None,)], "weight double"), "weight", "share"), [(0.0, None), (None, None)])
+    assert_rows(
+        normalize(frame(spark, [(0.0,), (None,)], "weight double"), "weight", "share"), [(0.0, None), (None, None)]
+    )
 
 
 def test_weighted_choice_with_one_dominant_and_many_tiny_weights(spark):
@@ -79,7 +81,9 @@ def test_weighted_choice_with_one_dominant_and_many_tiny_weights(spark):
     choices = frame(spark, enumerate(weights), "id int, weight double")
     chosen = assign_weighted(frame(spark, zip(draws), "draw double"), "chosen", F.col("draw"), choices, "id", "weight")
     assert_rows(chosen, [(draw, bisect_right(shares, draw)) for draw in draws])
-    assert_rows(assign_weighted(spark.range(1), "chosen", F.lit(0.5), choices.where("weight = 0"), "id", "weight"), [(0, None)])
+    assert_rows(
+        assign_weighted(spark.range(1), "chosen", F.lit(0.5), choices.where("weight = 0"), "id", "weight"), [(0, None)]
+    )
 
 
 def test_asof_join(spark):
@@ -88,7 +92,9 @@ def test_asof_join(spark):
     events = [(key, second) for key in ("a", "b", "c", None) for second in (*range(-70, 80), None)]
 
     def latest(key, second):
-        usable = [(at, tie) for k, at, tie in readings if k == key and None not in (at, second) and 0 <= second - at <= 10]
+        usable = [
+            (at, tie) for k, at, tie in readings if k == key and None not in (at, second) and 0 <= second - at <= 10
+        ]
         return max(usable, default=(None, None))[1]
 
     joined = asof_join(
@@ -112,7 +118,11 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 def kilometres(a, b):
     north, east = (math.sin(math.radians(there - here) / 2) for here, there in zip(a, b, strict=True))
-    return 2 * 6371 * math.asin(math.sqrt(min(1, north**2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east**2)))
+    return (
+        2
+        * 6371
+        * math.asin(math.sqrt(min(1, north**2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east**2)))
+    )
 
 
 def scattered_spots(seed):
@@ -127,9 +137,13 @@ def scattered_spots(seed):
 @pytest.mark.parametrize("leaf_spots", [3, 1000])
 def test_weight_within_a_radius(spark, leaf_spots):
     spots = {spot: 1 + place % 3 for place, spot in enumerate(scattered_spots(5))}
-    table = frame(spark, [(*spot, weight) for spot, weight in spots.items()], "latitude double, longitude double, n long")
+    table = frame(
+        spark, [(*spot, weight) for spot, weight in spots.items()], "latitude double, longitude double, n long"
+    )
     totals = weight_within(table, "n", 2.0, leaf_spots).groupBy("latitude", "longitude").sum("n")
-    assert_rows(totals, [(*spot, sum(n for other, n in spots.items() if kilometres(spot, other) <= 2)) for spot in spots])
+    assert_rows(
+        totals, [(*spot, sum(n for other, n in spots.items() if kilometres(spot, other) <= 2)) for spot in spots]
+    )
 
 
 @pytest.mark.parametrize("leaf_spots", [3, 1000])
@@ -137,23 +151,39 @@ def test_nearest_within_a_radius(spark, leaf_spots):
     probes = [(place % 2, *spot) for place, spot in enumerate(scattered_spots(6))]
     targets = [(place % 2, *spot, place) for place, spot in enumerate(scattered_spots(7))]
     schema = "day int, latitude double, longitude double"
-    found = nearest_within(frame(spark, probes, schema), frame(spark, targets, f"{schema}, id int"), "id", 2.0, ["day"], leaf_spots)
-    best = [(*probe, *min((kilometres(probe[1:], t[1:3]), t[3]) for t in targets if t[0] == probe[0])) for probe in probes]
+    found = nearest_within(
+        frame(spark, probes, schema), frame(spark, targets, f"{schema}, id int"), "id", 2.0, ["day"], leaf_spots
+    )
+    best = [
+        (*probe, *min((kilometres(probe[1:], t[1:3]), t[3]) for t in targets if t[0] == probe[0])) for probe in probes
+    ]
     assert_rows(found, [row for row in best if row[3] <= 2])
 
 
 @pytest.mark.parametrize("max_broadcast", [1000, 0], ids=["broadcast", "shuffled"])
 def test_factors_follow_the_plain_iteration(spark, max_broadcast):
     generator = random.Random(8)
-    rows = [(*(generator.choice(levels) for levels in ("abcde", "xyz", "pq")), generator.randint(1, 50)) for _ in range(120)]
+    rows = [
+        (*(generator.choice(levels) for levels in ("abcde", "xyz", "pq")), generator.randint(1, 50)) for _ in range(120)
+    ]
     factors = defaultdict(lambda: 1.0)
     for place in [0, 1, 2] * 3:
         for level in {row[place] for row in rows}:
             own = [row for row in rows if row[place] == level]
-            factors[level] = sum(row[3] for row in own) / sum(math.prod(factors[name] for name in row[:3] if name != level) for row in own)
+            factors[level] = (
+                sum(row[3] for row in own)
+                / sum(math.prod(factors[name] for name in row[:3] if name != level) for row in own)
+            )
     kinds = ["shop", "day", "sky"]
     sizes = Counter(pair for row in rows for pair in zip(kinds, row))
-    fitted = fit_factors(frame(spark, rows, "shop string, day string, sky string, n int"), "n", "shop", kinds[1:], 3, max_broadcast=max_broadcast)
+    fitted = fit_factors(
+        frame(spark, rows, "shop string, day string, sky string, n int"),
+        "n",
+        "shop",
+        kinds[1:],
+        3,
+        max_broadcast=max_broadcast,
+    )
     assert_rows(fitted, [(kind, level, size, factors[level]) for (kind, level), size in sizes.items()])
 
 

@@ -62,13 +62,17 @@ def test_a_large_gold_day_is_written_by_many_tasks(spark, as_if_large, hot_store
 def test_a_huge_group_of_copies_is_split(spark, as_if_large):
     number = F.col("id")
     content = F.when(number % 2 == 0, 0).otherwise(number).cast("string")
-    files = spark.range(0, 60_000, numPartitions=12).select(F.md5(number.cast("string")), F.timestamp_seconds(number), content)
+    files = spark.range(0, 60_000, numPartitions=12).select(
+        F.md5(number.cast("string")), F.timestamp_seconds(number), content
+    )
     assert "skew=true" in final_plan(duplicate_files(files.toDF("object_key", "landed_at", "content")))
 
 
 def test_identical_rows_are_numbered_by_many_tasks(spark, as_if_large):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows_in_order(spark.range(0, 9000, numPartitions=9).select(F.lit(1).alias("same")), "place", ["same"])
+        numbered = number_rows_in_order(
+            spark.range(0, 9000, numPartitions=9).select(F.lit(1).alias("same")), "place", ["same"]
+        )
     assert len(numbered.inputFiles()) >= 8
 
 
@@ -80,7 +84,10 @@ def test_sales_are_summed_before_they_are_shuffled_or_joined(spark):
 
 @pytest.mark.parametrize("query", [plans.preview_daily_sales, analytics.top_products_by_condition])
 def test_top_rows_are_picked_before_the_shuffle(spark, query):
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in final_plan(query(spark, sample_tables("sf0.001"))).splitlines())
+    assert any(
+        "WindowGroupLimit" in line and "Partial" in line
+        for line in final_plan(query(spark, sample_tables("sf0.001"))).splitlines()
+    )
 
 
 def test_gold_parses_each_value_once_and_never_leaves_the_jvm(spark):

@@ -14,7 +14,7 @@ from tillcast.sources.csv_files import CsvFiles
 DAY = "raw/sales/date_key=2024-03-01"
 # Made up for the test, with broken records and wrong headers on purpose.
 FILES = {
-    f"{DAY}/marked.csv": f'﻿\r\n{HEADER}\r\n1, S1,,"","Hat, ""Large""",a\\,￿\r\n\r\n2,"open,,,,,\r\nshort\r\n{HEADER}',
+    f"{DAY}/marked.csv": f'\ufeff\r\n{HEADER}\r\n1, S1,,"","Hat, ""Large""",a\\,\uffff\r\n\r\n2,"open,,,,,\r\nshort\r\n{HEADER}',
     f"{DAY}/till 7+8%/quoted.csv": '"' + HEADER.replace(",", '","') + '"\n3,S2,,,,,\n',
     f"{DAY}/empty.csv": "",
     f"{DAY}/drifted.csv": "Store_Id,till,Shift,transaction_id\nS3,7,late,4\nS3,,,5\n",
@@ -34,7 +34,7 @@ def test_ingestion_accepts_sound_records_and_sets_the_rest_aside(lake):
     assert_rows(
         lake.ingested_sales.read().drop("object_key", "sale_day"),
         [
-            ("1", " S1", None, None, 'Hat, "Large"', "a\\", "￿", march(1)),
+            ("1", " S1", None, None, 'Hat, "Large"', "a\\", "\uffff", march(1)),
             (*schemas.SALES_COLUMNS, march(1)),
             ("3", "S2", *[None] * 5, march(1)),
             ("6", *[None] * 7),
@@ -84,15 +84,30 @@ def test_files_read_alike_from_folders_and_from_a_table(lake, contents, large_fi
 
 def test_salvage_matches_columns_by_name(contents):
     salvaged = salvage_by_name(CsvFiles.from_contents(contents.where("object_key rlike 'drifted|colliding'")))
-    assert_rows(salvaged.select("transaction_id", "store_id", "sale_date", "extra_fields"), [("4", "S3", None, "shift=late;till=7"), ("5", "S3", None, None)])
+    assert_rows(
+        salvaged.select("transaction_id", "store_id", "sale_date", "extra_fields"),
+        [("4", "S3", None, "shift=late;till=7"), ("5", "S3", None, None)],
+    )
 
 
 def test_header_verdicts(spark):
-    headers = {"ok": HEADER, "empty": "\r\n", "twice": f"{HEADER},store_id", "names": HEADER.replace("units_sold", "z,a,z")}
-    verdicts = header_verdicts(CsvFiles.from_contents(frame(spark, headers.items(), "object_key string, content string")))
+    headers = {
+        "ok": HEADER,
+        "empty": "\r\n",
+        "twice": f"{HEADER},store_id",
+        "names": HEADER.replace("units_sold", "z,a,z"),
+    }
+    verdicts = header_verdicts(
+        CsvFiles.from_contents(frame(spark, headers.items(), "object_key string, content string"))
+    )
     assert_rows(
         verdicts.drop("actual"),
-        [("ok", "", "", "OK"), ("empty", HEADER, "", "EMPTY"), ("twice", "", "", "ORDER"), ("names", "units_sold", "z,a", "NAMES")],
+        [
+            ("ok", "", "", "OK"),
+            ("empty", HEADER, "", "EMPTY"),
+            ("twice", "", "", "ORDER"),
+            ("names", "units_sold", "z,a", "NAMES"),
+        ],
     )
 
 
@@ -112,7 +127,10 @@ def test_refiling_moves_late_rows_and_keeps_undated_ones(spark, lake):
     for _ in range(2):
         report = sales.refile(rows, lake.raw_sales)
     assert_rows(lake.raw_sales.read(), [sale("S1", 2), sale("S1", 2), undated])
-    assert_rows(report.select("days_late", "n_undated", "first_sale"), [(0, 0, "20240302 12:00:00"), (3, 0, "20240302 12:00:00"), (0, 1, None)])
+    assert_rows(
+        report.select("days_late", "n_undated", "first_sale"),
+        [(0, 0, "20240302 12:00:00"), (3, 0, "20240302 12:00:00"), (0, 1, None)],
+    )
 
 
 def test_validation_splits_the_rows_and_a_rerun_releases_those_now_sound(spark, lake):

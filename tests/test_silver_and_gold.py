@@ -18,8 +18,22 @@ FLATTENED = {
     '{"dt":1704423600999,"main":{"temp":"29.5","humidity":55.9},"wind":{"speed":1},"store_id":"X"}': (
         (29.5, 55, 1.0, None, None, datetime(2024, 1, 5, 3))
     ),
-    '{"dt":0,"weather":[{"main":"Rain","description":" light "},{"main":"Mist"}]}': (None, None, None, "Rain", " light ", datetime(1970, 1, 1)),
-    '{"dt":"1704423600","main":{"temp":"--","humidity":"-0.9"},"wind":5,"weather":[]}': (None, 0, None, None, None, None),
+    '{"dt":0,"weather":[{"main":"Rain","description":" light "},{"main":"Mist"}]}': (
+        None,
+        None,
+        None,
+        "Rain",
+        " light ",
+        datetime(1970, 1, 1),
+    ),
+    '{"dt":"1704423600","main":{"temp":"--","humidity":"-0.9"},"wind":5,"weather":[]}': (
+        None,
+        0,
+        None,
+        None,
+        None,
+        None,
+    ),
     '{"dt":1704423600.0,"main":{"temp":1e999,"humidity":3e9},"wind":{"speed":true},"weather":[{"main":5}]}': NOTHING,
     '{"DT":1,"Main":{"temp":1},"weather":{"main":"Rain"}}': NOTHING,
     '[{"dt":1}]': NOTHING,
@@ -27,7 +41,15 @@ FLATTENED = {
     '{"dt":1} and more': NOTHING,
 }
 
-SALES = [sale("S1", 1), sale("S1", 1), sale("S1", 1, folder=3), sale("S2", 2), sale("S1", 3), sale("s1", 1), sale(None, 1)]
+SALES = [
+    sale("S1", 1),
+    sale("S1", 1),
+    sale("S1", 1, folder=3),
+    sale("S2", 2),
+    sale("S1", 3),
+    sale("s1", 1),
+    sale(None, 1),
+]
 DOCUMENTS = [document("S1", 1), document("S1", 1, folder=3, hour=23, condition="Clear"), document("S2", 2, folder=4)]
 
 
@@ -46,7 +68,10 @@ def filled_lake(spark, lake):
 
 
 def outline(rows):
-    return [(store, day.day, condition) for store, day, condition in rows_of(rows, "store_id", "date_key", "weather_condition")]
+    return [
+        (store, day.day, condition)
+        for store, day, condition in rows_of(rows, "store_id", "date_key", "weather_condition")
+    ]
 
 
 def test_a_bad_field_nulls_only_its_own_column(spark):

@@ -18,7 +18,10 @@ def data_dir():
 
 
 def exact(data_dir, sql):
-    return {row[:2]: row[2:] for row in duck(data_dir).sql(f"WITH gold_layer AS ({sql_twin(build_gold_layer)}) {sql}").fetchall()}
+    return {
+        row[:2]: row[2:]
+        for row in duck(data_dir).sql(f"WITH gold_layer AS ({sql_twin(build_gold_layer)}) {sql}").fetchall()
+    }
 
 
 def test_reach_is_within_five_percent(spark, data_dir):
@@ -53,4 +56,7 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
 def test_the_largest_amounts_keep_every_digit(spark):
     amount = Decimal("-9999999999999999.99")
     gold = frame(spark, [("S1", None, amount)], "store_id string, weather_condition string, sales_amount decimal(18,2)")
-    assert_rows(amount_quantiles(gold, frame(spark, [], "store_id string, region string")), [(None, None, 1, amount, amount, amount)])
+    assert_rows(
+        amount_quantiles(gold, frame(spark, [], "store_id string, region string")),
+        [(None, None, 1, amount, amount, amount)],
+    )

@@ -76,4 +76,8 @@ def test_failed_replies_are_kept_in_an_error_log(spark, lake):
     layers.upsert_silver(lake, tables.stream("weather_replies"))
     errors = spark.read.parquet(str(Path(lake.root, "quarantine/weather_replies")))
     refused = "http_status IS NULL OR http_status >= 400"
-    assert rows_of(errors.where(refused), "reply_id") == rows_of(tables.read("weather_replies").where(refused), "reply_id") != []
+    assert (
+        rows_of(errors.where(refused), "reply_id")
+        == rows_of(tables.read("weather_replies").where(refused), "reply_id")
+        != []
+    )

@@ -27,7 +27,13 @@ def call_log(spark, scripts, day=1):
 
 def test_only_unanswered_calls_are_retried_and_failures_write_nothing(spark, lake):
     silence, good = (None, None), (200, "[1]")
-    scripts = {"late": [silence] * 3 + [good], "too late": [silence] * 4 + [good], "refused": [(503, "{}"), good], "html": [(200, "<p>")], "lost": [good]}
+    scripts = {
+        "late": [silence] * 3 + [good],
+        "too late": [silence] * 4 + [good],
+        "refused": [(503, "{}"), good],
+        "html": [(200, "<p>")],
+        "lost": [good],
+    }
     stores = frame(spark, [(store, None if store == "lost" else 9.0, 108.0) for store in [*scripts, "never"]], STORES)
     lake.raw_weather.put(frame(spark, [(march(1), store, "0") for store in ("late", "refused")], schemas.RAW_WEATHER))
 
@@ -40,7 +46,9 @@ def test_only_unanswered_calls_are_retried_and_failures_write_nothing(spark, lak
 
 def test_strict_mode_fails_before_any_call(spark, lake):
     with pytest.raises(ValueError, match="S2"):
-        collect_weather(lake.raw_weather, frame(spark, [("S1", 9.0, 108.0), ("S2", 99.0, 108.0)], STORES), None, strict=True)
+        collect_weather(
+            lake.raw_weather, frame(spark, [("S1", 9.0, 108.0), ("S2", 99.0, 108.0)], STORES), None, strict=True
+        )
 
 
 def test_waits_double_and_are_fully_jittered():
@@ -64,8 +72,13 @@ def test_live_calls_send_coordinates_units_and_key_and_isolate_failures(spark, l
         return response
 
     service = HttpWeatherService(URL, KEY, timeout_seconds=3, open_url=open_url, wait=lambda seconds: None)
-    report = collect_weather(lake.raw_weather, frame(spark, [(f"S{n}", float(n), 108.5) for n in (1, 2, 3)], STORES), service).report
-    assert rows_of(report, "store_id", "attempts", "status") == [("S1", 1, "success"), ("S2", 1, "error"), ("S3", 4, "error")]
+    report = collect_weather(
+        lake.raw_weather, frame(spark, [(f"S{n}", float(n), 108.5) for n in (1, 2, 3)], STORES), service
+    ).report
+    assert (
+        rows_of(report, "store_id", "attempts", "status")
+        == [("S1", 1, "success"), ("S2", 1, "error"), ("S3", 4, "error")]
+    )
     ((day, _, stored),) = rows_of(lake.raw_weather.read())
     assert json.loads(stored) == {"lat": "1.0", "lon": "108.5", "appid": KEY, "units": "metric", "timeout": 3}
     assert (date.today() - day).days in (0, 1)
@@ -85,7 +98,9 @@ def test_replies_replace_only_their_own_day_and_store(spark, lake):
     zone = Lake(spark, lake.root, packed_weather=True).raw_weather
     zone.put(frame(spark, [(march(1), "S1", "1"), (march(1), "S2", "2"), (march(2), "S1", "3")], schemas.RAW_WEATHER))
     untouched = file_stamps(f"{zone.root}/date_key=2024-03-02")
-    replies = call_log(spark, {"S1": [(200, "10"), (304, "11"), (500, "12")], "S3": [(200, "13")]}).union(call_log(spark, {"S1": [(200, "{")]}, 2))
+    replies = call_log(spark, {"S1": [(200, "10"), (304, "11"), (500, "12")], "S3": [(200, "13")]}).union(
+        call_log(spark, {"S1": [(200, "{")]}, 2)
+    )
     expected = [("11", 1, "REPLACED"), ("2", None, "KEPT"), ("3", None, "KEPT"), ("13", 3, "INSERTED")]
     assert_rows(apply_replies(zone, replies).select("body", "reply_id", "action"), expected)
     assert_rows(apply_replies(zone, replies).select("body"), [row[:1] for row in expected])

@@ -13,7 +13,11 @@ from tillcast.scratch import materialize
 
 
 def _summed_totals() -> list[Column]:
-    return [F.sum("n_sales").alias("n_sales"), F.sum("units").alias("units"), F.sum("revenue").cast(MONEY_TOTAL).alias("revenue")]
+    return [
+        F.sum("n_sales").alias("n_sales"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+    ]
 
 
 def weekly_by_condition(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:
@@ -54,10 +58,20 @@ def revenue_cube(raw_sales: DataFrame, silver: DataFrame, stores: DataFrame, pro
     The cube multiplies its input by eight, so sales are first reduced to one row per store, category and condition.
     """
     daily = with_products(placed_sales(raw_sales), products).groupBy(*STORE_DAY, "category").agg(*sales_totals())
-    per_store = daily.join(daily_weather(silver), STORE_DAY, "left").groupBy("store_id", "category", "weather_condition").agg(*_summed_totals())
+    per_store = (
+        daily.join(daily_weather(silver), STORE_DAY, "left")
+        .groupBy("store_id", "category", "weather_condition")
+        .agg(*_summed_totals())
+    )
     dimensions = ["region", "category", "weather_condition"]
-    cube = per_store.join(stores.select("store_id", "region"), "store_id", "left").cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), F.count_distinct("store_id").alias("n_stores"), *_summed_totals()
+    cube = (
+        per_store.join(stores.select("store_id", "region"), "store_id", "left")
+        .cube(*dimensions)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.count_distinct("store_id").alias("n_stores"),
+            *_summed_totals(),
+        )
     )
     return cube.select("rolled_up", *dimensions, "n_sales", "n_stores", "units", "revenue")
 
@@ -65,11 +79,15 @@ def revenue_cube(raw_sales: DataFrame, silver: DataFrame, stores: DataFrame, pro
 def top_products(gold: DataFrame, places: int = 3) -> DataFrame:
     """Each store's best-earning products under each condition. Ties go to the name that sorts first."""
     keys = ["store_id", "weather_condition"]
-    totals = gold.dropna(subset=["weather_condition", "product_name", "sales_amount"]).groupBy(*keys, "product_name").agg(
-        F.sum("sales_amount").alias("revenue"), F.count("*").alias("n_rows")
+    totals = (
+        gold.dropna(subset=["weather_condition", "product_name", "sales_amount"])
+        .groupBy(*keys, "product_name")
+        .agg(F.sum("sales_amount").alias("revenue"), F.count("*").alias("n_rows"))
     )
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("revenue"), "product_name"))
-    return totals.select(*keys, place.alias("place"), "product_name", "revenue", "n_rows").where(F.col("place") <= places)
+    return (
+        totals.select(*keys, place.alias("place"), "product_name", "revenue", "n_rows").where(F.col("place") <= places)
+    )
 
 
 def hourly_profile(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:

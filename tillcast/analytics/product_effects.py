@@ -18,17 +18,27 @@ from tillcast.scratch import materialize
 
 def _days_with(store_days: DataFrame, readings: Sequence[str]) -> DataFrame:
     """The store-days that have all of ``readings``, written down because they are read twice."""
-    return materialize(store_days.select("store_id", F.col("sale_date").alias("day"), "n_sales", *readings).dropna(), "store-days")
+    return materialize(
+        store_days.select("store_id", F.col("sale_date").alias("day"), "n_sales", *readings).dropna(), "store-days"
+    )
 
 
 def wet_day_lift(raw_sales: DataFrame, store_days: DataFrame) -> DataFrame:
     """Each product's units per wet store-day over its units per dry store-day."""
     days = _days_with(store_days, ["is_wet"])
     wet = F.col("is_wet")
-    wet_days, dry_days = (F.lit(count).cast("bigint") for count in days.select(F.count_if(wet), F.count_if(~wet)).first())
-    units = placed_sales(raw_sales).where(F.col("product_id").isNotNull()).join(days, STORE_DAY).groupBy("product_id").agg(
-        F.coalesce(F.sum(F.when(wet, F.col("units_sold"))), F.lit(0)).alias("wet_units"),
-        F.coalesce(F.sum(F.when(~wet, F.col("units_sold"))), F.lit(0)).alias("dry_units"),
+    wet_days, dry_days = (
+        F.lit(count).cast("bigint") for count in days.select(F.count_if(wet), F.count_if(~wet)).first()
+    )
+    units = (
+        placed_sales(raw_sales)
+        .where(F.col("product_id").isNotNull())
+        .join(days, STORE_DAY)
+        .groupBy("product_id")
+        .agg(
+            F.coalesce(F.sum(F.when(wet, F.col("units_sold"))), F.lit(0)).alias("wet_units"),
+            F.coalesce(F.sum(F.when(~wet, F.col("units_sold"))), F.lit(0)).alias("dry_units"),
+        )
     )
     lift = F.try_divide(F.try_divide("wet_units", wet_days), F.try_divide("dry_units", dry_days))
     return units.withColumns({"wet_days": wet_days, "dry_days": dry_days, "lift": lift})
@@ -84,9 +94,15 @@ def share_moments(sales: DataFrame, item: str, store_days: DataFrame, readings:
 
 def weather_correlation(raw_sales: DataFrame, store_days: DataFrame) -> DataFrame:
     """Pearson's correlation of each product's share of a store-day with temperature and with humidity."""
-    moments = share_moments(placed_sales(raw_sales), "product_id", store_days, ["temperature_celsius", "humidity_percent"])
+    moments = share_moments(
+        placed_sales(raw_sales), "product_id", store_days, ["temperature_celsius", "humidity_percent"]
+    )
     correlations = (
-        F.try_divide(F.col("co_scatter")[place], F.sqrt(F.col("share_scatter") * float(moments.scatter[place, place]))).alias(name)
+        F.try_divide(
+            F.col("co_scatter")[place], F.sqrt(F.col("share_scatter") * float(moments.scatter[place, place]))
+        ).alias(name)
         for place, name in enumerate(["temperature_corr", "humidity_corr"])
     )
-    return moments.items.select("product_id", F.lit(moments.n_days).cast("bigint").alias("n_store_days"), "n_selling_days", *correlations)
+    return moments.items.select(
+        "product_id", F.lit(moments.n_days).cast("bigint").alias("n_store_days"), "n_selling_days", *correlations
+    )

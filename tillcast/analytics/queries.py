@@ -50,7 +50,9 @@ def temperature_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_category_weather_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by region, category and condition, with every subtotal."""
     tables = Tables(spark, data_dir)
-    return dashboards.revenue_cube(*sales_and_silver(spark, data_dir), tables.read("dim_store"), tables.read("dim_product"))
+    return dashboards.revenue_cube(
+        *sales_and_silver(spark, data_dir), tables.read("dim_store"), tables.read("dim_product")
+    )
 
 
 def top_products_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,9 @@ def product_wet_day_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each product's share of sales with temperature and humidity."""
-    return product_effects.weather_correlation(Tables(spark, data_dir).read("raw_sales"), store_day_summary(spark, data_dir))
+    return product_effects.weather_correlation(
+        Tables(spark, data_dir).read("raw_sales"), store_day_summary(spark, data_dir)
+    )
 
 
 def asof_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +84,9 @@ def asof_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_store_weather_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather borrowed from the nearest store for the store-days that have none."""
-    return weather_matching.borrow_from_nearest(*sales_and_silver(spark, data_dir), Tables(spark, data_dir).read("dim_store"))
+    return weather_matching.borrow_from_nearest(
+        *sales_and_silver(spark, data_dir), Tables(spark, data_dir).read("dim_store")
+    )
 
 
 def shared_weather_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def assortment_reach(gold: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("store_id", "product_name"), HLL_LOG_REGISTERS).alias("store_products"),
     )
     both_levels = daily.withColumn("sale_date", F.explode(F.array("sale_date", F.lit(None))))
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("stores", "store_products"))
+    estimates = (
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("stores", "store_products")
+    )
     return both_levels.groupBy("weather_condition", "sale_date").agg(F.sum("n_rows").alias("n_rows"), *estimates)
 
 
@@ -35,12 +37,17 @@ def amount_quantiles(gold: DataFrame, stores: DataFrame) -> DataFrame:
 
     The sketch holds whole cents, so each estimate is an amount that really occurs, however large.
     """
-    amounts = gold.where(F.col("sales_amount").isNotNull()).join(stores.select("store_id", "region"), "store_id", "left")
+    amounts = gold.where(F.col("sales_amount").isNotNull()).join(
+        stores.select("store_id", "region"), "store_id", "left"
+    )
     sketch = F.kll_sketch_agg_bigint((F.col("sales_amount") * 100).cast("bigint"), KLL_SIZE)
     groups = amounts.groupBy("region", "weather_condition").agg(
-        F.count("*").alias("n_rows"), F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values()))).alias("cents")
+        F.count("*").alias("n_rows"),
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values()))).alias("cents"),
     )
-    quantiles = {name: (F.col("cents")[place].cast("decimal(20,0)") / 100).cast(MONEY) for place, name in enumerate(QUANTILES)}
+    quantiles = {
+        name: (F.col("cents")[place].cast("decimal(20,0)") / 100).cast(MONEY) for place, name in enumerate(QUANTILES)
+    }
     return groups.withColumns(quantiles).drop("cents")
 
 
@@ -57,9 +64,13 @@ def heavy_store_products(raw_sales: DataFrame, silver: DataFrame, one_in: int =
 
     store = ["weather_condition", "store_id"]
     conditions = observed_days.groupBy("weather_condition").agg(F.sum("count").alias("condition_rows"))
-    stores = join_summary(observed_days.groupBy(*store).agg(F.sum("count").alias("count")), conditions, "weather_condition")
+    stores = join_summary(
+        observed_days.groupBy(*store).agg(F.sum("count").alias("count")), conditions, "weather_condition"
+    )
     is_heavy = F.col("count") * one_in >= F.col("condition_rows")
-    candidates = materialize(observed_days.drop("count").join(stores.where(is_heavy).drop("count"), store), "heavy-stores")
+    candidates = materialize(
+        observed_days.drop("count").join(stores.where(is_heavy).drop("count"), store), "heavy-stores"
+    )
 
     pairs = sales.join(candidates, STORE_DAY).groupBy(*store, "product_name", "condition_rows").count().where(is_heavy)
     return pairs.select(*store, "product_name", F.col("count").alias("approx_rows"), "condition_rows")

@@ -30,13 +30,19 @@ def daily_weather(silver: DataFrame) -> DataFrame:
     readings = observations(silver).drop("weather_description")
     latest = latest_per_key(readings, STORE_DAY, ["observed_at", "filed_on"], F.count("*").alias("n_observations"))
     wet = is_wet(F.col("weather_condition")).alias("is_wet")
-    return latest.select(*STORE_DAY, "n_observations", "temperature_celsius", "humidity_percent", "weather_condition", wet)
+    return latest.select(
+        *STORE_DAY, "n_observations", "temperature_celsius", "humidity_percent", "weather_condition", wet
+    )
 
 
 def summarize(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:
     """Each store's sales totals per day beside that day's weather. Unlike in gold, no sale counts twice."""
     totals = placed_sales(raw_sales).groupBy(*STORE_DAY).agg(*sales_totals())
-    return totals.join(daily_weather(silver), STORE_DAY, "left").fillna(0, ["n_observations"]).withColumnRenamed("day", "sale_date")
+    return (
+        totals.join(daily_weather(silver), STORE_DAY, "left")
+        .fillna(0, ["n_observations"])
+        .withColumnRenamed("day", "sale_date")
+    )
 
 
 def rolling_week(store_days: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from tillcast.plans.silver import STORE_DAY, observations
 from tillcast.scratch import materialize
 
 
-def latest_reading_before_sale(raw_sales: DataFrame, silver: DataFrame, zone: str = STORE_ZONE, max_age_hours: int = 48) -> DataFrame:
+def latest_reading_before_sale(
+    raw_sales: DataFrame, silver: DataFrame, zone: str = STORE_ZONE, max_age_hours: int = 48
+) -> DataFrame:
     """Every sale with the most recent reading taken at its store before it. Sale times are clocks in ``zone``."""
     sales = with_column_once(typed_sales(raw_sales), "sold_at", wall_clock_instant(F.col("day"), F.col("second"), zone))
     matched = asof_join(
@@ -37,10 +39,14 @@ def _located(stores: DataFrame) -> DataFrame:
     return stores.where(is_located(F.col("latitude"), F.col("longitude"))).select("store_id", *COORDINATES)
 
 
-def borrow_from_nearest(raw_sales: DataFrame, silver: DataFrame, stores: DataFrame, radius_km: float = 10.0) -> DataFrame:
+def borrow_from_nearest(
+    raw_sales: DataFrame, silver: DataFrame, stores: DataFrame, radius_km: float = 10.0
+) -> DataFrame:
     """For each store-day with sales but no observation, the weather of the nearest store that has one."""
     located = _located(stores)
-    weather = materialize(daily_weather(silver).select(*STORE_DAY, "temperature_celsius", "weather_condition"), "daily-weather")
+    weather = materialize(
+        daily_weather(silver).select(*STORE_DAY, "temperature_celsius", "weather_condition"), "daily-weather"
+    )
     trading = placed_sales(raw_sales).groupBy(*STORE_DAY).agg(F.count("*").alias("n_sales"))
     needy = materialize(trading.join(weather, STORE_DAY, "left_anti").join(located, "store_id", "left"), "needy")
 
@@ -49,7 +55,13 @@ def borrow_from_nearest(raw_sales: DataFrame, silver: DataFrame, stores: DataFra
     nearest = nearest_within(needy.select(*spot).dropna().distinct(), donors, "donor_store_id", radius_km, keys=["day"])
     borrowed = nearest.join(weather.withColumnRenamed("store_id", "donor_store_id"), ["donor_store_id", "day"])
     return needy.join(borrowed, spot, "left").select(
-        "store_id", F.col("day").alias("sale_date"), "n_sales", "donor_store_id", "distance_km", "temperature_celsius", "weather_condition"
+        "store_id",
+        F.col("day").alias("sale_date"),
+        "n_sales",
+        "donor_store_id",
+        "distance_km",
+        "temperature_celsius",
+        "weather_condition",
     )
 
 
@@ -58,9 +70,15 @@ def weather_zones(stores: DataFrame, radius_km: float = 2.0) -> DataFrame:
     located = _located(stores)
     reach = materialize(weight_within(located.groupBy(*COORDINATES).count(), "count", radius_km), "reach")
     components = connected_components(reach, "patch", "other_patch").withColumnRenamed("node", "patch")
-    spots = reach.groupBy(*COORDINATES, "patch").agg((F.sum("count") - 1).alias("n_neighbours")).join(components, "patch", "left")
+    spots = (
+        reach.groupBy(*COORDINATES, "patch")
+        .agg((F.sum("count") - 1).alias("n_neighbours"))
+        .join(components, "patch", "left")
+    )
 
-    members = located.join(spots, COORDINATES).select("store_id", "n_neighbours", F.coalesce("component", "patch").alias("zone"))
+    members = located.join(spots, COORDINATES).select(
+        "store_id", "n_neighbours", F.coalesce("component", "patch").alias("zone")
+    )
     members = materialize(members, "zone-members")
     zones = members.groupBy("zone").agg(F.min("store_id").alias("zone_id"), F.count("*").alias("zone_size"))
     return stores.join(join_summary(members, zones, "zone"), "store_id", "left").select(

@@ -21,13 +21,22 @@ def header_verdicts(files: CsvFiles) -> DataFrame:
         .otherwise("ORDER")
     )
     lists = {"actual": actual, "missing": missing, "extra": extra}
-    return files.headers.select("object_key", *(F.array_join(names, ",").alias(title) for title, names in lists.items()), verdict.alias("verdict"))
+    return files.headers.select(
+        "object_key",
+        *(F.array_join(names, ",").alias(title) for title, names in lists.items()),
+        verdict.alias("verdict"),
+    )
 
 
 def duplicate_files(lake_files: DataFrame) -> DataFrame:
     """Every file with its checksum and size, its number of copies and the key of the copy that landed first."""
     content = F.col("content")
-    described = lake_files.select("object_key", "landed_at", F.md5(content).alias("md5"), F.octet_length(content).cast("bigint").alias("size_bytes"))
+    described = lake_files.select(
+        "object_key",
+        "landed_at",
+        F.md5(content).alias("md5"),
+        F.octet_length(content).cast("bigint").alias("size_bytes"),
+    )
     manifest = materialize(described, "manifest")
     same_bytes = ["md5", "size_bytes"]
     groups = manifest.groupBy(*same_bytes).agg(

@@ -15,17 +15,24 @@ from tillcast.scratch import materialize
 
 
 def _sales_per_store_day(raw_sales: DataFrame, *also: str) -> DataFrame:
-    return typed_sales(raw_sales).groupBy(*also, *STORE_DAY).agg(F.count("*").alias("n_sales"), F.sum("sales_amount").alias("revenue"))
+    return (
+        typed_sales(raw_sales)
+        .groupBy(*also, *STORE_DAY)
+        .agg(F.count("*").alias("n_sales"), F.sum("sales_amount").alias("revenue"))
+    )
 
 
 def daily_run_counts(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:
     """The weather, sales and gold rows of every scheduled run, and the sales that it drops."""
     matched = same_folder_pairs(_sales_per_store_day(raw_sales, "date_key"), silver, "left")
     sales = matched.groupBy("date_key").agg(
-        F.sum("n_sales").alias("sales_rows"), F.sum(F.when(F.col("observed_at").isNotNull(), F.col("n_sales"))).alias("gold_rows")
+        F.sum("n_sales").alias("sales_rows"),
+        F.sum(F.when(F.col("observed_at").isNotNull(), F.col("n_sales"))).alias("gold_rows"),
     )
     runs = silver.groupBy("date_key").agg(F.count("*").alias("weather_rows")).join(sales, "date_key", "full").fillna(0)
-    return runs.withColumnRenamed("date_key", "run_date").withColumn("dropped_rows", F.col("sales_rows") - F.col("gold_rows"))
+    return runs.withColumnRenamed("date_key", "run_date").withColumn(
+        "dropped_rows", F.col("sales_rows") - F.col("gold_rows")
+    )
 
 
 def unmatched_sales(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:
@@ -71,14 +78,25 @@ def multiplied_sales(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:
 
 def reconcile_with_served(raw_sales: DataFrame, silver: DataFrame, messages: DataFrame, served: DataFrame) -> DataFrame:
     """Gold, the queue and the serving table side by side for each day, with the day's ``state``."""
-    gold = _sales_per_store_day(raw_sales).join(observations(silver), STORE_DAY).groupBy(F.col("day").alias("sale_date")).agg(
-        F.sum("n_sales").alias("gold_rows"), F.sum("revenue").cast(MONEY_TOTAL).alias("gold_revenue")
+    gold = (
+        _sales_per_store_day(raw_sales)
+        .join(observations(silver), STORE_DAY)
+        .groupBy(F.col("day").alias("sale_date"))
+        .agg(F.sum("n_sales").alias("gold_rows"), F.sum("revenue").cast(MONEY_TOTAL).alias("gold_revenue"))
     )
-    loaded = served.where(F.col("sale_date").isNotNull()).groupBy("sale_date").agg(
-        F.count("*").alias("served_rows"), F.sum("sales_amount").alias("served_revenue"), F.count_distinct("loaded_at").alias("n_loads")
+    loaded = (
+        served.where(F.col("sale_date").isNotNull())
+        .groupBy("sale_date")
+        .agg(
+            F.count("*").alias("served_rows"),
+            F.sum("sales_amount").alias("served_revenue"),
+            F.count_distinct("loaded_at").alias("n_loads"),
+        )
     )
     named = decode_messages(messages).where(F.col("date_key").isNotNull())
-    requested = named.groupBy(F.col("date_key").alias("sale_date")).agg(F.count_distinct("request_id").alias("n_requests"))
+    requested = named.groupBy(F.col("date_key").alias("sale_date")).agg(
+        F.count_distinct("request_id").alias("n_requests")
+    )
     days = gold.join(loaded, "sale_date", "full").join(requested, "sale_date", "full")
 
     no_gold, not_served = F.col("gold_rows") == 0, F.col("served_rows") == 0

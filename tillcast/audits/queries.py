@@ -71,4 +71,6 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_gold_and_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, the queue and the serving table compared day by day."""
     tables = Tables(spark, data_dir)
-    return gold.reconcile_with_served(*sales_and_silver(spark, data_dir), tables.read("ready_messages"), tables.read("served_facts"))
+    return gold.reconcile_with_served(
+        *sales_and_silver(spark, data_dir), tables.read("ready_messages"), tables.read("served_facts")
+    )

@@ -35,5 +35,9 @@ def mispriced_sales(raw_sales: DataFrame, products: DataFrame) -> DataFrame:
 def repeated_ids(raw_sales: DataFrame) -> DataFrame:
     """The transaction ids that occur more than once in a day's batch, as a COPY or as a CONFLICT of versions."""
     versions = raw_sales.where(F.col("transaction_id").isNotNull()).groupBy("date_key", *SALES_COLUMNS).count()
-    ids = versions.groupBy("date_key", "transaction_id").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
-    return ids.where(F.col("n_rows") > 1).withColumn("kind", F.when(F.col("n_versions") == 1, "COPY").otherwise("CONFLICT"))
+    ids = versions.groupBy("date_key", "transaction_id").agg(
+        F.sum("count").alias("n_rows"), F.count("*").alias("n_versions")
+    )
+    return ids.where(F.col("n_rows") > 1).withColumn(
+        "kind", F.when(F.col("n_versions") == 1, "COPY").otherwise("CONFLICT")
+    )

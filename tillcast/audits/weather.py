@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from tillcast.functions.times import STORE_ZONE, day_in_zone
 from tillcast.plans.weather_collection import DOCUMENT_KEY, with_reply_class
 
-_CALL_COUNTS = {"n_unanswered": "UNANSWERED", "n_http_errors": "HTTP_ERROR", "n_bad_bodies": "BAD_BODY", "n_good": "GOOD"}
+_CALL_COUNTS = {
+    "n_unanswered": "UNANSWERED",
+    "n_http_errors": "HTTP_ERROR",
+    "n_bad_bodies": "BAD_BODY",
+    "n_good": "GOOD",
+}
 
 
 def coverage_gaps(stores: DataFrame, documents: DataFrame) -> DataFrame:

@@ -93,7 +93,15 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 def _daily(args: Arguments) -> int:
     """Run every stage for the given day folders, today's by default, fetching weather for the last of them."""
     days = args.days() or [date.today()]
-    report = run_daily(args.open_lake(), args.source, live_service(), args.target(), weather_days=days[-1:], folders=days, zone=args.zone)
+    report = run_daily(
+        args.open_lake(),
+        args.source,
+        live_service(),
+        args.target(),
+        weather_days=days[-1:],
+        folders=days,
+        zone=args.zone,
+    )
     return INCOMPLETE if report.counts["missing_files"] or report.counts["failed_requests"] else 0
 
 
@@ -212,7 +220,9 @@ def _query(args: Arguments) -> None:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one subcommand. Returns 0, or ``INCOMPLETE`` if it finished but files or weather are missing."""
-    parser = argparse.ArgumentParser(prog="tillcast", description="Retail sales joined to the weather they happened in.")
+    parser = argparse.ArgumentParser(
+        prog="tillcast", description="Retail sales joined to the weather they happened in."
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)

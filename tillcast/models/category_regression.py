@@ -24,7 +24,9 @@ def _inverse(scatter: np.ndarray) -> list[list[float | None]]:
 
 def fit_category_shares(raw_sales: DataFrame, store_days: DataFrame, products: DataFrame) -> DataFrame:
     """Regress each category's share of a store-day's sales on temperature, humidity and rain."""
-    moments = share_moments(with_products(placed_sales(raw_sales), products), "category", store_days, list(_COEFFICIENTS))
+    moments = share_moments(
+        with_products(placed_sales(raw_sales), products), "category", store_days, list(_COEFFICIENTS)
+    )
     co_scatter = [F.col("co_scatter")[place] for place in range(len(_COEFFICIENTS))]
 
     def dot(left: list, right: list):

@@ -23,7 +23,11 @@ _PRIOR_SALES = 50.0
 
 
 def _with_levels(store_days: DataFrame) -> DataFrame:
-    levels = {"store": F.col("store_id"), "weekday": iso_weekday(F.col("sale_date")).cast("string"), "condition": F.col("weather_condition")}
+    levels = {
+        "store": F.col("store_id"),
+        "weekday": iso_weekday(F.col("sale_date")).cast("string"),
+        "condition": F.col("weather_condition"),
+    }
     return store_days.withColumns(levels)
 
 
@@ -46,16 +50,22 @@ class DemandModel:
 
     @property
     def _table(self) -> EditionedTable:
-        return EditionedTable(self.lake.spark, self.lake.path("models/store_demand"), "kind string, name string, factor double")
+        return EditionedTable(
+            self.lake.spark, self.lake.path("models/store_demand"), "kind string, name string, factor double"
+        )
 
     def train(self, store_days: DataFrame) -> None:
         """Fit and save the factors, each store's plain mean as a baseline, and averages to use for new stores."""
-        factors = fit_factors(_with_forecast_levels(store_days), "n_sales", "store", _EFFECTS, _FORECAST_SWEEPS, _PRIOR_SALES)
+        factors = fit_factors(
+            _with_forecast_levels(store_days), "n_sales", "store", _EFFECTS, _FORECAST_SWEEPS, _PRIOR_SALES
+        )
         baselines = store_days.groupBy(F.lit("baseline").alias("kind"), F.col("store_id").alias("name")).agg(
             F.count("*").alias("n_rows"), F.avg("n_sales").alias("factor")
         )
         named = materialize(union_all(factors, baselines), "demand-model")
-        averages = named.groupBy("kind").agg((F.sum(F.col("factor") * F.col("n_rows")) / F.sum("n_rows")).alias("factor"))
+        averages = named.groupBy("kind").agg(
+            (F.sum(F.col("factor") * F.col("n_rows")) / F.sum("n_rows")).alias("factor")
+        )
         self._table.publish(union_all(named.drop("n_rows"), averages))
 
     def predict(self, store_days: DataFrame) -> DataFrame:
@@ -64,12 +74,16 @@ class DemandModel:
         averages = dict(model.where(F.col("name").isNull()).select("kind", "factor").collect())
         scored, factors = _with_forecast_levels(store_days).withColumn("baseline", F.col("store_id")), {}
         for kind in ("baseline", "store", *_EFFECTS):
-            levels = model.where(F.col("kind") == kind).select(F.col("name").alias(kind), F.col("factor").alias(f"{kind}_factor"))
+            levels = model.where(F.col("kind") == kind).select(
+                F.col("name").alias(kind), F.col("factor").alias(f"{kind}_factor")
+            )
             scored = scored.join(levels, kind, "left")
             factors[kind] = F.coalesce(f"{kind}_factor", F.lit(averages.get(kind)))
         # Rounding hides the last digits, which depend on the order in which the sums were taken.
         predicted = F.round(factors["store"] * factors["weekday"] * factors["condition"], 4)
-        return scored.select(*store_days.columns, factors["baseline"].alias("baseline_sales"), predicted.alias("predicted_sales"))
+        return scored.select(
+            *store_days.columns, factors["baseline"].alias("baseline_sales"), predicted.alias("predicted_sales")
+        )
 
 
 @dataclass(frozen=True)
@@ -86,7 +100,11 @@ def backtest(model: DemandModel, store_days: DataFrame, first_held_out: date) ->
     days = materialize(store_days.select("store_id", "sale_date", "weather_condition", "n_sales"), "store-days")
     is_held_out = F.col("sale_date") >= first_held_out
     model.train(days.where(~is_held_out))
-    forecasts = model.predict(days.where(is_held_out)).drop("weather_condition").withColumnRenamed("n_sales", "actual_sales")
-    errors = forecasts.select(*(F.avg(F.abs(F.col(name) - F.col("actual_sales"))) for name in ("predicted_sales", "baseline_sales"))).first()
+    forecasts = (
+        model.predict(days.where(is_held_out)).drop("weather_condition").withColumnRenamed("n_sales", "actual_sales")
+    )
+    errors = forecasts.select(
+        *(F.avg(F.abs(F.col(name) - F.col("actual_sales"))) for name in ("predicted_sales", "baseline_sales"))
+    ).first()
     log.info("Mean absolute error on the held-out days: model %s, baseline %s.", *errors)
     return Backtest(forecasts, *errors)

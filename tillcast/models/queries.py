@@ -21,12 +21,16 @@ def fit_weather_demand_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model of each category's share of sales on temperature, humidity and rain."""
     tables = Tables(spark, data_dir)
-    return category_regression.fit_category_shares(tables.read("raw_sales"), store_day_summary(spark, data_dir), tables.read("dim_product"))
+    return category_regression.fit_category_shares(
+        tables.read("raw_sales"), store_day_summary(spark, data_dir), tables.read("dim_product")
+    )
 
 
 def forecast_store_demand(spark: SparkSession, data_dir: str, first_held_out: date = FIRST_HELD_OUT) -> DataFrame:
     """The sales count of each store-day from ``first_held_out`` on, predicted from the days before."""
-    return demand.backtest(demand.DemandModel(Lake.temporary(spark)), store_day_summary(spark, data_dir), first_held_out).forecasts
+    return demand.backtest(
+        demand.DemandModel(Lake.temporary(spark)), store_day_summary(spark, data_dir), first_held_out
+    ).forecasts
 
 
 def infer_wet_weather(spark: SparkSession, data_dir: str, first_held_out: date = FIRST_HELD_OUT) -> DataFrame:

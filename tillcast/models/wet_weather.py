@@ -19,7 +19,9 @@ _PENALTY = 1e-3
 def _on_grid() -> list[Column]:
     """The readings clamped and rounded. That tames wild values and leaves some million combinations at most."""
     return [
-        F.when(F.col(name).isNotNull(), F.rint(F.least(F.greatest(name, F.lit(low)), F.lit(high)) / step) * step).alias(name)
+        F.when(F.col(name).isNotNull(), F.rint(F.least(F.greatest(name, F.lit(low)), F.lit(high)) / step) * step).alias(
+            name
+        )
         for name, (low, high, step) in _READINGS.items()
     ]
 
@@ -50,7 +52,10 @@ class WetModel:
 def train_wet_model(labelled: DataFrame) -> WetModel:
     """Fit on silver rows with a non-null ``is_wet``. They are read once: the fit iterates over counts on a grid."""
     grid = materialize(labelled.groupBy(*_on_grid(), F.col("is_wet").cast("double").alias("label")).count(), "wet-grid")
-    means = (F.sum(F.col(name) * F.col("count")) / F.sum(F.when(F.col(name).isNotNull(), F.col("count"))) for name in ("label", *_READINGS))
+    means = (
+        F.sum(F.col(name) * F.col("count")) / F.sum(F.when(F.col(name).isNotNull(), F.col("count")))
+        for name in ("label", *_READINGS)
+    )
     wet_share, *typical = grid.select(*means).first()
     typical = [centre or 0.0 for centre in typical]
     if wet_share in (None, 0.0, 1.0):
@@ -58,7 +63,9 @@ def train_wet_model(labelled: DataFrame) -> WetModel:
     examples = grid.withColumn("features", array_to_vector(F.array(*_features(list(map(F.col, _READINGS)), typical))))
     fit = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-7).fit(examples)
     # Rounding hides the last digits, which depend on the order in which the sums were taken.
-    return WetModel(wet_share, typical, round(fit.intercept, 4), [round(float(weight), 4) for weight in fit.coefficients])
+    return WetModel(
+        wet_share, typical, round(fit.intercept, 4), [round(float(weight), 4) for weight in fit.coefficients]
+    )
 
 
 def infer_wet(silver: DataFrame, first_held_out: date) -> DataFrame:
@@ -66,4 +73,6 @@ def infer_wet(silver: DataFrame, first_held_out: date) -> DataFrame:
     rows = silver.withColumn("is_wet", is_wet(F.col("weather_main")))
     is_training = F.col("is_wet").isNotNull() & (F.col("date_key") < first_held_out)
     model = train_wet_model(rows.where(is_training))
-    return rows.where(~is_training).select("store_id", "date_key", "is_wet", model.probability().alias("wet_probability"))
+    return rows.where(~is_training).select(
+        "store_id", "date_key", "is_wet", model.probability().alias("wet_probability")
+    )

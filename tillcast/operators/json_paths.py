@@ -31,18 +31,29 @@ def _one_document_per_shape(documents: DataFrame, body: str, day: str) -> DataFr
     return (
         shaped.where(F.col("shape").startswith("OBJECT"))
         .groupBy(F.sha2(shape, 256).alias("shape_id"))
-        .agg(F.any_value(body).alias("body"), F.count("*").alias("n_documents"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+        .agg(
+            F.any_value(body).alias("body"),
+            F.count("*").alias("n_documents"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
     )
 
 
 def _children(nodes: DataFrame) -> DataFrame:
     """The members of objects and the elements of lists. A null step in ``steps`` enters a list."""
     value = F.col("value")
-    elements = F.transform(json_elements(value), lambda item: F.struct(F.lit(None).cast("string").alias("key"), item.alias("value")))
+    elements = F.transform(
+        json_elements(value), lambda item: F.struct(F.lit(None).cast("string").alias("key"), item.alias("value"))
+    )
     opened = nodes.withColumn("child", F.explode(F.coalesce(F.map_entries(json_members(value)), elements)))
     step = F.coalesce(F.concat(F.lit("."), "child.key"), F.lit("[]"))
     return opened.withColumns(
-        {"steps": F.concat("steps", F.array("child.key")), "path": F.concat("path", step), "value": F.col("child.value")}
+        {
+            "steps": F.concat("steps", F.array("child.key")),
+            "path": F.concat("path", step),
+            "value": F.col("child.value"),
+        }
     ).drop("child")
 
 
@@ -93,7 +104,11 @@ def nested_schema(leaves: Iterable[tuple[Sequence[str | None], StructField]]) ->
     fields = []
     for name, below in by_key.values():
         notes = [field.metadata for _, field in below]
-        fields.append(StructField(name, _nested_type(below), metadata=notes[0] if all(note == notes[0] for note in notes) else None))
+        fields.append(
+            StructField(
+                name, _nested_type(below), metadata=notes[0] if all(note == notes[0] for note in notes) else None
+            )
+        )
     return StructType(fields)
 
 

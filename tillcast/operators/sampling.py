@@ -43,7 +43,9 @@ def _bucketed_intervals(choices: DataFrame, largest: float, n_buckets: int) -> D
     return blocks.withColumn("_bucket", F.explode(in_block)).drop("_block")
 
 
-def assign_weighted(rows: DataFrame, name: str, draw: Column, choices: DataFrame, choice: str, weight: str) -> DataFrame:
+def assign_weighted(
+    rows: DataFrame, name: str, draw: Column, choices: DataFrame, choice: str, weight: str
+) -> DataFrame:
     """Add the first ``choice``, in ascending order, whose running share of the weights exceeds ``draw``.
 
     ``draw`` lies in [0, 1) and ``choice`` is unique. The result is null if no weight is usable. The unit

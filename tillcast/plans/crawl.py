@@ -51,10 +51,18 @@ def profile_sales_files(files: CsvFiles) -> DataFrame:
     columns = listed.groupBy("name").agg(F.sum("count").alias("n_files"))
 
     value = F.col("fields")
-    value_type = F.when(value.rlike(r"\A-?\d{1,18}\z"), "bigint").when(value.rlike(r"\A-?\d++(?:\.\d++)?\z"), "double").otherwise("string")
-    values = files.records.where(~F.col("is_broken")).select(F.inline(F.arrays_zip("header", "fields"))).where(value != "")
+    value_type = (
+        F.when(value.rlike(r"\A-?\d{1,18}\z"), "bigint")
+        .when(value.rlike(r"\A-?\d++(?:\.\d++)?\z"), "double")
+        .otherwise("string")
+    )
+    values = (
+        files.records.where(~F.col("is_broken")).select(F.inline(F.arrays_zip("header", "fields"))).where(value != "")
+    )
     seen = values.select("header", value_type.alias("data_type")).distinct()
-    types = seen.groupBy(_column_name(F.col("header")).alias("name")).agg(widest_type(F.col("data_type")).alias("data_type"))
+    types = seen.groupBy(_column_name(F.col("header")).alias("name")).agg(
+        widest_type(F.col("data_type")).alias("data_type")
+    )
 
     typed = columns.join(types, "name", "left").select(
         F.lit("column").alias("kind"),
@@ -71,7 +79,9 @@ def profile_sales_files(files: CsvFiles) -> DataFrame:
 def _evolve(known: DataFrame, found: DataFrame) -> DataFrame:
     """The known and the found entries together, each with its ``old_type``, ``new_type`` and ``change``."""
     old = known.select("kind", "name", F.struct("*").alias("old"))
-    both = old.join(found.select("kind", "name", F.struct("data_type", "steps", "place").alias("new")), ["kind", "name"], "full")
+    both = old.join(
+        found.select("kind", "name", F.struct("data_type", "steps", "place").alias("new")), ["kind", "name"], "full"
+    )
     was_live, is_live = F.col("old.is_deprecated").eqNullSafe(False), F.col("new").isNotNull()
     change = (
         F.when(is_live & ~was_live, "ADDED")
@@ -105,7 +115,11 @@ def _record(lake: Lake, table: str, found: DataFrame) -> tuple[StructType, dict[
     evolved = materialize(_evolve(state.read(), found), "crawl")
     is_partition = F.col("kind") == "partition"
     # Columns keep their order from crawl to crawl, and new ones go last.
-    columns = evolved.where(~is_partition).orderBy("first_crawl", F.asc_nulls_last("place"), "name").take(MAX_TABLE_COLUMNS + 1)
+    columns = (
+        evolved.where(~is_partition)
+        .orderBy("first_crawl", F.asc_nulls_last("place"), "name")
+        .take(MAX_TABLE_COLUMNS + 1)
+    )
     if len(columns) > MAX_TABLE_COLUMNS:
         raise ValueError(f"{table} would have more than {MAX_TABLE_COLUMNS} columns; its names look like data.")
     gone = evolved.where(is_partition & F.col("is_deprecated")).select(F.sort_array(F.collect_list("name"))).first()[0]
@@ -120,7 +134,9 @@ def crawl_sales(lake: Lake, prefix: str = "raw_") -> Crawl:
     Spark reads CSV tables by position, so the table follows the most common header. For files that
     order their columns differently, see ``sales_files.salvage_by_name``.
     """
-    table = ExternalTable(lake.spark, f"{prefix}sales", lake.raw_sales.root, "csv", ["date_key"], {"header": "true", "escape": '"'})
+    table = ExternalTable(
+        lake.spark, f"{prefix}sales", lake.raw_sales.root, "csv", ["date_key"], {"header": "true", "escape": '"'}
+    )
     found = materialize(profile_sales_files(lake.sales_files()), "sales-profile")
     columns, properties, changes = _record(lake, table.name, found)
     if columns:
@@ -134,8 +150,18 @@ def crawl_weather(lake: Lake, prefix: str = "raw_", days: Collection[date] | Non
     table = ExternalTable(lake.spark, f"{prefix}weather", zone.root, "json", zone.partition_columns, {})
     documents = zone.read(days)
     found = materialize(scalar_paths(documents, "body", "date_key"), "weather-profile")
-    fields = found.select(F.lit("field").alias("kind"), F.col("field_path").alias("name"), "data_type", "steps", (-F.col("n_documents")).alias("place"))
-    folders = documents.select("date_key").distinct().select(F.lit("partition").alias("kind"), F.col("date_key").cast("string").alias("name"))
+    fields = found.select(
+        F.lit("field").alias("kind"),
+        F.col("field_path").alias("name"),
+        "data_type",
+        "steps",
+        (-F.col("n_documents")).alias("place"),
+    )
+    folders = (
+        documents.select("date_key")
+        .distinct()
+        .select(F.lit("partition").alias("kind"), F.col("date_key").cast("string").alias("name"))
+    )
     columns, properties, changes = _record(lake, table.name, union_all(fields, folders))
     if columns:
         table.register(zone.file_schema(columns), properties)

@@ -28,7 +28,9 @@ _FINISHED_RUNS = "state/finished_gold_runs"
 def project_gold(pairs: DataFrame, *carried: str) -> DataFrame:
     """Gold's ten columns, and any ``carried`` ones. ``sale_date`` keeps the day inside the files."""
     day = F.col("day")
-    return pairs.select("store_id", day.alias("date_key"), *SALE_MEASURES, *WEATHER_MEASURES, day.alias("sale_date"), *carried)
+    return pairs.select(
+        "store_id", day.alias("date_key"), *SALE_MEASURES, *WEATHER_MEASURES, day.alias("sale_date"), *carried
+    )
 
 
 def gold_rows(raw_sales: DataFrame, silver: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -111,7 +113,9 @@ def write_daily_runs(
     return pending
 
 
-def run_gold_daily(lake: Lake, days: Collection[date] | None = None, redo: bool = False, strict: bool = True) -> list[date]:
+def run_gold_daily(
+    lake: Lake, days: Collection[date] | None = None, redo: bool = False, strict: bool = True
+) -> list[date]:
     """``write_daily_runs`` from the landed sales files and the silver weather of ``days``, today by default.
 
     A sales file with a wrong header fails the run; without ``strict`` it is set aside instead.

@@ -70,12 +70,17 @@ def merge_folders(
     """
     ledger = EditionedTable(lake.spark, lake.path("state/merged_folders"), _MERGED_FOLDERS)
     last_batch, sales_done, weather_done = ledger.read().first() or (-1, [], [])
-    new_sales, new_weather = sorted(set(sales_folders) - set(sales_done)), sorted(set(weather_folders) - set(weather_done))
+    new_sales, new_weather = (
+        sorted(set(sales_folders) - set(sales_done)),
+        sorted(set(weather_folders) - set(weather_done)),
+    )
     if not new_sales and not new_weather:
         return
 
     batch_id, folder = last_batch + 1, F.col("date_key")
-    pairs = add_arrivals(lake, batch_id, raw_sales.where(folder.isin(*new_sales)), silver.where(folder.isin(*new_weather)))
+    pairs = add_arrivals(
+        lake, batch_id, raw_sales.where(folder.isin(*new_sales)), silver.where(folder.isin(*new_weather))
+    )
     gains = pairs.groupBy(F.greatest("date_key", "filed_on").alias("run_date"), F.col("day").alias("date_key")).agg(
         F.count("*").alias("rows_added"), F.sum("sales_amount").alias("amount_added"), F.lit(batch_id).alias("batch_id")
     )

@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast import schemas
 from tillcast.functions.times import STORE_ZONE
-from tillcast.plans import export, gold, late_arrivals, masters, notices, sales, sales_files, silver, synthetic, weather_collection
+from tillcast.plans import (
+    export,
+    gold,
+    late_arrivals,
+    masters,
+    notices,
+    sales,
+    sales_files,
+    silver,
+    synthetic,
+    weather_collection,
+)
 from tillcast.plans.inputs import lake_with_gold, sales_and_silver
 from tillcast.sources.lake import Lake
 from tillcast.sources.partitioned import day_range, distinct_values
@@ -19,7 +30,9 @@ def collect_store_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     replies = tables.read("weather_replies")
     zone, days = Lake.temporary(spark).raw_weather, distinct_values(replies, "date_key")
-    return weather_collection.collect_weather(zone, tables.read("dim_store"), RecordedWeatherService(replies), days).report
+    return weather_collection.collect_weather(
+        zone, tables.read("dim_store"), RecordedWeatherService(replies), days
+    ).report
 
 
 def fetch_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +43,9 @@ def fetch_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_weather_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather requests still needed: known stores' days that have sales but no observation."""
-    return weather_collection.plan_refetch(Tables(spark, data_dir).read("dim_store"), *sales_and_silver(spark, data_dir))
+    return weather_collection.plan_refetch(
+        Tables(spark, data_dir).read("dim_store"), *sales_and_silver(spark, data_dir)
+    )
 
 
 def refresh_store_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +95,9 @@ def merge_late_arrivals_into_gold(spark: SparkSession, data_dir: str) -> DataFra
     return late_arrivals.change_log(lake)
 
 
-def read_gold_day_range(spark: SparkSession, data_dir: str, first: date = date(2024, 2, 26), last: date = date(2024, 3, 3)) -> DataFrame:
+def read_gold_day_range(
+    spark: SparkSession, data_dir: str, first: date = date(2024, 2, 26), last: date = date(2024, 3, 3)
+) -> DataFrame:
     """Build gold, then read back only the folders from ``first`` to ``last``, in export form."""
     return export.read_for_export(lake_with_gold(spark, data_dir).gold, day_range(first, last)).rows
 
@@ -143,7 +160,9 @@ def renumber_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sales into accepted rows and a quarantine, and return the quarantine with its reasons."""
     tables = Tables(spark, data_dir)
-    return sales.validate(Lake.temporary(spark), *map(tables.read, ("raw_sales", "dim_store", "dim_product"))).quarantine
+    return sales.validate(
+        Lake.temporary(spark), *map(tables.read, ("raw_sales", "dim_store", "dim_product"))
+    ).quarantine
 
 
 def normalize_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +181,9 @@ def weighted_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def gaussian_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quantity drawn around the product's usual one for every transaction."""
     tables = Tables(spark, data_dir)
-    return synthetic.draw_units(synthetic.distinct_transactions(tables.read("raw_sales"), "product_id"), tables.read("dim_product"))
+    return synthetic.draw_units(
+        synthetic.distinct_transactions(tables.read("raw_sales"), "product_id"), tables.read("dim_product")
+    )
 
 
 def uniform_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,9 @@ def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
 def renumber(raw_sales: DataFrame) -> DataFrame:
     """One gap-free series of transaction ids over all day folders, in folder and then text order."""
     numbered = number_rows_in_order(raw_sales, "seq_no", [F.asc_nulls_last("date_key"), *_text_order()])
-    return numbered.select("seq_no", transaction_id(F.col("seq_no")).alias("new_transaction_id"), "date_key", *SALES_COLUMNS)
+    return numbered.select(
+        "seq_no", transaction_id(F.col("seq_no")).alias("new_transaction_id"), "date_key", *SALES_COLUMNS
+    )
 
 
 def with_failed_rules(raw_sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -94,7 +96,12 @@ def with_failed_rules(raw_sales: DataFrame, stores: DataFrame, products: DataFra
     known_products = products.select(F.col("id").alias("known_product"))
     looked_up = raw_sales.join(known_stores, F.col("store_id") == F.col("known_store"), "left")
     looked_up = looked_up.join(known_products, F.col("product_id") == F.col("known_product"), "left")
-    checked = (F.col("known_store"), parse_sale_day(F.col("sale_date")), F.col("known_product"), *_typed_measures().values())
+    checked = (
+        F.col("known_store"),
+        parse_sale_day(F.col("sale_date")),
+        F.col("known_product"),
+        *_typed_measures().values(),
+    )
     failures = (F.when(value.isNull(), rule) for rule, value in zip(RULES, checked, strict=True))
     return looked_up.select(*SALES_COLUMNS, "date_key", F.concat_ws(",", *failures).alias("reasons"))
 
@@ -112,12 +119,16 @@ def validate(lake: Lake, raw_sales: DataFrame, stores: DataFrame, products: Data
     days = distinct_values(raw_sales, "date_key")
     checked = with_failed_rules(raw_sales, stores, products)
     accepted = typed_sales(checked.where(F.col("reasons") == "").drop("reasons"))
-    lake.table("silver/valid_sales", _VALID_SALES).replace(accepted.withColumnsRenamed({"day": "sale_day", "second": "sale_second"}), days)
+    lake.table("silver/valid_sales", _VALID_SALES).replace(
+        accepted.withColumnsRenamed({"day": "sale_day", "second": "sale_second"}), days
+    )
 
     quarantine = lake.table("quarantine/sales", f"{schemas.RAW_SALES}, reasons string")
     quarantine.replace(checked.where(F.col("reasons") != ""), days)
     refused = quarantine.read(days)
-    failures = refused.select(*(F.count_if(F.col("reasons").contains(rule)).alias(rule) for rule in RULES)).first().asDict()
+    failures = (
+        refused.select(*(F.count_if(F.col("reasons").contains(rule)).alias(rule) for rule in RULES)).first().asDict()
+    )
     log.info("Sales rows failing each rule: %s", failures)
     return Validation(refused, failures)
 

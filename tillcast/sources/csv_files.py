@@ -78,7 +78,9 @@ class CsvFiles:
         splits large files over tasks; like any Spark scan it skips hidden files and lines of only white space.
         """
         names = files.list_files(spark, root, folders).where(~F.col("name").rlike(r"(^|/)[._]"))
-        headers = files.first_lines(names, root).select(F.col("name").alias("object_key"), split_fields(F.col("line")).alias("header"))
+        headers = files.first_lines(names, root).select(
+            F.col("name").alias("object_key"), split_fields(F.col("line")).alias("header")
+        )
         headers = materialize(headers, "headers")
 
         separator, quote = _NONCHARACTERS

@@ -124,7 +124,9 @@ def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)
     """The ``name`` of every file at any depth under the ``subfolders`` of ``root``, relative to ``root``."""
     folder = _folder(spark, root)
     starts = spark.range(1).select(F.explode(F.lit(list(subfolders)).cast("array<string>")).alias("start"))
-    return map_rows(starts, lambda row: ({"name": name} for name in folder.names(row["start"])), "name string", ["start"])
+    return map_rows(
+        starts, lambda row: ({"name": name} for name in folder.names(row["start"])), "name string", ["start"]
+    )
 
 
 def describe_files(names: DataFrame, root: str) -> DataFrame:
@@ -141,7 +143,9 @@ def describe_files(names: DataFrame, root: str) -> DataFrame:
             return [row]
         return [{**row, "md5": digest.hexdigest(), "size_bytes": size}]
 
-    return map_rows(names.select("name"), describe, "name string, md5 string, size_bytes bigint", ["name"], folder.threads)
+    return map_rows(
+        names.select("name"), describe, "name string, md5 string, size_bytes bigint", ["name"], folder.threads
+    )
 
 
 def first_lines(names: DataFrame, root: str) -> DataFrame:

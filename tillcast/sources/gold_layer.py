@@ -38,7 +38,11 @@ class GoldLayer(PartitionedTable):
 
     def days_with_files(self, days: Collection[date] | None = None) -> list[date]:
         """Those of ``days``, or of all days, that have a Parquet file."""
-        folders = [folder for folder in self.folders(days) if storage.holds_file(self.spark, storage.join(self.root, folder), ".parquet")]
+        folders = [
+            folder
+            for folder in self.folders(days)
+            if storage.holds_file(self.spark, storage.join(self.root, folder), ".parquet")
+        ]
         return [_day_of_folder(folder) for folder in folders]
 
     def read_as_stored(self, days: Collection[date]) -> DataFrame:
@@ -49,7 +53,11 @@ class GoldLayer(PartitionedTable):
         declared = empty_frame(self.spark, self.schema)
         if not days:
             return declared
-        stored = self._reader().option("mergeSchema", True).parquet(*(storage.join(self.root, self.folder(day)) for day in days))
+        stored = (
+            self._reader()
+            .option("mergeSchema", True)
+            .parquet(*(storage.join(self.root, self.folder(day)) for day in days))
+        )
         return union_all(declared, lowercase_columns(stored.withColumn("date_key", _day_of_file())))
 
     def _reader(self) -> DataFrameReader:

@@ -22,7 +22,9 @@ _FILE_LEDGER = f"object_key string, status string, n_rows bigint, n_broken bigin
 
 def landed_sales_stream(lake: Lake, files_per_batch: int = 100_000) -> DataFrame:
     """The lake's sales files as a stream of ``object_key`` and ``content``. Spark leaves out files of no bytes."""
-    reader = lake.spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    reader = lake.spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length long, content binary"
+    )
     landed = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(lake.path(SALES_FOLDER))
     after_root = F.lit(len(storage.qualified(lake.spark, lake.root)) + 2)
     return landed.select(F.substr("path", after_root).alias("object_key"), F.col("content").cast("string"))
@@ -58,7 +60,9 @@ def ingest_files(lake: Lake, landed: DataFrame, every: str | None = None) -> Dat
 def upsert_silver(lake: Lake, replies: DataFrame, every: str | None = None) -> DataFrame:
     """Keep silver current from service replies in any order: the good reply with the greatest id holds the row."""
     silver = lake.table("silver/weather", f"{schemas.SILVER_WEATHER}, reply_id bigint")
-    errors = lake.table("quarantine/weather_replies", f"{schemas.WEATHER_REPLIES}, reply_class string, batch_id bigint", "batch_id")
+    errors = lake.table(
+        "quarantine/weather_replies", f"{schemas.WEATHER_REPLIES}, reply_class string, batch_id bigint", "batch_id"
+    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         is_good = F.col("reply_class") == "GOOD"
@@ -80,7 +84,9 @@ def join_into_gold(lake: Lake, raw_sales: DataFrame, documents: DataFrame, every
     both = union_all(raw_sales.withColumn("is_sale", F.lit(True)), documents.withColumn("is_sale", F.lit(False)))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        add_arrivals(lake, batch_id, batch.where(is_sale).select(*raw_sales.columns), flatten_documents(batch.where(~is_sale)))
+        add_arrivals(
+            lake, batch_id, batch.where(is_sale).select(*raw_sales.columns), flatten_documents(batch.where(~is_sale))
+        )
 
     run_stream(both, add, lake.checkpoint("gold"), every=every)
     return lake.gold.read()

@@ -21,7 +21,9 @@ from tillcast.streaming.runner import run_stream
 STORE_BUCKETS = 16
 
 
-def _keep_current(lake: Lake, name: str, aggregate: DataFrame, partition: str, keys: Sequence[str], every: str | None) -> DataFrame:
+def _keep_current(
+    lake: Lake, name: str, aggregate: DataFrame, partition: str, keys: Sequence[str], every: str | None
+) -> DataFrame:
     """Upsert each batch's changed groups into a table. They carry whole totals, so a repeated batch does no harm."""
     table = lake.table(f"running/{name}", aggregate.schema.toNullable().toDDL(), partition)
 
@@ -47,14 +49,20 @@ def keep_store_day_totals(lake: Lake, raw_sales: DataFrame, every: str | None =
 
 def keep_latest_weather(lake: Lake, documents: DataFrame, every: str | None = None) -> DataFrame:
     """Keep each store's most recent observation. An older one that arrives later never replaces it."""
-    timed = flatten_documents(documents).withColumnRenamed("timestamp", "observed_at").where(F.col("observed_at").isNotNull())
+    timed = (
+        flatten_documents(documents)
+        .withColumnRenamed("timestamp", "observed_at")
+        .where(F.col("observed_at").isNotNull())
+    )
     readings = timed.select("store_id", "observed_at", "date_key", "temp_celsius", "humidity_percent", "weather_main")
     latest = latest_per_key(readings, ["store_id"], ["observed_at", "date_key"], F.count("*").alias("n_observations"))
     bucketed = latest.withColumn("bucket", F.pmod(F.xxhash64("store_id"), F.lit(STORE_BUCKETS)))
     return _keep_current(lake, "latest_store_weather", bucketed, "bucket", ["store_id"], every).drop("bucket")
 
 
-def keep_failure_rates(lake: Lake, replies: DataFrame, width: str = "10 minutes", every: str | None = None) -> DataFrame:
+def keep_failure_rates(
+    lake: Lake, replies: DataFrame, width: str = "10 minutes", every: str | None = None
+) -> DataFrame:
     """Keep the weather service's calls and failures per window of call time."""
     status = F.col("http_status")
     counts = replies.groupBy(F.window("called_at", width)).agg(
