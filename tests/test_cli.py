@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import document, frame, sample_tables, write_tree
+from tests.support import document, file_stamps, frame, sample_tables, write_tree
 from tillcast import schemas
 from tillcast.cli import INCOMPLETE, main
 from tillcast.sources.serving import ServingTable
@@ -27,6 +27,8 @@ def test_mock_sales_travel_through_every_stage(spark, lake, database):
     ):
         assert main(command, spark) == 0
     assert ServingTable(database).read().count() == 600
+    main(["repair", *to_database], spark)
+    assert ServingTable(database).read().count() == ServingTable(database).read(above=300).count() == 300
     main(["export", *in_lake, *to_database, "--replace"], spark)
     assert ServingTable(database).read().count() == 300
     with pytest.raises(SystemExit, match="already"):
@@ -53,3 +55,11 @@ def test_a_query_is_written_to_a_new_folder(spark, tmp_path):
         ["query", "stage_row_counts", "--tables", sample_tables("sf0.001"), "--output", str(tmp_path / "counts")], spark
     )
     assert "dropped_rows" in spark.read.parquet(str(tmp_path / "counts")).columns
+
+
+def test_a_stream_feeds_the_lake_once(spark, lake):
+    command = ["stream", "silver", "--lake", lake.root, "--tables", sample_tables("sf0.001"), "--files-per-batch", "1"]
+    main(command, spark)
+    written = file_stamps(lake.silver_weather.root)
+    main(command, spark)
+    assert file_stamps(lake.silver_weather.root) == written != {}

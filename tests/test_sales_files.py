@@ -14,7 +14,9 @@ from tillcast.sources.csv_files import CsvFiles
 DAY = "raw/sales/date_key=2024-03-01"
 # Made up for the test, with broken records and wrong headers on purpose.
 FILES = {
-    f"{DAY}/marked.csv": f'\ufeff\r\n{HEADER}\r\n1, S1,,"","Hat, ""Large""",a\\,\uffff\r\n\r\n2,"open,,,,,\r\nshort\r\n{HEADER}',
+    f"{DAY}/marked.csv": "\r\n".join(
+        ["\ufeff", HEADER, '1, S1,,"","Hat, ""Large""",a\\,\uffff', "", '2,"open,,,,,', "short", HEADER]
+    ),
     f"{DAY}/till 7+8%/quoted.csv": '"' + HEADER.replace(",", '","') + '"\n3,S2,,,,,\n',
     f"{DAY}/empty.csv": "",
     f"{DAY}/drifted.csv": "Store_Id,till,Shift,transaction_id\nS3,7,late,4\nS3,,,5\n",
@@ -139,6 +141,6 @@ def test_validation_splits_the_rows_and_a_rerun_releases_those_now_sound(spark,
     validation = sales.validate(lake, rows, stores.where("store_id = 'S1'"), products)
     assert rows_of(validation.quarantine, "reasons") == [("STORE",), ("STORE,DATE,PRODUCT,UNITS,AMOUNT",)]
     assert validation.failures == {"STORE": 2, "DATE": 1, "PRODUCT": 1, "UNITS": 1, "AMOUNT": 1}
-    assert sales.validate(lake, rows, stores, products).quarantine.count() == 1
-    accepted = spark.read.parquet(lake.path("silver/valid_sales"))
-    assert_rows(accepted.select("store_id", "sale_day", "sales_amount"), [("S1", march(1), -5), ("S2", march(2), 10)])
+    rerun = sales.validate(lake, rows, stores, products)
+    assert rerun.quarantine.count() == 1
+    assert_rows(rerun.accepted.select("store_id", "sale_day", "amount"), [("S1", march(1), -5), ("S2", march(2), 10)])

@@ -27,7 +27,8 @@ def exact(data_dir, sql):
 def test_reach_is_within_five_percent(spark, data_dir):
     truth = exact(
         data_dir,
-        "SELECT weather_condition, sale_date, count(*), count(DISTINCT store_id), count(DISTINCT (store_id, product_name))"
+        "SELECT weather_condition, sale_date, count(*),"
+        " count(DISTINCT store_id), count(DISTINCT (store_id, product_name))"
         " FROM gold_layer WHERE weather_condition IS NOT NULL AND product_name IS NOT NULL"
         " GROUP BY weather_condition, ROLLUP (sale_date)",
     )

@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 from tests.support import HEADER, assert_matches_sql, rows_of, sample_tables, write_tree
 from tillcast.sources.tables import Tables
 from tillcast.sql_twins import sql_twin
-from tillcast.streaming import layers, queries, runner, running_tables
+from tillcast.streaming import first_notices, layers, queries, runner, running_tables
 
 JOBS = {
-    queries.stream_dedupe_ready_notices: (running_tables.keep_first_notices, ["ready_messages"]),
+    queries.stream_dedupe_ready_notices: (first_notices.keep_first_notices, ["ready_messages"]),
     queries.stream_store_day_totals: (running_tables.keep_store_day_totals, ["raw_sales"]),
     queries.stream_latest_store_weather: (running_tables.keep_latest_weather, ["raw_weather"]),
     queries.stream_fetch_failure_rate: (running_tables.keep_failure_rates, ["weather_replies"]),

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tillcast.plans import crawl, export, gold, late_arrivals, masters, notices, sales, synthetic
 from tillcast.plans.daily_run import run_daily
-from tillcast.plans.landing import land_files
+from tillcast.plans.landing import land_files, usual_files
 from tillcast.plans.sales_files import ingest_sales
 from tillcast.plans.silver import run_silver
 from tillcast.plans.weather_collection import collect_weather, pack_documents
@@ -22,6 +22,7 @@ from tillcast.sources.partitioned import day_range
 from tillcast.sources.serving import DEFAULT_TABLE, ServingTable
 from tillcast.sources.tables import Tables
 from tillcast.sources.weather_service import live_service
+from tillcast.streaming import first_notices, layers, running_tables
 from tillcast.streaming.export_worker import ExportWorker
 
 INCOMPLETE = 3
@@ -29,7 +30,18 @@ INCOMPLETE = 3
 # Secrets come from the environment, where other users of the machine cannot read them as they can arguments.
 _JDBC_VARIABLES = {"user": "TILLCAST_DB_USER", "password": "TILLCAST_DB_PASSWORD"}
 
+_STREAMS = {
+    "sales-files": (layers.ingest_files, ["lake_files"]),
+    "silver": (layers.upsert_silver, ["weather_replies"]),
+    "gold": (layers.join_into_gold, ["raw_sales", "raw_weather"]),
+    "store-day-totals": (running_tables.keep_store_day_totals, ["raw_sales"]),
+    "latest-weather": (running_tables.keep_latest_weather, ["raw_weather"]),
+    "failure-rates": (running_tables.keep_failure_rates, ["weather_replies"]),
+    "first-notices": (first_notices.keep_first_notices, ["ready_messages"]),
+}
+
 _OPTIONS = {
+    "job": {"choices": list(_STREAMS), "metavar": "JOB", "help": "one of: %(choices)s"},
     "name": {"choices": sorted(table_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--lake": {"required": True, "help": "the lake's root"},
     "--packed-weather": {"action": "store_true", "help": "the lake keeps its weather documents packed by day"},
@@ -49,6 +61,7 @@ _OPTIONS = {
     "--jdbc-class": {"help": "the JDBC implementation's class, if it comes with --jars"},
     "--table": {"default": DEFAULT_TABLE, "help": "the serving table (default: %(default)s)"},
     "--every": {"help": "keep running and look for work at this interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "take at most this many files at a time"},
     "--rows": {"type": int, "default": 50_000, "help": "the number of sales (default: %(default)s)"},
     "--output": {"help": "a new folder to write the result to as Parquet, instead of showing its first rows"},
 }
@@ -89,19 +102,12 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("daily", *_LAKE, "--source", *_DAYS, "--zone", *_TARGET)
+@_command("daily", *_LAKE, "--source", "--day", "--zone", *_TARGET)
 def _daily(args: Arguments) -> int:
-    """Run every stage for the given day folders, today's by default, fetching weather for the last of them."""
-    days = args.days() or [date.today()]
-    report = run_daily(
-        args.open_lake(),
-        args.source,
-        live_service(),
-        args.target(),
-        weather_days=days[-1:],
-        folders=days,
-        zone=args.zone,
-    )
+    """Run every stage on whatever has changed, fetching weather for the given day, today by default."""
+    day = args.day or date.today()
+    options = {"weather_days": [day], "expected_files": usual_files(args.spark, day), "zone": args.zone}
+    report = run_daily(args.open_lake(), args.source, live_service(), args.target(), **options)
     return INCOMPLETE if report.counts["missing_files"] or report.counts["failed_requests"] else 0
 
 
@@ -198,6 +204,20 @@ def _drain(args: Arguments) -> None:
     ExportWorker(lake, args.target()).drain(lake.ready_log.stream(), args.every)
 
 
+@_command("repair", *_TARGET)
+def _repair(args: Arguments) -> None:
+    """Delete all but the latest load of each day from the serving table."""
+    export.delete_earlier_loads(args.target())
+
+
+@_command("stream", "job", *_LAKE, "--tables", "--files-per-batch", "--every")
+def _stream(args: Arguments) -> None:
+    """Feed the lake from the files that are new in a folder of tables since this job last ran."""
+    job, names = _STREAMS[args.job]
+    tables = Tables(args.spark, args.tables)
+    job(args.open_lake(), *(tables.stream(name, args.files_per_batch) for name in names), every=args.every)
+
+
 @_command("mock", *_LAKE, "--tables", "--day", "--rows")
 def _mock(args: Arguments) -> None:
     """Write a day of made-up sales, drawn from the tables' stores and products, to a day folder that is still free."""

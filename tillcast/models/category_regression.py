@@ -4,7 +4,7 @@ Every category is fitted on the same store-days, so they share one 3 x 3 system
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.analytics.product_effects import share_moments
@@ -29,7 +29,7 @@ def fit_category_shares(raw_sales: DataFrame, store_days: DataFrame, products: D
     )
     co_scatter = [F.col("co_scatter")[place] for place in range(len(_COEFFICIENTS))]
 
-    def dot(left: list, right: list):
+    def dot(left: list, right: list[Column]) -> Column:
         return sum(F.lit(a).cast("double") * b for a, b in zip(left, right, strict=True))
 
     slopes = [dot(row, co_scatter) for row in _inverse(moments.scatter)]

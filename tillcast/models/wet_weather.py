@@ -18,12 +18,12 @@ _PENALTY = 1e-3
 
 def _on_grid() -> list[Column]:
     """The readings clamped and rounded. That tames wild values and leaves some million combinations at most."""
-    return [
-        F.when(F.col(name).isNotNull(), F.rint(F.least(F.greatest(name, F.lit(low)), F.lit(high)) / step) * step).alias(
-            name
-        )
-        for name, (low, high, step) in _READINGS.items()
-    ]
+    readings = []
+    for name, (low, high, step) in _READINGS.items():
+        value = F.col(name)
+        clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
+        readings.append((F.rint(clamped / step) * step).alias(name))
+    return readings
 
 
 def _features(readings: list[Column], typical: list[float]) -> list[Column]:

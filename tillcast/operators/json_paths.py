@@ -104,11 +104,8 @@ def nested_schema(leaves: Iterable[tuple[Sequence[str | None], StructField]]) ->
     fields = []
     for name, below in by_key.values():
         notes = [field.metadata for _, field in below]
-        fields.append(
-            StructField(
-                name, _nested_type(below), metadata=notes[0] if all(note == notes[0] for note in notes) else None
-            )
-        )
+        shared_note = notes[0] if all(note == notes[0] for note in notes) else None
+        fields.append(StructField(name, _nested_type(below), metadata=shared_note))
     return StructType(fields)
 
 

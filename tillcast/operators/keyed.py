@@ -17,6 +17,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return grouped.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns), *total_names)
 
 
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that changes when a group's rows do, whatever their order: their count and summed hashes."""
+    return F.concat_ws("/", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join rows to a ``summary`` that was grouped or windowed by the join key.
 

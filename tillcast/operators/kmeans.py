@@ -45,7 +45,9 @@ def _cluster_means(points: DataFrame, cluster: Column) -> tuple[dict[int, np.nda
     return {index: np.round(mean, 12) for index, mean in means.items()}, cost
 
 
-def _seed_sample(points: DataFrame, mean: np.ndarray, variance: float, size: int, seed: int):
+def _seed_sample(
+    points: DataFrame, mean: np.ndarray, variance: float, size: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """A priority sample of distinct points that favours outlying ones, and the weight that each stands for."""
     distinct = points.groupBy("vector").count()
     importance = F.col("count") * (1 + squared_distance(F.col("vector"), _literal(mean)) / variance)

@@ -23,7 +23,10 @@ from tillcast.sources.lake import Lake
 
 MAX_TABLE_COLUMNS = 20_000
 
-_ENTRIES = "kind string, name string, data_type string, steps array<string>, first_crawl int, place bigint, is_deprecated boolean"
+_ENTRIES = (
+    "kind string, name string, data_type string, steps array<string>, first_crawl int, place bigint,"
+    " is_deprecated boolean"
+)
 _TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
 
 

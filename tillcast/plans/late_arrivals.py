@@ -17,7 +17,10 @@ from tillcast.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
-_ARRIVED_SALES = f"store_id string, date_key date, product_name string, units_sold int, sales_amount {MONEY}, day date, batch_id bigint"
+_ARRIVED_SALES = (
+    f"store_id string, date_key date, product_name string, units_sold int, sales_amount {MONEY},"
+    " day date, batch_id bigint"
+)
 _ARRIVED_WEATHER = (
     "store_id string, filed_on date, temperature_celsius double, humidity_percent int,"
     " weather_condition string, weather_description string, day date, batch_id bigint"
@@ -42,8 +45,7 @@ def add_arrivals(lake: Lake, batch_id: int, raw_sales: DataFrame, silver: DataFr
     sales = lake.table("silver/arrived_sales", _ARRIVED_SALES, "day")
     weather = lake.table("silver/arrived_weather", _ARRIVED_WEATHER, "day")
     sale_days = _store_batch(sales, placed_sales(raw_sales), batch_id)
-    # Sale days have four-digit years; observations from outside them can never match.
-    weather_days = _store_batch(weather, observations(silver).where(F.year("day").between(1, 9999)), batch_id)
+    weather_days = _store_batch(weather, observations(silver), batch_id)
 
     batch = F.col("batch_id")
     new_sales = sales.read(sale_days).where(batch == batch_id).drop("batch_id")
@@ -70,10 +72,8 @@ def merge_folders(
     """
     ledger = EditionedTable(lake.spark, lake.path("state/merged_folders"), _MERGED_FOLDERS)
     last_batch, sales_done, weather_done = ledger.read().first() or (-1, [], [])
-    new_sales, new_weather = (
-        sorted(set(sales_folders) - set(sales_done)),
-        sorted(set(weather_folders) - set(weather_done)),
-    )
+    new_sales = sorted(set(sales_folders) - set(sales_done))
+    new_weather = sorted(set(weather_folders) - set(weather_done))
     if not new_sales and not new_weather:
         return
 

@@ -20,16 +20,12 @@ from tillcast.sources.partitioned import distinct_values
 
 log = logging.getLogger(__name__)
 
-RULES = ("STORE", "DATE", "PRODUCT", "UNITS", "AMOUNT")
+# The validation rules in order, each with the looked-up or typed column that must not be null.
+RULES = {"STORE": "known_store", "DATE": "sale_day", "PRODUCT": "known_product", "UNITS": "units", "AMOUNT": "amount"}
 
-_VALID_SALES = (
-    "transaction_id string, store_id string, sale_day date, sale_second int, product_id string,"
-    f" product_name string, units_sold int, sales_amount {MONEY}, date_key date"
-)
-
-
-def _typed_measures() -> dict[str, Column]:
-    return {"units_sold": parse_int(F.col("units_sold")), "sales_amount": parse_money(F.col("sales_amount"))}
+_TYPED = f"sale_day date, sale_second int, units int, amount {MONEY}"
+_ACCEPTED = f"transaction_id string, store_id string, product_id string, product_name string, {_TYPED}, date_key date"
+_QUARANTINED = f"{schemas.RAW_SALES}, reasons string"
 
 
 def _text_order() -> list[Column]:
@@ -44,7 +40,8 @@ def with_sale_time(raw_sales: DataFrame) -> DataFrame:
 
 def with_typed_measures(raw_sales: DataFrame) -> DataFrame:
     """Turn ``units_sold`` and ``sales_amount`` from text into numbers. Bad values become null."""
-    return raw_sales.withColumns(_typed_measures())
+    typed = {"units_sold": parse_int(F.col("units_sold")), "sales_amount": parse_money(F.col("sales_amount"))}
+    return raw_sales.withColumns(typed)
 
 
 def typed_sales(raw_sales: DataFrame) -> DataFrame:
@@ -91,46 +88,48 @@ def renumber(raw_sales: DataFrame) -> DataFrame:
 
 
 def with_failed_rules(raw_sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``reasons``: the ``RULES`` that a row fails, joined with commas, and so empty for a sound row."""
-    known_stores = stores.select(F.col("store_id").alias("known_store"))
-    known_products = products.select(F.col("id").alias("known_product"))
-    looked_up = raw_sales.join(known_stores, F.col("store_id") == F.col("known_store"), "left")
-    looked_up = looked_up.join(known_products, F.col("product_id") == F.col("known_product"), "left")
-    checked = (
-        F.col("known_store"),
-        parse_sale_day(F.col("sale_date")),
-        F.col("known_product"),
-        *_typed_measures().values(),
+    """Add typed values and ``reasons``: the ``RULES`` that a row fails, joined with commas; empty for a sound row."""
+    failures = (F.when(F.col(column).isNull(), rule) for rule, column in RULES.items())
+    return (
+        with_sale_time(raw_sales)
+        .withColumnsRenamed({"day": "sale_day", "second": "sale_second"})
+        .withColumns({"units": parse_int(F.col("units_sold")), "amount": parse_money(F.col("sales_amount"))})
+        .join(stores.select("store_id", F.lit(True).alias("known_store")), "store_id", "left")
+        .join(
+            products.select(F.col("id").alias("product_id"), F.lit(True).alias("known_product")), "product_id", "left"
+        )
+        .withColumn("reasons", F.concat_ws(",", *failures))
     )
-    failures = (F.when(value.isNull(), rule) for rule, value in zip(RULES, checked, strict=True))
-    return looked_up.select(*SALES_COLUMNS, "date_key", F.concat_ws(",", *failures).alias("reasons"))
 
 
 @dataclass(frozen=True)
 class Validation:
-    """The quarantined rows of a validation, and how many rows failed each rule."""
+    """The sound rows, typed; the other rows, as text with their reasons; and how many rows failed each rule."""
 
+    accepted: DataFrame
     quarantine: DataFrame
     failures: dict[str, int]
 
 
 def validate(lake: Lake, raw_sales: DataFrame, stores: DataFrame, products: DataFrame) -> Validation:
-    """Split sales into sound rows, typed, and a quarantine of raw rows with reasons. A rerun replaces its days."""
+    """Split sales into two tables by day, the accepted and the quarantined. A rerun replaces its days.
+
+    The tables are two folders of one write, so the sales are parsed and looked up only once.
+    """
+    is_faulty = F.col("reasons") != ""
+    text_if_faulty = {name: F.when(is_faulty, F.col(name)) for name in ("sale_date", "units_sold", "sales_amount")}
+    verdict = F.when(is_faulty, "quarantined").otherwise("accepted")
+    judged = with_failed_rules(raw_sales, stores, products).withColumns({**text_if_faulty, "verdict": verdict})
     days = distinct_values(raw_sales, "date_key")
-    checked = with_failed_rules(raw_sales, stores, products)
-    accepted = typed_sales(checked.where(F.col("reasons") == "").drop("reasons"))
-    lake.table("silver/valid_sales", _VALID_SALES).replace(
-        accepted.withColumnsRenamed({"day": "sale_day", "second": "sale_second"}), days
-    )
+    both = lake.table("silver/checked_sales", f"{_QUARANTINED}, {_TYPED}, verdict string", "verdict")
+    both.replace_slices(judged, "date_key", days)
 
-    quarantine = lake.table("quarantine/sales", f"{schemas.RAW_SALES}, reasons string")
-    quarantine.replace(checked.where(F.col("reasons") != ""), days)
-    refused = quarantine.read(days)
-    failures = (
-        refused.select(*(F.count_if(F.col("reasons").contains(rule)).alias(rule) for rule in RULES)).first().asDict()
-    )
+    accepted = lake.table("silver/checked_sales/verdict=accepted", _ACCEPTED).read(days)
+    quarantine = lake.table("silver/checked_sales/verdict=quarantined", _QUARANTINED).read(days)
+    per_rule = (F.count_if(F.col("reasons").contains(rule)).alias(rule) for rule in RULES)
+    failures = quarantine.select(*per_rule).first().asDict()
     log.info("Sales rows failing each rule: %s", failures)
-    return Validation(refused, failures)
+    return Validation(accepted, quarantine, failures)
 
 
 def write_csv(raw_sales: DataFrame, target: CsvTable) -> DataFrame:

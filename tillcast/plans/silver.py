@@ -27,7 +27,8 @@ def flatten_documents(documents: DataFrame, *carried: str) -> DataFrame:
     """
     parsed = with_json(documents, "parsed", F.col("body"), schemas.WEATHER_DOCUMENT)
     typed = with_column_once(parsed, "document", F.col("parsed"))
-    timed = with_column_once(typed, "epoch", json_integer(F.col("document.dt")))
+    with_epoch = with_column_once(typed, "epoch", json_integer(F.col("document.dt")))
+    timed = with_column_once(with_epoch, "timestamp", epoch_to_timestamp(F.col("epoch")))
     condition = F.get("document.weather", 0)
     return timed.select(
         "store_id",
@@ -37,14 +38,17 @@ def flatten_documents(documents: DataFrame, *carried: str) -> DataFrame:
         parse_double(F.col("document.wind.speed")).alias("wind_speed"),
         json_string(condition["main"]).alias("weather_main"),
         json_string(condition["description"]).alias("weather_desc"),
-        epoch_to_timestamp(F.col("epoch")).alias("timestamp"),
+        "timestamp",
         *carried,
     )
 
 
 def observations(silver: DataFrame, zone: str = "UTC") -> DataFrame:
-    """The silver rows that have a time, under gold's column names, with the ``day`` that they were taken in ``zone``."""
-    return silver.where(F.col("timestamp").isNotNull()).select(
+    """The silver rows that have a time, under gold's column names, with their ``day`` in ``zone``.
+
+    Sale days have four-digit years, so a reading from outside them can match no sale and is left out too.
+    """
+    dated = silver.select(
         "store_id",
         day_in_zone(F.col("timestamp"), zone).alias("day"),
         F.col("date_key").alias("filed_on"),
@@ -54,6 +58,7 @@ def observations(silver: DataFrame, zone: str = "UTC") -> DataFrame:
         F.col("weather_main").alias("weather_condition"),
         F.col("weather_desc").alias("weather_description"),
     )
+    return dated.where(F.year("day").between(date.min.year, date.max.year))
 
 
 def write_silver(lake: Lake, documents: DataFrame) -> int:

@@ -1,6 +1,7 @@
 -- uses: choice_weights, transaction_keys
 WITH shares AS (
-    SELECT kind, choice_id, sum(usable) OVER (PARTITION BY kind ORDER BY choice_id) / sum(usable) OVER (PARTITION BY kind) AS share
+    SELECT kind, choice_id,
+           sum(usable) OVER (PARTITION BY kind ORDER BY choice_id) / sum(usable) OVER (PARTITION BY kind) AS share
     FROM choice_weights WHERE usable > 0
 ), draws AS (
     SELECT *, (('0x' || md5('42:' || kind || ':' || key)[:8])::BIGINT + 0.5::DOUBLE) / 2 ^ 32 AS u

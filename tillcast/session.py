@@ -1,9 +1,11 @@
-"""The Spark session that the command line uses. The jobs themselves run in any session and change no setting."""
+"""The Spark session that the command line uses. The jobs themselves run in any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -11,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON document that repeats a key keeps the last value instead of counting as unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The streams forget no key, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

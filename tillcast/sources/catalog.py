@@ -55,11 +55,10 @@ class ExternalTable:
 
     def _update(self, wanted: list[StructField]) -> None:
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        is_external = details.get("Type") == "EXTERNAL"
-        if (
-            not is_external
-            or len({storage.qualified(self.spark, at) for at in (details["Location"], self.location)}) > 1
-        ):
+        registered_at = (
+            storage.qualified(self.spark, details["Location"]) if details.get("Type") == "EXTERNAL" else None
+        )
+        if registered_at != storage.qualified(self.spark, self.location):
             raise ValueError(f"{self.name} exists and is not an external table over {self.location}.")
         current = [field for field in self.spark.table(self.name).schema if field.name not in self.partition_columns]
         if _described(current) != _described(wanted[: len(current)]):

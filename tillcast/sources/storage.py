@@ -45,10 +45,9 @@ def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
     def search(path: JavaObject) -> bool:
         for entry in filesystem.listStatus(path):
             name = entry.getPath().getName()
-            if (
-                not name.startswith(("_", "."))
-                and (search(entry.getPath()) if entry.isDirectory() else name.endswith(suffix))
-            ):
+            if name.startswith(("_", ".")):
+                continue
+            if search(entry.getPath()) if entry.isDirectory() else name.endswith(suffix):
                 return True
         return False
 

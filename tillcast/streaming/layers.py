@@ -11,20 +11,22 @@ from tillcast.plans.late_arrivals import add_arrivals
 from tillcast.plans.sales_files import accepted, has_sales_header, quarantined, sales_files_among, sales_records
 from tillcast.plans.silver import flatten_documents
 from tillcast.plans.weather_collection import DOCUMENT_KEY, with_reply_class
-from tillcast.schemas import MONEY_TOTAL, SALES_COLUMNS
+from tillcast.schemas import MONEY_TOTAL
 from tillcast.scratch import cached
 from tillcast.sources import storage
 from tillcast.sources.lake import Lake
 from tillcast.streaming.runner import run_stream
 
-_FILE_LEDGER = f"object_key string, status string, n_rows bigint, n_broken bigint, revenue {MONEY_TOTAL}, batch_id bigint"
+_FILE_LEDGER = (
+    f"object_key string, status string, n_rows bigint, n_broken bigint, revenue {MONEY_TOTAL}, batch_id bigint"
+)
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_FAILED_REPLIES = f"{schemas.WEATHER_REPLIES}, reply_class string, batch_id bigint"
 
 
 def landed_sales_stream(lake: Lake, files_per_batch: int = 100_000) -> DataFrame:
     """The lake's sales files as a stream of ``object_key`` and ``content``. Spark leaves out files of no bytes."""
-    reader = lake.spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length long, content binary"
-    )
+    reader = lake.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     landed = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(lake.path(SALES_FOLDER))
     after_root = F.lit(len(storage.qualified(lake.spark, lake.root)) + 2)
     return landed.select(F.substr("path", after_root).alias("object_key"), F.col("content").cast("string"))
@@ -60,9 +62,7 @@ def ingest_files(lake: Lake, landed: DataFrame, every: str | None = None) -> Dat
 def upsert_silver(lake: Lake, replies: DataFrame, every: str | None = None) -> DataFrame:
     """Keep silver current from service replies in any order: the good reply with the greatest id holds the row."""
     silver = lake.table("silver/weather", f"{schemas.SILVER_WEATHER}, reply_id bigint")
-    errors = lake.table(
-        "quarantine/weather_replies", f"{schemas.WEATHER_REPLIES}, reply_class string, batch_id bigint", "batch_id"
-    )
+    errors = lake.table("quarantine/weather_replies", _FAILED_REPLIES, "batch_id")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         is_good = F.col("reply_class") == "GOOD"

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.sources.lake import Lake
 from tillcast.sources.tables import Tables
-from tillcast.streaming import layers, running_tables
+from tillcast.streaming import first_notices, layers, running_tables
 
 
 def stream_dedupe_ready_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of each request id."""
-    return running_tables.keep_first_notices(Lake.temporary(spark), Tables(spark, data_dir).stream("ready_messages"))
+    return first_notices.keep_first_notices(Lake.temporary(spark), Tables(spark, data_dir).stream("ready_messages"))
 
 
 def stream_sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast import schemas
 from tillcast.functions.times import day_in_zone
 from tillcast.operators.keyed import latest_per_key
 from tillcast.plans.sales import placed_sales
@@ -78,13 +77,3 @@ def keep_failure_rates(
         day_in_zone(F.col("window.start")).alias("call_day"),
     )
     return _keep_current(lake, "fetch_failure_rates", rates, "call_day", ["window_start"], every).drop("call_day")
-
-
-def keep_first_notices(lake: Lake, messages: DataFrame, every: str | None = None) -> DataFrame:
-    """Append each request id's first message to a log, dropping resends however long afterwards they come."""
-    passed = lake.table("queue/ready_first", f"{schemas.READY_MESSAGES}, batch_id bigint", "batch_id")
-    # On its own, dropDuplicates would keep any one of a request's messages that share a batch.
-    earliest = messages.groupBy("request_id").agg(F.min(F.struct("message_id", "published_at", "body")).alias("first"))
-    firsts = earliest.select("request_id", "first.*").dropDuplicates(["request_id"])
-    run_stream(firsts, passed.write_batch, lake.checkpoint("first_notices"), "update", every)
-    return passed.read().select(*firsts.columns)
