@@ -1,4 +1,5 @@
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -47,6 +48,16 @@ def test_the_sales_table_follows_its_files_and_keeps_what_vanished(spark, lake,
     assert (columns["units"], columns["till"]) == (("double", None), ("bigint", "deprecated"))
 
 
+def test_a_vanished_day_stays_a_partition_when_a_type_changes(spark, lake, prefix):
+    write_tree(lake.root, {FIRST: "id\n1"})
+    crawl_sales(lake, prefix)
+    Path(lake.root, FIRST).parent.rename(Path(lake.root, SECOND).parent)
+    write_tree(lake.root, {SECOND: "id\nx"})
+    table = crawl_sales(lake, prefix).table
+    assert rows_of(spark.sql(f"SHOW PARTITIONS {table}")) == [("date_key=2024-03-01",), ("date_key=2024-03-02",)]
+    assert rows_of(spark.table(table)) == [("x", "2024-03-02")]
+
+
 def test_a_table_over_another_folder_is_left_alone(spark, lake, prefix, tmp_path):
     other = Lake(spark, str(tmp_path / "other"))
     for root in (lake.root, other.root):

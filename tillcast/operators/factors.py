@@ -11,6 +11,9 @@ from tillcast.scratch import materialize
 
 MAX_BROADCAST_COMBINATIONS = 10_000
 
+# Planning time grows faster than a plan's depth, so the chain of sweeps is cut this often, and before the last.
+_SWEEPS_PER_PLAN = 2
+
 
 def _product(effects: Sequence[str]) -> Column:
     return math.prod((F.col(f"{effect}_factor") for effect in effects), start=F.lit(1.0))
@@ -66,7 +69,7 @@ def fit_factors(
     is_small = combinations.count() <= max_broadcast
 
     for sweep in range(1, sweeps + 1):
-        if sweep == sweeps or not is_small:
+        if (sweeps - sweep) % _SWEEPS_PER_PLAN == 0 or not is_small:
             combinations = materialize(combinations, "factors")
         fitted = _with_entity_factor(cells, F.broadcast(combinations) if is_small else combinations, entity, effects)
         exposures = fitted.groupBy(*effects, *factor_names).agg(

@@ -84,13 +84,13 @@ def _restart(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.
 
 def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's algorithm on all rows: the centres that define the clusters, and the clusters' exact means."""
-    cost = np.inf
+    cost, accepted = np.inf, None
     for _ in range(MAX_ITERATIONS):
         previous = cost
         means, cost = _cluster_means(points, _nearest(centres))
-        if len(means) < len(centres):
+        if accepted and len(means) < len(centres):
             break
-        accepted = centres, np.array(list(means.values()))
+        accepted = centres[list(means)], np.array(list(means.values()))
         if cost >= previous * (1 - TOLERANCE):
             break
         centres = accepted[1]

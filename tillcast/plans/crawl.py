@@ -112,8 +112,8 @@ def _leaf(entry: Row) -> tuple[list[str | None], StructField]:
     return entry.steps, StructField(entry.name, _TYPES[entry.data_type], metadata=note)
 
 
-def _record(lake: Lake, table: str, found: DataFrame) -> tuple[StructType, dict[str, str], DataFrame]:
-    """Store a crawl's entries. Returns the table's columns and properties, and the changes."""
+def _record(lake: Lake, table: str, found: DataFrame) -> tuple[StructType, list[str], DataFrame]:
+    """Store a crawl's entries. Returns the table's columns, its deprecated days and the changes."""
     state = EditionedTable(lake.spark, lake.path("state/crawls", table), _ENTRIES)
     evolved = materialize(_evolve(state.read(), found), "crawl")
     is_partition = F.col("kind") == "partition"
@@ -128,7 +128,7 @@ def _record(lake: Lake, table: str, found: DataFrame) -> tuple[StructType, dict[
     gone = evolved.where(is_partition & F.col("is_deprecated")).select(F.sort_array(F.collect_list("name"))).first()[0]
     state.publish(evolved.drop("old_type", "new_type", "change"))
     changes = evolved.select("kind", "name", "old_type", "new_type", "change")
-    return nested_schema(map(_leaf, columns)), {"deprecated_partitions": ",".join(gone)}, changes
+    return nested_schema(map(_leaf, columns)), gone, changes
 
 
 def crawl_sales(lake: Lake, prefix: str = "raw_") -> Crawl:
@@ -141,9 +141,9 @@ def crawl_sales(lake: Lake, prefix: str = "raw_") -> Crawl:
         lake.spark, f"{prefix}sales", lake.raw_sales.root, "csv", ["date_key"], {"header": "true", "escape": '"'}
     )
     found = materialize(profile_sales_files(lake.sales_files()), "sales-profile")
-    columns, properties, changes = _record(lake, table.name, found)
+    columns, deprecated_days, changes = _record(lake, table.name, found)
     if columns:
-        table.register(columns, properties)
+        table.register(columns, deprecated_days)
     return Crawl(table.name, found.select("kind", "name", "data_type", "n_files"), changes)
 
 
@@ -165,7 +165,7 @@ def crawl_weather(lake: Lake, prefix: str = "raw_", days: Collection[date] | Non
         .distinct()
         .select(F.lit("partition").alias("kind"), F.col("date_key").cast("string").alias("name"))
     )
-    columns, properties, changes = _record(lake, table.name, union_all(fields, folders))
+    columns, deprecated_days, changes = _record(lake, table.name, union_all(fields, folders))
     if columns:
-        table.register(zone.file_schema(columns), properties)
+        table.register(zone.file_schema(columns), deprecated_days)
     return Crawl(table.name, found.drop("steps"), changes)

@@ -32,17 +32,20 @@ class ExternalTable:
     def __post_init__(self) -> None:
         checked_name(self.name)
 
-    def register(self, columns: StructType, properties: Mapping[str, str]) -> None:
-        """Create the entry, or bring its columns up to date, and add the partitions that it lacks."""
+    def register(self, columns: StructType, deprecated_days: Sequence[str]) -> None:
+        """Create the entry, or bring its columns up to date, and add the partitions that it lacks.
+
+        Partitions have no properties of their own, so the table's ``deprecated_partitions`` names those days.
+        """
         wanted = [field for field in columns if field.name.lower() not in self.partition_columns]
         if not self.spark.catalog.tableExists(self.name):
             self._create(wanted)
         else:
-            self._update(wanted)
+            self._update(wanted, deprecated_days)
         if storage.exists(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)
-        assignments = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items())
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({assignments})")
+        listed = _quoted(",".join(deprecated_days))
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES (deprecated_partitions = {listed})")
 
     def _create(self, columns: list[StructField]) -> None:
         schema = StructType([*columns, *(StructField(name, StringType()) for name in self.partition_columns)])
@@ -53,7 +56,7 @@ class ExternalTable:
             f" PARTITIONED BY ({', '.join(self.partition_columns)})"
         )
 
-    def _update(self, wanted: list[StructField]) -> None:
+    def _update(self, wanted: list[StructField], deprecated_days: Sequence[str]) -> None:
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
         registered_at = (
             storage.qualified(self.spark, details["Location"]) if details.get("Type") == "EXTERNAL" else None
@@ -65,5 +68,8 @@ class ExternalTable:
             # Spark cannot alter the type of a file table's column. Dropping an external entry keeps its files.
             self.spark.sql(f"DROP TABLE {self.name}")
             self._create(wanted)
+            if deprecated_days and len(self.partition_columns) == 1:
+                kept = (f"PARTITION ({self.partition_columns[0]} = {_quoted(day)})" for day in deprecated_days)
+                self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(kept)}")
         elif added := wanted[len(current) :]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")

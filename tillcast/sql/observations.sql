@@ -1,2 +1,4 @@
 -- uses: silver
-SELECT *, "timestamp"::DATE AS day FROM silver WHERE "timestamp" IS NOT NULL
+SELECT *, "timestamp"::DATE AS day
+FROM silver
+WHERE "timestamp" IS NOT NULL
