@@ -1,2 +1,3 @@
 -- uses: store_days
-SELECT * FROM store_days
+SELECT *
+FROM store_days

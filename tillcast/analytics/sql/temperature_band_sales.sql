@@ -1,7 +1,13 @@
 -- uses: gold
 SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY band_start) AS share_of_band
 FROM (
-    SELECT (floor(temperature_celsius / 5) * 5)::BIGINT AS band_start, product_name, count(*) AS n_rows,
-           sum(units_sold)::BIGINT AS units, sum(sales_amount) AS revenue
-    FROM gold WHERE temperature_celsius IS NOT NULL GROUP BY ALL
+    SELECT
+        (floor(temperature_celsius / 5) * 5)::BIGINT AS band_start,
+        product_name,
+        count(*) AS n_rows,
+        sum(units_sold)::BIGINT AS units,
+        sum(sales_amount) AS revenue
+    FROM gold
+    WHERE temperature_celsius IS NOT NULL
+    GROUP BY ALL
 )

@@ -12,7 +12,7 @@ from tillcast.scratch import materialize
 MAX_BROADCAST_COMBINATIONS = 10_000
 
 # Planning time grows faster than a plan's depth, so the chain of sweeps is cut this often, and before the last.
-_SWEEPS_PER_PLAN = 2
+_SWEEPS_PER_PLAN = 3
 
 
 def _product(effects: Sequence[str]) -> Column:

@@ -1,2 +1,3 @@
 -- uses: gold
-SELECT * FROM gold
+SELECT *
+FROM gold

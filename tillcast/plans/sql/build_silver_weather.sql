@@ -1,2 +1,3 @@
 -- uses: silver
-SELECT * FROM silver
+SELECT *
+FROM silver

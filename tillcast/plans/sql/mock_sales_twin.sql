@@ -1,13 +1,34 @@
 -- uses: weighted_assignment, uniform_sale_time
 WITH drawn AS (
-    SELECT *, [(('0x' || md5('42:' || salt || ':' || date_key || '/' || transaction_id || '/' || id)[:8])::BIGINT + 0.5::DOUBLE) / 2 ^ 32
-               FOR salt IN ['units1', 'units2']] AS u
-    FROM weighted_assignment JOIN uniform_sale_time USING (date_key, transaction_id) LEFT JOIN dim_product ON drawn_product_id = id
-), sold AS (
-    SELECT *, CASE WHEN isfinite(base)
-                   THEN greatest(1, round_even(base * (1 + 0.2 * sqrt(-2 * ln(u[1])) * cos(2 * pi() * u[2])), 0))::INTEGER END AS units
+    SELECT
+        *,
+        [
+            (
+                ('0x' || md5('42:' || salt || ':' || date_key || '/' || transaction_id || '/' || id)[:8])::BIGINT
+                    + 0.5::DOUBLE
+            ) / 2 ^ 32
+            FOR salt IN ['units1', 'units2']
+        ] AS u
+    FROM weighted_assignment
+    JOIN uniform_sale_time USING (date_key, transaction_id)
+    LEFT JOIN dim_product ON drawn_product_id = id
+),
+sold AS (
+    SELECT
+        *,
+        CASE
+            WHEN isfinite(base)
+                THEN greatest(1, round_even(base * (1 + 0.2 * sqrt(-2 * ln(u[1])) * cos(2 * pi() * u[2])), 0))::INTEGER
+        END AS units
     FROM drawn
 )
-SELECT transaction_id, drawn_store_id AS store_id, drawn_sale_date AS sale_date, drawn_product_id AS product_id,
-       name AS product_name, units::VARCHAR AS units_sold, (units * price)::VARCHAR AS sales_amount, date_key
+SELECT
+    transaction_id,
+    drawn_store_id AS store_id,
+    drawn_sale_date AS sale_date,
+    drawn_product_id AS product_id,
+    name AS product_name,
+    units::VARCHAR AS units_sold,
+    (units * price)::VARCHAR AS sales_amount,
+    date_key
 FROM sold

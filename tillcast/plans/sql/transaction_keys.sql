@@ -1 +1,3 @@
-SELECT DISTINCT date_key, transaction_id, date_key || '/' || transaction_id AS key FROM raw_sales WHERE transaction_id IS NOT NULL
+SELECT DISTINCT date_key, transaction_id, date_key || '/' || transaction_id AS key
+FROM raw_sales
+WHERE transaction_id IS NOT NULL
