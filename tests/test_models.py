@@ -12,7 +12,7 @@ from tillcast.analytics.queries import store_day_summary
 from tillcast.analytics.store_days import summarize
 from tillcast.models import queries
 from tillcast.models.category_regression import fit_category_shares
-from tillcast.models.demand import DemandModel, backtest
+from tillcast.models.demand import DemandModel, backtest, weather_adjusted
 from tillcast.models.wet_weather import infer_wet
 from tillcast.plans.sales import placed_sales, with_products
 from tillcast.plans.silver import flatten_documents
@@ -20,6 +20,7 @@ from tillcast.sources.tables import Tables
 from tillcast.sql_twins import sql_twin
 
 CUT = queries.FIRST_HELD_OUT
+STORE_DAYS = "store_id string, sale_date date, weather_condition string, n_sales long"
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,14 @@ def test_demand_factors_follow_the_plain_iteration(spark, data_dir, store_days):
     assert_rows(queries.fit_weather_demand_factors(spark, data_dir), expected)
 
 
+def test_adjusting_for_weather_removes_a_planted_effect(spark):
+    days = [(march(day), "Rain" if day % 2 else "Clear") for day in range(1, 29)]
+    rows = [(f"S{size}", day, sky, size * (1 if sky == "Rain" else 3)) for size in (1000, 4000) for day, sky in days]
+    adjusted = weather_adjusted(frame(spark, [*rows, ("S1000", march(30), None, 2000)], STORE_DAYS))
+    for store, sales in rows_of(adjusted, "store_id", "adjusted_sales"):
+        assert sales == pytest.approx({"S1000": 2000, "S4000": 8000}[store], rel=0.01)
+
+
 def test_category_regression_equals_dense_least_squares(spark, data_dir, store_days):
     readings = ["temperature_celsius", "humidity_percent", "is_wet"]
     days, tables = store_days.dropna(subset=readings), Tables(spark, data_dir)
@@ -109,13 +118,14 @@ def test_the_forecast_beats_the_baseline_and_never_sees_later_sales(spark, lake,
 
 
 def test_a_saved_model_scores_new_stores_and_weather_without_training(spark, lake):
-    schema = "store_id string, sale_date date, weather_condition string, n_sales long"
-    later = frame(spark, [("S1", march(20), None, 0), ("new", march(21), "Hail", 0)], schema)
+    later = frame(spark, [("S1", march(20), None, 0), ("new", march(21), "Hail", 0)], STORE_DAYS)
     assert_rows(
         backtest(DemandModel(lake), later, march(1)).forecasts.select("baseline_sales", "predicted_sales"),
         [(None, None)] * 2,
     )
-    DemandModel(lake).train(frame(spark, [("S1", march(1) + timedelta(days=n), "Rain", 12) for n in range(3)], schema))
+    DemandModel(lake).train(
+        frame(spark, [("S1", march(1) + timedelta(days=n), "Rain", 12) for n in range(3)], STORE_DAYS)
+    )
     assert_rows(DemandModel(lake).predict(later).select("baseline_sales", "predicted_sales"), [(12.0, 12.0)] * 2)
 
 

@@ -15,6 +15,7 @@ from tillcast.operators.asof import asof_join
 from tillcast.operators.columns import ColumnMismatch, lowercase_columns, require_columns, union_all
 from tillcast.operators.components import connected_components
 from tillcast.operators.factors import fit_factors
+from tillcast.operators.gaps import missing_ranges
 from tillcast.operators.kmeans import kmeans
 from tillcast.operators.numbering import number_rows, number_rows_in_order, running_total
 from tillcast.operators.sampling import assign_weighted, normalize
@@ -64,6 +65,14 @@ def test_running_total(spark):
     assert_rows(totals.drop("value"), enumerate(accumulate(number % 7 for number in range(200))))
 
 
+def test_gaps_are_found_within_and_between_blocks(spark):
+    numbers = [-(2**63), -3, 0, 1, 5, 2**16 - 1, 2**16, 2**17 + 1, 2**32, 2**48 - 1, 2**48 + 1, 2**63 - 1]
+    rows = frame(spark, [*(("a", number) for number in numbers * 2), ("a", None), ("b", 3)], "key string, number long")
+    assert_rows(
+        missing_ranges(rows, "number", ["key"]), [("a", a + 1, b - 1) for a, b in pairwise(numbers) if a + 1 < b]
+    )
+
+
 def test_normalizing_ignores_unusable_weights_and_does_not_overflow(spark):
     weights = [1.5e308, 0.5e308, 0.0, -1.0, None, math.inf, math.nan]
     shares = normalize(frame(spark, enumerate(weights), "id int, weight double"), "weight", "share")

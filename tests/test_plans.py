@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import document, final_plan, frame, march, sample_tables, settings
 from tillcast import schemas
 from tillcast.analytics import queries as analytics
-from tillcast.analytics.weather_matching import latest_reading_before_sale
+from tillcast.analytics.weather_matching import latest_reading_before_sale, with_daily_weather
 from tillcast.audits.files import duplicate_files
 from tillcast.functions.keys import transaction_id
 from tillcast.operators.numbering import number_rows_in_order
@@ -47,7 +47,7 @@ def hot_store(spark):
     return sales.toDF(*schemas.SALES_COLUMNS, "date_key"), flatten_documents(documents)
 
 
-@pytest.mark.parametrize("join", [gold_rows, latest_reading_before_sale])
+@pytest.mark.parametrize("join", [gold_rows, with_daily_weather, latest_reading_before_sale])
 def test_the_weather_joins_split_a_hot_store(as_if_large, hot_store, join):
     assert "skew=true" in final_plan(join(*hot_store))
 

@@ -77,6 +77,11 @@ def product_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def sales_with_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale once, with its store's weather of that day; none is dropped or multiplied."""
+    return weather_matching.with_daily_weather(*sales_and_silver(spark, data_dir))
+
+
 def asof_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with the most recent reading taken at its store before it."""
     return weather_matching.latest_reading_before_sale(*sales_and_silver(spark, data_dir))

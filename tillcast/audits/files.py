@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.keys import folder_day
 from tillcast.operators.keyed import join_summary
-from tillcast.plans.sales_files import has_sales_header
+from tillcast.plans.sales_files import has_sales_header, header_problem
 from tillcast.schemas import SALES_COLUMNS
 from tillcast.scratch import materialize
 from tillcast.sources.csv_files import CsvFiles
@@ -28,6 +29,18 @@ def header_verdicts(files: CsvFiles) -> DataFrame:
     )
 
 
+def ingestion_losses(files: CsvFiles) -> DataFrame:
+    """Per day folder and problem, the sales files that have it and the records that ingestion leaves out for it."""
+    lost = files.records.where(~has_sales_header() | F.col("is_broken")).groupBy("object_key").count()
+    problem = F.coalesce(header_problem(), F.when(F.col("count") > 0, "BROKEN_RECORD"))
+    return (
+        files.headers.join(lost, "object_key", "left")
+        .where(problem.isNotNull())
+        .groupBy(folder_day(F.col("object_key")).alias("date_key"), problem.alias("problem"))
+        .agg(F.count("*").alias("n_files"), F.sum(F.zeroifnull("count")).alias("n_records"))
+    )
+
+
 def duplicate_files(lake_files: DataFrame) -> DataFrame:
     """Every file with its checksum and size, its number of copies and the key of the copy that landed first."""
     content = F.col("content")

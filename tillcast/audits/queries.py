@@ -14,6 +14,11 @@ def audit_sales_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.header_verdicts(sales_files_among(Tables(spark, data_dir).read("lake_files")))
 
 
+def sales_file_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files and records of each day folder ingestion sets aside, and why."""
+    return files.ingestion_losses(sales_files_among(Tables(spark, data_dir).read("lake_files")))
+
+
 def duplicate_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone's files with checksum and size, marking those landed again under another key."""
     return files.duplicate_files(Tables(spark, data_dir).read("lake_files"))
@@ -36,6 +41,17 @@ def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.repeated_ids(Tables(spark, data_dir).read("raw_sales"))
 
 
+def missing_transaction_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of transaction numbers that are absent from each day's batch."""
+    return sales.missing_transactions(Tables(spark, data_dir).read("raw_sales"))
+
+
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product names on sales that differ from the master's, with the sales and revenue under each."""
+    tables = Tables(spark, data_dir)
+    return sales.name_variants(tables.read("raw_sales"), tables.read("dim_product"))
+
+
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's runs of days without a weather document."""
     tables = Tables(spark, data_dir)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.keys import transaction_number
 from tillcast.functions.numbers import line_amount
+from tillcast.operators.gaps import missing_ranges
 from tillcast.plans.sales import with_products, with_typed_measures
 from tillcast.schemas import SALES_COLUMNS
 
@@ -41,3 +43,26 @@ def repeated_ids(raw_sales: DataFrame) -> DataFrame:
     return ids.where(F.col("n_rows") > 1).withColumn(
         "kind", F.when(F.col("n_versions") == 1, "COPY").otherwise("CONFLICT")
     )
+
+
+def missing_transactions(raw_sales: DataFrame) -> DataFrame:
+    """The runs of transaction numbers absent from each day's batch. Ids count from 1, so a run means lost sales."""
+    numbers = raw_sales.select("date_key", transaction_number(F.col("transaction_id")).alias("number"))
+    before_first = raw_sales.select("date_key").distinct().withColumn("number", F.lit(0))
+    gaps = missing_ranges(numbers.union(before_first), "number", ["date_key"])
+    return gaps.withColumn("n_missing", F.col("last_missing") - F.col("first_missing") + 1)
+
+
+def name_variants(raw_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The names on sales that differ from the master's. Gold has no product id, so each splits a product in two."""
+    totals = (
+        with_typed_measures(raw_sales)
+        .groupBy("product_id", "product_name")
+        .agg(F.count("*").alias("n_sales"), F.sum("sales_amount").alias("revenue"))
+    )
+    master = products.select(F.col("id").alias("product_id"), F.col("name").alias("master_name"))
+    sold_as, listed_as = F.col("product_name"), F.col("master_name")
+    looks_alike = F.lower(F.trim(sold_as)) == F.lower(F.trim(listed_as))
+    kind = F.when(sold_as.isNull(), "MISSING").when(looks_alike, "CASE_OR_SPACE").otherwise("OTHER")
+    variants = totals.join(master, "product_id").where(~sold_as.eqNullSafe(listed_as))
+    return variants.select("product_id", "master_name", "product_name", kind.alias("kind"), "n_sales", "revenue")

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tillcast.plans import crawl, export, gold, late_arrivals, masters, notices, sales, synthetic
 from tillcast.plans.daily_run import run_daily
 from tillcast.plans.landing import land_files, usual_files
-from tillcast.plans.sales_files import ingest_sales
+from tillcast.plans.sales_files import folders_not_ingested, ingest_sales
 from tillcast.plans.silver import run_silver
 from tillcast.plans.weather_collection import collect_weather, pack_documents
 from tillcast.query_list import table_queries
@@ -157,10 +157,12 @@ def _silver(args: Arguments) -> None:
     run_silver(args.open_lake(), args.days())
 
 
-@_command("gold", *_LAKE, *_DAYS, "--zone", "--append")
+@_command("gold", *_LAKE, *_DAYS, "--zone", "--append", "--lenient")
 def _gold(args: Arguments) -> None:
-    """Build gold days from the ingested sales and silver weather of all folders."""
-    gold.run_gold(args.open_lake(), args.days(), args.zone, args.append)
+    """Build gold days from the sales and silver weather of all folders, first ingesting any new sales folder."""
+    lake = args.open_lake()
+    ingest_sales(lake, folders_not_ingested(lake), strict=not args.lenient)
+    gold.run_gold(lake, args.days(), args.zone, args.append)
 
 
 @_command("gold-daily", *_LAKE, *_DAYS, "--redo", "--lenient")

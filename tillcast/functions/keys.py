@@ -26,6 +26,11 @@ def transaction_id(number: Column) -> Column:
     return padded_id("TRX", number, 7)
 
 
+def transaction_number(identifier: Column) -> Column:
+    """The number in a well-formed transaction id, else null."""
+    return F.when(identifier.rlike(r"\ATRX\d{7,18}\z"), F.substr(identifier, F.lit(4)).try_cast("bigint"))
+
+
 def day_folder(folder: str, day: Column) -> Column:
     """``{folder}/date_key={yyyy-MM-dd}/``."""
     return F.concat(F.lit(f"{folder}/{DAY_PREFIX}"), day.cast("string"), F.lit("/"))

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.times import iso_weekday
@@ -31,15 +31,34 @@ def _with_levels(store_days: DataFrame) -> DataFrame:
     return store_days.withColumns(levels)
 
 
+def _mean_factor() -> Column:
+    return F.sum(F.col("factor") * F.col("n_rows")) / F.sum("n_rows")
+
+
+def _with_forecast_levels(store_days: DataFrame) -> DataFrame:
+    """For a forecast a recased condition is the same weather, and a missing one is a level of its own."""
+    return _with_levels(store_days).withColumn("condition", F.coalesce(F.lower("condition"), F.lit("")))
+
+
 def demand_factors(store_days: DataFrame, sweeps: int = 10) -> DataFrame:
     """Separate the weather's effect on the number of sales from store size and weekday."""
     known = _with_levels(store_days.where(F.col("weather_condition").isNotNull()))
     return fit_factors(known, "n_sales", "store", _EFFECTS, sweeps).withColumnRenamed("n_rows", "n_store_days")
 
 
-def _with_forecast_levels(store_days: DataFrame) -> DataFrame:
-    """For a forecast a recased condition is the same weather, and a missing one is a level of its own."""
-    return _with_levels(store_days).withColumn("condition", F.coalesce(F.lower("condition"), F.lit("")))
+def weather_adjusted(store_days: DataFrame) -> DataFrame:
+    """Each store-day's sales as they would have been in average weather, so that days can be compared fairly.
+
+    ``weather_factor`` is the fitted factor of the day's condition over the mean of all, and 1 without a condition.
+    """
+    days = materialize(store_days.select("store_id", "sale_date", "weather_condition", "n_sales"), "store-days")
+    known = _with_forecast_levels(days.where(F.col("weather_condition").isNotNull()))
+    factors = fit_factors(known, "n_sales", "store", _EFFECTS, _FORECAST_SWEEPS, _PRIOR_SALES)
+    conditions = materialize(factors.where(F.col("kind") == "condition"), "condition-factors")
+    factor = F.coalesce(F.col("factor") / conditions.select(_mean_factor()).scalar(), F.lit(1.0))
+    return days.join(conditions, F.lower("weather_condition") == F.col("name"), "left").select(
+        *days.columns, factor.alias("weather_factor"), (F.col("n_sales") / factor).alias("adjusted_sales")
+    )
 
 
 @dataclass(frozen=True)
@@ -63,9 +82,7 @@ class DemandModel:
             F.count("*").alias("n_rows"), F.avg("n_sales").alias("factor")
         )
         named = materialize(union_all(factors, baselines), "demand-model")
-        averages = named.groupBy("kind").agg(
-            (F.sum(F.col("factor") * F.col("n_rows")) / F.sum("n_rows")).alias("factor")
-        )
+        averages = named.groupBy("kind").agg(_mean_factor().alias("factor"))
         self._table.publish(union_all(named.drop("n_rows"), averages))
 
     def predict(self, store_days: DataFrame) -> DataFrame:

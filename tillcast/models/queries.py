@@ -18,6 +18,11 @@ def fit_weather_demand_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_factors(store_day_summary(spark, data_dir))
 
 
+def weather_adjusted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store-day's sales count with the effect of its weather taken out."""
+    return demand.weather_adjusted(store_day_summary(spark, data_dir))
+
+
 def category_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model of each category's share of sales on temperature, humidity and rain."""
     tables = Tables(spark, data_dir)

@@ -69,9 +69,18 @@ def write_gold(
     return counts
 
 
-def run_gold(lake: Lake, days: Collection[date] | None = None, zone: str = "UTC", append: bool = False) -> GoldCounts:
-    """Build all gold days, or ``days``, from the lake's sales and silver weather, whichever folders they came in."""
-    sales, silver = lake.ingested_sales.read(), lake.silver_weather.read()
+def run_gold(
+    lake: Lake,
+    days: Collection[date] | None = None,
+    zone: str = "UTC",
+    append: bool = False,
+    folders: Collection[date | None] | None = None,
+) -> GoldCounts:
+    """Build all gold days, or ``days``, from the lake's ingested sales and silver weather.
+
+    A row counts whichever folder it came in. A caller that knows which ``folders`` feed the days can name them.
+    """
+    sales, silver = lake.ingested_sales.read(folders), lake.silver_weather.read(folders)
     if days is not None:
         sales = sales.where(F.col("sale_day").isin(*days))
         silver = silver.where(day_in_zone(F.col("timestamp"), zone).isin(*days))

@@ -25,14 +25,23 @@ from tillcast.sources.tables import Tables
 from tillcast.sources.weather_service import RecordedWeatherService, live_service
 
 
+def _collect_recorded(lake: Lake, tables: Tables) -> DataFrame:
+    replies = tables.read("weather_replies")
+    service, days = RecordedWeatherService(replies), distinct_values(replies, "date_key")
+    return weather_collection.collect_weather(lake.raw_weather, tables.read("dim_store"), service, days).report
+
+
 def collect_store_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request every store's weather for each day of the call log, store the answers and report each request."""
-    tables = Tables(spark, data_dir)
-    replies = tables.read("weather_replies")
-    zone, days = Lake.temporary(spark).raw_weather, distinct_values(replies, "date_key")
-    return weather_collection.collect_weather(
-        zone, tables.read("dim_store"), RecordedWeatherService(replies), days
-    ).report
+    return _collect_recorded(Lake.temporary(spark), Tables(spark, data_dir))
+
+
+def silver_from_collected_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect weather into one JSON file per day and store, then build silver from those files."""
+    lake = Lake.temporary(spark)
+    _collect_recorded(lake, Tables(spark, data_dir))
+    silver.run_silver(lake)
+    return lake.silver_weather.read()
 
 
 def fetch_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One store can hold a large share of all sales: split its join partition even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Balanced writes aim at this much shuffled data per file; the default would leave millions of small ones.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # A JSON document that repeats a key keeps the last value instead of counting as unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams forget no key, so their state belongs on disk and not on the heap.

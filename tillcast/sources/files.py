@@ -1,4 +1,4 @@
-"""Listing, hashing, copying and writing single files on the executors.
+"""Listing, hashing, reading, copying and writing single files on the executors.
 
 Spark's file sources skip empty files, hold a binary file in memory whole and choose their own file names.
 Landing needs none of that, so tasks stream the bytes through Arrow's file systems (local, HDFS, S3, GCS,
@@ -158,6 +158,16 @@ def first_lines(names: DataFrame, root: str) -> DataFrame:
     return map_rows(names.select("name"), peek, "name string, line string", ["name"], folder.threads)
 
 
+def read_files(names: DataFrame, root: str) -> DataFrame:
+    """Each ``name`` with its file's UTF-8 ``content``."""
+    folder = _folder(names.sparkSession, root)
+
+    def read(row: dict) -> list[dict]:
+        return [{**row, "content": b"".join(folder.chunks(row["name"])).decode(errors="replace")}]
+
+    return map_rows(names.select("name"), read, "name string, content string", ["name"], folder.threads)
+
+
 def copy_files(moves: DataFrame, source_root: str, target_root: str) -> int:
     """Copy each file ``source`` to ``target`` byte for byte, and return how many there were."""
     source, target = (_folder(moves.sparkSession, root) for root in (source_root, target_root))

@@ -29,6 +29,8 @@ class ReadyLog:
 
         They go into a single file, so that a reader sees all of them or none.
         """
+        if notices.isEmpty():
+            return
         last_id = self.read().select(F.max("message_id")).first()[0] or 0
         messages = notices.repartition(1).sortWithinPartitions("date_key").select(
             (F.monotonically_increasing_id() + last_id + 1).alias("message_id"),

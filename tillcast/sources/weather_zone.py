@@ -14,8 +14,8 @@ from tillcast import schemas
 from tillcast.functions.json_text import encode_json
 from tillcast.functions.keys import DAY_PREFIX, WEATHER_FILE, folder_day, percent_decode, weather_file
 from tillcast.operators.columns import with_json
-from tillcast.sources import files, storage
-from tillcast.sources.partitioned import PartitionedTable, empty_frame
+from tillcast.sources import files
+from tillcast.sources.partitioned import PartitionedTable
 
 
 class LooseDocuments:
@@ -31,14 +31,19 @@ class LooseDocuments:
         return PartitionedTable(self.spark, self.root, schemas.RAW_WEATHER).days()
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The documents of all days or of the given ones."""
-        paths = [storage.join(self.root, f"{DAY_PREFIX}{day}") for day in self.days() if days is None or day in days]
-        if not paths:
-            return empty_frame(self.spark, schemas.RAW_WEATHER)
-        texts = self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True, pathGlobFilter=WEATHER_FILE)
-        key = percent_decode(F.substring_index(F.col("_metadata.file_path"), "/", -3))
-        store_id = percent_decode(F.regexp_extract(key, "/store_id=([^/]*)/", 1))
-        return texts.select(folder_day(key).alias("date_key"), store_id.alias("store_id"), F.col("value").alias("body"))
+        """The documents of all days or of the given ones.
+
+        Tasks list the days and read the files. A Spark scan would first gather every store's folder in one
+        file index, which takes ten times as long and does not fit in memory for a large chain.
+        """
+        folders = [f"{DAY_PREFIX}{day}" for day in (self.days() if days is None else set(days))]
+        name = F.col("name")
+        names = files.list_files(self.spark, self.root, folders).where(name.endswith(f"/{WEATHER_FILE}"))
+        return files.read_files(names, self.root).select(
+            folder_day(name).alias("date_key"),
+            percent_decode(F.regexp_extract(name, "/store_id=([^/]*)/", 1)).alias("store_id"),
+            F.col("content").alias("body"),
+        )
 
     def put(self, documents: DataFrame) -> None:
         """Add or replace documents, at most one per day and store."""
