@@ -1,6 +1,7 @@
 """The lake's tables: what a write touches, and what survives a stop."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -110,3 +111,9 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
         assert storage.exists(spark, inner)
     assert not storage.exists(spark, inner)
     assert outer.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_dir(cluster, "anything")

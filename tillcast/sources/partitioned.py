@@ -5,6 +5,7 @@ Only partition values, such as days, ever leave the executors. Each table expect
 
 import uuid
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -78,9 +79,14 @@ class PartitionedTable:
         return found if values is None else sorted({self.folder(value) for value in values}.intersection(found))
 
     def days(self) -> list[date]:
-        """The days that have a folder, for a table that is partitioned by day."""
-        values = (folder.partition("=")[2] for folder in self.folders())
-        return [date.fromisoformat(value) for value in values if value != _NULL_FOLDER]
+        """The days that have a folder. Folders that do not name a day as ``yyyy-MM-dd`` are passed over."""
+        days = []
+        for folder in self.folders():
+            with suppress(ValueError):
+                day = date.fromisoformat(folder.partition("=")[2])
+                if folder == self.folder(day):
+                    days.append(day)
+        return days
 
     def read(self, values: Collection | None = None) -> DataFrame:
         """All rows, or those of the given partitions. Other folders are not even listed."""
@@ -104,7 +110,8 @@ class PartitionedTable:
         Several runs can so feed one partition, and a repeated run overwrites its own rows and no others.
         """
         names = {f"{slice_column}={value}" for value in slices}
-        pattern = f"{self.column}=*/" + (f"{slice_column}=*" if len(names) != 1 else min(names))
+        # Naming a single slice outright spares listing all the other slices of every partition.
+        pattern = f"{self.column}=*/" + (next(iter(names)) if len(names) == 1 else f"{slice_column}=*")
         before = {path for path in storage.matches(self.spark, self.root, pattern) if path.split("/")[1] in names}
         written = self._write(rows, [self.column, slice_column], "overwrite")
         self._blank(before - written.folders, [self.column, slice_column])
