@@ -2,6 +2,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import HEADER, assert_rows, frame, march, rows_of, sale, settings, write_tree
 from tillcast import schemas
@@ -71,15 +72,16 @@ def test_a_day_without_files_ingests_nothing(lake):
 def test_a_large_file_is_split_over_tasks_without_losing_a_line(spark, lake):
     write_tree(lake.root, {f"{DAY}/large.csv": HEADER + "".join(f"\r\n{number},,,,,," for number in range(3000))})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        records = lake.sales_files().records
-        assert records.rdd.getNumPartitions() > 5
+        records = CsvFiles.from_folders(spark, lake.root, [DAY], large_file_bytes=1000).records
+        assert records.select(F.spark_partition_id()).distinct().count() > 5
         assert_rows(records.select("line"), [(f"{number},,,,,,",) for number in range(3000)])
 
 
-@pytest.mark.parametrize("large_file_bytes", [50, 10**6])
+@pytest.mark.parametrize("large_file_bytes", [0, 50, 10**6])
 def test_files_read_alike_from_folders_and_from_a_table(lake, contents, large_file_bytes):
     write_tree(lake.root, FILES)
-    on_disk, in_table = lake.sales_files(), CsvFiles.from_contents(contents, large_file_bytes)
+    on_disk = CsvFiles.from_folders(lake.spark, lake.root, ["raw"], large_file_bytes)
+    in_table = CsvFiles.from_contents(contents, large_file_bytes)
     assert rows_of(on_disk.headers) == rows_of(in_table.headers)
     assert rows_of(on_disk.records) == rows_of(in_table.records, *on_disk.records.columns)
 

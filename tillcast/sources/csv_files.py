@@ -18,10 +18,7 @@ from tillcast.scratch import materialize
 from tillcast.sources import files, storage
 from tillcast.sources.partitioned import PartitionedTable
 
-LARGE_FILE_BYTES = 4 << 20
-
-# Spark's CSV parser sets up its buffer anew for every file; the default megabyte costs more than a small file does.
-_PARSER_BUFFER = 1 << 14
+LARGE_FILE_BYTES = 1 << 20
 
 # Unicode sets these two code points aside, so they can stand in for CSV syntax that is to be switched off.
 _NONCHARACTERS = ("\uffff", "\ufffe")
@@ -31,6 +28,41 @@ def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _with_header(contents: DataFrame) -> DataFrame:
+    """Drop the byte order mark from each ``content``, and add its ``header``."""
+    content = F.col("content")
+    text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+    first_line = _without_carriage_return(F.regexp_extract(content, r"\A(?:\r?\n)*+([^\n]*+)", 1))
+    headed = with_column_once(contents.withColumn("content", text), "header", F.nullif(first_line, F.lit("")))
+    return headed.withColumn("header", split_fields(F.col("header")))
+
+
+def _lines_of_contents(contents: DataFrame) -> DataFrame:
+    lines = F.array_remove(F.split("content", r"\r?\n|\r\z"), "")
+    numbered = _with_header(contents).select("object_key", "header", F.posexplode(lines).alias("line_no", "line"))
+    return numbered.where(F.col("line_no") > 0)
+
+
+def _lines_of_large_files(spark: SparkSession, root: str, folders: Sequence[str], above_bytes: int) -> DataFrame:
+    """Spark's CSV source with its syntax switched off: a line reader that splits files and skips their headers."""
+    separator, quote = _NONCHARACTERS
+    reader = spark.read.schema("line string, whole_line string").options(
+        header=True,
+        lineSep="\n",
+        sep=separator,
+        quote=quote,
+        escape=quote,
+        columnNameOfCorruptRecord="whole_line",
+        recursiveFileLookup=True,
+    )
+    scan = reader.csv([storage.join(root, folder) for folder in folders])
+    after_root = F.lit(len(storage.qualified(spark, root)) + 2)
+    return scan.where(F.col("_metadata.file_size") > above_bytes).select(
+        F.substr(percent_decode(F.col("_metadata.file_path")), after_root).alias("object_key"),
+        _without_carriage_return(F.coalesce("whole_line", "line")).alias("line"),
+    )
+
+
 def _records(lines: DataFrame) -> DataFrame:
     records = with_column_once(lines, "fields", split_fields(F.col("line")))
     return records.withColumn("is_broken", (F.size("fields") != F.size("header")) | ~quotes_closed(F.col("line")))
@@ -53,53 +85,32 @@ class CsvFiles:
 
         Small files are parsed where they are read. The lines of large ones are spread over the cluster first.
         """
-        content = F.col("content")
-        text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
-        first_line = F.nullif(_without_carriage_return(F.regexp_extract(text, r"\A(?:\r?\n)*+([^\n]*+)", 1)), F.lit(""))
-
-        def with_header(some: DataFrame) -> DataFrame:
-            return with_column_once(some, "header", first_line).withColumn("header", split_fields(F.col("header")))
-
-        def lines_of(some: DataFrame) -> DataFrame:
-            lines = F.array_remove(F.split(text, r"\r?\n|\r\z"), "")
-            numbered = with_header(some).select("object_key", "header", F.posexplode(lines).alias("line_no", "line"))
-            return numbered.where(F.col("line_no") > 0)
-
-        is_large = F.octet_length(content) > large_file_bytes
-        spread = lines_of(contents.where(is_large)).repartition("object_key", "line_no")
-        records = _records(lines_of(contents.where(~is_large)).unionByName(spread))
-        return cls(with_header(contents).select("object_key", "header"), records)
+        is_large = F.octet_length("content") > large_file_bytes
+        spread = _lines_of_contents(contents.where(is_large)).repartition("object_key", "line_no")
+        lines = _lines_of_contents(contents.where(~is_large)).unionByName(spread)
+        return cls(_with_header(contents).select("object_key", "header"), _records(lines))
 
     @classmethod
-    def from_folders(cls, spark: SparkSession, root: str, folders: Sequence[str]) -> "CsvFiles":
-        """Read the files at any depth under some ``folders`` of ``root``. Object keys are relative to ``root``.
-
-        Headers come from a look at the start of each file. The records come from one scan in which Spark
-        splits large files over tasks; like any Spark scan it skips hidden files and lines of only white space.
+    def from_folders(
+        cls, spark: SparkSession, root: str, folders: Sequence[str], large_file_bytes: int = LARGE_FILE_BYTES
+    ) -> "CsvFiles":
+        """Read the files, hidden ones apart, under some ``folders`` of ``root``. Object keys are relative to ``root``.
+
+        Headers come from a look at the start of each file. Small files are read whole, thousands to a task,
+        as opening a file costs Spark's scan more than parsing it. Large ones are split over tasks by that
+        scan, which also skips lines of only white space.
         """
-        names = files.list_files(spark, root, folders).where(~F.col("name").rlike(r"(^|/)[._]"))
-        headers = files.first_lines(names, root).select(
-            F.col("name").alias("object_key"), split_fields(F.col("line")).alias("header")
-        )
-        headers = materialize(headers, "headers")
-
-        separator, quote = _NONCHARACTERS
-        reader = spark.read.schema("line string, whole_line string").options(
-            header=True,
-            lineSep="\n",
-            sep=separator,
-            quote=quote,
-            escape=quote,
-            columnNameOfCorruptRecord="whole_line",
-            recursiveFileLookup=True,
-            inputBufferSize=_PARSER_BUFFER,
-        )
-        after_root = F.lit(len(storage.qualified(spark, root)) + 2)
-        lines = reader.csv([storage.join(root, folder) for folder in folders]).select(
-            F.substr(percent_decode(F.col("_metadata.file_path")), after_root).alias("object_key"),
-            _without_carriage_return(F.coalesce("whole_line", "line")).alias("line"),
-        )
-        return cls(headers, _records(lines.join(headers, "object_key")))
+        visible = files.list_files(spark, root, folders).where(~F.col("name").rlike(r"(^|/)[._]"))
+        listing = materialize(files.first_lines(visible, root), "headers")
+        keyed_header = [F.col("name").alias("object_key"), split_fields(F.col("line")).alias("header")]
+
+        is_large = F.col("size_bytes") > large_file_bytes
+        small, large = files.read_files(listing.where(~is_large), root), listing.where(is_large).select(keyed_header)
+        lines = _lines_of_contents(small.withColumnRenamed("name", "object_key")).drop("line_no")
+        if not large.isEmpty():
+            scanned = _lines_of_large_files(spark, root, folders, large_file_bytes)
+            lines = lines.unionByName(scanned.join(large, "object_key"))
+        return cls(listing.select(keyed_header), _records(lines))
 
 
 class CsvTable(PartitionedTable):

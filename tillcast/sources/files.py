@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -32,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CHUNK_BYTES = 1 << 20
 _PEEK_BYTES = 1 << 12
 _REMOTE_THREADS = 16
+_ROWS_IN_FLIGHT = 128
 _PARTIAL_PREFIX = ".partial-"
 # An optional UTF-8 byte order mark and any empty lines, then the line itself and its end.
 _FIRST_LINE = re.compile(rb"(?:\xef\xbb\xbf)?(?:\r?\n)*([^\n]*)(\n?)")
@@ -49,10 +50,11 @@ def map_rows(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inputs = chain.from_iterable(batch.to_pylist() for batch in batches)
         with ThreadPoolExecutor(threads) as pool:
             apply = pool.map if threads > 1 else map
-            for batch in batches:
-                results = apply(lambda row: list(action(row)), batch.to_pylist())
+            for group in batched(inputs, _ROWS_IN_FLIGHT):
+                results = apply(lambda row: list(action(row)), group)
                 yield pa.RecordBatch.from_pylist(list(chain.from_iterable(results)), arrow_schema)
 
     tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
@@ -83,11 +85,11 @@ class _Folder:
         filesystem, base = self._opened
         return filesystem, f"{base}/{name}".rstrip("/")
 
-    def names(self, subfolder: str) -> Iterator[str]:
+    def listing(self, subfolder: str) -> Iterator[dict]:
         filesystem, path = self._locate(subfolder)
         entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
         complete = (entry for entry in entries if entry.is_file and not entry.base_name.startswith(_PARTIAL_PREFIX))
-        return (entry.path[len(self._opened[1]) + 1 :] for entry in complete)
+        return ({"name": entry.path[len(self._opened[1]) + 1 :], "size_bytes": entry.size} for entry in complete)
 
     def chunks(self, name: str, size: int = _CHUNK_BYTES) -> Iterator[bytes]:
         filesystem, path = self._locate(name)
@@ -121,12 +123,10 @@ def _folder(spark: SparkSession, path: str) -> _Folder:
 
 
 def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
-    """The ``name`` of every file at any depth under the ``subfolders`` of ``root``, relative to ``root``."""
+    """The ``name``, relative to ``root``, and ``size_bytes`` of every file at any depth under ``subfolders``."""
     folder = _folder(spark, root)
     starts = spark.range(1).select(F.explode(F.lit(list(subfolders)).cast("array<string>")).alias("start"))
-    return map_rows(
-        starts, lambda row: ({"name": name} for name in folder.names(row["start"])), "name string", ["start"]
-    )
+    return map_rows(starts, lambda row: folder.listing(row["start"]), "name string, size_bytes bigint", ["start"])
 
 
 def describe_files(names: DataFrame, root: str) -> DataFrame:
@@ -148,14 +148,14 @@ def describe_files(names: DataFrame, root: str) -> DataFrame:
     )
 
 
-def first_lines(names: DataFrame, root: str) -> DataFrame:
-    """Each ``name`` with its file's first non-empty ``line``, or null. Only the start of a file is read."""
-    folder = _folder(names.sparkSession, root)
+def first_lines(listing: DataFrame, root: str) -> DataFrame:
+    """Add to ``list_files`` each file's first non-empty ``line``, or null. Only the start of a file is read."""
+    folder = _folder(listing.sparkSession, root)
 
     def peek(row: dict) -> list[dict]:
         return [{**row, "line": folder.first_line(row["name"])}]
 
-    return map_rows(names.select("name"), peek, "name string, line string", ["name"], folder.threads)
+    return map_rows(listing, peek, "name string, size_bytes bigint, line string", ["name"], folder.threads)
 
 
 def read_files(names: DataFrame, root: str) -> DataFrame:
