@@ -58,7 +58,7 @@ def observations(silver: DataFrame, zone: str = "UTC") -> DataFrame:
         F.col("weather_main").alias("weather_condition"),
         F.col("weather_desc").alias("weather_description"),
     )
-    return dated.where(F.year("day").between(date.min.year, date.max.year))
+    return dated.where(F.col("day").between(date.min.isoformat(), date.max.isoformat()))
 
 
 def write_silver(lake: Lake, documents: DataFrame) -> int:

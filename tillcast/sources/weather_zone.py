@@ -17,6 +17,8 @@ from tillcast.operators.columns import with_json
 from tillcast.sources import files
 from tillcast.sources.partitioned import PartitionedTable
 
+_DOCUMENT_KEY = ',"document":'
+
 
 class LooseDocuments:
     """One file per document, at ``date_key=D/store_id=S/weather_data.json``. Easy to browse, slow to list."""
@@ -82,7 +84,7 @@ class PackedDocuments(PartitionedTable):
         fits = is_json & ~body.contains("\n") & ~body.contains("\r")
         envelope = F.when(fits, encode_json("store_id")).otherwise(encode_json("store_id", body.alias("text")))
         document = F.when(fits, body).when(is_json, F.translate(body, "\r\n", "  ")).otherwise("null")
-        line = F.concat(F.left(envelope, F.length(envelope) - 1), F.lit(',"document":'), document, F.lit("}"))
+        line = F.concat(F.left(envelope, F.length(envelope) - 1), F.lit(_DOCUMENT_KEY), document, F.lit("}"))
         return with_json(rows, "parsed", body).select("date_key", line.alias("value"))
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
@@ -91,11 +93,13 @@ class PackedDocuments(PartitionedTable):
     def _scan(self, paths: list[str]) -> DataFrame:
         lines = self.spark.read.schema("value string, date_key date").option("basePath", self.root).text(paths)
         # Quotes inside the envelope's strings are escaped, so the first match is the envelope's own key.
-        parts = lines.select("date_key", F.split("value", ',"document":', 2).alias("parts"))
-        envelope = F.from_json(F.concat(F.get("parts", 0), F.lit("}")), "store_id string, text string")
-        opened = parts.select("date_key", envelope.alias("envelope"), F.get("parts", 1).alias("rest"))
+        halves = lines.withColumn("head", F.substring_index("value", _DOCUMENT_KEY, 1)).select(
+            "date_key",
+            F.from_json(F.concat("head", F.lit("}")), "store_id string, text string").alias("envelope"),
+            F.substr("value", F.length("head") + len(_DOCUMENT_KEY) + 1).alias("rest"),
+        )
         body = F.coalesce("envelope.text", F.left("rest", F.length("rest") - 1))
-        return opened.select("date_key", "envelope.store_id", body.alias("body"))
+        return halves.select("date_key", "envelope.store_id", body.alias("body"))
 
 
 WeatherZone = LooseDocuments | PackedDocuments
