@@ -81,3 +81,10 @@ def test_failed_replies_are_kept_in_an_error_log(spark, lake):
         == rows_of(tables.read("weather_replies").where(refused), "reply_id")
         != []
     )
+
+
+def test_a_table_that_is_partitioned_by_day_streams_with_its_days(spark, tmp_path):
+    sales = Tables(spark, sample_tables("sf0.001")).read("raw_sales")
+    sales.write.partitionBy("date_key").parquet(str(tmp_path / "raw_sales.parquet"))
+    query = queries.stream_store_day_totals
+    assert_matches_sql(query(spark, str(tmp_path)), sql_twin(query), sample_tables("sf0.001"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import is_finite
 from tillcast.functions.times import SECONDS_PER_HOUR
 
+# The stores' opening hours, and the deviation of a quantity as a share of the usual one.
 OPENING_SECOND = 8 * SECONDS_PER_HOUR
 CLOSING_SECOND = 22 * SECONDS_PER_HOUR
 QUANTITY_SPREAD = 0.2

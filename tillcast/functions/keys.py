@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.times import format_compact_date, parse_compact_date, parse_iso_date
 
+# The names of the lake's folders and files.
 MASTER_FOLDER = "raw/master"
 SALES_FOLDER = "raw/sales"
 WEATHER_FOLDER = "raw/weather"
@@ -12,6 +13,7 @@ GOLD_FOLDER = "gold"
 DAY_PREFIX = "date_key="
 WEATHER_FILE = "weather_data.json"
 
+# A delivered sales file: its day, and the suffix of a delivery in parts.
 _SALES_FILE = r"\Asales_transaction_data_(\d{8})((?:_\d+)?)\.csv\z"
 
 

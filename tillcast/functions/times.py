@@ -7,9 +7,12 @@ STORE_ZONE = "+07:00"
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+# The text forms yyyyMMdd HH:mm:ss, yyyy-MM-dd and yyyyMMdd.
 _SALE_TIME = r"\A(?!0000)\d{8} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _COMPACT_DATE = r"\A(?!0000)\d{8}\z"
+
+# The weather service sends epoch seconds or, above this value, milliseconds.
 _MILLISECONDS_ABOVE = 10**12
 _TIMESTAMP_LIMIT_SECONDS = 9 * 10**12
 
@@ -34,9 +37,9 @@ def parse_sale_day(text: Column) -> Column:
 
 
 def parse_sale_second(text: Column) -> Column:
-    """Seconds since midnight of a time written as ``yyyyMMdd HH:mm:ss``, else null."""
+    """Seconds since midnight, for text that ``parse_sale_day`` accepts."""
     hour, minute, second = (text.substr(start, 2).try_cast("int") for start in (10, 13, 16))
-    return F.when(text.rlike(_SALE_TIME), hour * SECONDS_PER_HOUR + minute * 60 + second)
+    return hour * SECONDS_PER_HOUR + minute * 60 + second
 
 
 def wall_clock_instant(day: Column, second: Column, zone: str) -> Column:

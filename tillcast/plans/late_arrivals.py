@@ -35,28 +35,45 @@ def _store_batch(table: PartitionedTable, rows: DataFrame, batch_id: int) -> lis
     return [folder.split("/")[0].removeprefix("day=") for folder in written.folders]
 
 
+def _new_pairs(sales: DataFrame, weather: DataFrame, batch_id: int, weather_days: list[str]) -> DataFrame:
+    """New sales meet all weather so far and new weather meets the earlier sales, which gives each pair once."""
+    batch = F.col("batch_id")
+    pairs = sales.where(batch == batch_id).join(weather.where(batch <= batch_id).drop("batch_id"), STORE_DAY)
+    if batch_id == 0:
+        return pairs
+    earlier_sales = sales.where((batch < batch_id) & F.col("day").cast("string").isin(*weather_days))
+    return pairs.unionByName(earlier_sales.join(weather.where(batch == batch_id).drop("batch_id"), STORE_DAY))
+
+
 def add_arrivals(lake: Lake, batch_id: int, raw_sales: DataFrame, silver: DataFrame) -> DataFrame:
-    """Add to gold every pair that this batch of sales and silver rows completes, and return those pairs.
+    """Add to gold every pair that this batch of sales and silver rows completes, and return what each day gained.
 
     A row may wait for its partner for ever, so both sides are kept in the lake by the day that they belong
-    to. New sales meet all weather so far and new weather meets the earlier sales, which gives each pair once
-    and reads only the days concerned. Batch ids ascend; running one again overwrites what it wrote before.
+    to, and a batch reads only the days that it has rows for. Batch ids count up from 0; running one again
+    overwrites what it wrote before.
     """
-    sales = lake.table("silver/arrived_sales", _ARRIVED_SALES, "day")
-    weather = lake.table("silver/arrived_weather", _ARRIVED_WEATHER, "day")
-    sale_days = _store_batch(sales, placed_sales(raw_sales), batch_id)
-    weather_days = _store_batch(weather, observations(silver), batch_id)
+    arrived_sales = lake.table("silver/arrived_sales", _ARRIVED_SALES, "day")
+    arrived_weather = lake.table("silver/arrived_weather", _ARRIVED_WEATHER, "day")
+    weather_days = _store_batch(arrived_weather, observations(silver), batch_id)
+    days = {*weather_days, *_store_batch(arrived_sales, placed_sales(raw_sales), batch_id)}
+    sales, weather = arrived_sales.read(days), arrived_weather.read(days)
 
-    batch = F.col("batch_id")
-    new_sales = sales.read(sale_days).where(batch == batch_id).drop("batch_id")
-    pairs = new_sales.join(weather.read(sale_days).where(batch <= batch_id).drop("batch_id"), STORE_DAY)
-    if batch_id > 0:
-        earlier_sales = sales.read(weather_days).where(batch < batch_id).drop("batch_id")
-        new_weather = weather.read(weather_days).where(batch == batch_id).drop("batch_id")
-        pairs = pairs.unionByName(earlier_sales.join(new_weather, STORE_DAY))
-    written = lake.gold.write_batch(project_gold(pairs), batch_id)
+    written = lake.gold.write_batch(project_gold(_new_pairs(sales, weather, batch_id, weather_days)), batch_id)
     log.info("Batch %d added %d rows to %d gold days.", batch_id, written.n_rows, len(written.folders))
-    return pairs
+
+    totals = sales.groupBy(*STORE_DAY, "date_key", "batch_id").agg(
+        F.count("*").alias("rows_added"), F.sum("sales_amount").alias("amount_added")
+    )
+    gains = _new_pairs(totals, weather, batch_id, weather_days)
+    return _per_run_and_day(
+        gains.withColumns({"run_date": F.greatest("date_key", "filed_on"), "date_key": F.col("day")})
+    )
+
+
+def _per_run_and_day(gains: DataFrame) -> DataFrame:
+    return gains.groupBy("run_date", "date_key").agg(
+        F.sum("rows_added").alias("rows_added"), F.sum("amount_added").cast(MONEY_TOTAL).alias("amount_added")
+    )
 
 
 def merge_folders(
@@ -78,13 +95,8 @@ def merge_folders(
         return
 
     batch_id, folder = last_batch + 1, F.col("date_key")
-    pairs = add_arrivals(
-        lake, batch_id, raw_sales.where(folder.isin(*new_sales)), silver.where(folder.isin(*new_weather))
-    )
-    gains = pairs.groupBy(F.greatest("date_key", "filed_on").alias("run_date"), F.col("day").alias("date_key")).agg(
-        F.count("*").alias("rows_added"), F.sum("sales_amount").alias("amount_added"), F.lit(batch_id).alias("batch_id")
-    )
-    _changes(lake).replace(gains, [batch_id])
+    arrivals = raw_sales.where(folder.isin(*new_sales)), silver.where(folder.isin(*new_weather))
+    _changes(lake).write_batch(add_arrivals(lake, batch_id, *arrivals), batch_id)
     ledger.publish(
         lake.spark.range(batch_id, batch_id + 1, numPartitions=1).select(
             F.col("id").alias("batch_id"),
@@ -108,7 +120,5 @@ def _changes(lake: Lake) -> PartitionedTable:
 
 def change_log(lake: Lake) -> DataFrame:
     """What each gold day gained on each arrival day, however the arrival days were grouped into merges."""
-    gains = _changes(lake).read().groupBy("run_date", "date_key").agg(
-        F.sum("rows_added").alias("rows_added"), F.sum("amount_added").cast(MONEY_TOTAL).alias("amount_added")
-    )
+    gains = _per_run_and_day(_changes(lake).read())
     return gains.withColumn("rows_after", F.sum("rows_added").over(Window.partitionBy("date_key").orderBy("run_date")))

@@ -75,6 +75,8 @@ class PartitionedTable:
 
     def folders(self, values: Collection | None = None) -> list[str]:
         """The partition folders that exist, of all values or of the given ones."""
+        if values is not None and len(values) == 1:
+            return storage.matches(self.spark, self.root, self.folder(*values))
         found = storage.matches(self.spark, self.root, f"{self.column}=*")
         return found if values is None else sorted({self.folder(value) for value in values}.intersection(found))
 
@@ -121,7 +123,7 @@ class PartitionedTable:
         """Add a numbered batch of rows under ``batch_id``. Writing the batch again replaces it."""
         tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if self.column == "batch_id":
-            return self.replace(tagged)
+            return self.replace(tagged, [batch_id])
         return self.replace_slices(tagged, "batch_id", [batch_id])
 
     def merge(self, updates: DataFrame, keys: Sequence[str], newest: Sequence[str] = ()) -> None:

@@ -21,7 +21,7 @@ TABLE_SCHEMAS = {
     "served_facts": schemas.SERVED_FACTS,
 }
 
-# These hold text that compresses very well and is slow to parse.
+# The tables, with their keys, that hold text which compresses very well and is slow to parse.
 _TEXT_TABLES = {"raw_weather": ["date_key", "store_id"], "weather_replies": ["reply_id"], "lake_files": ["object_key"]}
 _SPREAD_BYTES = range(256 << 10, 128 << 20)
 
@@ -48,17 +48,19 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a single file only when it is named by a pattern.
-        return self._spread(name, reader.parquet(self._path(f"{{{name}}}")))
+        pattern = name if self._single_file_bytes(name) is None else f"{{{name}}}"
+        return self._spread(name, reader.parquet(self._path(pattern)))
 
     def _path(self, name: str) -> str:
         return storage.join(self.folder, f"{name}.parquet")
 
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Spread a text table over all cores if it is a single file that Spark would give to a task or two."""
-        if name not in _TEXT_TABLES:
-            return rows
+    def _single_file_bytes(self, name: str) -> int | None:
         filesystem, path = storage.resolve(self.spark, self._path(name))
         status = filesystem.getFileStatus(path)
-        if not status.isFile() or status.getLen() not in _SPREAD_BYTES:
+        return status.getLen() if status.isFile() else None
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Spread a text table over all cores if it is a single file that Spark would give to a task or two."""
+        if name not in _TEXT_TABLES or (self._single_file_bytes(name) or 0) not in _SPREAD_BYTES:
             return rows
         return rows.repartition(self.spark.sparkContext.defaultParallelism, *_TEXT_TABLES[name])
