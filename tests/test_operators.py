@@ -16,8 +16,10 @@ from tillcast.operators.columns import ColumnMismatch, lowercase_columns, requir
 from tillcast.operators.components import connected_components
 from tillcast.operators.factors import fit_factors
 from tillcast.operators.gaps import missing_ranges
+from tillcast.operators.keyed import first_rows
 from tillcast.operators.kmeans import kmeans
 from tillcast.operators.numbering import number_rows, number_rows_in_order, running_total
+from tillcast.operators.salting import salted_join
 from tillcast.operators.sampling import assign_weighted, normalize
 from tillcast.operators.spatial import nearest_within, weight_within
 
@@ -46,6 +48,31 @@ def test_lowercasing_and_union_by_name(spark):
         lowercase_columns(left.toDF("a", "A"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    keys = [0] * 300 + [None] * 100 + [99] * 100 + list(range(50))
+    rows = frame(spark, [(key, place) for place, key in enumerate(keys)], "key int, id int").repartition(6)
+    other = frame(spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (77, "e")], "key int, value string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(salted_join(rows, other, ["key"], how, sample=rows), rows_of(rows.join(other, "key", how)))
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.3, 1.0])
+def test_first_rows_do_not_depend_on_where_the_limit_comes_from(spark, fraction):
+    generator = random.Random(10)
+    values = [
+        (key, generator.choice([None, *range(width)]), generator.randint(0, 3))
+        for key, width in enumerate([0, 2, 50])
+        for _ in range(60)
+    ]
+    values += [(3, None, 0), (3, 7, 0)]
+    groups = (
+        sorted((row for row in values if row[0] == key), key=lambda row: (row[1] is None, row)) for key in range(4)
+    )
+    first = first_rows(frame(spark, values, "key int, a int, b int"), "place", "key", ["a", "b"], 5, fraction)
+    assert_rows(first, [(*row, place) for group in groups for place, row in enumerate(group[:5], 1)])
+
+
 def test_numbering_in_order_with_a_mass_of_identical_rows(spark):
     values = [5] * 400 + list(range(600))
     random.Random(1).shuffle(values)

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.plans.gold import join_sales
 from tillcast.plans.sales import placed_sales
 from tillcast.plans.silver import STORE_DAY
 from tillcast.scratch import materialize
@@ -31,9 +32,7 @@ def wet_day_lift(raw_sales: DataFrame, store_days: DataFrame) -> DataFrame:
         F.lit(count).cast("bigint") for count in days.select(F.count_if(wet), F.count_if(~wet)).first()
     )
     units = (
-        placed_sales(raw_sales)
-        .where(F.col("product_id").isNotNull())
-        .join(days, STORE_DAY)
+        join_sales(raw_sales.where(F.col("product_id").isNotNull()), days)
         .groupBy("product_id")
         .agg(
             F.coalesce(F.sum(F.when(wet, F.col("units_sold"))), F.lit(0)).alias("wet_units"),

@@ -11,7 +11,7 @@ from tillcast.operators.columns import with_column_once
 from tillcast.operators.components import connected_components
 from tillcast.operators.keyed import join_summary
 from tillcast.operators.spatial import COORDINATES, nearest_within, weight_within
-from tillcast.plans.gold import SALE_MEASURES
+from tillcast.plans.gold import SALE_MEASURES, join_sales
 from tillcast.plans.sales import placed_sales, typed_sales
 from tillcast.plans.silver import STORE_DAY, observations
 from tillcast.scratch import materialize
@@ -19,7 +19,7 @@ from tillcast.scratch import materialize
 
 def with_daily_weather(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:
     """Every sale exactly once, with its day's latest observation if it has one, so that totals match the tills."""
-    return join_summary(typed_sales(raw_sales), daily_weather(silver), STORE_DAY, "left").select(
+    return join_sales(raw_sales, daily_weather(silver), how="left").select(
         "date_key",
         "transaction_id",
         "store_id",

@@ -6,7 +6,7 @@ None builds gold. Sales are summed per store and day first, and those sums are j
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.plans.gold import same_folder_pairs
+from tillcast.plans.gold import FOLDER_STORE_DAY, observations_by_folder
 from tillcast.plans.notices import decode_messages
 from tillcast.plans.sales import typed_sales
 from tillcast.plans.silver import STORE_DAY, observations
@@ -24,7 +24,7 @@ def _sales_per_store_day(raw_sales: DataFrame, *also: str) -> DataFrame:
 
 def daily_run_counts(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:
     """The weather, sales and gold rows of every scheduled run, and the sales that it drops."""
-    matched = same_folder_pairs(_sales_per_store_day(raw_sales, "date_key"), silver, "left")
+    matched = _sales_per_store_day(raw_sales, "date_key").join(observations_by_folder(silver), FOLDER_STORE_DAY, "left")
     sales = matched.groupBy("date_key").agg(
         F.sum("n_sales").alias("sales_rows"),
         F.sum(F.when(F.col("observed_at").isNotNull(), F.col("n_sales"))).alias("gold_rows"),

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.scratch import materialize
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *totals: Column) -> DataFrame:
     """The whole row that is greatest by ``order_by`` for each key, and any ``totals`` over the key's rows.
@@ -17,6 +19,23 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return grouped.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns), *total_names)
 
 
+def first_rows(
+    rows: DataFrame, name: str, key: str, order_by: Sequence[str], n_rows: int, fraction: float = 0.005
+) -> DataFrame:
+    """Exactly the first ``n_rows`` of each ``key`` by ``order_by``, ascending with nulls last, numbered in ``name``.
+
+    A window alone would sort every row. But the n-th row of any part of a group comes no earlier than the n-th
+    of the whole group, so a small ``fraction`` of the rows gives a limit beyond which none needs sorting.
+    """
+    leading = order_by[0]
+    some = rows.select(key, F.col(leading).alias("_limit")).sample(fraction, seed=0)
+    nth = F.row_number().over(Window.partitionBy(key).orderBy(F.asc_nulls_last("_limit")))
+    limits = materialize(some.withColumn(name, nth).where(F.col(name) == n_rows).drop(name), "limits")
+    candidates = rows.join(limits, key, "left").where(F.col("_limit").isNull() | (F.col(leading) <= F.col("_limit")))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, order_by)))
+    return candidates.select(*rows.columns, place.alias(name)).where(F.col(name) <= n_rows)
+
+
 def fingerprint(*columns: str) -> Column:
     """An aggregate that changes when a group's rows do, whatever their order: their count and summed hashes."""
     return F.concat_ws("/", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")))

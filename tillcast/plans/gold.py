@@ -1,7 +1,7 @@
 """The gold layer: every sale beside the weather observed at its store that day."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import batched
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.times import day_in_zone
+from tillcast.operators.salting import SAMPLE_FRACTION, salted_join
 from tillcast.plans.sales import typed_sales
 from tillcast.plans.sales_files import ingest_sales
 from tillcast.plans.silver import STORE_DAY, observations
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 
 SALE_MEASURES = ["product_name", "units_sold", "sales_amount"]
 WEATHER_MEASURES = ["temperature_celsius", "humidity_percent", "weather_condition", "weather_description"]
+FOLDER_STORE_DAY = ["date_key", *STORE_DAY]
 
 _FINISHED_RUNS = "state/finished_gold_runs"
 
@@ -33,14 +35,24 @@ def project_gold(pairs: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def join_sales(
+    raw_sales: DataFrame, weather: DataFrame, keys: Sequence[str] = STORE_DAY, how: str = "inner"
+) -> DataFrame:
+    """Type the sales and join each to ``weather``.
+
+    Weather grows with stores and days, so Spark broadcasts it only while it is small. Beyond that the sales are
+    shuffled, and those of hot store-days are spread over many tasks.
+    """
+    sample = typed_sales(raw_sales.sample(SAMPLE_FRACTION, seed=0))
+    return salted_join(typed_sales(raw_sales), weather, keys, how, sample, deal_by=["sale_date"])
+
+
 def gold_rows(raw_sales: DataFrame, silver: DataFrame, zone: str = "UTC") -> DataFrame:
     """One row per pair of a sale and an observation of the same store and day; nothing is deduplicated.
 
-    Observations are dated in ``zone``, while sale days are wall-clock dates already. The join has no hint,
-    since weather grows with stores and days: Spark broadcasts it while it is small, and beyond that
-    adaptive execution splits the partitions of hot stores.
+    Observations are dated in ``zone``, while sale days are wall-clock dates already.
     """
-    return project_gold(typed_sales(raw_sales).join(observations(silver, zone), STORE_DAY))
+    return project_gold(join_sales(raw_sales, observations(silver, zone)))
 
 
 @dataclass(frozen=True)
@@ -87,9 +99,9 @@ def run_gold(
     return write_gold(lake, sales.select(*SALES_COLUMNS, "date_key"), silver, zone, append, days or ())
 
 
-def same_folder_pairs(sales: DataFrame, silver: DataFrame, how: str = "inner") -> DataFrame:
-    """Join dated sales to the observation of their store and day that is filed in their own folder."""
-    return sales.join(observations(silver).withColumnRenamed("filed_on", "date_key"), ["date_key", *STORE_DAY], how)
+def observations_by_folder(silver: DataFrame) -> DataFrame:
+    """The observations keyed by ``FOLDER_STORE_DAY``, to meet only the sales that came in their own folder."""
+    return observations(silver).withColumnRenamed("filed_on", "date_key")
 
 
 def _pending_runs(lake: Lake, days: Collection[date], redo: bool) -> list[date]:
@@ -114,7 +126,7 @@ def write_daily_runs(
     pending = _pending_runs(lake, days, redo)
     for group in batched(pending, days_per_job):
         in_group = F.col("date_key").isin(*group)
-        pairs = same_folder_pairs(typed_sales(raw_sales.where(in_group)), silver.where(in_group))
+        pairs = join_sales(raw_sales.where(in_group), observations_by_folder(silver.where(in_group)), FOLDER_STORE_DAY)
         rows = project_gold(pairs.withColumnRenamed("date_key", "run_date"), "run_date")
         written = lake.gold.replace_slices(rows, "run_date", group)
         storage.touch(lake.spark, {lake.path(_FINISHED_RUNS, folder.rpartition("=")[2]) for folder in written.folders})

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.plans.gold import project_gold
+from tillcast.operators.salting import salted_join
+from tillcast.plans.gold import SALE_MEASURES, project_gold
 from tillcast.plans.sales import placed_sales
 from tillcast.plans.silver import STORE_DAY, observations
 from tillcast.schemas import MONEY, MONEY_TOTAL, SALES_COLUMNS
@@ -29,20 +30,10 @@ _CHANGES = f"run_date date, date_key date, rows_added bigint, amount_added {MONE
 _MERGED_FOLDERS = "batch_id bigint, sales_folders array<date>, weather_folders array<date>"
 
 
-def _store_batch(table: PartitionedTable, rows: DataFrame, batch_id: int) -> list[str]:
+def _store_batch(table: PartitionedTable, rows: DataFrame, batch_id: int) -> list[date]:
     """Keep a batch's rows under their own days, and return those days."""
     written = table.write_batch(rows, batch_id)
-    return [folder.split("/")[0].removeprefix("day=") for folder in written.folders]
-
-
-def _new_pairs(sales: DataFrame, weather: DataFrame, batch_id: int, weather_days: list[str]) -> DataFrame:
-    """New sales meet all weather so far and new weather meets the earlier sales, which gives each pair once."""
-    batch = F.col("batch_id")
-    pairs = sales.where(batch == batch_id).join(weather.where(batch <= batch_id).drop("batch_id"), STORE_DAY)
-    if batch_id == 0:
-        return pairs
-    earlier_sales = sales.where((batch < batch_id) & F.col("day").cast("string").isin(*weather_days))
-    return pairs.unionByName(earlier_sales.join(weather.where(batch == batch_id).drop("batch_id"), STORE_DAY))
+    return [date.fromisoformat(folder.split("/")[0].removeprefix("day=")) for folder in written.folders]
 
 
 def add_arrivals(lake: Lake, batch_id: int, raw_sales: DataFrame, silver: DataFrame) -> DataFrame:
@@ -56,15 +47,19 @@ def add_arrivals(lake: Lake, batch_id: int, raw_sales: DataFrame, silver: DataFr
     arrived_weather = lake.table("silver/arrived_weather", _ARRIVED_WEATHER, "day")
     weather_days = _store_batch(arrived_weather, observations(silver), batch_id)
     days = {*weather_days, *_store_batch(arrived_sales, placed_sales(raw_sales), batch_id)}
-    sales, weather = arrived_sales.read(days), arrived_weather.read(days)
 
-    written = lake.gold.write_batch(project_gold(_new_pairs(sales, weather, batch_id, weather_days)), batch_id)
+    # A pair is new if its later half is in this batch, so earlier sales matter only on the days of new weather.
+    is_new = F.greatest("batch_id", "weather_batch_id") == batch_id
+    sales = arrived_sales.read(days).where((F.col("batch_id") == batch_id) | F.col("day").isin(*weather_days))
+    weather = arrived_weather.read(days).withColumnRenamed("batch_id", "weather_batch_id")
+    pairs = salted_join(sales, weather, STORE_DAY, deal_by=SALE_MEASURES).where(is_new)
+    written = lake.gold.write_batch(project_gold(pairs), batch_id)
     log.info("Batch %d added %d rows to %d gold days.", batch_id, written.n_rows, len(written.folders))
 
     totals = sales.groupBy(*STORE_DAY, "date_key", "batch_id").agg(
         F.count("*").alias("rows_added"), F.sum("sales_amount").alias("amount_added")
     )
-    gains = _new_pairs(totals, weather, batch_id, weather_days)
+    gains = totals.join(weather, STORE_DAY).where(is_new)
     return _per_run_and_day(
         gains.withColumns({"run_date": F.greatest("date_key", "filed_on"), "date_key": F.col("day")})
     )

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast import schemas
@@ -12,6 +12,7 @@ from tillcast.functions.keys import sales_key, transaction_id
 from tillcast.functions.numbers import parse_int, parse_money
 from tillcast.functions.times import format_sale_time, parse_sale_day, parse_sale_second
 from tillcast.operators.columns import require_columns, with_column_once
+from tillcast.operators.keyed import first_rows
 from tillcast.operators.numbering import number_rows_in_order
 from tillcast.schemas import MONEY, SALES_COLUMNS
 from tillcast.sources.csv_files import CsvTable
@@ -28,10 +29,6 @@ _ACCEPTED = f"transaction_id string, store_id string, product_id string, product
 _QUARANTINED = f"{schemas.RAW_SALES}, reasons string"
 
 
-def _text_order() -> list[Column]:
-    return [F.asc_nulls_last(name) for name in SALES_COLUMNS]
-
-
 def with_sale_time(raw_sales: DataFrame) -> DataFrame:
     """Add the sale's wall-clock ``day`` and ``second`` of that day, both null unless ``sale_date`` is readable."""
     dated = with_column_once(raw_sales, "day", parse_sale_day(F.col("sale_date")))
@@ -62,9 +59,9 @@ def clean(raw_sales: DataFrame) -> DataFrame:
 
 
 def preview(raw_sales: DataFrame, n_rows: int = 5) -> DataFrame:
-    """The first rows of each day folder in text order. Each task sends on only its own first rows."""
-    place = F.row_number().over(Window.partitionBy("date_key").orderBy(*_text_order()))
-    return raw_sales.select("date_key", place.alias("row_no"), *SALES_COLUMNS).where(F.col("row_no") <= n_rows)
+    """The first rows of each day folder, in text order."""
+    first = first_rows(raw_sales, "row_no", "date_key", SALES_COLUMNS, n_rows)
+    return first.select("date_key", "row_no", *SALES_COLUMNS)
 
 
 def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -81,7 +78,8 @@ def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def renumber(raw_sales: DataFrame) -> DataFrame:
     """One gap-free series of transaction ids over all day folders, in folder and then text order."""
-    numbered = number_rows_in_order(raw_sales, "seq_no", [F.asc_nulls_last("date_key"), *_text_order()])
+    in_order = [F.asc_nulls_last(name) for name in ("date_key", *SALES_COLUMNS)]
+    numbered = number_rows_in_order(raw_sales, "seq_no", in_order)
     return numbered.select(
         "seq_no", transaction_id(F.col("seq_no")).alias("new_transaction_id"), "date_key", *SALES_COLUMNS
     )
