@@ -47,8 +47,8 @@ def hot_store(spark):
     return sales.toDF(*schemas.SALES_COLUMNS, "date_key"), flatten_documents(documents)
 
 
-@pytest.mark.parametrize("join", [gold_rows, with_daily_weather])
-def test_the_daily_weather_joins_spread_a_hot_store_even_without_adaptive_execution(
+@pytest.mark.parametrize("join", [gold_rows, with_daily_weather, latest_reading_before_sale])
+def test_the_weather_joins_spread_a_hot_store_even_without_adaptive_execution(
     spark, as_if_large, hot_store, join
 ):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -57,10 +57,6 @@ def test_the_daily_weather_joins_spread_a_hot_store_even_without_adaptive_execut
     assert max(sizes) < sum(sizes) / 8
 
 
-def test_the_asof_join_splits_a_hot_store(as_if_large, hot_store):
-    assert "skew=true" in final_plan(latest_reading_before_sale(*hot_store))
-
-
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_a_large_gold_day_is_written_by_many_tasks(spark, as_if_large, hot_store, lake, adaptive):
     with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):

@@ -5,10 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_rows, duck, frame, rows_of, sample_tables
+from tests.support import assert_rows, document, duck, frame, rows_of, sale, sample_tables
+from tillcast import schemas
 from tillcast.analytics import queries
 from tillcast.analytics.sketches import QUANTILES, amount_quantiles
 from tillcast.plans.queries import build_gold_layer
+from tillcast.plans.silver import flatten_documents
 from tillcast.sql_twins import sql_twin
 
 
@@ -56,8 +58,7 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
 
 def test_the_largest_amounts_keep_every_digit(spark):
     amount = Decimal("-9999999999999999.99")
-    gold = frame(spark, [("S1", None, amount)], "store_id string, weather_condition string, sales_amount decimal(18,2)")
-    assert_rows(
-        amount_quantiles(gold, frame(spark, [], "store_id string, region string")),
-        [(None, None, 1, amount, amount, amount)],
-    )
+    sales = frame(spark, [sale("S1", 1, amount=str(amount))], schemas.RAW_SALES)
+    silver = flatten_documents(frame(spark, [document("S1", 1, condition=None)], schemas.RAW_WEATHER))
+    quantiles = amount_quantiles(sales, silver, frame(spark, [], schemas.DIM_STORE))
+    assert_rows(quantiles, [(None, None, 1, amount, amount, amount)])

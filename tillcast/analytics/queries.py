@@ -106,7 +106,7 @@ def approx_assortment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of sale amounts per region and condition."""
-    return sketches.amount_quantiles(_gold(spark, data_dir), Tables(spark, data_dir).read("dim_store"))
+    return sketches.amount_quantiles(*sales_and_silver(spark, data_dir), Tables(spark, data_dir).read("dim_store"))
 
 
 def approx_heavy_store_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.keyed import join_summary
+from tillcast.plans.gold import join_sales
 from tillcast.plans.sales import placed_sales
 from tillcast.plans.silver import STORE_DAY, observations
 from tillcast.schemas import MONEY
@@ -32,14 +33,15 @@ def assortment_reach(gold: DataFrame) -> DataFrame:
     return both_levels.groupBy("weather_condition", "sale_date").agg(F.sum("n_rows").alias("n_rows"), *estimates)
 
 
-def amount_quantiles(gold: DataFrame, stores: DataFrame) -> DataFrame:
-    """Estimated ``QUANTILES`` of the sale amount per region and condition.
+def amount_quantiles(raw_sales: DataFrame, silver: DataFrame, stores: DataFrame) -> DataFrame:
+    """Estimated ``QUANTILES`` of gold's sale amounts per region and condition.
 
     The sketch holds whole cents, so each estimate is an amount that really occurs, however large.
+    Regions are looked up for the observations and not for gold, which saves a second shuffle of the sales.
     """
-    amounts = gold.where(F.col("sales_amount").isNotNull()).join(
-        stores.select("store_id", "region"), "store_id", "left"
-    )
+    regional = observations(silver).join(stores.select("store_id", "region"), "store_id", "left")
+    weather = materialize(regional.select(*STORE_DAY, "region", "weather_condition"), "regional-weather")
+    amounts = join_sales(raw_sales, weather).where(F.col("sales_amount").isNotNull())
     sketch = F.kll_sketch_agg_bigint((F.col("sales_amount") * 100).cast("bigint"), KLL_SIZE)
     groups = amounts.groupBy("region", "weather_condition").agg(
         F.count("*").alias("n_rows"),
@@ -58,9 +60,10 @@ def heavy_store_products(raw_sales: DataFrame, silver: DataFrame, one_in: int =
     A first pass finds those from store-day counts, and only their sales are then counted by product.
     That shuffles as little as a sketch would, and the counts are exact.
     """
-    sales = placed_sales(raw_sales).where(F.col("product_name").isNotNull())
+    named = raw_sales.where(F.col("product_name").isNotNull())
     weather = observations(silver).select(*STORE_DAY, "weather_condition").dropna()
-    observed_days = materialize(sales.groupBy(*STORE_DAY).count().join(weather, STORE_DAY), "observed-days")
+    trading_days = placed_sales(named).groupBy(*STORE_DAY).count()
+    observed_days = materialize(trading_days.join(weather, STORE_DAY), "observed-days")
 
     store = ["weather_condition", "store_id"]
     conditions = observed_days.groupBy("weather_condition").agg(F.sum("count").alias("condition_rows"))
@@ -72,5 +75,5 @@ def heavy_store_products(raw_sales: DataFrame, silver: DataFrame, one_in: int =
         observed_days.drop("count").join(stores.where(is_heavy).drop("count"), store), "heavy-stores"
     )
 
-    pairs = sales.join(candidates, STORE_DAY).groupBy(*store, "product_name", "condition_rows").count().where(is_heavy)
+    pairs = join_sales(named, candidates).groupBy(*store, "product_name", "condition_rows").count().where(is_heavy)
     return pairs.select(*store, "product_name", F.col("count").alias("approx_rows"), "condition_rows")

@@ -10,6 +10,7 @@ from tillcast.operators.asof import asof_join
 from tillcast.operators.columns import with_column_once
 from tillcast.operators.components import connected_components
 from tillcast.operators.keyed import join_summary
+from tillcast.operators.salting import key_sample
 from tillcast.operators.spatial import COORDINATES, nearest_within, weight_within
 from tillcast.plans.gold import SALE_MEASURES, join_sales
 from tillcast.plans.sales import placed_sales, typed_sales
@@ -36,15 +37,19 @@ def latest_reading_before_sale(
     raw_sales: DataFrame, silver: DataFrame, zone: str = STORE_ZONE, max_age_hours: int = 48
 ) -> DataFrame:
     """Every sale with the most recent reading taken at its store before it. Sale times are clocks in ``zone``."""
-    sales = with_column_once(typed_sales(raw_sales), "sold_at", wall_clock_instant(F.col("day"), F.col("second"), zone))
+
+    def timed(some: DataFrame) -> DataFrame:
+        return with_column_once(typed_sales(some), "sold_at", wall_clock_instant(F.col("day"), F.col("second"), zone))
+
     matched = asof_join(
-        sales,
+        timed(raw_sales),
         observations(silver).drop("day"),
         key="store_id",
         event_time="sold_at",
         reading_time="observed_at",
         tie_break="filed_on",
         max_age_seconds=max_age_hours * SECONDS_PER_HOUR,
+        sample=timed(key_sample(raw_sales)),
     )
     age = (F.unix_seconds("sold_at") - F.unix_seconds("observed_at")).alias("age_seconds")
     sale = ["date_key", "transaction_id", "store_id", "sales_amount", "sold_at"]

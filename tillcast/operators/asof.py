@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.keyed import join_summary
+from tillcast.operators.salting import key_sample, salted_join
 
 
 def asof_join(
@@ -15,6 +15,7 @@ def asof_join(
     reading_time: str,
     tie_break: str,
     max_age_seconds: int,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join each event to the latest reading at or before it that is at most ``max_age_seconds`` old.
 
@@ -22,22 +23,26 @@ def asof_join(
     share no column name but ``key``. Time is cut into slots as long as the age limit, so a reading can serve
     only its own slot and the next. Within a slot each reading is valid until the following one, which leaves
     an equi-join on key and slot in which an event matches one row at most. Events are never sorted by time.
+    The join is salted; see ``salted_join`` for the ``sample`` of events.
     """
     if max_age_seconds <= 0:
         raise ValueError("max_age_seconds must be positive.")
     read_at, happened_at = F.unix_seconds(reading_time), F.unix_seconds(event_time)
-    own_slot = F.floor(read_at / max_age_seconds)
-    in_order = Window.partitionBy("_key", "_slot").orderBy(reading_time, tie_break)
+    reading_slot, event_slot = F.floor(read_at / max_age_seconds), F.floor(happened_at / max_age_seconds)
+    in_order = Window.partitionBy(key, "_slot").orderBy(reading_time, tie_break)
     validity = (
         readings.where(F.col(reading_time).isNotNull())
-        .withColumnRenamed(key, "_key")
-        .withColumn("_slot", F.explode(F.array(own_slot, own_slot + 1)))
+        .withColumn("_slot", F.explode(F.array(reading_slot, reading_slot + 1)))
         .withColumn("_expires", F.least(F.lead(read_at).over(in_order), read_at + max_age_seconds + 1))
     )
-    is_current = (
-        (F.col(key) == F.col("_key"))
-        & (F.floor(happened_at / max_age_seconds) == F.col("_slot"))
-        & (read_at <= happened_at)
-        & (happened_at < F.col("_expires"))
+    sample = key_sample(events) if sample is None else sample
+    matched = salted_join(
+        events.withColumn("_slot", event_slot),
+        validity,
+        [key, "_slot"],
+        "left",
+        also=[read_at <= happened_at, happened_at < F.col("_expires")],
+        sample=sample.withColumn("_slot", event_slot),
+        deal_by=[event_time],
     )
-    return join_summary(events, validity, is_current, "left").drop("_key", "_slot", "_expires")
+    return matched.drop("_slot", "_expires")

@@ -6,13 +6,12 @@ so alike that ten million of them stay below that. Salting goes by the share of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.scratch import materialize
 
-SAMPLE_FRACTION = 0.002
-
+_SAMPLE_FRACTION = 0.002
 _SALTS_PER_PARTITION = 4
 _LEAST_SIGHTINGS = 20
 
@@ -22,6 +21,11 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def key_sample(rows: DataFrame) -> DataFrame:
+    """Enough of ``rows`` to tell their hot keys by."""
+    return rows.sample(_SAMPLE_FRACTION, seed=0)
+
+
 def hot_keys(sample: DataFrame, keys: Sequence[str], n_partitions: int) -> DataFrame:
     """The keys that would crowd a shuffle partition, each with ``_n_salts`` in proportion to its share.
 
@@ -34,36 +38,42 @@ def hot_keys(sample: DataFrame, keys: Sequence[str], n_partitions: int) -> DataF
     return frequent.select(*keys, n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)
 
 
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: Sequence[Column] = ()) -> DataFrame:
+    renamed = {key: f"_other_{key}" for key in keys}
+    equal = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), [*equal, *also], how).drop(*renamed.values())
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
+    also: Sequence[Column] = (),
     sample: DataFrame | None = None,
     deal_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Exactly ``rows.join(other, keys, how)``, for an inner or a left join.
+    """The rows of a plain inner or left join on equal ``keys`` and on the conditions ``also``.
 
     A hot key's rows are dealt out by the partition they were read in and by the columns ``deal_by``, both of which
     a retried task sees again, and its rows of ``other`` are copied to each salt. The ``sample`` of ``rows`` only
     decides which keys are hot; pass one if it can be drawn before some costly step. An ``other`` that is small
     enough to broadcast needs none of this.
     """
-    keys = list(keys)
     if how not in ("inner", "left"):
         raise ValueError(f"A {how} join cannot be salted.")
     if _will_be_broadcast(other):
-        return rows.join(other, keys, how)
+        return _join(rows, other, keys, how, also)
 
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.sample(SAMPLE_FRACTION, seed=0) if sample is None else sample
-    hot = F.broadcast(hot_keys(sample, keys, n_partitions))
+    hot = F.broadcast(hot_keys(key_sample(rows) if sample is None else sample, keys, n_partitions))
     n_salts, draw = F.coalesce("_n_salts", F.lit(1)), F.xxhash64(F.spark_partition_id(), *deal_by)
     # A row with a null key matches nothing, so it can take any salt.
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
     salt = F.when(has_null_key, draw).otherwise(F.pmod(draw, n_salts))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt)
-    copied = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    dealt = _join(rows, hot, keys, "left").withColumn("_salt", salt)
+    copied = _join(other, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # A fixed number of partitions keeps adaptive execution from merging the pieces again by their bytes.
     left, right = (side.drop("_n_salts").repartition(n_partitions, *keys, "_salt") for side in (dealt, copied))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return _join(left, right, [*keys, "_salt"], how, also).drop("_salt")

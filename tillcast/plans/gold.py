@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.times import day_in_zone
-from tillcast.operators.salting import SAMPLE_FRACTION, salted_join
+from tillcast.operators.salting import key_sample, salted_join
 from tillcast.plans.sales import typed_sales
 from tillcast.plans.sales_files import ingest_sales
 from tillcast.plans.silver import STORE_DAY, observations
@@ -43,8 +43,8 @@ def join_sales(
     Weather grows with stores and days, so Spark broadcasts it only while it is small. Beyond that the sales are
     shuffled, and those of hot store-days are spread over many tasks.
     """
-    sample = typed_sales(raw_sales.sample(SAMPLE_FRACTION, seed=0))
-    return salted_join(typed_sales(raw_sales), weather, keys, how, sample, deal_by=["sale_date"])
+    sample = typed_sales(key_sample(raw_sales))
+    return salted_join(typed_sales(raw_sales), weather, keys, how, sample=sample, deal_by=["sale_date"])
 
 
 def gold_rows(raw_sales: DataFrame, silver: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -14,6 +14,7 @@ from tillcast.functions.times import format_sale_time, parse_sale_day, parse_sal
 from tillcast.operators.columns import require_columns, with_column_once
 from tillcast.operators.keyed import first_rows
 from tillcast.operators.numbering import number_rows_in_order
+from tillcast.operators.salting import salted_join
 from tillcast.schemas import MONEY, SALES_COLUMNS
 from tillcast.sources.csv_files import CsvTable
 from tillcast.sources.lake import Lake
@@ -87,15 +88,14 @@ def renumber(raw_sales: DataFrame) -> DataFrame:
 
 def with_failed_rules(raw_sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Add typed values and ``reasons``: the ``RULES`` that a row fails, joined with commas; empty for a sound row."""
+    known_stores = stores.select("store_id", F.lit(True).alias("known_store"))
+    known_products = products.select(F.col("id").alias("product_id"), F.lit(True).alias("known_product"))
     failures = (F.when(F.col(column).isNull(), rule) for rule, column in RULES.items())
     return (
-        with_sale_time(raw_sales)
+        with_sale_time(salted_join(raw_sales, known_stores, ["store_id"], "left", deal_by=["sale_date"]))
         .withColumnsRenamed({"day": "sale_day", "second": "sale_second"})
         .withColumns({"units": parse_int(F.col("units_sold")), "amount": parse_money(F.col("sales_amount"))})
-        .join(stores.select("store_id", F.lit(True).alias("known_store")), "store_id", "left")
-        .join(
-            products.select(F.col("id").alias("product_id"), F.lit(True).alias("known_product")), "product_id", "left"
-        )
+        .join(known_products, "product_id", "left")
         .withColumn("reasons", F.concat_ws(",", *failures))
     )
 
