@@ -85,9 +85,8 @@ def top_products(gold: DataFrame, places: int = 3) -> DataFrame:
         .agg(F.sum("sales_amount").alias("revenue"), F.count("*").alias("n_rows"))
     )
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("revenue"), "product_name"))
-    return (
-        totals.select(*keys, place.alias("place"), "product_name", "revenue", "n_rows").where(F.col("place") <= places)
-    )
+    ranked = totals.select(*keys, place.alias("place"), "product_name", "revenue", "n_rows")
+    return ranked.where(F.col("place") <= places)
 
 
 def hourly_profile(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.plans.gold import join_sales
@@ -19,18 +19,16 @@ from tillcast.scratch import materialize
 
 def _days_with(store_days: DataFrame, readings: Sequence[str]) -> DataFrame:
     """The store-days that have all of ``readings``, written down because they are read twice."""
-    return materialize(
-        store_days.select("store_id", F.col("sale_date").alias("day"), "n_sales", *readings).dropna(), "store-days"
-    )
+    days = store_days.select("store_id", F.col("sale_date").alias("day"), "n_sales", *readings)
+    return materialize(days.dropna(), "store-days")
 
 
 def wet_day_lift(raw_sales: DataFrame, store_days: DataFrame) -> DataFrame:
     """Each product's units per wet store-day over its units per dry store-day."""
     days = _days_with(store_days, ["is_wet"])
     wet = F.col("is_wet")
-    wet_days, dry_days = (
-        F.lit(count).cast("bigint") for count in days.select(F.count_if(wet), F.count_if(~wet)).first()
-    )
+    counts = days.select(F.count_if(wet), F.count_if(~wet)).first()
+    wet_days, dry_days = (F.lit(count).cast("bigint") for count in counts)
     units = (
         join_sales(raw_sales.where(F.col("product_id").isNotNull()), days)
         .groupBy("product_id")
@@ -93,15 +91,17 @@ def share_moments(sales: DataFrame, item: str, store_days: DataFrame, readings:
 
 def weather_correlation(raw_sales: DataFrame, store_days: DataFrame) -> DataFrame:
     """Pearson's correlation of each product's share of a store-day with temperature and with humidity."""
-    moments = share_moments(
-        placed_sales(raw_sales), "product_id", store_days, ["temperature_celsius", "humidity_percent"]
-    )
-    correlations = (
-        F.try_divide(
-            F.col("co_scatter")[place], F.sqrt(F.col("share_scatter") * float(moments.scatter[place, place]))
-        ).alias(name)
-        for place, name in enumerate(["temperature_corr", "humidity_corr"])
-    )
+    readings = ["temperature_celsius", "humidity_percent"]
+    moments = share_moments(placed_sales(raw_sales), "product_id", store_days, readings)
+
+    def correlation(reading: int) -> Column:
+        both_scatters = F.col("share_scatter") * float(moments.scatter[reading, reading])
+        return F.try_divide(F.col("co_scatter")[reading], F.sqrt(both_scatters))
+
     return moments.items.select(
-        "product_id", F.lit(moments.n_days).cast("bigint").alias("n_store_days"), "n_selling_days", *correlations
+        "product_id",
+        F.lit(moments.n_days).cast("bigint").alias("n_store_days"),
+        "n_selling_days",
+        correlation(0).alias("temperature_corr"),
+        correlation(1).alias("humidity_corr"),
     )

@@ -67,13 +67,10 @@ def heavy_store_products(raw_sales: DataFrame, silver: DataFrame, one_in: int =
 
     store = ["weather_condition", "store_id"]
     conditions = observed_days.groupBy("weather_condition").agg(F.sum("count").alias("condition_rows"))
-    stores = join_summary(
-        observed_days.groupBy(*store).agg(F.sum("count").alias("count")), conditions, "weather_condition"
-    )
+    stores = observed_days.groupBy(*store).agg(F.sum("count").alias("count"))
     is_heavy = F.col("count") * one_in >= F.col("condition_rows")
-    candidates = materialize(
-        observed_days.drop("count").join(stores.where(is_heavy).drop("count"), store), "heavy-stores"
-    )
+    heavy_stores = join_summary(stores, conditions, "weather_condition").where(is_heavy).drop("count")
+    candidates = materialize(observed_days.drop("count").join(heavy_stores, store), "heavy-stores")
 
     pairs = join_sales(named, candidates).groupBy(*store, "product_name", "condition_rows").count().where(is_heavy)
     return pairs.select(*store, "product_name", F.col("count").alias("approx_rows"), "condition_rows")

@@ -30,9 +30,8 @@ def daily_run_counts(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("observed_at").isNotNull(), F.col("n_sales"))).alias("gold_rows"),
     )
     runs = silver.groupBy("date_key").agg(F.count("*").alias("weather_rows")).join(sales, "date_key", "full").fillna(0)
-    return runs.withColumnRenamed("date_key", "run_date").withColumn(
-        "dropped_rows", F.col("sales_rows") - F.col("gold_rows")
-    )
+    dropped = F.col("sales_rows") - F.col("gold_rows")
+    return runs.withColumnRenamed("date_key", "run_date").withColumn("dropped_rows", dropped)
 
 
 def unmatched_sales(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:

@@ -40,9 +40,8 @@ def repeated_ids(raw_sales: DataFrame) -> DataFrame:
     ids = versions.groupBy("date_key", "transaction_id").agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_versions")
     )
-    return ids.where(F.col("n_rows") > 1).withColumn(
-        "kind", F.when(F.col("n_versions") == 1, "COPY").otherwise("CONFLICT")
-    )
+    kind = F.when(F.col("n_versions") == 1, "COPY").otherwise("CONFLICT")
+    return ids.where(F.col("n_rows") > 1).withColumn("kind", kind)
 
 
 def missing_transactions(raw_sales: DataFrame) -> DataFrame:

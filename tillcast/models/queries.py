@@ -33,9 +33,8 @@ def category_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forecast_store_demand(spark: SparkSession, data_dir: str, first_held_out: date = FIRST_HELD_OUT) -> DataFrame:
     """The sales count of each store-day from ``first_held_out`` on, predicted from the days before."""
-    return demand.backtest(
-        demand.DemandModel(Lake.temporary(spark)), store_day_summary(spark, data_dir), first_held_out
-    ).forecasts
+    model = demand.DemandModel(Lake.temporary(spark))
+    return demand.backtest(model, store_day_summary(spark, data_dir), first_held_out).forecasts
 
 
 def infer_wet_weather(spark: SparkSession, data_dir: str, first_held_out: date = FIRST_HELD_OUT) -> DataFrame:

@@ -63,9 +63,8 @@ def train_wet_model(labelled: DataFrame) -> WetModel:
     examples = grid.withColumn("features", array_to_vector(F.array(*_features(list(map(F.col, _READINGS)), typical))))
     fit = LogisticRegression(weightCol="count", regParam=_PENALTY, tol=1e-7).fit(examples)
     # Rounding hides the last digits, which depend on the order in which the sums were taken.
-    return WetModel(
-        wet_share, typical, round(fit.intercept, 4), [round(float(weight), 4) for weight in fit.coefficients]
-    )
+    intercept, *weights = (round(float(value), 4) for value in (fit.intercept, *fit.coefficients))
+    return WetModel(wet_share, typical, intercept, weights)
 
 
 def infer_wet(silver: DataFrame, first_held_out: date) -> DataFrame:

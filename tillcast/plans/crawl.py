@@ -43,6 +43,20 @@ def _column_name(text: Column) -> Column:
     return F.lower(F.trim(text))
 
 
+def _column_types(records: DataFrame) -> DataFrame:
+    """For each column name, the narrowest type that holds all its non-empty values in unbroken records."""
+    value = F.col("value")
+    value_type = (
+        F.when(value.rlike(r"\A-?\d{1,18}\z"), "bigint")
+        .when(value.rlike(r"\A-?\d++(?:\.\d++)?\z"), "double")
+        .otherwise("string")
+    )
+    cells = records.where(~F.col("is_broken")).select(F.inline(F.arrays_zip("header", "fields"))).toDF("name", "value")
+    seen = cells.where(value != "").select("name", value_type.alias("data_type")).distinct()
+    by_name = seen.groupBy(_column_name(F.col("name")).alias("name"))
+    return by_name.agg(widest_type(F.col("data_type")).alias("data_type"))
+
+
 def profile_sales_files(files: CsvFiles) -> DataFrame:
     """One row per column name and per day folder, with its number of files and a column's narrowest type.
 
@@ -53,21 +67,7 @@ def profile_sales_files(files: CsvFiles) -> DataFrame:
     listed = headers.select(F.explode(F.array_remove(F.array_distinct("names"), "")).alias("name"), "count")
     columns = listed.groupBy("name").agg(F.sum("count").alias("n_files"))
 
-    value = F.col("fields")
-    value_type = (
-        F.when(value.rlike(r"\A-?\d{1,18}\z"), "bigint")
-        .when(value.rlike(r"\A-?\d++(?:\.\d++)?\z"), "double")
-        .otherwise("string")
-    )
-    values = (
-        files.records.where(~F.col("is_broken")).select(F.inline(F.arrays_zip("header", "fields"))).where(value != "")
-    )
-    seen = values.select("header", value_type.alias("data_type")).distinct()
-    types = seen.groupBy(_column_name(F.col("header")).alias("name")).agg(
-        widest_type(F.col("data_type")).alias("data_type")
-    )
-
-    typed = columns.join(types, "name", "left").select(
+    typed = columns.join(_column_types(files.records), "name", "left").select(
         F.lit("column").alias("kind"),
         "name",
         F.coalesce("data_type", F.lit("string")).alias("data_type"),
@@ -82,9 +82,8 @@ def profile_sales_files(files: CsvFiles) -> DataFrame:
 def _evolve(known: DataFrame, found: DataFrame) -> DataFrame:
     """The known and the found entries together, each with its ``old_type``, ``new_type`` and ``change``."""
     old = known.select("kind", "name", F.struct("*").alias("old"))
-    both = old.join(
-        found.select("kind", "name", F.struct("data_type", "steps", "place").alias("new")), ["kind", "name"], "full"
-    )
+    new = found.select("kind", "name", F.struct("data_type", "steps", "place").alias("new"))
+    both = old.join(new, ["kind", "name"], "full")
     was_live, is_live = F.col("old.is_deprecated").eqNullSafe(False), F.col("new").isNotNull()
     change = (
         F.when(is_live & ~was_live, "ADDED")

@@ -169,9 +169,8 @@ def renumber_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sales into accepted rows and a quarantine, and return the quarantine with its reasons."""
     tables = Tables(spark, data_dir)
-    return sales.validate(
-        Lake.temporary(spark), *map(tables.read, ("raw_sales", "dim_store", "dim_product"))
-    ).quarantine
+    raw_sales, stores, products = map(tables.read, ("raw_sales", "dim_store", "dim_product"))
+    return sales.validate(Lake.temporary(spark), raw_sales, stores, products).quarantine
 
 
 def normalize_weights(spark: SparkSession, data_dir: str) -> DataFrame:

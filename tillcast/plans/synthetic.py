@@ -28,22 +28,18 @@ def distinct_transactions(raw_sales: DataFrame, *also: str) -> DataFrame:
 
 def blank_transactions(spark: SparkSession, day: date, n_rows: int) -> DataFrame:
     """Transactions 1 to ``n_rows`` of a day."""
-    return spark.range(1, n_rows + 1).select(
-        F.lit(day).alias("date_key"), transaction_id(F.col("id")).alias("transaction_id")
-    )
+    numbers = spark.range(1, n_rows + 1)
+    return numbers.select(F.lit(day).alias("date_key"), transaction_id(F.col("id")).alias("transaction_id"))
 
 
 def choice_probabilities(stores: DataFrame, products: DataFrame) -> DataFrame:
     """The chance of drawing each store and each product."""
 
-    def chances(kind: str, choices: DataFrame) -> DataFrame:
-        return normalize(choices.toDF("choice_id", "weight"), "weight", "probability").select(
-            F.lit(kind).alias("kind"), "*"
-        )
+    def chances(kind: str, choices: DataFrame, identifier: str, weight: str) -> DataFrame:
+        listed = choices.select(F.lit(kind), identifier, weight).toDF("kind", "choice_id", "weight")
+        return normalize(listed, "weight", "probability")
 
-    return chances("store", stores.select("store_id", "weight")).union(
-        chances("product", products.select("id", "prob_weight"))
-    )
+    return chances("store", stores, "store_id", "weight").union(chances("product", products, "id", "prob_weight"))
 
 
 def draw_stores_and_products(
@@ -51,10 +47,9 @@ def draw_stores_and_products(
 ) -> DataFrame:
     """Add ``drawn_store_id`` and ``drawn_product_id``, drawn independently and by weight."""
     key = _key(*TRANSACTION)
-    with_store = assign_weighted(
-        transactions, "drawn_store_id", uniform(key, "store", seed), stores, "store_id", "weight"
-    )
-    return assign_weighted(with_store, "drawn_product_id", uniform(key, "product", seed), products, "id", "prob_weight")
+    store_draw, product_draw = uniform(key, "store", seed), uniform(key, "product", seed)
+    with_store = assign_weighted(transactions, "drawn_store_id", store_draw, stores, "store_id", "weight")
+    return assign_weighted(with_store, "drawn_product_id", product_draw, products, "id", "prob_weight")
 
 
 def draw_units(lines: DataFrame, products: DataFrame, seed: int = SEED) -> DataFrame:

@@ -53,11 +53,8 @@ class GoldLayer(PartitionedTable):
         declared = empty_frame(self.spark, self.schema)
         if not days:
             return declared
-        stored = (
-            self._reader()
-            .option("mergeSchema", True)
-            .parquet(*(storage.join(self.root, self.folder(day)) for day in days))
-        )
+        paths = [storage.join(self.root, self.folder(day)) for day in days]
+        stored = self._reader().option("mergeSchema", True).parquet(*paths)
         return union_all(declared, lowercase_columns(stored.withColumn("date_key", _day_of_file())))
 
     def _reader(self) -> DataFrameReader:
