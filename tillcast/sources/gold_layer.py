@@ -65,6 +65,12 @@ class GoldLayer(PartitionedTable):
 
     def _write(self, rows: DataFrame, layout: list[str], mode: str) -> Written:
         written = super()._write(rows, layout, mode)
-        day_folders = {folder.split("/")[0] for folder in written.folders}
-        storage.touch(self.spark, [storage.join(self.root, folder, _COMPLETE) for folder in day_folders])
+        self._mark_complete(written.folders)
         return written
+
+    def _blank(self, folders: Collection[str], layout: list[str]) -> None:
+        super()._blank(folders, layout)
+        self._mark_complete(folders)
+
+    def _mark_complete(self, folders: Collection[str]) -> None:
+        storage.touch(self.spark, {storage.join(self.root, folder.split("/")[0], _COMPLETE) for folder in folders})
