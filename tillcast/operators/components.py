@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     """
     links = edges.where(F.col(source) != F.col(target))
     links = links.select(F.greatest(source, target).alias("high"), F.least(source, target).alias("low")).distinct()
-    while True:
+    links = materialize(links, "components")
+    while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)), "components")
-        if _only_stars(links):
-            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -62,7 +62,7 @@ def map_rows(
 
 
 @dataclass(frozen=True)
-class _Folder:
+class Folder:
     """A folder as a task sees it. File names are relative to it."""
 
     uri: str
@@ -97,6 +97,11 @@ class _Folder:
             while chunk := stream.read(size):
                 yield chunk
 
+    def read_range(self, name: str, offset: int, n_bytes: int) -> bytes:
+        filesystem, path = self._locate(name)
+        with filesystem.open_input_file(path) as file:
+            return file.read_at(n_bytes, offset)
+
     def write(self, name: str, chunks: Iterable[bytes]) -> None:
         """Write under a hidden name and then rename, so that no reader ever sees half a file."""
         filesystem, path = self._locate(name)
@@ -118,20 +123,21 @@ class _Folder:
         return line.removesuffix(b"\r").decode(errors="replace") or None
 
 
-def _folder(spark: SparkSession, path: str) -> _Folder:
-    return _Folder(storage.qualified(spark, path))
+def open_folder(spark: SparkSession, path: str) -> Folder:
+    """The folder at ``path``, in a form that tasks can carry."""
+    return Folder(storage.qualified(spark, path))
 
 
 def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
     """The ``name``, relative to ``root``, and ``size_bytes`` of every file at any depth under ``subfolders``."""
-    folder = _folder(spark, root)
+    folder = open_folder(spark, root)
     starts = spark.range(1).select(F.explode(F.lit(list(subfolders)).cast("array<string>")).alias("start"))
     return map_rows(starts, lambda row: folder.listing(row["start"]), "name string, size_bytes bigint", ["start"])
 
 
 def describe_files(names: DataFrame, root: str) -> DataFrame:
     """Each ``name`` with its file's ``md5`` and ``size_bytes``, both null if there is no such file."""
-    folder = _folder(names.sparkSession, root)
+    folder = open_folder(names.sparkSession, root)
 
     def describe(row: dict) -> list[dict]:
         digest, size = hashlib.md5(usedforsecurity=False), 0
@@ -150,7 +156,7 @@ def describe_files(names: DataFrame, root: str) -> DataFrame:
 
 def first_lines(listing: DataFrame, root: str) -> DataFrame:
     """Add to ``list_files`` each file's first non-empty ``line``, or null. Only the start of a file is read."""
-    folder = _folder(listing.sparkSession, root)
+    folder = open_folder(listing.sparkSession, root)
 
     def peek(row: dict) -> list[dict]:
         return [{**row, "line": folder.first_line(row["name"])}]
@@ -160,7 +166,7 @@ def first_lines(listing: DataFrame, root: str) -> DataFrame:
 
 def read_files(names: DataFrame, root: str) -> DataFrame:
     """Each ``name`` with its file's UTF-8 ``content``."""
-    folder = _folder(names.sparkSession, root)
+    folder = open_folder(names.sparkSession, root)
 
     def read(row: dict) -> list[dict]:
         return [{**row, "content": b"".join(folder.chunks(row["name"])).decode(errors="replace")}]
@@ -170,7 +176,7 @@ def read_files(names: DataFrame, root: str) -> DataFrame:
 
 def copy_files(moves: DataFrame, source_root: str, target_root: str) -> int:
     """Copy each file ``source`` to ``target`` byte for byte, and return how many there were."""
-    source, target = (_folder(moves.sparkSession, root) for root in (source_root, target_root))
+    source, target = (open_folder(moves.sparkSession, root) for root in (source_root, target_root))
 
     def copy(row: dict) -> list[dict]:
         target.write(row["target"], source.chunks(row["source"]))
@@ -182,7 +188,7 @@ def copy_files(moves: DataFrame, source_root: str, target_root: str) -> int:
 
 def write_files(texts: DataFrame, root: str) -> int:
     """Write each ``content`` as UTF-8 to the file ``name``, and return how many there were."""
-    folder = _folder(texts.sparkSession, root)
+    folder = open_folder(texts.sparkSession, root)
 
     def write(row: dict) -> list[dict]:
         folder.write(row["name"], [row["content"].encode()])
