@@ -159,11 +159,20 @@ def find_personal_data(
 
 
 def mask_personal_data(
-    documents: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+    documents: DataFrame,
+    recognizers: Sequence[Recognizer] = RECOGNIZERS,
+    min_score: float = 0.5,
+    length_column: str | None = None,
 ) -> DataFrame:
     """The same rows and columns, with ``<EMAIL>``, ``<CARD>`` and so on in place of the spans in ``text``.
 
-    A text without spans, null or empty included, is unchanged. Overlapping spans get the mask of the first.
+    A row without spans, as with a null or empty text, is unchanged. Overlapping spans get the mask of the first.
+    If the table has a ``length_column``, a changed text's code points are counted into it.
     """
-    text = F.col("text").cast("string")
-    return documents.withColumn("text", mask_spans(text, personal_spans(or_empty("text"), recognizers, min_score)))
+    masked = "_" * (1 + max(map(len, documents.columns)))
+    spans = personal_spans(or_empty("text"), recognizers, min_score)
+    both = documents.withColumn(masked, mask_spans(F.col("text").cast("string"), spans))
+    changes = {"text": both[masked]}
+    if length_column in documents.columns:
+        changes[length_column] = F.when(both[masked] != both["text"], F.length(both[masked])).otherwise(both[length_column])
+    return both.withColumns(changes).drop(masked)

@@ -7,10 +7,23 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.corpus import read_table
 from tillcast.llm.decontamination import find_contamination
+from tillcast.llm.main_text import extract_main_text, fit_extractor
+from tillcast.llm.packing import pack_related
 from tillcast.llm.personal_data import RECOGNIZERS, find_personal_data
 from tillcast.llm.secret_scan import DETECTORS, scan_secrets
 from tillcast.llm.spans import list_spans
+from tillcast.llm.text_duplicates import find_near_duplicates
+from tillcast.llm.token_files import read_token_files, write_token_files
+from tillcast.llm.tokenizing import tokenizer_path
+from tillcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillcast.llm.url_rules import judge_urls
+from tillcast.llm.vector_duplicates import find_close_vectors
+from tillcast.scratch import scratch_dir
+
+END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.7
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+FILE_TOKENIZER = "word_bpe_49k.json"
 
 # The crawl's URL rules: verdict, host and path.
 URL_RULES = (
@@ -67,3 +80,55 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     listed = spark.range(1).select(F.inline(rules)).toDF("verdict", "host", "path")
     return judge_urls(read_table(spark, sf_dir, "pages"), listed)
+
+
+def close_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and the group that they join it to."""
+    return find_close_vectors(read_table(spark, sf_dir, "embeddings"), min_cosine=0.9)
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by two-word shingles at a similarity of 0.8 or more."""
+    return find_near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=2, percent=80).drop("n_rows")
+
+
+def retrieval_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = pack_related(read_table(spark, sf_dir, "documents"), tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the documents as Simple-8b token files, and report each one's place and checksum as read back."""
+    documents, folder = read_table(spark, sf_dir, "documents"), scratch_dir(spark, "token-files")
+    write_token_files(documents, folder, tokenizer_path(FILE_TOKENIZER), END_OF_DOCUMENT)
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    pages = read_table(spark, sf_dir, "pages")
+    return extract_main_text(pages, fit_extractor(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, sf_dir: str) -> ToxicityModel:
+    """The model learnt from the folder's labels, less the third that is held out to measure it by."""
+    return fit_toxicity(documents, read_table(spark, sf_dir, "labels").where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was kept from the model."""
+    documents = read_table(spark, sf_dir, "documents")
+    return score_toxicity(documents, toxicity_model(spark, documents, sf_dir)).select(
+        "doc_id",
+        _is_held_out().eqNullSafe(True).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("passages").cast("long").alias("n_passages"),
+    )
