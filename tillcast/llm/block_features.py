@@ -11,8 +11,9 @@ from tillcast.llm.html_blocks import HEADINGS, Block, Element, Page
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header label menu nav select svg video".split())
 _CONTENT_MARKS = frozenset({"article", "main", ".content"})
 _HEADER_MARKS = frozenset({"header", ".header"})
+_FRAME_MARKS = _HEADER_MARKS | {"footer", ".footer", "nav"}
 _CONTAINERS = frozenset({"article", "body", "center", "div", "form", "main", "section", "td"})
-_TEXT_STRUCTURES = frozenset({"blockquote", "dl", "figure", "ol", "pre", "table", "ul"})
+_TEXT_STRUCTURES = frozenset({"blockquote", "dl", "figure", "ol", "pre", "ul"})
 _STOCK_PHRASE = re.compile("©|all rights reserved|cookies|subscribe|sign (?:in|up)|log in|share this|advertisement|sponsored")
 _CHARACTER_STEPS = (12, 30, 80, 200, 500)
 _LINK_STEPS = (0.01, 0.3, 0.7)
@@ -105,25 +106,32 @@ def _text_features(block: Block) -> list[str]:
 def block_features(outline: Outline) -> list[list[str]]:
     """The features of each block of a page."""
     page, described = outline.page, []
-    has_article = any("article" in outline.marks[block.element] for block in page.blocks)
+    all_marks = frozenset().union(*(outline.marks[block.element] for block in page.blocks))
+    # On a page that marks its frame, it means more that a block has no mark against it.
+    has_article, names_its_frame = "article" in all_marks, bool(all_marks & _FRAME_MARKS)
     # How many named boxes stand between the core and each element in it.
     boxes = {outline.core: 0}
     for element in page.elements:
         if element.parent in boxes:
-            boxes[element] = min(2, boxes[element.parent] + (element.is_named and element.tag in _CONTAINERS))
+            is_box = element.is_named and element.tag in _CONTAINERS
+            boxes[element] = min(2, boxes[element.parent] + is_box)
 
     for place, block in enumerate(page.blocks):
         element, marks, furniture = block.element, outline.marks[block.element], outline.furniture(block)
         side = "none" if outline.headline is None else (place > outline.headline) - (place < outline.headline)
-        region = f"{_holds(outline.story, place)},{boxes.get(element)}"
-        features = ["bias", f"tag:{element.tag}", *(f"in:{mark}" for mark in marks), *_text_features(block)]
-        features.append("furniture" if furniture - _HEADER_MARKS else f"region:{region},{side},{bool(furniture)}")
-        if not furniture and "article" in marks:
-            features.append(f"article text:{_holds(outline.story, place)}")
+        in_story, depth = _holds(outline.story, place), boxes.get(element)
+        tag = "core" if element is outline.core else element.tag
+        features = ["bias", f"tag:{tag}", *(f"in:{mark}" for mark in sorted(marks)), *_text_features(block)]
+        if furniture:
+            features.append("furniture" if furniture - _HEADER_MARKS else f"header:{side}")
+        else:
+            features += [f"core:{depth}", f"story:{in_story},{side}", f"region:{in_story},{depth},{side}"]
+            features += [f"plainly in:{mark},{names_its_frame}" for mark in sorted(marks & _CONTENT_MARKS) or [None]]
         if has_article and "article" not in marks:
             features.append("beside the article")
         if element.tag in HEADINGS:
-            features.append(f"heading:{side},{bool(marks & _CONTENT_MARKS)}")
+            heads_content = bool(marks & _CONTENT_MARKS) or outline.containers[element] is outline.core
+            features.append(f"heading:{side},{heads_content}")
         described.append(features)
     return described
 

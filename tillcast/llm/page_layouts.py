@@ -10,6 +10,7 @@ from string import ascii_lowercase
 from tillcast.llm.html_blocks import LABEL_ATTRIBUTE, PURPOSE_WORDS
 
 _TAG_FOR = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "content": "article"}
+_TELLING_STYLES = ("tags", "names")
 _MAIN, _OTHER = f' {LABEL_ATTRIBUTE}="yes"', f' {LABEL_ATTRIBUTE}="no"'
 
 
@@ -36,6 +37,8 @@ class _Layout(random.Random):
         style = style or self.style
         if style == "tags" and purpose in _TAG_FOR:
             return f"<{_TAG_FOR[purpose]}{label}>{inner}</{_TAG_FOR[purpose]}>"
+        if style == "cells":
+            return f"<table{label}><tr><td>{inner}</table>"
         name = f"x{self.randrange(99)}" if style == "nothing" else self.choice(PURPOSE_WORDS[purpose].split())
         tag = self.choice(("div", "div", "section"))
         return f'<{tag} {self.choice(("class", "id"))}="{name}"{label}>{inner}</{tag}>'
@@ -43,6 +46,9 @@ class _Layout(random.Random):
     def blurb(self) -> str:
         return self.choice((self.prose(), f"<p>{self.prose()}</p>", f"<h3>{self.words(1, 4)}</h3><p>{self.prose()}</p>"))
 
+    def stray(self) -> str:
+        return self.maybe(0.25, self.box("notice", self.choice((self.blurb(), self.links())), style="nothing"))
+
     def comments(self, style: str | None = None) -> str:
         tag = self.choice(("div", "div", "li", "article"))
         posts = (f"<{tag}><b>{self.word()}</b><p>{self.prose()}</p></{tag}>" for _ in range(self.randint(1, 5)))
@@ -50,7 +56,7 @@ class _Layout(random.Random):
         return self.box("comments", heading + "".join(posts), style=style)
 
     def interruption(self) -> str:
-        style = "names" if self.style == "nothing" else self.style
+        style = self.style if self.style in _TELLING_STYLES else "names"
         fields = f"<label>{self.words(1, 3)}</label><input><select><option>{self.word()}</select>"
         return self.choice(
             (
@@ -84,28 +90,29 @@ class _Layout(random.Random):
     def article(self, title: str) -> str:
         paragraph = self.choice(("<p>{}</p>", "<p>{}</p>", "<p>{}", "<div>{}</div>", "{}<br><br>"))
         level = self.choice((1, 1, 1, 2))
-        parts = [self.passage(paragraph) + self.maybe(0.15, self.interruption()) for _ in range(self.randint(1, 12))]
+        n_parts = self.choice((1, 2, 3, 5, 8, 12))
+        parts = [self.passage(paragraph) + self.maybe(0.15, self.interruption()) for _ in range(n_parts)]
         if self.random() < 0.2:
             parts = [f"<section>{''.join(parts[at : at + 3])}</section>" for at in range(0, len(parts), 3)]
         body = self.choice(("{}", "{}", "<div>{}</div>", '<div class="x">{}</div>', '<div class="text">{}</div>'))
-        head, tail = self.maybe(0.9, f"<h{level}{_MAIN}>{title}</h{level}>"), ""
-        if self.style != "nothing":
+        head, tail = self.maybe(0.8, f"<h{level}{_MAIN}>{title}</h{level}>"), ""
+        if self.style in _TELLING_STYLES:
             head = self.choice((head, head, self.box("header", head + self.maybe(0.5, f"<p>{self.words(2, 5)}</p>"))))
             tail = self.maybe(0.2, self.box("footer", self.blurb())) + self.maybe(0.2, self.comments())
         return self.box("content", head + body.format("".join(parts)) + tail, _MAIN)
 
     def page(self) -> str:
-        self.style = self.choice(("tags", "tags", "names", "names", "nothing"))
+        self.style = self.choices((*_TELLING_STYLES, "nothing", "cells"), (4, 4, 2, 1))[0]
         title, site = self.words(2, 10), self.choice(("<h1>{}</h1>", "<p>{}</p>", '<a href="/">{}</a>')).format(self.word())
         notice = self.box("notice", self.choice((self.blurb(), f"<p>{self.prose()} cookies</p><button>ok</button>")))
         top = [self.maybe(0.7, self.box("header", site + self.maybe(0.4, self.blurb()))), self.box("menu", self.links())]
-        top += [self.maybe(0.4, notice), self.maybe(0.4, self.box("advert", self.blurb()))]
+        top += [self.maybe(0.4, notice), self.maybe(0.4, self.box("advert", self.blurb())), self.stray()]
         story = self.article(title) + self.maybe(0.3, self.interruption()) + self.maybe(0.5, self.comments())
         columns = self.sample([story, self.maybe(0.7, self.box("sidebar", self.maybe(0.7, self.blurb()) + self.links()))], 2)
         frames = "{}{}", "<div>{}{}</div>", '<div id="main">{}{}</div>', "<table><tr><td>{}<td>{}</table>"
         middle = self.choice(("{}{}", "<main>{}{}</main>") if self.style == "tags" else frames).format(*columns)
         bottom = self.box("footer", self.maybe(0.5, self.links()) + self.choice((self.blurb(), f"© {self.prose()}")))
-        return f"<title>{self.maybe(0.8, title)}</title>{''.join(self.sample(top, len(top)))}{middle}{bottom}"
+        return f"<title>{self.maybe(0.8, title)}</title>{''.join(self.sample(top, len(top)))}{middle}{self.stray()}{bottom}"
 
 
 def layout_page(seed: int) -> str:
