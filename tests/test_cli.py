@@ -1,20 +1,24 @@
 import pytest
 
-from tests.support import document, file_stamps, frame, sample_tables, write_tree
+from tests.support import HEADER, document, file_stamps, frame, sample_tables, write_tree
 from tillcast import schemas
 from tillcast.cli import INCOMPLETE, main
 from tillcast.sources.serving import ServingTable
-from tillcast.sources.tables import Tables
 
+SALES_FILE = "raw/sales/date_key=2024-03-01/sales_data_20240301.csv"
 
-def test_mock_sales_travel_through_every_stage(spark, lake, database):
-    tables = sample_tables("sf0.001")
+
+@pytest.fixture
+def day_of_sales(spark, lake):
+    """300 sales of three stores in the raw zone, with their weather."""
+    records = (f"TRX{n:07d},S{n % 3},20240301 12:00:00,P001,Tea,1,10" for n in range(300))
+    write_tree(lake.root, {SALES_FILE: "\n".join([HEADER, *records])})
+    lake.raw_weather.put(frame(spark, [document(f"S{n}", 1) for n in range(3)], schemas.RAW_WEATHER))
+
+
+def test_sales_travel_through_every_stage(spark, lake, database, day_of_sales):
     in_lake, to_database, day = ["--lake", lake.root], ["--jdbc-url", database.url], ["--day", "2024-03-01"]
-    stores = [row.store_id for row in Tables(spark, tables).read("dim_store").collect()]
-    lake.raw_weather.put(frame(spark, [document(store, 1) for store in stores], schemas.RAW_WEATHER))
-    mock = ["mock", *in_lake, *day, "--tables", tables, "--rows", "300"]
     for command in (
-        mock,
         ["pack", *in_lake],
         ["crawl", *in_lake, "--prefix", "cli_"],
         ["silver", *in_lake, "--packed-weather", *day, "--through", "2024-03-03"],
@@ -31,8 +35,6 @@ def test_mock_sales_travel_through_every_stage(spark, lake, database):
     assert ServingTable(database).read().count() == ServingTable(database).read(above=300).count() == 300
     main(["export", *in_lake, *to_database, "--replace"], spark)
     assert ServingTable(database).read().count() == 300
-    with pytest.raises(SystemExit, match="already"):
-        main(mock, spark)
 
 
 def test_the_exit_code_tells_of_missing_files_and_weather(spark, lake, tmp_path, target):

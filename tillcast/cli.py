@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tillcast.plans import crawl, export, gold, late_arrivals, masters, notices, sales, synthetic
+from tillcast.plans import crawl, export, gold, late_arrivals, masters, notices
 from tillcast.plans.daily_run import run_daily
 from tillcast.plans.landing import land_files, usual_files
 from tillcast.plans.sales_files import folders_not_ingested, ingest_sales
@@ -62,7 +62,6 @@ _OPTIONS = {
     "--table": {"default": DEFAULT_TABLE, "help": "the serving table (default: %(default)s)"},
     "--every": {"help": "keep running and look for work at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "take at most this many files at a time"},
-    "--rows": {"type": int, "default": 50_000, "help": "the number of sales (default: %(default)s)"},
     "--output": {"help": "a new folder to write the result to as Parquet, instead of showing its first rows"},
 }
 _LAKE = ("--lake", "--packed-weather")
@@ -220,16 +219,6 @@ def _stream(args: Arguments) -> None:
     job(args.open_lake(), *(tables.stream(name, args.files_per_batch) for name in names), every=args.every)
 
 
-@_command("mock", *_LAKE, "--tables", "--day", "--rows")
-def _mock(args: Arguments) -> None:
-    """Write a day of made-up sales, drawn from the tables' stores and products, to a day folder that is still free."""
-    tables, zone, day = Tables(args.spark, args.tables), args.open_lake().raw_sales, args.day or date.today()
-    if zone.folders([day]):
-        raise SystemExit(f"The lake has sales for {day} already.")
-    transactions = synthetic.blank_transactions(args.spark, day, args.rows)
-    sales.write_csv(synthetic.mock_sales(transactions, tables.read("dim_store"), tables.read("dim_product")), zone)
-
-
 @_command("query", "name", "--tables", "--output")
 def _query(args: Arguments) -> None:
     """Run an audit, a report, a model or a job over a folder of tables."""

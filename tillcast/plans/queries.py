@@ -197,10 +197,3 @@ def gaussian_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 def uniform_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """A time drawn within opening hours for every transaction."""
     return synthetic.draw_sale_times(synthetic.distinct_transactions(Tables(spark, data_dir).read("raw_sales")))
-
-
-def mock_sales_twin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A made-up sale for every real transaction: a test load with the true daily volumes and no true sale."""
-    tables = Tables(spark, data_dir)
-    transactions = synthetic.distinct_transactions(tables.read("raw_sales"))
-    return synthetic.mock_sales(transactions, tables.read("dim_store"), tables.read("dim_product"))

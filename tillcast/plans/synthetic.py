@@ -1,17 +1,11 @@
-"""Mock sales for load tests and demonstrations. Every draw is fixed by the seed and the transaction's key."""
+"""Repeatable draws for real transactions. Every draw is fixed by the seed and the transaction's key."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.draws import draw_opening_second, draw_quantity, uniform
-from tillcast.functions.keys import transaction_id
-from tillcast.functions.numbers import line_amount
 from tillcast.functions.times import format_sale_time
 from tillcast.operators.sampling import assign_weighted, normalize
-from tillcast.plans.sales import with_products
-from tillcast.schemas import SALES_COLUMNS
 
 SEED = 42
 TRANSACTION = ["date_key", "transaction_id"]
@@ -26,12 +20,6 @@ def distinct_transactions(raw_sales: DataFrame, *also: str) -> DataFrame:
     return raw_sales.where(F.col("transaction_id").isNotNull()).select(*TRANSACTION, *also).distinct()
 
 
-def blank_transactions(spark: SparkSession, day: date, n_rows: int) -> DataFrame:
-    """Transactions 1 to ``n_rows`` of a day."""
-    numbers = spark.range(1, n_rows + 1)
-    return numbers.select(F.lit(day).alias("date_key"), transaction_id(F.col("id")).alias("transaction_id"))
-
-
 def choice_probabilities(stores: DataFrame, products: DataFrame) -> DataFrame:
     """The chance of drawing each store and each product."""
 
@@ -64,12 +52,3 @@ def draw_sale_times(transactions: DataFrame, seed: int = SEED) -> DataFrame:
     second = draw_opening_second(_key(*TRANSACTION), seed)
     timed = transactions.withColumn("_second", second)
     return timed.withColumn("drawn_sale_date", format_sale_time(F.col("date_key"), F.col("_second"))).drop("_second")
-
-
-def mock_sales(transactions: DataFrame, stores: DataFrame, products: DataFrame, seed: int = SEED) -> DataFrame:
-    """A complete raw sales row, all text, for each transaction: store, product, time, units and amount."""
-    drawn = draw_sale_times(draw_stores_and_products(transactions, stores, products, seed), seed)
-    priced = with_products(drawn.toDF(*(name.removeprefix("drawn_") for name in drawn.columns)), products)
-    sold = priced.withColumn("units_sold", draw_quantity(F.col("base_units"), _key(*TRANSACTION, "product_id"), seed))
-    sold = sold.withColumn("sales_amount", line_amount(F.col("units_sold"), F.col("unit_price")))
-    return sold.select(*(F.col(name).cast("string") for name in SALES_COLUMNS), "date_key")
