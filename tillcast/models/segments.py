@@ -6,28 +6,21 @@ from pyspark.sql import functions as F
 from tillcast.operators.kmeans import kmeans
 from tillcast.plans.sales import with_products
 
-MAX_CATEGORIES = 10_000
-
 
 def category_profiles(raw_sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Each known store's ``n_sales`` with a category, and its ``profile``: their share in each category by name."""
-    categories = [
-        row.category
-        for row in products.select("category").dropna().distinct().orderBy("category").take(MAX_CATEGORIES + 1)
-    ]
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"The product master has more than {MAX_CATEGORIES} categories; group them before segmenting.")
     counts = (
         with_products(raw_sales, products).where(F.col("category").isNotNull()).groupBy("store_id", "category").count()
     )
     mixes = counts.groupBy("store_id").agg(
         F.sum("count").alias("n_sales"), F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("mix")
     )
+    known = mixes.join(stores, "store_id", "left_semi")
+    known = known.withColumn("categories", products.select(F.sort_array(F.collect_set("category"))).scalar())
     shares = F.transform(
-        F.lit(categories).cast("array<string>"),
-        lambda category: F.coalesce(F.try_element_at("mix", category), F.lit(0)) / F.col("n_sales"),
+        "categories", lambda name: F.coalesce(F.try_element_at("mix", name), F.lit(0)) / F.col("n_sales")
     )
-    return mixes.join(stores, "store_id", "left_semi").select("store_id", "n_sales", shares.alias("profile"))
+    return known.select("store_id", "n_sales", shares.alias("profile"))
 
 
 def segment(raw_sales: DataFrame, stores: DataFrame, products: DataFrame, n_segments: int = 4) -> DataFrame:

@@ -1,19 +1,20 @@
-"""K-means with many restarts for the price of one, and the same answer however the rows are partitioned.
+"""K-means with many restarts in the passes of one, and the same answer however the rows are partitioned.
 
-A single run of k-means often stops in a poor local optimum, and restarting MLlib's multiplies the passes
-over the data. Here the restarts are tried on a weighted sample of fixed size (a lightweight coreset; Bachem,
-Lucic and Krause, KDD 2018), and only the best of them is refined by Lloyd's algorithm over all the rows.
+A single run of k-means often stops in a poor local optimum, and restarting MLlib's multiplies the passes over the
+data. Here all restarts advance together over all the rows: each step of k-means++ and each round of Lloyd's
+algorithm is one aggregation keyed by restart. Only centres leave the executors.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.scratch import materialize
 
-SEED_POINTS = 4096
-MAX_SEED_VALUES = 4_000_000
-RESTARTS = 40
+RESTARTS = 24
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-3
 
@@ -28,90 +29,94 @@ def _literal(values: np.ndarray) -> Column:
     return F.from_json(F.lit(str(values.tolist())), array_type)
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.transform(_literal(centres), lambda centre: squared_distance(F.col("vector"), centre))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _cluster_means(points: DataFrame, cluster: Column) -> tuple[dict[int, np.ndarray], float]:
-    """Each non-empty cluster's mean, and the sum of squared distances to those means. One pass over the rows."""
-    values = points.select(cluster.alias("cluster"), "vector").select("cluster", F.posexplode("vector"))
-    moments = values.groupBy("cluster", "pos").agg(F.avg("col"), F.var_pop("col") * F.count("*"))
-    means, cost = {}, 0.0
-    for index, _, mean, squares in sorted(moments.collect()):
-        means.setdefault(index, []).append(mean)
-        cost += squares
-    # The last digits of a sum depend on the order of the rows; they must not decide anything.
-    return {index: np.round(mean, 12) for index, mean in means.items()}, cost
-
-
-def _seed_sample(
-    points: DataFrame, mean: np.ndarray, variance: float, size: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of distinct points that favours outlying ones, and the weight that each stands for."""
-    distinct = points.groupBy("vector").count()
-    importance = F.col("count") * (1 + squared_distance(F.col("vector"), _literal(mean)) / variance)
-    draw = (F.pmod(F.xxhash64(F.lit(seed), "vector"), F.lit(2**52)) + 0.5) / 2**52
-    ranked = distinct.select("vector", "count", importance.alias("importance"), (importance / draw).alias("priority"))
-    top = ranked.orderBy(F.desc("priority")).take(size + 1)
-    threshold = top.pop().priority if len(top) > size else 0.0
-    weights = [row["count"] * max(1.0, threshold / row.importance) for row in top]
-    return np.array([row.vector for row in top]), np.array(weights)
-
-
-def _sample_distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([((sample - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
-
-
-def _restart(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """One run of weighted k-means++ on the sample: its cost and its centres."""
-    centres = sample[[random.choice(len(sample), p=weights / weights.sum())]]
-    while len(centres) < k:
-        chances = weights * _sample_distances(sample, centres).min(axis=1)
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=chances / chances.sum())]])
-    cost = np.inf
-    for _ in range(MAX_ITERATIONS):
-        distances = _sample_distances(sample, centres)
-        members = (distances.argmin(axis=1) == np.arange(k)[:, None]) * weights
-        if not members.any(axis=1).all():
-            break
-        previous, cost, accepted = cost, float(weights @ distances.min(axis=1)), centres
-        if cost >= previous * (1 - TOLERANCE):
+def _distances(centres: Column) -> Column:
+    return F.transform(centres, lambda centre: squared_distance(F.col("vector"), centre))
+
+
+def _nearest(centres: Column) -> Column:
+    numbered = F.transform(_distances(centres), lambda distance, place: F.struct(distance, place.alias("place")))
+    return F.array_min(numbered)["place"]
+
+
+def _per_restart(points: DataFrame, centres: Mapping[int, np.ndarray]) -> tuple[DataFrame, Column]:
+    """Each point once for each ``restart`` among ``centres``, and the expression for that restart's centres."""
+    repeated = points.select("*", F.posexplode(F.lit(list(centres))).alias("slot", "restart"))
+    return repeated, F.get(_literal(np.stack(list(centres.values()))), "slot")
+
+
+def _seed_centres(points: DataFrame, k: int, restarts: int, seed: int) -> dict[int, np.ndarray]:
+    """K-means++. The point with the least exponential draw, divided by its chance, is drawn with that chance."""
+    centres = {}
+    for step in range(k):
+        if centres:
+            repeated, own = _per_restart(points, centres)
+            chance = F.col("count") * F.array_min(_distances(own))
+        else:
+            repeated, chance = points.withColumn("restart", F.explode(F.lit(list(range(restarts))))), F.col("count")
+        draw = (F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "restart", "vector"), F.lit(2**52)) + 0.5) / 2**52
+        winner = F.min_by("vector", F.try_divide(-F.log(draw), chance)).alias("winner")
+        drawn = repeated.groupBy("restart").agg(winner).dropna().collect()
+        if len(drawn) < restarts:
             break
-        centres = members @ sample / members.sum(axis=1, keepdims=True)
-    return cost, accepted
+        centres = {restart: np.array([*centres.get(restart, ()), vector]) for restart, vector in sorted(drawn)}
+    return centres
+
+
+@dataclass(frozen=True)
+class _Clustering:
+    """The ``centres`` that define clusters, the clusters' exact ``means``, and the squared distances to those."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    cost: float
 
 
-def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's algorithm on all rows: the centres that define the clusters, and the clusters' exact means."""
-    cost, accepted = np.inf, None
+def _lloyd_round(points: DataFrame, centres: Mapping[int, np.ndarray]) -> dict[int, _Clustering]:
+    """The clustering that each restart's centres give, unless it has an empty cluster."""
+    repeated, own = _per_restart(points, centres)
+    assigned = repeated.withColumn("cluster", _nearest(own))
+    offsets = F.zip_with("vector", F.get(own, "cluster"), lambda value, centre: value - centre)
+    values, weight = assigned.select("slot", "cluster", "count", F.posexplode(offsets)), F.col("count")
+    powers = (F.sum(weight * F.col("col") ** power).alias(f"power_{power}") for power in range(3))
+    slots, clusters, places, *sums = values.groupBy("slot", "cluster", "pos").agg(*powers).toArrow().columns
+
+    moments = np.zeros((3, len(centres), *next(iter(centres.values())).shape))
+    moments[:, slots.to_numpy(), clusters.to_numpy(), places.to_numpy()] = [column.to_numpy() for column in sums]
+    found = {}
+    for (restart, start), (counts, totals, squares) in zip(centres.items(), moments.swapaxes(0, 1), strict=True):
+        if counts.all():
+            # The last digits of a sum depend on the order of the rows; they must not decide anything.
+            cost = float(f"{max(0.0, (squares - totals**2 / counts).sum()):.9g}")
+            found[restart] = _Clustering(start, np.round(start + totals / counts, 12), cost)
+    return found
+
+
+def _best_clustering(points: DataFrame, centres: Mapping[int, np.ndarray]) -> _Clustering:
+    latest: dict[int, _Clustering] = {}
     for _ in range(MAX_ITERATIONS):
-        previous = cost
-        means, cost = _cluster_means(points, _nearest(centres))
-        if accepted and len(means) < len(centres):
-            break
-        accepted = centres[list(means)], np.array(list(means.values()))
-        if cost >= previous * (1 - TOLERANCE):
+        found = _lloyd_round(points, centres)
+        centres = {
+            restart: clustering.means
+            for restart, clustering in found.items()
+            if restart not in latest or clustering.cost < latest[restart].cost * (1 - TOLERANCE)
+        }
+        latest |= found
+        if not centres:
             break
-        centres = accepted[1]
-    return accepted
+    return min(latest.values(), key=lambda clustering: clustering.cost)
 
 
-def kmeans(rows: DataFrame, vector: str, k: int, seed: int = 42, seed_points: int = SEED_POINTS) -> DataFrame:
+def kmeans(rows: DataFrame, vector: str, k: int, seed: int = 42, restarts: int = RESTARTS) -> DataFrame:
     """Add each row's ``cluster``, from 0, and its ``distance`` to the mean of that cluster.
 
     ``vector`` holds arrays of doubles of one length. No cluster is empty, so there are fewer than ``k`` only
     if there are fewer distinct vectors. Equal vectors share a cluster.
     """
     points = materialize(rows.withColumn("vector", F.col(vector)), "kmeans")
-    overall, scatter = _cluster_means(points, F.lit(0))
-    if not overall:
+    distinct = materialize(points.groupBy("vector").count(), "distinct-points")
+    if not (centres := _seed_centres(distinct, k, restarts, seed)):
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    size = max(k, min(seed_points, MAX_SEED_VALUES // len(overall[0])))
-    variance = float(f"{scatter / points.count():.6g}") or 1.0
-    sample, weights = _seed_sample(points, overall[0], variance, size, seed)
-    random = np.random.default_rng(seed)
-    restarts = [_restart(sample, weights, min(k, len(sample)), random) for _ in range(RESTARTS)]
-    centres, means = _refine(points, min(restarts, key=lambda restart: restart[0])[1])
-    distance = F.sqrt(squared_distance(F.col("vector"), F.get(_literal(means), "cluster")))
-    return points.withColumn("cluster", _nearest(centres)).select(*rows.columns, "cluster", distance.alias("distance"))
+    best = _best_clustering(distinct, centres)
+    distance = F.sqrt(squared_distance(F.col("vector"), F.get(_literal(best.means), "cluster")))
+    clustered = points.withColumn("cluster", _nearest(_literal(best.centres)))
+    return clustered.select(*rows.columns, "cluster", distance.alias("distance"))
