@@ -5,25 +5,30 @@ so alike that ten million of them stay below that. Salting goes by the share of
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.sizing import input_bytes, shuffle_partitions
 from tillcast.scratch import materialize
 
 _SAMPLE_FRACTION = 0.002
+_SAMPLE_BYTES = 2 << 20
 _SALTS_PER_PARTITION = 4
 _LEAST_SIGHTINGS = 20
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark knows ``rows`` to be small enough to broadcast."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def key_sample(rows: DataFrame) -> DataFrame:
-    """Enough of ``rows`` to tell their hot keys by."""
-    return rows.sample(_SAMPLE_FRACTION, seed=0)
+    """Enough of ``rows`` to tell their hot keys by: a small fraction, but no less than a few megabytes."""
+    stored = input_bytes(rows)
+    return rows.sample(min(1.0, max(_SAMPLE_FRACTION, _SAMPLE_BYTES / stored if stored else 0.0)), seed=0)
 
 
 def hot_keys(sample: DataFrame, keys: Sequence[str], n_partitions: int) -> DataFrame:
@@ -63,10 +68,13 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A {how} join cannot be salted.")
-    if _will_be_broadcast(other):
+    if will_be_broadcast(other):
         return _join(rows, other, keys, how, also)
 
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if how == "inner":
+        # Spark infers these filters from a plain join and pushes them to the scan, but not through the salt.
+        rows = reduce(lambda matchable, key: matchable.where(F.col(key).isNotNull()), keys, rows)
+    n_partitions = max(shuffle_partitions(rows), shuffle_partitions(other))
     hot = F.broadcast(hot_keys(key_sample(rows) if sample is None else sample, keys, n_partitions))
     n_salts, draw = F.coalesce("_n_salts", F.lit(1)), F.xxhash64(F.spark_partition_id(), *deal_by)
     # A row with a null key matches nothing, so it can take any salt.

@@ -18,7 +18,8 @@ def split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """One partition for each split of the input of ``rows``, and no fewer than ``spark.sql.shuffle.partitions``."""
+def shuffle_partitions(rows: DataFrame, at_least: int | None = None) -> int:
+    """One partition for each split of the input of ``rows``, and by default at least the session's usual number."""
     spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(input_bytes(rows) / split_bytes(spark)))
+    usual = at_least or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, math.ceil(input_bytes(rows) / split_bytes(spark)))

@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.salting import salted_join
+from tillcast.operators.columns import union_all
+from tillcast.operators.salting import salted_join, will_be_broadcast
 from tillcast.plans.gold import SALE_MEASURES, project_gold
 from tillcast.plans.sales import placed_sales
 from tillcast.plans.silver import STORE_DAY, observations
 from tillcast.schemas import MONEY, MONEY_TOTAL, SALES_COLUMNS
+from tillcast.scratch import materialize
 from tillcast.sources.editions import EditionedTable
 from tillcast.sources.lake import Lake
 from tillcast.sources.partitioned import PartitionedTable
@@ -45,24 +47,30 @@ def add_arrivals(lake: Lake, batch_id: int, raw_sales: DataFrame, silver: DataFr
     """
     arrived_sales = lake.table("silver/arrived_sales", _ARRIVED_SALES, "day")
     arrived_weather = lake.table("silver/arrived_weather", _ARRIVED_WEATHER, "day")
-    weather_days = _store_batch(arrived_weather, observations(silver), batch_id)
-    days = {*weather_days, *_store_batch(arrived_sales, placed_sales(raw_sales), batch_id)}
-
-    # A pair is new if its later half is in this batch, so earlier sales matter only on the days of new weather.
-    is_new = F.greatest("batch_id", "weather_batch_id") == batch_id
-    sales = arrived_sales.read(days).where((F.col("batch_id") == batch_id) | F.col("day").isin(*weather_days))
-    weather = arrived_weather.read(days).withColumnRenamed("batch_id", "weather_batch_id")
-    pairs = salted_join(sales, weather, STORE_DAY, deal_by=SALE_MEASURES).where(is_new)
+    new_weather = materialize(observations(silver).drop("observed_at"), "new-weather")
+    weather_days = _store_batch(arrived_weather, new_weather, batch_id)
+    sales_days = _store_batch(arrived_sales, placed_sales(raw_sales), batch_id)
+
+    # New sales meet all weather, and earlier sales only the new weather. While that is small they are not shuffled.
+    meetings = [
+        (arrived_sales.read(sales_days).where(F.col("batch_id") == batch_id), arrived_weather.read(sales_days)),
+        (arrived_sales.read(weather_days if batch_id else []).where(F.col("batch_id") < batch_id), new_weather),
+    ]
+    meetings = [(sales.drop("batch_id"), weather.drop("batch_id")) for sales, weather in meetings]
+    pairs = union_all(*(salted_join(sales, weather, STORE_DAY, deal_by=SALE_MEASURES) for sales, weather in meetings))
     written = lake.gold.write_batch(project_gold(pairs), batch_id)
     log.info("Batch %d added %d rows to %d gold days.", batch_id, written.n_rows, len(written.folders))
+    return _per_run_and_day(union_all(*(_gains(sales, weather) for sales, weather in meetings)))
 
-    totals = sales.groupBy(*STORE_DAY, "date_key", "batch_id").agg(
-        F.count("*").alias("rows_added"), F.sum("sales_amount").alias("amount_added")
-    )
-    gains = totals.join(weather, STORE_DAY).where(is_new)
-    return _per_run_and_day(
-        gains.withColumns({"run_date": F.greatest("date_key", "filed_on"), "date_key": F.col("day")})
-    )
+
+def _gains(sales: DataFrame, weather: DataFrame) -> DataFrame:
+    """The pairs' counts and amounts by arrival day. Where the join must shuffle, the sales are summed first."""
+    measures = {"rows_added": F.lit(1), "amount_added": F.col("sales_amount")}
+    totals = sales.withColumns(measures)
+    if not will_be_broadcast(weather):
+        totals = totals.groupBy(*STORE_DAY, "date_key").agg(*(F.sum(name).alias(name) for name in measures))
+    run_date = F.greatest("date_key", "filed_on")
+    return totals.join(weather, STORE_DAY).withColumns({"run_date": run_date, "date_key": F.col("day")})
 
 
 def _per_run_and_day(gains: DataFrame) -> DataFrame:
@@ -92,13 +100,7 @@ def merge_folders(
     batch_id, folder = last_batch + 1, F.col("date_key")
     arrivals = raw_sales.where(folder.isin(*new_sales)), silver.where(folder.isin(*new_weather))
     _changes(lake).write_batch(add_arrivals(lake, batch_id, *arrivals), batch_id)
-    ledger.publish(
-        lake.spark.range(batch_id, batch_id + 1, numPartitions=1).select(
-            F.col("id").alias("batch_id"),
-            F.lit(sales_done + new_sales).cast("array<date>").alias("sales_folders"),
-            F.lit(weather_done + new_weather).cast("array<date>").alias("weather_folders"),
-        )
-    )
+    ledger.publish_values([(batch_id, sales_done + new_sales, weather_done + new_weather)])
 
 
 def run_merge(lake: Lake, through: date) -> None:

@@ -1,8 +1,12 @@
 """A table that is replaced as a whole, such as a master table."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillcast.sources import storage
 from tillcast.sources.partitioned import empty_frame
@@ -30,3 +34,9 @@ class EditionedTable:
         folder = storage.join(self.root, f"edition-{number:08d}")
         rows.write.parquet(folder)
         storage.touch(self.spark, [storage.join(folder, "_COMPLETE")])
+
+    def publish_values(self, rows: Iterable[tuple]) -> None:
+        """``publish`` for a job's own bookkeeping, such as one row per day."""
+        fields = to_arrow_schema(StructType.fromDDL(self.schema))
+        table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+        self.publish(self.spark.createDataFrame(table).coalesce(1))

@@ -24,6 +24,7 @@ TABLE_SCHEMAS = {
 # The tables, with their keys, that hold text which compresses very well and is slow to parse.
 _TEXT_TABLES = {"raw_weather": ["date_key", "store_id"], "weather_replies": ["reply_id"], "lake_files": ["object_key"]}
 _SPREAD_BYTES = range(256 << 10, 128 << 20)
+_FILES_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -43,10 +44,12 @@ class Tables:
         return self._spread(name, self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name)))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, oldest first, including files that are added later."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """A table as a stream of its files, oldest first, including files that are added later.
+
+        A backlog is taken ``files_per_batch`` at a time, by default a few per core, so a failure repeats little.
+        """
+        files_per_batch = files_per_batch or _FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a single file only when it is named by a pattern.
         pattern = name if self._single_file_bytes(name) is None else f"{{{name}}}"
         return self._spread(name, reader.parquet(self._path(pattern)))
