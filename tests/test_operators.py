@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of, settings
+from tests.support import assert_rows, frame, march, rows_of, settings
 from tillcast.operators.asof import asof_join
 from tillcast.operators.columns import ColumnMismatch, lowercase_columns, require_columns, union_all
 from tillcast.operators.components import connected_components
@@ -18,7 +18,7 @@ from tillcast.operators.factors import fit_factors
 from tillcast.operators.gaps import missing_ranges
 from tillcast.operators.keyed import first_rows
 from tillcast.operators.kmeans import kmeans
-from tillcast.operators.numbering import number_rows, number_rows_in_order, running_total
+from tillcast.operators.numbering import NumberedDays, number_rows, number_rows_in_order, running_total
 from tillcast.operators.salting import salted_join
 from tillcast.operators.sampling import assign_weighted, normalize
 from tillcast.operators.spatial import nearest_within, weight_within
@@ -223,18 +223,42 @@ def test_factors_follow_the_plain_iteration(spark, max_broadcast):
     assert_rows(fitted, [(kind, level, size, factors[level]) for (kind, level), size in sizes.items()])
 
 
-@pytest.mark.parametrize("seed_points", [40, 4096], ids=["sampled", "whole"])
-def test_kmeans_finds_unequal_clusters_however_the_rows_are_partitioned(spark, seed_points):
+def test_kmeans_finds_unequal_clusters_however_the_rows_are_partitioned(spark):
     generator = np.random.default_rng(9)
     truth = np.repeat(np.arange(3), [500, 80, 6])
     points = np.array([[0, 0], [5, 0], [0, 30]])[truth] + generator.normal(0, 0.3, (len(truth), 2))
     rows = frame(spark, enumerate(points.tolist()), "id int, point array<double>")
-    result = rows_of(kmeans(rows.repartition(5), "point", 3, seed_points=seed_points), "id", "cluster", "distance")
+    result = rows_of(kmeans(rows.repartition(5), "point", 3), "id", "cluster", "distance")
     _, clusters, distances = map(np.array, zip(*result, strict=True))
     assert len(set(zip(truth, clusters, strict=True))) == len(set(clusters)) == 3
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(3)])
     assert distances == pytest.approx(np.linalg.norm(points - means[clusters], axis=1))
-    assert_rows(kmeans(rows.coalesce(1), "point", 3, seed_points=seed_points).drop("point"), result)
+    assert_rows(kmeans(rows.coalesce(1), "point", 3).drop("point"), result)
+
+
+def test_kmeans_on_many_distinct_points_matches_the_best_of_ten_plain_restarts(spark):
+    generator = np.random.default_rng(4)
+    points = generator.normal(0, 2, (7, 3))[generator.integers(7, size=5000)] + generator.normal(0, 0.5, (5000, 3))
+
+    def plain_cost():
+        centres = generator.choice(points, 4, replace=False)
+        for _ in range(50):
+            nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
+            centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in range(4)])
+        return ((points - centres[nearest]) ** 2).sum()
+
+    distances = rows_of(kmeans(frame(spark, zip(points.tolist()), "point array<double>"), "point", 4), "distance")
+    assert np.square(distances).sum() <= 1.01 * min(plain_cost() for _ in range(10))
+
+
+def test_days_are_numbered_where_their_rows_lie(spark):
+    rows = spark.range(0, 100, numPartitions=5).withColumn(
+        "date_key", F.date_add(F.lit(march(1)), (F.col("id") % 30 > 9).cast("int"))
+    )
+    numbered = NumberedDays.write(rows)
+    assert numbered.sizes(march(1)) == {0: 10, 1: 10, 3: 10, 4: 10}
+    for day, n_rows in [(march(1), 40), (march(2), 60)]:
+        assert rows_of(numbered.read(day, "number"), "number") == [(n + 1,) for n in range(n_rows)]
 
 
 @pytest.mark.parametrize("points", [[], [[1.0]] * 3, [[1.0], [1.0], [2.0]]])

@@ -4,31 +4,42 @@ Rows are written once with the partition that they fell in. The total of the par
 then its offset. Only those totals, one number per task, leave the executors.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.scratch import materialize
+from tillcast.scratch import materialize, scratch_dir
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
 _WHOLE_NUMBER = "decimal(38,0)"
 
 
+def _of_partition(values: Sequence[int], data_type: str, first: int = 0) -> Column:
+    """For each row, its partition's among the ``values`` of the partitions from ``first`` on."""
+    return F.get(F.from_json(F.lit(str(values)), f"array<{data_type}>"), F.col("_partition") - first)
+
+
 def _offset(placed: DataFrame, total: Column, data_type: str) -> Column:
     """For each row, the sum of the aggregate ``total`` over all partitions before its own."""
     totals = dict(placed.groupBy("_partition").agg(total).collect())
     in_order = (int(totals.get(partition, 0)) for partition in range(max(totals, default=0)))
-    offsets = F.from_json(F.lit(str(list(accumulate(in_order, initial=0)))), f"array<{data_type}>")
-    return F.get(offsets, "_partition")
+    return _of_partition(list(accumulate(in_order, initial=0)), data_type)
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    return rows.withColumns({"_partition": F.spark_partition_id(), "_place": place})
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
     """Number rows 1, 2, ... in their current order, without a shuffle. Every read gives the same numbers."""
-    places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % _ROWS_PER_PARTITION}
-    placed = materialize(rows.withColumns(places), "numbered")
+    placed = materialize(_with_places(rows), "numbered")
     number = _offset(placed, F.count("*"), "bigint") + F.col("_place") + 1
     return placed.select(*rows.columns, number.alias(name))
 
@@ -46,3 +57,48 @@ def running_total(rows: DataFrame, name: str, value: str, order_by: str) -> Data
     so_far = Window.partitionBy("_partition").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     total = _offset(placed, F.sum(value), _WHOLE_NUMBER) + F.sum(value).over(so_far)
     return placed.select(*rows.columns, total.alias(name))
+
+
+@dataclass(frozen=True)
+class NumberedDays:
+    """Rows stored by ``date_key``, so that each day can be read alone and numbered 1, 2, ... without any shuffle.
+
+    ``parts`` has, for each day and each partition that holds some of it, the first place and the number of its rows.
+    """
+
+    placed: DataFrame
+    parts: Mapping[date, Mapping[int, tuple[int, int]]]
+
+    @classmethod
+    def write(cls, rows: DataFrame, folder: str | None = None) -> "NumberedDays":
+        """Store ``rows`` in a new ``folder``, by default a scratch one."""
+        folder = folder or scratch_dir(rows.sparkSession, "numbered-days")
+        placed = _with_places(rows.sortWithinPartitions("date_key"))
+        placed.write.mode("append").partitionBy("date_key").parquet(folder)
+        return cls.of(rows.sparkSession.read.schema(placed.schema).parquet(folder))
+
+    @classmethod
+    def of(cls, placed: DataFrame) -> "NumberedDays":
+        """Take up the rows of a folder that ``write`` has filled."""
+        parts, counted = defaultdict(dict), placed.groupBy("date_key", "_partition").agg(F.min("_place"), F.count("*"))
+        for day, partition, first_place, n_rows in counted.collect():
+            parts[day][partition] = first_place, n_rows
+        return cls(placed, dict(sorted(parts.items())))
+
+    def sizes(self, day: date) -> dict[int, int]:
+        """How many of a day's rows each ``_partition`` holds."""
+        return {partition: n_rows for partition, (_, n_rows) in self.parts.get(day, {}).items()}
+
+    def n_rows(self, day: date) -> int:
+        """How many rows a day has."""
+        return sum(self.sizes(day).values())
+
+    def read(self, day: date, name: str) -> DataFrame:
+        """A day's rows with their ``_partition``, numbered in ``name``."""
+        partitions, shifts, n_before = sorted(self.parts[day]), {}, 0
+        for partition in partitions:
+            first_place, n_rows = self.parts[day][partition]
+            shifts[partition], n_before = n_before + 1 - first_place, n_before + n_rows
+        listed = [shifts.get(partition, 0) for partition in range(partitions[0], partitions[-1] + 1)]
+        shift = _of_partition(listed, "bigint", partitions[0])
+        return self.placed.where(F.col("date_key") == day).withColumn(name, F.col("_place") + shift).drop("_place")
