@@ -42,14 +42,17 @@ def weekly_by_condition(raw_sales: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def by_temperature_band(gold: DataFrame, degrees: int = 5) -> DataFrame:
-    """Each product's sales, and its share of all sales, in every band of temperatures."""
-    whole_degrees = F.floor("temperature_celsius")
+    """Each product's sales, and its share of all sales, in every band of temperatures.
+
+    Readings so absurd that their band is no 64-bit integer share a band of null.
+    """
+    whole_degrees = F.when(F.abs("temperature_celsius") < 2.0**63, F.floor("temperature_celsius"))
     band = (whole_degrees - F.pmod(whole_degrees, F.lit(degrees))).alias("band_start")
     totals = gold.where(F.col("temperature_celsius").isNotNull()).groupBy(band, "product_name").agg(*sales_totals())
     products = materialize(totals.withColumnRenamed("n_sales", "n_rows"), "bands")
-    bands = products.groupBy("band_start").agg(F.sum("n_rows").alias("band_rows"))
+    bands = products.groupBy(F.col("band_start").alias("band")).agg(F.sum("n_rows").alias("band_rows"))
     share = (F.col("n_rows") / F.col("band_rows")).alias("share_of_band")
-    return join_summary(products, bands, "band_start").select(*products.columns, share)
+    return join_summary(products, bands, F.col("band_start").eqNullSafe(F.col("band"))).select(*products.columns, share)
 
 
 def revenue_cube(raw_sales: DataFrame, silver: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY band_start) AS share_of_band
 FROM (
     SELECT
-        (floor(temperature_celsius / 5) * 5)::BIGINT AS band_start,
+        try_cast(floor(temperature_celsius / 5) * 5 AS BIGINT) AS band_start,
         product_name,
         count(*) AS n_rows,
         sum(units_sold)::BIGINT AS units,
