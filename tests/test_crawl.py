@@ -1,3 +1,4 @@
+import json
 import uuid
 from pathlib import Path
 
@@ -48,13 +49,38 @@ def test_the_sales_table_follows_its_files_and_keeps_what_vanished(spark, lake,
     assert (columns["units"], columns["till"]) == (("double", None), ("bigint", "deprecated"))
 
 
+def test_the_sales_table_matches_columns_by_name_in_every_file(spark, lake, prefix):
+    drifted = {
+        "a.csv": "id,till\n1,7\nbroken\n",
+        "b +%.csv": '\ufeff\r\nTill,"it\'s `a`", ID\r\n8,"x,""y""",2\r\n9,"open,2\r\n',
+        "_c.csv": "till,id\n9,3",
+        "resend/d.csv": "till,id\n,4",
+        "e.csv": "it's `a`\n \n",
+    }
+    write_tree(Path(lake.root, FIRST).parent, drifted)
+    table = crawl_sales(lake, prefix).table
+    expected = [(1, 7, None), (2, 8, 'x,"y"'), (3, 9, None), (4, None, None), (None, None, " ")]
+    assert_rows(spark.table(table).select("id", "till", "`it's ``a```"), expected)
+
+    write_tree(lake.root, {FIRST: "id,discount\n1,50\n"})
+    crawl_sales(lake, prefix)
+    assert rows_of(spark.table(table).where("id = 1"), "till", "discount") == [(None, 50)]
+
+
+def test_a_document_of_any_width_is_reported_in_full(spark, lake, prefix):
+    lake, wide = Lake(spark, lake.root, packed_weather=True), json.dumps({f"key{n}": n for n in range(20_001)})
+    lake.raw_weather.put(frame(spark, [(march(1), "S1", wide)], schemas.RAW_WEATHER))
+    crawl = crawl_weather(lake, prefix)
+    assert crawl.found.count() == len(spark.table(crawl.table).schema["document"].dataType) == 20_001
+
+
 def test_a_vanished_day_stays_a_partition_when_a_type_changes(spark, lake, prefix):
     write_tree(lake.root, {FIRST: "id\n1"})
     crawl_sales(lake, prefix)
     Path(lake.root, FIRST).parent.rename(Path(lake.root, SECOND).parent)
     write_tree(lake.root, {SECOND: "id\nx"})
     table = crawl_sales(lake, prefix).table
-    assert rows_of(spark.sql(f"SHOW PARTITIONS {table}")) == [("date_key=2024-03-01",), ("date_key=2024-03-02",)]
+    assert rows_of(spark.sql(f"SHOW PARTITIONS {table}_lines")) == [("date_key=2024-03-01",), ("date_key=2024-03-02",)]
     assert rows_of(spark.table(table)) == [("x", "2024-03-02")]
 
 
@@ -89,7 +115,9 @@ def test_the_weather_table_is_nested_and_marks_vanished_fields_and_days(spark, l
         "date_key", "store_id", f"{inside}main.temp", f"{inside}main.old", f"{inside}sky[0].id"
     )
     assert_rows(values, [("2024-03-01", "S1", 20.0, True, 1), ("2024-03-02", "S2", 20.5, None, 2)])
-    assert ("deprecated_partitions", "2024-03-01") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {crawl.table}"))
+    stored = crawl.table if packed else f"{crawl.table}_files"
+    assert ("deprecated_partitions", "2024-03-01") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {stored}"))
+    assert [column.name for column in spark.catalog.listColumns(stored) if column.isPartition] == ["date_key"] * packed
     assert (
         spark.table(crawl.table).select(f"{inside}main").schema["main"].dataType["old"].metadata
         == {"comment": "deprecated"}

@@ -1,10 +1,12 @@
 import hashlib
+import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, file_stamps, frame, march, rows_of, write_tree
-from tillcast.plans.landing import land_files
+from tests.support import assert_rows, file_stamps, frame, march, rows_of, settings, write_tree
+from tillcast.plans.landing import land_days, land_files
 from tillcast.sources import files
 
 FIRST, SECOND = "sales_transaction_data_20240301.csv", "sales_transaction_data_20240302.csv"
@@ -52,9 +54,9 @@ def test_only_new_and_changed_files_are_copied_byte_for_byte(lake, source):
 
 def test_a_second_run_copies_only_what_is_outstanding(lake, source):
     assert land_files(lake, source, day=march(1)).counts["NEW"] == 3
-    landed = file_stamps(lake.root)
+    landed = file_stamps(lake.path("raw"))
     assert land_files(lake, source).counts == {"NEW": 1, "UPDATE": 0, "SKIP": 3, "MISSING": 0, "IGNORED": 1}
-    assert landed.items() < file_stamps(lake.root).items()
+    assert landed.items() < file_stamps(lake.path("raw")).items()
 
 
 def test_a_missing_file_makes_the_run_incomplete_but_stops_nothing(spark, lake, source):
@@ -64,6 +66,55 @@ def test_a_missing_file_makes_the_run_incomplete_but_stops_nothing(spark, lake,
     assert ("dim_store_2.csv", None, "MISSING") in rows_of(listed.report, "file_name", "size_bytes", "action")
 
 
+def swap_unnoticed(path, content):
+    """Give a file other content of the same size and time, so that only reading it could tell."""
+    before = os.stat(path)
+    Path(path).write_text(content)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_unchanged_files_are_not_read_again_but_a_change_of_equal_size_is_landed(lake, source):
+    def updated(**options):
+        return rows_of(land_files(lake, source, **options).report.where("action = 'UPDATE'"), "file_name")
+
+    land_files(lake, source)
+    swap_unnoticed(lake.path("raw/master/dim_store.csv"), "lake")
+    swap_unnoticed(f"{source}/dim_store.csv", "till")
+    write_tree(source, {"dim_product.csv": "new?"})
+    assert updated() == [("dim_product.csv",)]
+    assert updated(verify=True) == [("dim_store.csv",)]
+
+
+def test_the_manifest_adopts_landed_files_and_follows_the_daily_runs(lake, source):
+    write_tree(
+        lake.root, {"raw/master/dim_store.csv": "same", "raw/master/dim_product.csv": "old!", "raw/sales/x/y": ""}
+    )
+    landings = land_days(lake, source, [march(9), march(1)])
+    assert [landing.is_complete for landing in landings.values()] == [True, False]
+    assert_rows(
+        lake.manifest.read().select("object_key", "size_bytes", "copied_on", "replaced_md5", "n_skips"),
+        [
+            ("raw/master/dim_store.csv", 4, None, None, 2),
+            ("raw/master/dim_product.csv", 4, march(1), hashlib.md5(b"old!").hexdigest(), 1),
+            ("raw/sales/x/y", 0, None, None, 0),
+            (FIRST_KEY, len(BYTES), march(1), None, 0),
+        ],
+    )
+
+
+def test_listing_spreads_each_level_and_tasks_follow_the_bytes(spark, tmp_path):
+    root = write_tree(tmp_path, {f"day/store{n}/file": "x" * 100_000 for n in range(60)})
+    listing = files.list_files(spark, root)
+    assert listing.count() == 60 and listing.select(F.input_file_name()).distinct().count() > 1
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "140000"}):
+        assert files.count_tasks(listing, F.col("size_bytes")) >= 50
+
+
+def test_the_results_of_one_action_leave_in_bounded_batches():
+    sizes = [len(group) for group in files._bounded_groups({"name": "x" * 1000} for _ in range(20_000))]
+    assert sum(sizes) == 20_000 and max(sizes) < 5000
+
+
 def test_no_name_can_lead_outside_its_folder(spark, tmp_path):
     with pytest.raises(Exception, match="points outside"):
         files.write_files(frame(spark, [("../escaped", "x")], "name string, content string"), str(tmp_path / "inside"))

@@ -72,20 +72,31 @@ def test_a_day_without_files_ingests_nothing(lake):
 def test_a_large_file_is_split_over_tasks_without_losing_a_line(spark, lake):
     write_tree(lake.root, {f"{DAY}/large.csv": HEADER + "".join(f"\r\n{number},,,,,," for number in range(3000))})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        records = CsvFiles.from_folders(spark, lake.root, [DAY], large_file_bytes=1000).records
+        records = CsvFiles.from_folders(spark, lake.root, [DAY], block_bytes=1000).records
         assert records.select(F.spark_partition_id()).distinct().count() > 5
         assert_rows(records.select("line"), [(f"{number},,,,,,",) for number in range(3000)])
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, 50, 10**6])
+@pytest.mark.parametrize("large_file_bytes", [1, 50, 10**6])
 def test_files_read_alike_from_folders_and_from_a_table(lake, contents, large_file_bytes):
     write_tree(lake.root, FILES)
     on_disk = CsvFiles.from_folders(lake.spark, lake.root, ["raw"], large_file_bytes)
     in_table = CsvFiles.from_contents(contents, large_file_bytes)
-    assert rows_of(on_disk.headers) == rows_of(in_table.headers)
+    assert rows_of(on_disk.headers, *in_table.headers.columns) == rows_of(in_table.headers)
     assert rows_of(on_disk.records) == rows_of(in_table.records, *on_disk.records.columns)
 
 
+def test_small_and_large_files_lose_no_line_of_white_space_and_no_name_is_hidden(lake):
+    records = "1,,,,,,\n  \n\t\r\n"
+    padding = "2,,,," + "x" * (5 << 20) + ",,\n"
+    names = {"small.csv": records, "large.csv": padding + records, "_c.csv": records, "_resend/.b.csv": records}
+    leftovers = ["_SUCCESS", ".small.csv.crc", ".partial-1", "_temporary/0/a.csv", ".spark-staging-1/a.csv"]
+    write_tree(lake.path(DAY), {name: f"{HEADER}\n{names.get(name, records)}" for name in [*names, *leftovers]})
+    assert ingest_sales(lake).n_accepted == 5
+    set_aside = [(f"{DAY}/{name}", line) for name in names for line in ("  ", "\t")]
+    assert_rows(lake.file_quarantine.read().select("object_key", "line"), set_aside)
+
+
 def test_salvage_matches_columns_by_name(contents):
     salvaged = salvage_by_name(CsvFiles.from_contents(contents.where("object_key rlike 'drifted|colliding'")))
     assert_rows(

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import HEADER, assert_matches_sql, rows_of, sample_tables, write_tree
+from tests.support import HEADER, assert_matches_sql, assert_rows, rows_of, sample_tables, write_tree
 from tillcast.sources.tables import Tables
 from tillcast.sql_twins import sql_twin
 from tillcast.streaming import first_notices, layers, queries, runner, running_tables
@@ -63,12 +63,23 @@ def test_batches_and_restarts_change_nothing(spark, lake, tmp_path, monkeypatch,
 
 def test_files_are_picked_up_from_the_lake_as_they_land(lake):
     folder = "raw/sales/date_key=2024-03-01"
-    for name, content in {"a b.csv": f"{HEADER}\n1,,,,,,5\nbroken", "c.csv": "wrong"}.items():
+    for name, content in {"a b.csv": f"{HEADER}\n1,,,,,,5\nbroken", "c.csv": "wrong", "_empty.csv": ""}.items():
         write_tree(lake.root, {f"{folder}/{name}": content})
         ledger = layers.ingest_files(lake, layers.landed_sales_stream(lake))
-    assert rows_of(ledger) == [(f"{folder}/a b.csv", "LOADED", 1, 1, 5), (f"{folder}/c.csv", "REFUSED", 0, 0, None)]
+    refused = [(f"{folder}/{name}", "REFUSED", 0, 0, None) for name in ("c.csv", "_empty.csv")]
+    assert_rows(ledger, [(f"{folder}/a b.csv", "LOADED", 1, 1, 5), *refused])
     assert rows_of(lake.ingested_sales.read(), "transaction_id") == [("1",)]
-    assert rows_of(lake.file_quarantine.read(), "problem") == [("BROKEN_RECORD",), ("WRONG_HEADER",)]
+    assert rows_of(lake.file_quarantine.read(), "problem") == [("BROKEN_RECORD",), ("EMPTY_FILE",), ("WRONG_HEADER",)]
+
+
+def test_a_backlog_is_taken_in_several_batches_and_finished(spark, tmp_path):
+    sales, n_files = pieces("raw_sales")[0], 5 * spark.sparkContext.defaultParallelism
+    (tmp_path / "raw_sales.parquet").mkdir()
+    for number in range(n_files):
+        pq.write_table(sales.slice(number, 1), tmp_path / "raw_sales.parquet" / f"{number}.parquet")
+    backlog, sizes = Tables(spark, str(tmp_path)).stream("raw_sales"), []
+    runner.run_stream(backlog, lambda batch, _: sizes.append(batch.count()), str(tmp_path / "progress"))
+    assert (len(sizes), sum(sizes)) == (2, n_files)
 
 
 def test_failed_replies_are_kept_in_an_error_log(spark, lake):

@@ -8,7 +8,15 @@ import pytest
 
 from tests.support import assert_rows, file_stamps, frame, march, rows_of
 from tillcast import schemas
-from tillcast.plans.weather_collection import apply_replies, collect_weather
+from tillcast.plans.notices import decode_messages
+from tillcast.plans.silver import flatten_documents
+from tillcast.plans.weather_collection import (
+    apply_replies,
+    collect_into,
+    collect_weather,
+    retry_weather,
+    with_reply_class,
+)
 from tillcast.sources import weather_service
 from tillcast.sources.lake import Lake
 from tillcast.sources.weather_service import HttpWeatherService, RecordedWeatherService, call_with_retries, live_service
@@ -44,6 +52,61 @@ def test_only_unanswered_calls_are_retried_and_failures_write_nothing(spark, lak
     assert_rows(lake.raw_weather.read().drop("date_key"), [("late", "[1]"), ("refused", "0")])
 
 
+def test_a_failed_write_is_that_stores_error_alone(spark, lake):
+    scripts = dict.fromkeys(["S1", "S" * 300], [(200, "{}")])
+    stores, service = frame(
+        spark, [(store, 9.0, 108.0) for store in scripts], STORES
+    ), RecordedWeatherService(call_log(spark, scripts))
+    report = collect_weather(lake.raw_weather, stores, service, [march(1)]).report
+    assert rows_of(report, "status", "body", "message") == [
+        ("error", None, "The answer could not be stored: File name too long"),
+        ("success", "{}", None),
+    ]
+    assert rows_of(lake.raw_weather.read(), "store_id") == [("S1",)]
+
+
+def test_a_retry_calls_only_for_failed_or_chosen_requests(spark, lake):
+    scripts = {"good": [(200, "1"), (200, "2")], "shaky": [(503, None), (200, "3")], "throttled": [(429, None)]}
+    stores, service = frame(
+        spark, [(store, 9.0, 108.0) for store in scripts], STORES
+    ), RecordedWeatherService(call_log(spark, scripts))
+    service = service.after(collect_into(lake, stores, service, [march(1)]).report)
+    outcome = ["store_id", "earlier_attempts", "attempts", "status"]
+    assert rows_of(retry_weather(lake, service).report, *outcome) == [
+        ("shaky", 1, 1, "success"), ("throttled", 1, 4, "error")
+    ]
+    assert rows_of(lake.raw_weather.read(), "body") == [("1",), ("3",)]
+    assert rows_of(retry_weather(lake, service).report, *outcome) == [("throttled", 4, 4, "error")]
+    chosen = retry_weather(lake, service, [march(1)], stores.where("store_id = 'good'"))
+    assert rows_of(chosen.report, *outcome, "body") == [("good", 1, 1, "success", "2")]
+
+
+def test_the_live_service_leaves_the_weather_of_a_past_day_alone(spark, lake):
+    lake.raw_weather.put(frame(spark, [(march(1), "S1", "1")], schemas.RAW_WEATHER))
+    service = HttpWeatherService(URL, KEY, open_url=None)
+    report = collect_weather(lake.raw_weather, frame(spark, [("S1", 9.0, 108.0)], STORES), service, [march(1)]).report
+    assert rows_of(report, "attempts", "status", "message") == [
+        (0, "error", "The live service knows only today's weather.")
+    ]
+    assert rows_of(lake.raw_weather.read(), "body") == [("1",)]
+
+
+@pytest.mark.parametrize(
+    "parse, column, expected",
+    [
+        (flatten_documents, "temp_celsius", 20.0),
+        (decode_messages, "problem", "NO_DAY"),
+        (with_reply_class, "reply_class", "GOOD"),
+    ],
+)
+def test_json_may_repeat_a_key_in_a_plain_session(spark, parse, column, expected):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    schema = f"{schemas.RAW_WEATHER}, http_status int, message_id bigint, request_id string"
+    rows = frame(plain, [(march(1), "S1", '{"cod": 1, "main": {"temp": 20}, "cod": 2}', 200, 1, "a")], schema)
+    assert rows_of(parse(rows), column) == [(expected,)]
+
+
 def test_strict_mode_fails_before_any_call(spark, lake):
     with pytest.raises(ValueError, match="S2"):
         collect_weather(

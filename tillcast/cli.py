@@ -7,13 +7,15 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.plans import crawl, export, gold, late_arrivals, masters, notices
+from tillcast.plans import compaction, crawl, export, gold, late_arrivals, masters, notices
 from tillcast.plans.daily_run import run_daily
-from tillcast.plans.landing import land_files, usual_files
-from tillcast.plans.sales_files import folders_not_ingested, ingest_sales
+from tillcast.plans.landing import land_days, land_files, usual_files
+from tillcast.plans.restatement import restate_gold
+from tillcast.plans.sales_files import ingest_changed, ingest_sales
 from tillcast.plans.silver import run_silver
-from tillcast.plans.weather_collection import collect_weather, pack_documents
+from tillcast.plans.weather_collection import collect_into, pack_documents, retry_weather
 from tillcast.query_list import table_queries
 from tillcast.session import build_session
 from tillcast.sources.database import Database
@@ -59,14 +61,18 @@ _OPTIONS = {
     "--run-id": {"help": "give a retry the id of its first try, so that its notices count as resends"},
     "--jdbc-url": {"required": True, "help": "the serving database"},
     "--jdbc-class": {"help": "the JDBC implementation's class, if it comes with --jars"},
+    "--connections": {"type": int, "default": 8, "help": "the most that load at once (default: %(default)s)"},
     "--table": {"default": DEFAULT_TABLE, "help": "the serving table (default: %(default)s)"},
     "--every": {"help": "keep running and look for work at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "take at most this many files at a time"},
+    "--rows-per-file": {"type": int, "default": compaction.ROWS_PER_FILE, "help": "at most (default: %(default)s)"},
+    "--store": {"action": "append", "help": "ask for this store, whatever its status; may be repeated"},
+    "--verify": {"action": "store_true", "help": "read every file, even if its size and time are unchanged"},
     "--output": {"help": "a new folder to write the result to as Parquet, instead of showing its first rows"},
 }
 _LAKE = ("--lake", "--packed-weather")
 _DAYS = ("--day", "--through")
-_TARGET = ("--jdbc-url", "--jdbc-class", "--table")
+_TARGET = ("--jdbc-url", "--jdbc-class", "--connections", "--table")
 
 
 class Arguments(argparse.Namespace):
@@ -86,7 +92,7 @@ class Arguments(argparse.Namespace):
         properties = {key: os.environ[name] for key, name in _JDBC_VARIABLES.items() if name in os.environ}
         if self.jdbc_class:
             properties["driver"] = self.jdbc_class
-        return ServingTable(Database(self.spark, self.jdbc_url, properties), self.table)
+        return ServingTable(Database(self.spark, self.jdbc_url, properties, self.connections), self.table)
 
 
 Command = Callable[[Arguments], int | None]
@@ -110,10 +116,15 @@ def _daily(args: Arguments) -> int:
     return INCOMPLETE if report.counts["missing_files"] or report.counts["failed_requests"] else 0
 
 
-@_command("land", *_LAKE, "--source", "--day")
+@_command("land", *_LAKE, "--source", *_DAYS, "--verify")
 def _land(args: Arguments) -> int:
-    """Copy new and changed source files into the raw zone."""
-    return 0 if land_files(args.open_lake(), args.source, args.day).is_complete else INCOMPLETE
+    """Copy new and changed source files into the raw zone: all at once, or day by day."""
+    lake = args.open_lake()
+    if days := args.days():
+        landings = land_days(lake, args.source, days, verify=args.verify).values()
+    else:
+        landings = [land_files(lake, args.source, verify=args.verify)]
+    return 0 if all(landing.is_complete for landing in landings) else INCOMPLETE
 
 
 @_command("stores", *_LAKE)
@@ -125,12 +136,21 @@ def _stores(args: Arguments) -> None:
 
 @_command("collect", *_LAKE, *_DAYS, "--strict")
 def _collect(args: Arguments) -> int:
-    """Fetch every store's weather from the live service and file it under the given day, today by default."""
+    """Fetch every store's weather from the live service, which can answer only for today."""
     lake = args.open_lake()
-    collection = collect_weather(lake.raw_weather, lake.stores.read(), live_service(), args.days(), args.strict)
+    collection = collect_into(lake, lake.stores.read(), live_service(), args.days(), args.strict)
     return INCOMPLETE if collection.n_failed else 0
 
 
+@_command("retry", *_LAKE, *_DAYS, "--store")
+def _retry(args: Arguments) -> int:
+    """Fetch weather again for the day's failed requests, or for chosen stores; today's by default."""
+    lake = args.open_lake()
+    stores = lake.stores.read().where(F.col("store_id").isin(args.store)) if args.store else None
+    retried = retry_weather(lake, live_service(), args.days() or [date.today()], stores)
+    return INCOMPLETE if retried.n_failed or retried.n_stored < len(set(args.store or ())) else 0
+
+
 @_command("pack", "--lake", *_DAYS)
 def _pack(args: Arguments) -> None:
     """Copy loose weather documents into the packed layout."""
@@ -158,9 +178,9 @@ def _silver(args: Arguments) -> None:
 
 @_command("gold", *_LAKE, *_DAYS, "--zone", "--append", "--lenient")
 def _gold(args: Arguments) -> None:
-    """Build gold days from the sales and silver weather of all folders, first ingesting any new sales folder."""
+    """Build gold days from the sales and silver weather of all folders, first ingesting new and changed sales."""
     lake = args.open_lake()
-    ingest_sales(lake, folders_not_ingested(lake), strict=not args.lenient)
+    ingest_changed(lake, strict=not args.lenient)
     gold.run_gold(lake, args.days(), args.zone, args.append)
 
 
@@ -176,6 +196,19 @@ def _gold_merge(args: Arguments) -> None:
     late_arrivals.run_merge(args.open_lake(), args.through or date.today())
 
 
+@_command("restate", *_LAKE, "--zone")
+def _restate(args: Arguments) -> None:
+    """Rewrite the gold days that corrected files and refetched weather have changed, and show what went and came."""
+    differences = restate_gold(args.open_lake(), args.zone)
+    differences.groupBy("date_key").sum("rows_removed", "rows_added").sort("date_key").show(100)
+
+
+@_command("compact", *_LAKE, *_DAYS, "--rows-per-file")
+def _compact(args: Arguments) -> None:
+    """Merge the small files of gold's days."""
+    compaction.compact_gold(args.open_lake().gold, args.rows_per_file, args.days()).sort("date_key").show(100)
+
+
 @_command("announce", *_LAKE, *_DAYS, "--run-id")
 def _announce(args: Arguments) -> None:
     """Publish a READY notice for each finished gold day."""
@@ -219,6 +252,13 @@ def _stream(args: Arguments) -> None:
     job(args.open_lake(), *(tables.stream(name, args.files_per_batch) for name in names), every=args.every)
 
 
+@_command("stream-landed", *_LAKE, "--files-per-batch")
+def _stream_landed(args: Arguments) -> None:
+    """Ingest, each exactly once, the sales files that have landed in the lake since this job last ran."""
+    lake = args.open_lake()
+    layers.ingest_files(lake, layers.landed_sales_stream(lake, args.files_per_batch or layers.FILES_PER_BATCH))
+
+
 @_command("query", "name", "--tables", "--output")
 def _query(args: Arguments) -> None:
     """Run an audit, a report, a model or a job over a folder of tables."""

@@ -32,6 +32,17 @@ def quotes_closed(line: Column) -> Column:
     return ~line.contains('"') | F.concat(F.lit(","), line).rlike(_ALL_QUOTES_CLOSED)
 
 
+def record_fields_sql(line: str) -> str:
+    """``split_fields`` as SQL text for a view, and null unless ``quotes_closed``."""
+    inside, rest = (f"regexp_extract(field, r'{_QUOTED_PART_AND_REST}', {group})" for group in (1, 2))
+    return f'''CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN ',' || {line} RLIKE r'{_ALL_QUOTES_CLOSED}' THEN transform(
+            regexp_extract_all(',' || {line}, r'{_NEXT_FIELD}'),
+            field -> if(startswith(field, '"'), replace({inside}, '""', '"') || {rest}, field))
+    END'''
+
+
 def field_at(fields: Column, index: Column | int) -> Column:
     """The field at a place counted from 0; null if it is empty or absent."""
     return F.nullif(F.get(fields, index), F.lit(""))

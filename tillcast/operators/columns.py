@@ -51,5 +51,10 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_json(rows: DataFrame, name: str, text: Column, as_type: str = "variant") -> DataFrame:
-    """Add ``text`` parsed into ``as_type``; null unless it is exactly one valid JSON value."""
+    """Add ``text`` parsed into ``as_type``; null unless it is exactly one valid JSON value.
+
+    An object may repeat a key, and then its last value counts. Spark has only a session setting for that, which it
+    reads whenever the plan runs, so the setting is turned on here and stays on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_column_once(rows, name, parse_framed(text)).withColumn(name, unframe(F.col(name), as_type))

@@ -16,12 +16,11 @@ from tillcast.functions.keys import folder_value
 from tillcast.operators.columns import union_all
 from tillcast.operators.json_paths import nested_schema, scalar_paths, widest_type
 from tillcast.scratch import materialize
-from tillcast.sources.catalog import ExternalTable
 from tillcast.sources.csv_files import CsvFiles
+from tillcast.sources.database import checked_name
 from tillcast.sources.editions import EditionedTable
 from tillcast.sources.lake import Lake
-
-MAX_TABLE_COLUMNS = 20_000
+from tillcast.sources.raw_tables import register_sales, register_weather
 
 _ENTRIES = (
     "kind string, name string, data_type string, steps array<string>, first_crawl int, place bigint,"
@@ -117,13 +116,7 @@ def _record(lake: Lake, table: str, found: DataFrame) -> tuple[StructType, list[
     evolved = materialize(_evolve(state.read(), found), "crawl")
     is_partition = F.col("kind") == "partition"
     # Columns keep their order from crawl to crawl, and new ones go last.
-    columns = (
-        evolved.where(~is_partition)
-        .orderBy("first_crawl", F.asc_nulls_last("place"), "name")
-        .take(MAX_TABLE_COLUMNS + 1)
-    )
-    if len(columns) > MAX_TABLE_COLUMNS:
-        raise ValueError(f"{table} would have more than {MAX_TABLE_COLUMNS} columns; its names look like data.")
+    columns = evolved.where(~is_partition).orderBy("first_crawl", F.asc_nulls_last("place"), "name").collect()
     gone = evolved.where(is_partition & F.col("is_deprecated")).select(F.sort_array(F.collect_list("name"))).first()[0]
     state.publish(evolved.drop("old_type", "new_type", "change"))
     changes = evolved.select("kind", "name", "old_type", "new_type", "change")
@@ -131,26 +124,18 @@ def _record(lake: Lake, table: str, found: DataFrame) -> tuple[StructType, list[
 
 
 def crawl_sales(lake: Lake, prefix: str = "raw_") -> Crawl:
-    """Register the sales zone as the table ``{prefix}sales``; the prefix may start with a database name.
-
-    Spark reads CSV tables by position, so the table follows the most common header. For files that
-    order their columns differently, see ``sales_files.salvage_by_name``.
-    """
-    table = ExternalTable(
-        lake.spark, f"{prefix}sales", lake.raw_sales.root, "csv", ["date_key"], {"header": "true", "escape": '"'}
-    )
-    found = materialize(profile_sales_files(lake.sales_files()), "sales-profile")
-    columns, deprecated_days, changes = _record(lake, table.name, found)
+    """Register the sales zone as ``{prefix}sales``, with columns matched by name. The prefix may name a database."""
+    name, files = checked_name(f"{prefix}sales"), lake.sales_files()
+    found = materialize(profile_sales_files(files), "sales-profile")
+    columns, deprecated_days, changes = _record(lake, name, found)
     if columns:
-        table.register(columns, deprecated_days)
-    return Crawl(table.name, found.select("kind", "name", "data_type", "n_files"), changes)
+        register_sales(lake, name, files, columns, deprecated_days)
+    return Crawl(name, found.select("kind", "name", "data_type", "n_files"), changes)
 
 
 def crawl_weather(lake: Lake, prefix: str = "raw_", days: Collection[date] | None = None) -> Crawl:
-    """Register the weather zone as the table ``{prefix}weather``, from all its day folders or from ``days``."""
-    zone = lake.raw_weather
-    table = ExternalTable(lake.spark, f"{prefix}weather", zone.root, "json", zone.partition_columns, {})
-    documents = zone.read(days)
+    """Register the weather zone as ``{prefix}weather``, from all its day folders or from ``days``."""
+    name, documents = checked_name(f"{prefix}weather"), lake.raw_weather.read(days)
     found = materialize(scalar_paths(documents, "body", "date_key"), "weather-profile")
     fields = found.select(
         F.lit("field").alias("kind"),
@@ -164,7 +149,7 @@ def crawl_weather(lake: Lake, prefix: str = "raw_", days: Collection[date] | Non
         .distinct()
         .select(F.lit("partition").alias("kind"), F.col("date_key").cast("string").alias("name"))
     )
-    columns, deprecated_days, changes = _record(lake, table.name, union_all(fields, folders))
+    columns, deprecated_days, changes = _record(lake, name, union_all(fields, folders))
     if columns:
-        table.register(zone.file_schema(columns), deprecated_days)
-    return Crawl(table.name, found.drop("steps"), changes)
+        register_weather(lake, name, columns, deprecated_days)
+    return Crawl(name, found.drop("steps"), changes)

@@ -81,14 +81,10 @@ def write_gold(
     return counts
 
 
-def run_gold(
-    lake: Lake,
-    days: Collection[date] | None = None,
-    zone: str = "UTC",
-    append: bool = False,
-    folders: Collection[date | None] | None = None,
-) -> GoldCounts:
-    """Build all gold days, or ``days``, from the lake's ingested sales and silver weather.
+def gold_inputs(
+    lake: Lake, days: Collection[date] | None, zone: str, folders: Collection[date | None] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The lake's ingested sales and silver weather for all gold days, or for ``days``.
 
     A row counts whichever folder it came in. A caller that knows which ``folders`` feed the days can name them.
     """
@@ -96,7 +92,19 @@ def run_gold(
     if days is not None:
         sales = sales.where(F.col("sale_day").isin(*days))
         silver = silver.where(day_in_zone(F.col("timestamp"), zone).isin(*days))
-    return write_gold(lake, sales.select(*SALES_COLUMNS, "date_key"), silver, zone, append, days or ())
+    return sales.select(*SALES_COLUMNS, "date_key"), silver
+
+
+def run_gold(
+    lake: Lake,
+    days: Collection[date] | None = None,
+    zone: str = "UTC",
+    append: bool = False,
+    folders: Collection[date | None] | None = None,
+) -> GoldCounts:
+    """Build all gold days, or ``days``, from ``gold_inputs``. A day that has lost all its rows is emptied."""
+    scope = lake.gold.days() if days is None else days
+    return write_gold(lake, *gold_inputs(lake, days, zone, folders), zone, append, scope)
 
 
 def observations_by_folder(silver: DataFrame) -> DataFrame:

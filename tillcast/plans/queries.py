@@ -36,6 +36,16 @@ def collect_store_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return _collect_recorded(Lake.temporary(spark), Tables(spark, data_dir))
 
 
+def retry_failed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect weather for each day of the call log, then make only the failed requests again and report those."""
+    lake, tables = Lake.temporary(spark, packed_weather=True), Tables(spark, data_dir)
+    service = RecordedWeatherService(tables.read("weather_replies"))
+    days = distinct_values(service.replies, "date_key")
+    first = weather_collection.collect_into(lake, tables.read("dim_store"), service, days)
+    retried = weather_collection.retry_weather(lake, service.after(first.report)).report
+    return retried.select("store_id", "date_key", "earlier_attempts", "attempts", "status", "path", "body", "message")
+
+
 def silver_from_collected_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect weather into one JSON file per day and store, then build silver from those files."""
     lake = Lake.temporary(spark)

@@ -61,13 +61,14 @@ def observations(silver: DataFrame, zone: str = "UTC") -> DataFrame:
     return dated.where(F.col("day").between(date.min.isoformat(), date.max.isoformat()))
 
 
-def write_silver(lake: Lake, documents: DataFrame) -> int:
-    """Replace the silver days that ``documents`` are filed under, and return the number of rows."""
-    n_rows = lake.silver_weather.replace(flatten_documents(documents)).n_rows
+def write_silver(lake: Lake, documents: DataFrame, scope: Collection[date] = ()) -> int:
+    """Replace the silver days that ``documents`` are filed under, empty the others in ``scope``, and count the rows."""
+    n_rows = lake.silver_weather.replace(flatten_documents(documents), scope).n_rows
     log.info("Wrote %d silver weather rows.", n_rows)
     return n_rows
 
 
-def run_silver(lake: Lake, days: Collection[date] | None = None) -> int:
+def run_silver(lake: Lake, days: Collection[date | None] | None = None) -> int:
     """Rebuild silver from the lake's raw weather, for all days or for ``days``."""
-    return write_silver(lake, lake.raw_weather.read(days))
+    days = days and set(days) - {None}
+    return write_silver(lake, lake.raw_weather.read(days), days or ())

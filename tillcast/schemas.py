@@ -12,6 +12,9 @@ FILE_QUARANTINE = "object_key string, problem string, line string, date_key date
 
 RAW_WEATHER = "date_key date, store_id string, body string"
 WEATHER_REPLIES = "reply_id bigint, store_id string, date_key date, called_at timestamp, http_status int, body string"
+WEATHER_STATUS = (
+    "store_id string, latitude double, longitude double, attempts int, status string, message string, date_key date"
+)
 
 # The fields of a weather document that are used. The service varies their JSON types, so readings are
 # taken as text and the fields whose JSON type matters are taken as variants.
@@ -39,4 +42,8 @@ DIM_PRODUCT = f"id string, name string, price {MONEY}, category string, base dou
 
 SOURCE_FILES = "file_name string, listed_at timestamp, content string"
 LAKE_FILES = "object_key string, landed_at timestamp, content string"
+LANDING_MANIFEST = (
+    "object_key string, md5 string, size_bytes bigint, copied_on date, replaced_md5 string, n_skips bigint,"
+    " source_modified_ns bigint, landed_modified_ns bigint, folder string"
+)
 READY_MESSAGES = "message_id bigint, request_id string, published_at timestamp, body string"

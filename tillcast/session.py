@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Landed files are mostly small; a lower charge per file packs more of them into a task.
     "spark.sql.files.openCostInBytes": "1m",
-    # A JSON document that repeats a key keeps the last value instead of counting as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams forget no key, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

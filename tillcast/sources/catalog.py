@@ -1,4 +1,4 @@
-"""External tables in Spark's catalog over folders of raw files. Registering never touches the files."""
+"""External tables and views in Spark's catalog over folders of raw files. Registering never touches the files."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,17 +10,33 @@ from tillcast.sources import storage
 from tillcast.sources.database import checked_name
 
 
-def _quoted(text: str) -> str:
+def sql_text(text: str) -> str:
+    """A text as an SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_name(name: str) -> str:
+    """Any name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def register_view(spark: SparkSession, name: str, columns: Sequence[tuple[StructField, str]], source: str) -> None:
+    """Create or update a view over ``source``. Each column has the name and comment of a field, and an expression."""
+    names = ", ".join(
+        sql_name(field.name) + (f" COMMENT {sql_text(field.metadata['comment'])}" if field.metadata else "")
+        for field, _ in columns
+    )
+    values = ", ".join(f"{value} AS {sql_name(field.name)}" for field, value in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {checked_name(name)} ({names}) AS SELECT {values} {source}")
+
+
 def _described(fields: Sequence[StructField]) -> list[tuple]:
     return [(field.name, field.dataType, field.metadata.get("comment")) for field in fields]
 
 
 @dataclass(frozen=True)
 class ExternalTable:
-    """A catalog entry for the partitioned files at ``location``. Partition values are kept as text."""
+    """A catalog entry for the files at ``location``. Partition values are kept as text."""
 
     spark: SparkSession
     name: str
@@ -42,18 +58,19 @@ class ExternalTable:
             self._create(wanted)
         else:
             self._update(wanted, deprecated_days)
-        if storage.exists(self.spark, self.location):
+        if self.partition_columns and storage.exists(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)
-        listed = _quoted(",".join(deprecated_days))
+        listed = sql_text(",".join(deprecated_days))
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES (deprecated_partitions = {listed})")
+        self.spark.catalog.refreshTable(self.name)
 
     def _create(self, columns: list[StructField]) -> None:
         schema = StructType([*columns, *(StructField(name, StringType()) for name in self.partition_columns)])
         options = {**self.options, "path": storage.qualified(self.spark, self.location)}
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toDDL()}) USING {self.file_format}"
-            f" OPTIONS ({', '.join(f'{_quoted(key)} {_quoted(value)}' for key, value in options.items())})"
-            f" PARTITIONED BY ({', '.join(self.partition_columns)})"
+            f" OPTIONS ({', '.join(f'{sql_text(key)} {sql_text(value)}' for key, value in options.items())})"
+            + (f" PARTITIONED BY ({', '.join(self.partition_columns)})" if self.partition_columns else "")
         )
 
     def _update(self, wanted: list[StructField], deprecated_days: Sequence[str]) -> None:
@@ -69,7 +86,7 @@ class ExternalTable:
             self.spark.sql(f"DROP TABLE {self.name}")
             self._create(wanted)
             if deprecated_days and len(self.partition_columns) == 1:
-                kept = (f"PARTITION ({self.partition_columns[0]} = {_quoted(day)})" for day in deprecated_days)
+                kept = (f"PARTITION ({self.partition_columns[0]} = {sql_text(day)})" for day in deprecated_days)
                 self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(kept)}")
         elif added := wanted[len(current) :]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")

@@ -12,16 +12,15 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_text import quotes_closed, split_fields
-from tillcast.functions.keys import percent_decode
 from tillcast.operators.columns import with_column_once
 from tillcast.scratch import materialize
-from tillcast.sources import files, storage
+from tillcast.sources import files
 from tillcast.sources.partitioned import PartitionedTable
 
 LARGE_FILE_BYTES = 1 << 20
 
 # Unicode sets these two code points aside, so they can stand in for CSV syntax that is to be switched off.
-_NONCHARACTERS = ("\uffff", "\ufffe")
+NONCHARACTERS = ("\uffff", "\ufffe")
 
 
 def _without_carriage_return(line: Column) -> Column:
@@ -37,30 +36,13 @@ def _with_header(contents: DataFrame) -> DataFrame:
     return headed.withColumn("header", split_fields(F.col("header")))
 
 
+def _non_empty_lines(text: str) -> Column:
+    return F.array_remove(F.split(text, r"\r?\n|\r\z"), "")
+
+
 def _lines_of_contents(contents: DataFrame) -> DataFrame:
-    lines = F.array_remove(F.split("content", r"\r?\n|\r\z"), "")
-    numbered = _with_header(contents).select("object_key", "header", F.posexplode(lines).alias("line_no", "line"))
-    return numbered.where(F.col("line_no") > 0)
-
-
-def _lines_of_large_files(spark: SparkSession, root: str, folders: Sequence[str], above_bytes: int) -> DataFrame:
-    """Spark's CSV source with its syntax switched off: a line reader that splits files and skips their headers."""
-    separator, quote = _NONCHARACTERS
-    reader = spark.read.schema("line string, whole_line string").options(
-        header=True,
-        lineSep="\n",
-        sep=separator,
-        quote=quote,
-        escape=quote,
-        columnNameOfCorruptRecord="whole_line",
-        recursiveFileLookup=True,
-    )
-    scan = reader.csv([storage.join(root, folder) for folder in folders])
-    after_root = F.lit(len(storage.qualified(spark, root)) + 2)
-    return scan.where(F.col("_metadata.file_size") > above_bytes).select(
-        F.substr(percent_decode(F.col("_metadata.file_path")), after_root).alias("object_key"),
-        _without_carriage_return(F.coalesce("whole_line", "line")).alias("line"),
-    )
+    lines = F.posexplode(_non_empty_lines("content")).alias("line_no", "line")
+    return _with_header(contents).select("object_key", "header", lines).where(F.col("line_no") > 0)
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -91,26 +73,23 @@ class CsvFiles:
         return cls(_with_header(contents).select("object_key", "header"), _records(lines))
 
     @classmethod
-    def from_folders(
-        cls, spark: SparkSession, root: str, folders: Sequence[str], large_file_bytes: int = LARGE_FILE_BYTES
-    ) -> "CsvFiles":
-        """Read the files, hidden ones apart, under some ``folders`` of ``root``. Object keys are relative to ``root``.
+    def from_listing(cls, listing: DataFrame, root: str, block_bytes: int = files.BLOCK_BYTES) -> "CsvFiles":
+        """Read the files of a listing of ``root``. Headers also get their file's ``size_bytes`` and ``modified_ns``.
 
-        Headers come from a look at the start of each file. Small files are read whole, thousands to a task,
-        as opening a file costs Spark's scan more than parsing it. Large ones are split over tasks by that
-        scan, which also skips lines of only white space.
+        Headers come from a look at the start of each file, and travel with each block of its lines.
         """
-        visible = files.list_files(spark, root, folders).where(~F.col("name").rlike(r"(^|/)[._]"))
-        listing = materialize(files.first_lines(visible, root), "headers")
-        keyed_header = [F.col("name").alias("object_key"), split_fields(F.col("line")).alias("header")]
+        peeked = materialize(files.first_lines(listing, root), "headers")
+        keyed_header = F.col("name").alias("object_key"), split_fields(F.col("line")).alias("header")
+        blocks = files.read_bodies(peeked, root, block_bytes).select(*keyed_header, "text")
+        lines = blocks.select("object_key", "header", F.explode(_non_empty_lines("text")).alias("line"))
+        return cls(peeked.select(*keyed_header, "size_bytes", "modified_ns"), _records(lines))
 
-        is_large = F.col("size_bytes") > large_file_bytes
-        small, large = files.read_files(listing.where(~is_large), root), listing.where(is_large).select(keyed_header)
-        lines = _lines_of_contents(small.withColumnRenamed("name", "object_key")).drop("line_no")
-        if not large.isEmpty():
-            scanned = _lines_of_large_files(spark, root, folders, large_file_bytes)
-            lines = lines.unionByName(scanned.join(large, "object_key"))
-        return cls(listing.select(keyed_header), _records(lines))
+    @classmethod
+    def from_folders(
+        cls, spark: SparkSession, root: str, folders: Sequence[str], block_bytes: int = files.BLOCK_BYTES
+    ) -> "CsvFiles":
+        """Read all files under some ``folders`` of ``root``. Object keys are relative to ``root``."""
+        return cls.from_listing(files.list_files(spark, root, folders), root, block_bytes)
 
 
 class CsvTable(PartitionedTable):
@@ -121,5 +100,5 @@ class CsvTable(PartitionedTable):
         return self.spark.read.schema(self.schema).options(**options).csv(paths)
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
-        untouched = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "comment": _NONCHARACTERS[0]}
+        untouched = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "comment": NONCHARACTERS[0]}
         writer.options(header=True, escape='"', emptyValue="", **untouched).csv(path)

@@ -1,41 +1,65 @@
 """Listing, hashing, reading, copying and writing single files on the executors.
 
-Spark's file sources skip empty files, hold a binary file in memory whole and choose their own file names.
-Landing needs none of that, so tasks stream the bytes through Arrow's file systems (local, HDFS, S3, GCS,
+Spark's file sources skip empty files and some names, hold a binary file in memory whole and choose their own file
+names. Landing can have none of that, so tasks stream the bytes through Arrow's file systems (local, HDFS, S3, GCS,
 Azure) while Spark spreads the files over the cluster. Every action here is safe for Spark to retry.
 """
 
 import hashlib
+import math
+import os
 import re
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import batched, chain
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillcast.operators.sizing import shuffle_partitions, split_bytes
+from tillcast.scratch import materialize
 from tillcast.sources import storage
 
 # Tasks carry this module's code with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BLOCK_BYTES = 4 << 20
+
 _CHUNK_BYTES = 1 << 20
 _PEEK_BYTES = 1 << 12
+# Opening a file costs a task about as much as reading this many bytes.
+_OPEN_BYTES = 1 << 14
 _REMOTE_THREADS = 16
-_ROWS_IN_FLIGHT = 128
+_BATCH_BYTES = 4 << 20
+_BYTES_PER_VALUE = 64
 _PARTIAL_PREFIX = ".partial-"
+# What writers leave beside their data: markers, checksums, unfinished files and working folders.
+_LEFTOVER = re.compile(r"_SUCCESS|_temporary|\..*\.crc|\.partial-.*|\.spark-staging-.*")
 # An optional UTF-8 byte order mark and any empty lines, then the line itself and its end.
 _FIRST_LINE = re.compile(rb"(?:\xef\xbb\xbf)?(?:\r?\n)*([^\n]*)(\n?)")
+_LISTING = "name string, size_bytes bigint, modified_ns bigint"
+
+
+def _bounded_groups(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    group, size = [], 0
+    for row in rows:
+        group.append(row)
+        size += sum(_BYTES_PER_VALUE + (len(value) if isinstance(value, str) else 0) for value in row.values())
+        if size >= _BATCH_BYTES:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 def map_rows(
@@ -46,21 +70,34 @@ def map_rows(
     threads: int = 1,
     tasks: int | None = None,
 ) -> DataFrame:
-    """Run an I/O ``action`` for each row, spread over ``tasks`` tasks (one per core) of ``threads`` threads."""
+    """Run an I/O ``action`` for each row, spread over ``tasks`` tasks (by default one per core) of ``threads`` threads.
+
+    Results leave a task in batches of bounded size. With one thread, so do the results of a single action.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inputs = chain.from_iterable(batch.to_pylist() for batch in batches)
         with ThreadPoolExecutor(threads) as pool:
-            apply = pool.map if threads > 1 else map
-            for group in batched(inputs, _ROWS_IN_FLIGHT):
-                results = apply(lambda row: list(action(row)), group)
-                yield pa.RecordBatch.from_pylist(list(chain.from_iterable(results)), arrow_schema)
+            waves = (pool.map(lambda row: list(action(row)), wave) for wave in batched(inputs, 2 * threads))
+            results = chain.from_iterable(waves) if threads > 1 else map(action, inputs)
+            for group in _bounded_groups(chain.from_iterable(results)):
+                yield pa.RecordBatch.from_pylist(group, arrow_schema)
 
     tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(tasks, *spread_by).mapInArrow(run, schema)
 
 
+def _tasks_for(spark: SparkSession, n_files: int, n_bytes: int | None) -> int:
+    by_size = math.ceil((n_files * _OPEN_BYTES + (n_bytes or 0)) / split_bytes(spark))
+    return min(n_files, max(by_size, spark.sparkContext.defaultParallelism)) or 1
+
+
+def count_tasks(files: DataFrame, n_bytes: Column) -> int:
+    """Enough tasks for each to open and read about one split's worth, and for all cores that can have a file."""
+    return _tasks_for(files.sparkSession, *files.agg(F.count("*"), F.sum(n_bytes)).first())
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder as a task sees it. File names are relative to it."""
@@ -85,11 +122,19 @@ class Folder:
         filesystem, base = self._opened
         return filesystem, f"{base}/{name}".rstrip("/")
 
-    def listing(self, subfolder: str) -> Iterator[dict]:
+    def entries(self, subfolder: str) -> Iterator[dict]:
+        """The files and, without a size, the folders right under ``subfolder``; none if it does not exist."""
         filesystem, path = self._locate(subfolder)
-        entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
-        complete = (entry for entry in entries if entry.is_file and not entry.base_name.startswith(_PARTIAL_PREFIX))
-        return ({"name": entry.path[len(self._opened[1]) + 1 :], "size_bytes": entry.size} for entry in complete)
+        is_local = isinstance(filesystem, fs.LocalFileSystem)
+        for name, size, modified in _local_entries(path) if is_local else _remote_entries(filesystem, path):
+            if not _LEFTOVER.fullmatch(name):
+                yield {"name": f"{subfolder}/{name}".lstrip("/"), "size_bytes": size, "modified_ns": modified}
+
+    def stamp(self, name: str) -> tuple[int, int | None] | None:
+        """A file's size and modification time; None if there is no such file."""
+        filesystem, path = self._locate(name)
+        found = filesystem.get_file_info(path)
+        return (found.size, found.mtime_ns) if found.is_file else None
 
     def chunks(self, name: str, size: int = _CHUNK_BYTES) -> Iterator[bytes]:
         filesystem, path = self._locate(name)
@@ -113,14 +158,38 @@ class Folder:
                 stream.write(chunk)
         filesystem.move(partial, path)
 
-    def first_line(self, name: str) -> str | None:
-        start, line = b"", b""
-        for chunk in self.chunks(name, _PEEK_BYTES):
-            start += chunk
-            line, line_end = _FIRST_LINE.match(start).groups()
-            if line_end:
-                break
-        return line.removesuffix(b"\r").decode(errors="replace") or None
+    def first_line(self, name: str) -> tuple[str | None, int]:
+        """The first non-empty line, if there is one, and the offset of the byte after it."""
+        n_bytes = _PEEK_BYTES
+        while True:
+            start = self.read_range(name, 0, n_bytes)
+            found = _FIRST_LINE.match(start)
+            if found[2] or len(start) < n_bytes:
+                return found[1].removesuffix(b"\r").decode(errors="replace") or None, found.end()
+            n_bytes *= 4
+
+    def lines_from(self, name: str, start: int, n_bytes: int) -> str:
+        """The whole lines that begin in a range of bytes, which must not be at the very start of the file."""
+        filesystem, path = self._locate(name)
+        with filesystem.open_input_file(path) as file:
+            file.seek(start - 1)
+            parts = [file.read(n_bytes + 1).partition(b"\n")[2]]
+            while parts[-1] and not parts[-1].endswith(b"\n"):
+                parts.append(b"".join(file.read(_PEEK_BYTES).partition(b"\n")[:2]))
+        return b"".join(parts).decode(errors="replace")
+
+
+def _local_entries(path: str) -> Iterator[tuple]:
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(path) as found:
+        for entry in found:
+            with suppress(FileNotFoundError):
+                facts = entry.stat()
+                yield (entry.name, None, None) if entry.is_dir() else (entry.name, facts.st_size, facts.st_mtime_ns)
+
+
+def _remote_entries(filesystem: fs.FileSystem, path: str) -> Iterator[tuple]:
+    for entry in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        yield (entry.base_name, entry.size, entry.mtime_ns) if entry.is_file else (entry.base_name, None, None)
 
 
 def open_folder(spark: SparkSession, path: str) -> Folder:
@@ -129,69 +198,115 @@ def open_folder(spark: SparkSession, path: str) -> Folder:
 
 
 def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
-    """The ``name``, relative to ``root``, and ``size_bytes`` of every file at any depth under ``subfolders``."""
-    folder = open_folder(spark, root)
-    starts = spark.range(1).select(F.explode(F.lit(list(subfolders)).cast("array<string>")).alias("start"))
-    return map_rows(starts, lambda row: folder.listing(row["start"]), "name string, size_bytes bigint", ["start"])
+    """The ``name`` under ``root``, ``size_bytes`` and ``modified_ns`` of every file at any depth in ``subfolders``.
+
+    Only the leftovers of writers are passed over. The folders of each level are spread over the tasks anew.
+    """
+    folder, size = open_folder(spark, root), F.col("size_bytes")
+    pending = spark.range(1).select(F.explode(F.lit(list(subfolders)).cast("array<string>")).alias("name"))
+    levels, n_pending = [], len(subfolders)
+    while n_pending or not levels:
+        tasks = _tasks_for(spark, n_pending, 0)
+        listed = map_rows(pending, lambda row: folder.entries(row["name"]), _LISTING, ["name"], folder.threads, tasks)
+        levels.append(materialize(listed, "listing"))
+        pending = levels[-1].where(size.isNull())
+        n_pending = pending.count()
+    return reduce(DataFrame.union, levels).where(size.isNotNull())
 
 
-def describe_files(names: DataFrame, root: str) -> DataFrame:
-    """Each ``name`` with its file's ``md5`` and ``size_bytes``, both null if there is no such file."""
-    folder = open_folder(names.sparkSession, root)
+def describe_files(known: DataFrame, root: str, tasks: int) -> DataFrame:
+    """Each ``name`` with its file's ``size_bytes``, ``modified_ns`` and ``md5``, all null if there is no such file.
+
+    ``known`` has the same columns from an earlier look, or nulls. A file whose size and time still match is not read.
+    """
+    folder = open_folder(known.sparkSession, root)
 
     def describe(row: dict) -> list[dict]:
-        digest, size = hashlib.md5(usedforsecurity=False), 0
-        try:
-            for chunk in folder.chunks(row["name"]):
-                digest.update(chunk)
-                size += len(chunk)
-        except FileNotFoundError:
+        if not (stamp := folder.stamp(row["name"])):
+            return [{"name": row["name"]}]
+        if row["modified_ns"] is not None and stamp == (row["size_bytes"], row["modified_ns"]):
             return [row]
-        return [{**row, "md5": digest.hexdigest(), "size_bytes": size}]
+        digest, size = hashlib.md5(usedforsecurity=False), 0
+        for chunk in folder.chunks(row["name"]):
+            digest.update(chunk)
+            size += len(chunk)
+        return [{"name": row["name"], "size_bytes": size, "modified_ns": stamp[1], "md5": digest.hexdigest()}]
 
-    return map_rows(
-        names.select("name"), describe, "name string, md5 string, size_bytes bigint", ["name"], folder.threads
-    )
+    return map_rows(known, describe, f"{_LISTING}, md5 string", ["name"], folder.threads, tasks)
 
 
 def first_lines(listing: DataFrame, root: str) -> DataFrame:
-    """Add to ``list_files`` each file's first non-empty ``line``, or null. Only the start of a file is read."""
+    """Add to ``list_files`` each file's first non-empty ``line``, or null, and the ``body_start`` after that line."""
     folder = open_folder(listing.sparkSession, root)
 
     def peek(row: dict) -> list[dict]:
-        return [{**row, "line": folder.first_line(row["name"])}]
+        line, body_start = folder.first_line(row["name"])
+        return [{**row, "line": line, "body_start": body_start}]
+
+    schema = f"{_LISTING}, line string, body_start bigint"
+    return map_rows(listing, peek, schema, ["name"], folder.threads, count_tasks(listing, F.lit(0)))
+
+
+def read_bodies(peeked: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The ``name`` and ``line`` of ``first_lines`` with the ``text`` after that line, in blocks of whole lines.
+
+    A file of any size is read this one way. A large one simply has more blocks, which go to different tasks.
+    """
+    folder, size = open_folder(peeked.sparkSession, root), F.col("size_bytes")
+    starts = F.explode(F.sequence("body_start", size - 1, F.lit(block_bytes)))
+    blocks = peeked.where(F.col("body_start") < size).withColumn("start", starts)
+    blocks = blocks.select("name", "line", "start", F.least(size - F.col("start"), F.lit(block_bytes)).alias("n_bytes"))
 
-    return map_rows(listing, peek, "name string, size_bytes bigint, line string", ["name"], folder.threads)
+    def read(row: dict) -> list[dict]:
+        return [{**row, "text": folder.lines_from(row["name"], row["start"], row["n_bytes"])}]
+
+    tasks = count_tasks(blocks, F.col("n_bytes"))
+    return map_rows(blocks, read, "name string, line string, text string", ["name", "start"], folder.threads, tasks)
 
 
-def read_files(names: DataFrame, root: str) -> DataFrame:
-    """Each ``name`` with its file's UTF-8 ``content``."""
-    folder = open_folder(names.sparkSession, root)
+def read_files(listing: DataFrame, root: str) -> DataFrame:
+    """Each ``name`` of ``list_files`` with its file's UTF-8 ``content``."""
+    folder = open_folder(listing.sparkSession, root)
 
     def read(row: dict) -> list[dict]:
         return [{**row, "content": b"".join(folder.chunks(row["name"])).decode(errors="replace")}]
 
-    return map_rows(names.select("name"), read, "name string, content string", ["name"], folder.threads)
+    tasks = count_tasks(listing, F.col("size_bytes"))
+    return map_rows(listing, read, "name string, content string", ["name"], folder.threads, tasks)
 
 
-def copy_files(moves: DataFrame, source_root: str, target_root: str) -> int:
-    """Copy each file ``source`` to ``target`` byte for byte, and return how many there were."""
+def copy_files(moves: DataFrame, source_root: str, target_root: str) -> DataFrame:
+    """Copy each file ``source``, of about ``size_bytes``, to ``target``. Returns that and its ``modified_ns``."""
     source, target = (open_folder(moves.sparkSession, root) for root in (source_root, target_root))
 
     def copy(row: dict) -> list[dict]:
         target.write(row["target"], source.chunks(row["source"]))
-        return [row]
+        return [{"target": row["target"], "modified_ns": target.stamp(row["target"])[1]}]
 
-    threads = max(source.threads, target.threads)
-    return map_rows(moves.select("source", "target"), copy, "target string", ["target"], threads).count()
+    threads, tasks = max(source.threads, target.threads), count_tasks(moves, F.col("size_bytes"))
+    return materialize(map_rows(moves, copy, "target string, modified_ns bigint", ["target"], threads, tasks), "copies")
 
 
-def write_files(texts: DataFrame, root: str) -> int:
-    """Write each ``content`` as UTF-8 to the file ``name``, and return how many there were."""
+def _write_each(texts: DataFrame, root: str, tolerated: tuple[type[Exception], ...]) -> DataFrame:
     folder = open_folder(texts.sparkSession, root)
 
     def write(row: dict) -> list[dict]:
-        folder.write(row["name"], [row["content"].encode()])
-        return [{"name": row["name"]}]
+        try:
+            folder.write(row["name"], [row["content"].encode()])
+        except tolerated as failure:
+            return [{"name": row["name"], "error": os.strerror(failure.errno) if failure.errno else str(failure)}]
+        return []
+
+    tasks = shuffle_partitions(texts, at_least=texts.sparkSession.sparkContext.defaultParallelism)
+    contents = texts.select("name", "content")
+    return map_rows(contents, write, "name string, error string", ["name"], folder.threads, tasks)
+
+
+def write_files(texts: DataFrame, root: str) -> None:
+    """Write each ``content`` as UTF-8 to the file ``name``."""
+    _write_each(texts, root, ()).count()
+
 
-    return map_rows(texts.select("name", "content"), write, "name string", ["name"], folder.threads).count()
+def try_write_files(texts: DataFrame, root: str) -> DataFrame:
+    """``write_files``, but one failed write stops no other. Returns the ``name`` and ``error`` of those that failed."""
+    return materialize(_write_each(texts, root, (OSError,)), "failed-writes")

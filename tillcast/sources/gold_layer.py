@@ -1,5 +1,6 @@
 """The gold layer's folders."""
 
+import math
 from collections.abc import Collection
 from datetime import date
 
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from tillcast import schemas
 from tillcast.functions.keys import DAY_PREFIX
 from tillcast.operators.columns import lowercase_columns, union_all
+from tillcast.operators.numbering import NumberedDays
 from tillcast.sources import storage
 from tillcast.sources.partitioned import PartitionedTable, Written, empty_frame
+from tillcast.sources.redo import RedoLog
 
 _COMPLETE = "_SUCCESS"
 
@@ -57,6 +60,37 @@ class GoldLayer(PartitionedTable):
         stored = self._reader().option("mergeSchema", True).parquet(*paths)
         return union_all(declared, lowercase_columns(stored.withColumn("date_key", _day_of_file())))
 
+    def repack(self, days: Collection[date], rows_per_file: int) -> None:
+        """Rewrite days that have the same columns into the fewest files of at most ``rows_per_file`` rows.
+
+        If this stops half way, the next write to the layer, or ``finish_repacking``, completes it.
+        """
+        rows = self.read_as_stored(days).withColumn("_rows_per_file", F.lit(rows_per_file))
+        self._repacking.run(lambda folder: NumberedDays.write(rows, folder))
+
+    def finish_repacking(self) -> None:
+        """Complete a ``repack`` that was stopped."""
+        self._repacking.finish_stopped()
+
+    @property
+    def _repacking(self) -> RedoLog:
+        return RedoLog(self.spark, storage.join(self.root, "_repacking"), self._write_even_files)
+
+    def _write_even_files(self, folder: str) -> None:
+        """One task writes each file, so a large day is written by many."""
+        numbered = NumberedDays.of(self.spark.read.parquet(folder))
+        (rows_per_file,) = numbered.placed.select("_rows_per_file").first()
+        dealt, n_files = [], 0
+        for day in numbered.parts:
+            needed = math.ceil(numbered.n_rows(day) / rows_per_file)
+            file = (F.col("_number") % needed + n_files).cast("int")
+            dealt.append(numbered.read(day, "_number").withColumn("_file", file).drop("_number"))
+            n_files += needed
+        rows = union_all(*dealt).repartitionById(n_files, "_file").drop("_file", "_partition", "_rows_per_file")
+        writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+        writer.mode("overwrite").partitionBy("date_key").parquet(self.root)
+        self._mark_complete([self.folder(day) for day in numbered.parts])
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
@@ -64,6 +98,7 @@ class GoldLayer(PartitionedTable):
         return self._reader().schema(self.schema).parquet(*paths).withColumn("date_key", _day_of_file())
 
     def _write(self, rows: DataFrame, layout: list[str], mode: str) -> Written:
+        self.finish_repacking()
         written = super()._write(rows, layout, mode)
         self._mark_complete(written.folders)
         return written

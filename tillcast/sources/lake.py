@@ -44,10 +44,21 @@ class Lake:
         """The day folders of sales CSV files."""
         return CsvTable(self.spark, self.path(SALES_FOLDER), schemas.RAW_SALES)
 
-    def sales_files(self, days: Collection[date] | None = None) -> CsvFiles:
-        """The landed sales files of all day folders or of the given ones, whatever their headers."""
-        folders = [f"{SALES_FOLDER}/{folder}" for folder in self.raw_sales.folders(days)]
-        return CsvFiles.from_folders(self.spark, self.root, folders)
+    def sales_files(self, days: Collection[date | None] | None = None) -> CsvFiles:
+        """The landed sales files of all day folders or of the given ones, whatever their headers.
+
+        None among the days stands for the folders that name no day.
+        """
+        zone = self.raw_sales
+        folders = set(zone.folders(days))
+        if None in (days or ()):
+            folders.update(set(zone.folders()) - set(map(zone.folder, zone.days())))
+        return CsvFiles.from_folders(self.spark, self.root, [f"{SALES_FOLDER}/{folder}" for folder in folders])
+
+    @property
+    def manifest(self) -> PartitionedTable:
+        """What landing knows of each landed file, by the day of its folder or under ``master``."""
+        return self.table("state/landing_manifest", schemas.LANDING_MANIFEST, "folder")
 
     @property
     def raw_weather(self) -> WeatherZone:
@@ -56,6 +67,11 @@ class Lake:
             return PackedDocuments(self.spark, self.path(f"{WEATHER_FOLDER}_packed"))
         return LooseDocuments(self.spark, self.path(WEATHER_FOLDER))
 
+    @property
+    def weather_status(self) -> PartitionedTable:
+        """How the latest request for each day and store ended."""
+        return self.table("state/weather_status", schemas.WEATHER_STATUS)
+
     @property
     def ingested_sales(self) -> PartitionedTable:
         """The sound records of the accepted sales files, still as text, by the day of their folder."""

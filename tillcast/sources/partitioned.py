@@ -3,7 +3,6 @@
 Only partition values, such as days, ever leave the executors. Each table expects one writer at a time.
 """
 
-import uuid
 from collections.abc import Collection, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.operators.keyed import latest_per_key
 from tillcast.sources import storage
+from tillcast.sources.redo import RedoLog
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -133,7 +133,7 @@ class PartitionedTable:
         Overwriting a partition is not atomic, so the merged rows go to a redo folder first: if the merge
         stops half way, the next one finishes it from there and no stored row is lost.
         """
-        self._finish_stopped_merges()
+        self._redo_log.finish_stopped()
         touched = distinct_values(updates, self.column)
         if not touched:
             return
@@ -143,24 +143,15 @@ class PartitionedTable:
         if not self.folders(touched):
             self.replace(merged)
             return
-        redo = storage.join(self.root, "_redo", uuid.uuid4().hex)
-        merged.write.parquet(redo)
-        storage.touch(self.spark, [storage.join(redo, "_COMPLETE")])
-        self._apply(redo)
-        filesystem, own_redo_folder = storage.resolve(self.spark, redo)
-        filesystem.delete(own_redo_folder.suffix("/_COMPLETE"), False)
-        filesystem.delete(own_redo_folder, True)
+        self._redo_log.run(merged.write.parquet)
+
+    @property
+    def _redo_log(self) -> RedoLog:
+        return RedoLog(self.spark, storage.join(self.root, "_redo"), self._apply)
 
     def _apply(self, redo: str) -> None:
         self.replace(self.spark.read.schema(self.schema).parquet(redo))
 
-    def _finish_stopped_merges(self) -> None:
-        for marker in storage.matches(self.spark, self.root, "_redo/*/_COMPLETE"):
-            redo = storage.join(self.root, marker.removesuffix("/_COMPLETE"))
-            if not storage.exists(self.spark, storage.join(redo, "_APPLIED")):
-                self._apply(redo)
-                storage.touch(self.spark, [storage.join(redo, "_APPLIED")])
-
     def _write(self, rows: DataFrame, layout: list[str], mode: str) -> Written:
         seen = Observation()
         watched = _balanced(rows.select(*dict.fromkeys(self.columns + layout)), layout).observe(

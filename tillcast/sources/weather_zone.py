@@ -6,25 +6,31 @@ It has two layouts with the same methods. Both are JSON, and both take day and s
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast import schemas
 from tillcast.functions.json_text import encode_json
 from tillcast.functions.keys import DAY_PREFIX, WEATHER_FILE, folder_day, percent_decode, weather_file
 from tillcast.operators.columns import with_json
 from tillcast.sources import files
-from tillcast.sources.partitioned import PartitionedTable
+from tillcast.sources.partitioned import PartitionedTable, empty_frame
 
 _DOCUMENT_KEY = ',"document":'
 
 
+def _as_files(documents: DataFrame) -> DataFrame:
+    return documents.select(weather_file(F.col("date_key"), F.col("store_id")), "body").toDF("name", "content")
+
+
+def _key_in_name() -> tuple[Column, Column]:
+    store_id = percent_decode(F.regexp_extract("name", "/store_id=([^/]*)/", 1))
+    return folder_day(F.col("name")).alias("date_key"), store_id.alias("store_id")
+
+
 class LooseDocuments:
     """One file per document, at ``date_key=D/store_id=S/weather_data.json``. Easy to browse, slow to list."""
 
-    partition_columns = ("date_key", "store_id")
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
@@ -39,23 +45,16 @@ class LooseDocuments:
         file index, which takes ten times as long and does not fit in memory for a large chain.
         """
         folders = [f"{DAY_PREFIX}{day}" for day in (self.days() if days is None else set(days))]
-        name = F.col("name")
-        names = files.list_files(self.spark, self.root, folders).where(name.endswith(f"/{WEATHER_FILE}"))
-        return files.read_files(names, self.root).select(
-            folder_day(name).alias("date_key"),
-            percent_decode(F.regexp_extract(name, "/store_id=([^/]*)/", 1)).alias("store_id"),
-            F.col("content").alias("body"),
-        )
+        listing = files.list_files(self.spark, self.root, folders).where(F.col("name").endswith(f"/{WEATHER_FILE}"))
+        return files.read_files(listing, self.root).select(*_key_in_name(), F.col("content").alias("body"))
 
     def put(self, documents: DataFrame) -> None:
         """Add or replace documents, at most one per day and store."""
-        name = weather_file(F.col("date_key"), F.col("store_id"))
-        files.write_files(documents.select(name.alias("name"), F.col("body").alias("content")), self.root)
+        files.write_files(_as_files(documents), self.root)
 
-    @staticmethod
-    def file_schema(document: StructType) -> StructType:
-        """The JSON schema of the files, given that of a document."""
-        return document
+    def try_put(self, documents: DataFrame) -> DataFrame:
+        """``put``, but one failed write stops no other. Returns the day, store and ``error`` of those that failed."""
+        return files.try_write_files(_as_files(documents), self.root).select(*_key_in_name(), "error")
 
 
 class PackedDocuments(PartitionedTable):
@@ -65,8 +64,6 @@ class PackedDocuments(PartitionedTable):
     kept as a string under ``text`` as well, so that every body can be read back character for character.
     """
 
-    partition_columns = ("date_key",)
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, schemas.RAW_WEATHER)
 
@@ -74,10 +71,10 @@ class PackedDocuments(PartitionedTable):
         """Add or replace documents, at most one per day and store. Only their days are rewritten."""
         self.merge(documents, ["date_key", "store_id"])
 
-    @staticmethod
-    def file_schema(document: StructType) -> StructType:
-        """The JSON schema of the files, given that of a document."""
-        return StructType([StructField("store_id", StringType()), StructField("document", document)])
+    def try_put(self, documents: DataFrame) -> DataFrame:
+        """``put``, returning no failures: a day's documents share their files, so none can fail on its own."""
+        self.put(documents)
+        return empty_frame(self.spark, "date_key date, store_id string, error string")
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         body, is_json = F.col("body"), F.col("parsed").isNotNull()

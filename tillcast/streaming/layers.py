@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast import schemas
-from tillcast.functions.keys import SALES_FOLDER
+from tillcast.functions.keys import SALES_FOLDER, is_sales_key
 from tillcast.functions.numbers import parse_money
 from tillcast.operators.columns import union_all
 from tillcast.plans.late_arrivals import add_arrivals
@@ -14,22 +14,30 @@ from tillcast.plans.weather_collection import DOCUMENT_KEY, with_reply_class
 from tillcast.schemas import MONEY_TOTAL
 from tillcast.scratch import cached
 from tillcast.sources import storage
+from tillcast.sources.csv_files import CsvFiles
+from tillcast.sources.files import list_files
 from tillcast.sources.lake import Lake
 from tillcast.streaming.runner import run_stream
 
+FILES_PER_BATCH = 100_000
+
 _FILE_LEDGER = (
     f"object_key string, status string, n_rows bigint, n_broken bigint, revenue {MONEY_TOTAL}, batch_id bigint"
 )
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_LANDED_FILES = "name string, size_bytes bigint, modified_ns bigint"
 _FAILED_REPLIES = f"{schemas.WEATHER_REPLIES}, reply_class string, batch_id bigint"
 
 
-def landed_sales_stream(lake: Lake, files_per_batch: int = 100_000) -> DataFrame:
-    """The lake's sales files as a stream of ``object_key`` and ``content``. Spark leaves out files of no bytes."""
-    reader = lake.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    landed = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(lake.path(SALES_FOLDER))
-    after_root = F.lit(len(storage.qualified(lake.spark, lake.root)) + 2)
-    return landed.select(F.substr("path", after_root).alias("object_key"), F.col("content").cast("string"))
+def landed_sales_stream(lake: Lake, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Add the lake's new sales files, empty ones included, to a log of landed files, and return that as a stream."""
+    spark, folder = lake.spark, lake.path("queue/landed_files")
+    filesystem, path = storage.resolve(spark, folder)
+    filesystem.mkdirs(path)
+    listing = list_files(spark, lake.root, [SALES_FOLDER]).where(is_sales_key(F.col("name")))
+    new = listing.join(spark.read.schema(_LANDED_FILES).parquet(folder), "name", "left_anti")
+    if not new.isEmpty():
+        new.hint("rebalance").write.option("maxRecordsPerFile", files_per_batch).mode("append").parquet(folder)
+    return spark.readStream.schema(_LANDED_FILES).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
 def _file_ledger(headers: DataFrame, records: DataFrame) -> DataFrame:
@@ -45,11 +53,14 @@ def _file_ledger(headers: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def ingest_files(lake: Lake, landed: DataFrame, every: str | None = None) -> DataFrame:
-    """Load each sales file of a stream of ``object_key`` and ``content`` exactly once, and return the ledger."""
+    """Load each sales file exactly once, and return the ledger.
+
+    ``landed`` is a stream of ``object_key`` and ``content``, or the ``landed_sales_stream`` of this lake.
+    """
     ledger = lake.table("state/ingested_files", _FILE_LEDGER, "batch_id")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        files = sales_files_among(batch)
+        files = sales_files_among(batch) if "content" in batch.columns else CsvFiles.from_listing(batch, lake.root)
         with cached(files.headers) as headers, cached(sales_records(files)) as records:
             lake.ingested_sales.write_batch(accepted(records), batch_id)
             lake.file_quarantine.write_batch(quarantined(headers, records), batch_id)
