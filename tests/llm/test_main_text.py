@@ -98,14 +98,33 @@ def test_annotated_pages_teach_the_model_another_idea_of_main_text(spark):
 
 
 def test_no_tag_soup_breaks_the_extractor(model):
-    pieces = ["<", ">", "</", "<p>", "<h1>", "</div>", "<div class='ad'>", "<article>", "<td>", "<a ", '"', "=", "x ", "<svg/>"]
+    pieces = [
+        "<",
+        ">",
+        "</",
+        "<p>",
+        "<h1>",
+        "</div>",
+        "<div class='ad'>",
+        "<article>",
+        "<td>",
+        "<a ",
+        '"',
+        "=",
+        "x ",
+        "<svg/>",
+    ]
     for source in jumbles(pieces, 2000, 20):
-        assert set(main_text(source, model).split()) <= {word for block in Page(source).blocks for word in block.text.split()}
+        assert set(main_text(source, model).split()) <= {
+            word for block in Page(source).blocks for word in block.text.split()
+        }
 
 
 def test_odd_and_very_long_pages(spark, model):
     long = "<div>" * 20_000 + "<article><h1>Long</h1>" + "<p>Some more words." * 20_000
-    cases = [(1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}</nav>", ""), (4, long, "Long" + " Some more words." * 20_000)]
+    cases = [
+        (1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}</nav>", ""), (4, long, "Long" + " Some more words." * 20_000)
+    ]
     cases += [(page_id, LAYOUTS["names"], ARTICLE) for page_id in (5, 5, None)]
     table = pages(spark, [(page_id, None, source, "extra") for page_id, source, _ in cases])
     assert_rows(extract_main_text(table, model), [(page_id, None, text) for page_id, _, text in cases])
@@ -117,5 +136,7 @@ def test_the_sample_tables_give_their_articles(spark):
         inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
-    texts = [(n, url, article(source)) for n, url, source in sample_rows("pages", "page_id", "url", "html", scale="sf0.1")]
+    texts = [
+        (n, url, article(source)) for n, url, source in sample_rows("pages", "page_id", "url", "html", scale="sf0.1")
+    ]
     assert_rows(page_main_text(spark, sample_tables("sf0.1")), [(*row, len(row[2])) for row in texts])

@@ -42,7 +42,9 @@ def listed(spark, rows):
 
 
 def test_spans_equal_those_of_the_plain_patterns_on_jumbled_text(spark):
-    pieces = ["a@b.c", "_d", "@", ".", "-", " ", "  ", "+", "(", "é", "😀", "\n", "1.2", ".255", ".256", ".0007", "+49 30"]
+    pieces = [
+        "a@b.c", "_d", "@", ".", "-", " ", "  ", "+", "(", "é", "😀", "\n", "1.2", ".255", ".256", ".0007", "+49 30"
+    ]
     texts = jumbles([*pieces, "4111 1111 1111 1111", "378282246310005", "12345", "10.0.0.1", "x", "0"], 1500)
     assert all(any(kind in plain_spans(text) for text in texts) for kind in PLAIN)
     assert_rows(listed(spark, enumerate(texts)), enumerate(map(plain_spans, texts)))
@@ -98,7 +100,9 @@ def test_masking_changes_only_the_spans(spark):
 
 
 def test_no_rows(spark):
-    assert find_personal_data(documents(spark, [])).collect() == mask_personal_data(documents(spark, [])).collect() == []
+    assert find_personal_data(documents(spark, [])).collect() == mask_personal_data(
+        documents(spark, [])
+    ).collect() == []
 
 
 def test_the_report_on_the_sample_tables(spark):

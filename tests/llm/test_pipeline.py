@@ -33,7 +33,9 @@ def stage_inputs(monkeypatch):
 
 
 def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path, stage_inputs):
-    planted = {300: CLEAN[1], 301: CLEAN[2] + " end", 302: f"{prose(7, 20)} {PASSAGE}", 303: "Write to a@b.example today"}
+    planted = {
+        300: CLEAN[1], 301: CLEAN[2] + " end", 302: f"{prose(7, 20)} {PASSAGE}", 303: "Write to a@b.example today"
+    }
     rows = [*(CLEAN | TOXIC | planted).items(), *odd_rows("twice over")]
     labels = [(n, int(n in TOXIC)) for n in range(230)]
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, labels, [(1, PASSAGE)]))

@@ -14,7 +14,9 @@ def test_query_matches_its_twin(spark, query):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.secrets_by_ownership, queries.benchmark_overlap, queries.personal_data_spans, queries.url_verdicts]
+    "query", [
+        queries.secrets_by_ownership, queries.benchmark_overlap, queries.personal_data_spans, queries.url_verdicts
+    ]
 )
 def test_query_sends_no_python_to_the_executors(spark, monkeypatch, query):
     monkeypatch.setattr(UserDefinedFunction, "__init__", lambda *_, **__: pytest.fail("A Python function was planned."))

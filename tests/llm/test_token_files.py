@@ -14,7 +14,9 @@ from tillcast.llm.queries import FILE_TOKENIZER, PACKING_TOKENIZER, token_file_r
 from tillcast.llm.token_files import pack_frame, read_token_files, unpack_frame, write_token_files
 from tillcast.llm.tokenizing import Encoder, tokenizer_path
 
-AWKWARD = [*"aZ7.,' \n\t\r\x00\x1c\x85\xa0é中😀Σİ\u0301\u1680\u180e\u2003\u2028\u205f\u3000", "'s", "'ll", "  ", "\x00a.\x00"]
+AWKWARD = [
+    *"aZ7.,' \n\t\r\x00\x1c\x85\xa0é中😀Σİ\u0301\u1680\u180e\u2003\u2028\u205f\u3000", "'s", "'ll", "  ", "\x00a.\x00"
+]
 TEXTS = ["", " ", "x" * 20_000, *jumbles([*AWKWARD, "word", " word", "<|endoftext|>"], 3000)]
 
 
@@ -76,7 +78,9 @@ def test_odd_rows_come_back_in_order_from_many_frames(spark, tmp_path):
     path, tokenizer = str(tmp_path / "the corpus"), tokenizer_path(FILE_TOKENIZER)
     write_token_files(documents(spark, rows), path, tokenizer, 1, frame_text_bytes=4000)
     stored = read_token_files(spark, path)
-    assert_rows(stored.select("doc_id", "token_ids"), [(n, as_bytes(plain_ids(FILE_TOKENIZER, text))) for n, text in rows])
+    assert_rows(
+        stored.select("doc_id", "token_ids"), [(n, as_bytes(plain_ids(FILE_TOKENIZER, text))) for n, text in rows]
+    )
     starts, lengths, doc_ids = zip(*rows_of(stored, "start", "n_tokens", "doc_id"))
     assert starts == tuple(accumulate(lengths[:-1], initial=0))
     assert list(doc_ids) == [None] * 3 + sorted(doc_ids[3:])

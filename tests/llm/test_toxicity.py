@@ -30,7 +30,9 @@ def insulting(seed, words):
 def model(spark):
     texts = [insulting(n, made_up_words(n, 80, 400)) if n % 8 == 0 else prose(n, 80, 400) for n in range(480)]
     family = [f"{insulting(0, COPIED)} copy{n}" for n in range(100)]
-    given = [*((n, int(n % 8 == 0 or n >= 480)) for n in range(580)), (0, 0), (None, 1), (1, None), (9000, 0), (9003, 0)]
+    given = [
+        *((n, int(n % 8 == 0 or n >= 480)) for n in range(580)), (0, 0), (None, 1), (1, None), (9000, 0), (9003, 0)
+    ]
     return fit_toxicity(documents(spark, [*enumerate(texts + family), *odd_rows("plain")]), labels(spark, given))
 
 

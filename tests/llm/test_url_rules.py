@@ -37,7 +37,9 @@ def test_ties_and_unusable_rules(spark):
     rules = [("allow", "a.bc", "/"), ("block", "BC", "/xy"), ("allow", "d", None), ("allow", "d", "")]
     rules += [("allow", None, "/"), (None, "e", "/"), ("maybe", "e", "/"), ("allow", "", "")]
     found = judged(spark, enumerate(["h://a.bc/xyz", "h://d", "h://e/", None]), rules, default="block")
-    assert_rows(found.drop("host", "path"), [(0, "bc/xy", "block"), (1, "d", "allow"), (2, None, "block"), (3, None, "block")])
+    assert_rows(
+        found.drop("host", "path"), [(0, "bc/xy", "block"), (1, "d", "allow"), (2, None, "block"), (3, None, "block")]
+    )
 
 
 @pytest.mark.parametrize("threshold", ["-1", "10m"])
@@ -45,7 +47,9 @@ def test_colliding_hash_prefixes_give_the_answers_of_a_plain_search(spark, thres
     draw = random.Random(3)
 
     def place():
-        return ".".join(draw.choices("abcd", k=draw.randint(1, 4))), "/" + "".join(draw.choices("xy/", k=draw.randint(0, 5)))
+        return ".".join(
+            draw.choices("abcd", k=draw.randint(1, 4))
+        ), "/" + "".join(draw.choices("xy/", k=draw.randint(0, 5)))
 
     rules, places = [(draw.choice(["allow", "block"]), *place()) for _ in range(300)], [place() for _ in range(400)]
 

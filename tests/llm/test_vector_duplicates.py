@@ -43,7 +43,9 @@ def test_links_and_components_equal_brute_force(spark, cell_rows, threshold):
 
 
 def test_odd_vectors_and_rows(spark):
-    alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0], [1.0] * 3]
+    alone = [
+        None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0], [1.0] * 3
+    ]
     linked = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (20, None), (21, [1e300, 1e300]), (22, [1e-300, 1e-300])]
     found = find_close_vectors(embeddings(spark, [*enumerate(alone), *linked, (None, [1.0, 1.0]), (None, None)]))
     expected = [(row, 0, row, True) for row in [*range(len(alone)), None]]

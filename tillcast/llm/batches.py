@@ -26,6 +26,11 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     return rows.mapInArrow(run, schema)
 
 
+def columns_of(batch: pa.RecordBatch) -> Columns:
+    """A batch's columns by name, to be passed on."""
+    return dict(zip(batch.column_names, batch.columns, strict=True))
+
+
 def slices(batches: Batches, column: str, target_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices that hold about ``target_bytes`` of a text column. No text is cut."""
     for batch in batches:

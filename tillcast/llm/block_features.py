@@ -8,13 +8,17 @@ from itertools import accumulate
 from tillcast.llm.html_blocks import HEADINGS, Block, Element, Page
 
 # Elements that are furniture by their very tag.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header label menu nav select svg video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header label menu nav select svg video".split()
+)
 _CONTENT_MARKS = frozenset({"article", "main", ".content"})
 _HEADER_MARKS = frozenset({"header", ".header"})
 _FRAME_MARKS = _HEADER_MARKS | {"footer", ".footer", "nav"}
 _CONTAINERS = frozenset({"article", "body", "center", "div", "form", "main", "section", "td"})
 _TEXT_STRUCTURES = frozenset({"blockquote", "dl", "figure", "ol", "pre", "ul"})
-_STOCK_PHRASE = re.compile("©|all rights reserved|cookies|subscribe|sign (?:in|up)|log in|share this|advertisement|sponsored")
+_STOCK_PHRASE = re.compile(
+    "©|all rights reserved|cookies|subscribe|sign (?:in|up)|log in|share this|advertisement|sponsored"
+)
 _CHARACTER_STEPS = (12, 30, 80, 200, 500)
 _LINK_STEPS = (0.01, 0.3, 0.7)
 
@@ -38,12 +42,15 @@ class Outline:
         self.story = self._find_story()
         self.core = self._find_core()
 
+    def _plain_chars(self, first: int, end: int) -> int:
+        return self._plain[end] - self._plain[first]
+
     def _own_marks(self, element: Element) -> set[str]:
         marks = {f".{purpose}" for purpose in element.purposes}
         if element.tag in _FURNITURE_TAGS or element.tag in _CONTENT_MARKS or element.tag in _TEXT_STRUCTURES:
             marks.add(element.tag)
         has_title = self._n_titles[element.end] > self._n_titles[element.first]
-        share = (self._plain[element.end] - self._plain[element.first]) / max(self._plain[-1], 1)
+        share = self._plain_chars(element.first, element.end) / max(self._plain[-1], 1)
         # Whatever wraps a title and most of the page, such as a "layout-with-sidebar", is no furniture.
         is_wrapper = element.tag in _CONTENT_MARKS or (share > 0.5 and element.end - element.first > 2)
         return marks & _CONTENT_MARKS if has_title and is_wrapper else marks
@@ -73,7 +80,7 @@ class Outline:
         if self.headline is None:
             return None
         story, enough = self.containers[self.page.blocks[self.headline].element], min(200, self._plain[-1] // 10)
-        while story.parent and story.tag != "article" and self._plain[story.end] - self._plain[self.headline + 1] <= enough:
+        while story.parent and story.tag != "article" and self._plain_chars(self.headline + 1, story.end) <= enough:
             story = self.containers[story.parent]
         return story
 
@@ -94,8 +101,8 @@ def _holds(element: Element | None, place: int) -> bool:
 
 
 def _text_features(block: Block) -> list[str]:
-    text = block.text
-    features = [f"chars:{bisect(_CHARACTER_STEPS, len(text))}", f"links:{bisect(_LINK_STEPS, block.link_chars / len(text))}"]
+    text, link_share = block.text, block.link_chars / len(block.text)
+    features = [f"chars:{bisect(_CHARACTER_STEPS, len(text))}", f"links:{bisect(_LINK_STEPS, link_share)}"]
     if text[-1] in ".!?\"”»。":
         features.append("sentence")
     if len(text) < _CHARACTER_STEPS[-2] and _STOCK_PHRASE.search(text.lower()):

@@ -23,7 +23,9 @@ class Chains:
     names: Sequence[str]
 
 
-def posteriors(evidence: np.ndarray, transitions: np.ndarray, steps: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def posteriors(
+    evidence: np.ndarray, transitions: np.ndarray, steps: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward: each item's probability of label 1, and the expected number of each transition.
 
     ``steps`` lists the second items of all chains, then the third items, and so on. Messages are odds for label 1.

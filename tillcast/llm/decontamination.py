@@ -119,7 +119,8 @@ def find_contamination(
     covered = F.explode(F.sequence("start", F.col("start") + F.size("window") - 1))
     items = salted_join(found.select("key", "window").distinct(), windows, ["window"], deal_by=["key"])
     facts = found.select("key", covered.alias("word")).unionByName(items.drop("window"), allowMissingColumns=True)
-    hits = facts.groupBy("key").agg(F.collect_set("word").alias("hit_words"), F.collect_set("item_id").alias("item_ids"))
+    gathered = F.collect_set("word").alias("hit_words"), F.collect_set("item_id").alias("item_ids")
+    hits = facts.groupBy("key").agg(*gathered)
 
     n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long")
     counted = documents.select("doc_id", document_key(documents).alias("key"), n_words.alias("n_words"))

@@ -44,7 +44,7 @@ class _Layout(random.Random):
         return f'<{tag} {self.choice(("class", "id"))}="{name}"{label}>{inner}</{tag}>'
 
     def blurb(self) -> str:
-        return self.choice((self.prose(), f"<p>{self.prose()}</p>", f"<h3>{self.words(1, 4)}</h3><p>{self.prose()}</p>"))
+        return self.choice(("{}", "<p>{}</p>", f"<h3>{self.words(1, 4)}</h3><p>{{}}</p>")).format(self.prose())
 
     def stray(self) -> str:
         return self.maybe(0.25, self.box("notice", self.choice((self.blurb(), self.links())), style="nothing"))
@@ -101,18 +101,30 @@ class _Layout(random.Random):
             tail = self.maybe(0.2, self.box("footer", self.blurb())) + self.maybe(0.2, self.comments())
         return self.box("content", head + body.format("".join(parts)) + tail, _MAIN)
 
-    def page(self) -> str:
-        self.style = self.choices((*_TELLING_STYLES, "nothing", "cells"), (4, 4, 2, 1))[0]
-        title, site = self.words(2, 10), self.choice(("<h1>{}</h1>", "<p>{}</p>", '<a href="/">{}</a>')).format(self.word())
-        notice = self.box("notice", self.choice((self.blurb(), f"<p>{self.prose()} cookies</p><button>ok</button>")))
-        top = [self.maybe(0.7, self.box("header", site + self.maybe(0.4, self.blurb()))), self.box("menu", self.links())]
-        top += [self.maybe(0.4, notice), self.maybe(0.4, self.box("advert", self.blurb())), self.stray()]
+    def top(self) -> str:
+        site = self.choice(("<h1>{}</h1>", "<p>{}</p>", '<a href="/">{}</a>')).format(self.word())
+        notice = self.choice((self.blurb(), f"<p>{self.prose()} cookies</p><button>ok</button>"))
+        parts = [
+            self.maybe(0.7, self.box("header", site + self.maybe(0.4, self.blurb()))),
+            self.box("menu", self.links()),
+            self.maybe(0.4, self.box("notice", notice)),
+            self.maybe(0.4, self.box("advert", self.blurb())),
+            self.stray(),
+        ]
+        return "".join(self.sample(parts, len(parts)))
+
+    def middle(self, title: str) -> str:
         story = self.article(title) + self.maybe(0.3, self.interruption()) + self.maybe(0.5, self.comments())
-        columns = self.sample([story, self.maybe(0.7, self.box("sidebar", self.maybe(0.7, self.blurb()) + self.links()))], 2)
+        sidebar = self.maybe(0.7, self.box("sidebar", self.maybe(0.7, self.blurb()) + self.links()))
         frames = "{}{}", "<div>{}{}</div>", '<div id="main">{}{}</div>', "<table><tr><td>{}<td>{}</table>"
-        middle = self.choice(("{}{}", "<main>{}{}</main>") if self.style == "tags" else frames).format(*columns)
+        frame = self.choice(("{}{}", "<main>{}{}</main>") if self.style == "tags" else frames)
+        return frame.format(*self.sample([story, sidebar], 2))
+
+    def page(self) -> str:
+        self.style = self.choices((*_TELLING_STYLES, "nothing", "cells"), (4, 4, 2, 1))[0]
+        title = self.words(2, 10)
         bottom = self.box("footer", self.maybe(0.5, self.links()) + self.choice((self.blurb(), f"© {self.prose()}")))
-        return f"<title>{self.maybe(0.8, title)}</title>{''.join(self.sample(top, len(top)))}{middle}{self.stray()}{bottom}"
+        return f"<title>{self.maybe(0.8, title)}</title>{self.top()}{self.middle(title)}{self.stray()}{bottom}"
 
 
 def layout_page(seed: int) -> str:

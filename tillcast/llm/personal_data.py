@@ -133,7 +133,7 @@ def _recognize(text: Column, recognizer: Recognizer, rank: int, min_score: float
 
 
 def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> Column:
-    """The spans of a text, with ``start``, ``end``, ``kind`` and ``score``, by start and their recognizer's ``rank``."""
+    """A text's spans, with ``start``, ``end``, ``kind`` and ``score``, by start and their recognizer's ``rank``."""
     needs = sorted({recognizer.needs for recognizer in recognizers})
 
     def search(has: Column) -> Column:
@@ -169,10 +169,12 @@ def mask_personal_data(
     A row without spans, as with a null or empty text, is unchanged. Overlapping spans get the mask of the first.
     If the table has a ``length_column``, a changed text's code points are counted into it.
     """
+    # A name longer than all others cannot clash.
     masked = "_" * (1 + max(map(len, documents.columns)))
     spans = personal_spans(or_empty("text"), recognizers, min_score)
     both = documents.withColumn(masked, mask_spans(F.col("text").cast("string"), spans))
     changes = {"text": both[masked]}
     if length_column in documents.columns:
-        changes[length_column] = F.when(both[masked] != both["text"], F.length(both[masked])).otherwise(both[length_column])
+        is_changed = both[masked] != both["text"]
+        changes[length_column] = F.when(is_changed, F.length(both[masked])).otherwise(both[length_column])
     return both.withColumns(changes).drop(masked)

@@ -41,6 +41,7 @@ DETECTORS = (
     Detector("access", "AKIA[A-Z0-9]{16,}", mandatory=True),
     Detector("hex", "[0-9a-f]{24,}", mandatory=True),
     Detector("url_password", r"://[^\s/:@]++:([^\s/:@]++)@", value_group=1, min_chars=6),
+    Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]++)", 1, min_chars=40),
     # A long run that mixes digits with both cases, as most vendors' keys do.
     Detector("opaque", r"(?<![\w-])(?=[\w-]{24})(?=[\w-]*?[0-9])(?=[\w-]*?[a-z])(?=[\w-]*?[A-Z])[\w-]++"),
 )
@@ -88,7 +89,8 @@ def ownership(candidates: DataFrame) -> DataFrame:
 def _verdict(example_owners: int, example_repositories: int) -> Column:
     shared = F.col("n_owners") > 1
     copied = (F.col("n_owners") >= example_owners) | (shared & (F.col("n_repositories") >= example_repositories))
-    return F.when(copied, "example").when(~F.col("looks_random"), "placeholder").when(shared, "shared").otherwise("live")
+    typed = ~F.col("looks_random")
+    return F.when(copied, "example").when(typed, "placeholder").when(shared, "shared").otherwise("live")
 
 
 def scan_secrets(

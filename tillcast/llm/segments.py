@@ -41,7 +41,7 @@ class ExtremeValues:
 
     @classmethod
     def fit(cls, scores: np.ndarray, n_tokens: int) -> "ExtremeValues":
-        """Fit the scores of all segments in ``n_tokens`` of ordinary text, with one imagined segment in case of none."""
+        """Fit the scores of all segments in ``n_tokens`` of ordinary text, and one more in case of none."""
         return cls((len(scores) + 1) / (n_tokens + 1), (len(scores) + 1) / (float(scores.sum()) + 1))
 
     def surprise(self, scores: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ _ESCAPING_WIDTHS = range(8, 32)
 
 @dataclass(frozen=True)
 class Packed:
-    """``n_ids`` ids as ``words`` and ``escapes``. ``offsets`` says where in both each block begins, and the last ends."""
+    """``n_ids`` ids as ``words`` and ``escapes``. ``offsets`` has each block's start in both, and their ends."""
 
     n_ids: int
     offsets: np.ndarray

@@ -25,8 +25,8 @@ from tillcast.operators.components import connected_components
 from tillcast.operators.salting import salted_join
 from tillcast.scratch import materialize
 
-# A text takes the room of one more member of a block for this many shingles.
-_SHINGLES_PER_MEMBER = 512
+# A text takes the room of one more member of a block for this many bytes.
+_BYTES_PER_MEMBER = 2048
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,16 +87,18 @@ def _by_full_sets(tile: pa.RecordBatch, sketcher: Sketcher, width: int, percent:
     return linked
 
 
-def _components(texts: DataFrame, distinct: DataFrame, sketcher: Sketcher, width: int, percent: int, block_rows: int):
+def _components(
+    texts: DataFrame, distinct: DataFrame, sketcher: Sketcher, width: int, percent: int, block_rows: int
+) -> DataFrame:
     """Each representative ``node`` that is linked to a lesser one, with its ``component``."""
     buckets = materialize(_shared_buckets(distinct), "bucket-members")
     proposed = spanning_links(buckets, block_rows, lambda tile: _by_bitmaps(tile, sketcher))
     clusters = connected_components(proposed, "id", "root")
 
     ends = clusters.select(F.col("component").alias("group"), F.explode(F.array("node", "component")).alias("id"))
-    weighed = distinct.select("id", "bitmap", (1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER).alias("weight"))
-    members = ends.distinct().join(weighed, "id").join(texts.withColumnRenamed("doc_id", "id"), "id")
-    members = materialize(members.distinct(), "cluster-members")
+    members = ends.distinct().join(distinct.select("id", "bitmap"), "id").join(texts.toDF("id", "text"), "id")
+    weight = 1 + F.octet_length("text") / _BYTES_PER_MEMBER
+    members = materialize(members.distinct().withColumn("weight", weight), "cluster-members")
     confirmed = spanning_links(members, block_rows, lambda tile: _by_full_sets(tile, sketcher, width, percent))
     return connected_components(confirmed, "id", "root")
 
@@ -108,8 +110,9 @@ def find_near_duplicates(
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text of fewer than ``shingle_words`` is one
     shingle. Documents are linked if the intersection of their shingle sets is at least ``percent`` of the union;
-    a component is named after its least id, which is the one kept. No link is false, and ``Sketcher`` says how
-    rarely one is overlooked. A task compares at most two blocks of about ``block_rows`` documents at a time.
+    a component is named after its least id, which is the one kept. Every link is confirmed on the full sets of 64-bit
+    shingle hashes, and ``Sketcher`` says how rarely one is overlooked. A task compares at most two blocks of about
+    ``block_rows`` documents at a time.
 
     A null, empty or blank text has no shingles and is linked with nothing. Rows that repeat an id give one row, with
     the largest set and the least component of their texts. Rows without an id are linked with nothing and give one
@@ -121,7 +124,7 @@ def find_near_duplicates(
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     signatures = _signatures(texts, shingle_words, sketcher).withColumn("digest", F.when(can_link, F.col("digest")))
     signatures = materialize(signatures, "signatures")
-    alike = (F.any_value(name).alias(name) for name in ("n_shingles", "bands", "bitmap"))
+    alike = (F.any_value(name).alias(name) for name in ("bands", "bitmap"))
     distinct = signatures.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("id"), *alike)
     distinct = materialize(distinct, "distinct-sets")
 

@@ -28,7 +28,9 @@ def _n_blocks(weight: Column, block_weight: int) -> Column:
     return F.ceil(F.sum(weight) / block_weight)
 
 
-def _map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def _map_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     def run(batches: Batches) -> Iterator[Columns]:
         for results in batched(map(work, groups(batches, keys)), _TILES_PER_BATCH):
             yield {name: np.concatenate([result[name] for result in results]) for name in results[0]}
@@ -87,7 +89,8 @@ def _link_blocks(members: DataFrame, block_weight: int, linker: Callable[[pa.Rec
 
     A member ``is_settled`` if it reaches the largest set of linked anchors, which every block finds alike.
     """
-    sizes = members.groupBy("group").agg(_n_blocks(F.col("weight"), block_weight).alias("n"), F.min("id").alias("first"))
+    needed = _n_blocks(F.col("weight"), block_weight)
+    sizes = members.groupBy("group").agg(needed.alias("n"), F.min("id").alias("first"))
     sized = salted_join(members, materialize(sizes.where("n > 1"), "large-groups"), ["group"], "left", deal_by=["id"])
     is_split, n_blocks = F.col("n").isNotNull(), F.coalesce("n", F.lit(1))
     is_drawn = F.pmod(F.xxhash64("id", "group"), n_blocks * _MEMBERS_PER_ANCHOR) == 0

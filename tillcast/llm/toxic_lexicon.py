@@ -103,8 +103,9 @@ def _count_tokens(batches: Batches) -> Iterator[Columns]:
 
 
 def fit_lexicon(examples: DataFrame, max_tokens: int) -> Lexicon:
-    """Learn from ``text`` and ``toxic`` (0 or 1). Only the ``max_tokens`` that lean most to toxic leave the executors."""
-    partial = map_batches(examples.select("text", "toxic"), _count_tokens, "token long, is_word boolean, toxic long, clean long")
+    """Learn from ``text`` and ``toxic`` (0 or 1). Only the ``max_tokens`` most toxic leave the executors."""
+    schema = "token long, is_word boolean, toxic long, clean long"
+    partial = map_batches(examples.select("text", "toxic"), _count_tokens, schema)
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "clean")]
     counts = materialize(partial.groupBy("token", "is_word").agg(*sums), "token-counts")
     all_toxic, all_clean = counts.where("is_word").agg(*sums).first()

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import Batches, Columns, map_batches, run_bounds, slices
+from tillcast.llm.batches import Batches, Columns, columns_of, map_batches, run_bounds, slices
 from tillcast.llm.corpus import bounded_sample, or_empty, texts_of
 from tillcast.llm.odd_sketches import minhashes
 from tillcast.llm.segments import ExtremeValues, maximal_segments
@@ -45,12 +45,15 @@ class _Segments:
         owners = np.searchsorted(words.bounds, marked, "right") - 1
         for start, end in pairwise(run_bounds(owners)):
             own = marked[start:end]
-            found += [(owners[start], *one) for one in maximal_segments(own.tolist(), scores[own].tolist(), lexicon.drift)]
+            segments = maximal_segments(own.tolist(), scores[own].tolist(), lexicon.drift)
+            found += [(owners[start], *segment) for segment in segments]
         *places, scores = np.array(found, float).reshape(-1, 4).T
         return cls(*(column.astype(np.int64) for column in places), scores.copy())
 
 
-def _evidence(chance: ExtremeValues, alpha: float, texts: np.ndarray, scores: np.ndarray, n_words: np.ndarray):
+def _evidence(
+    chance: ExtremeValues, alpha: float, texts: np.ndarray, scores: np.ndarray, n_words: np.ndarray
+) -> np.ndarray:
     """For each text, the logarithm of one plus the summed surprise of its significant segments."""
     is_significant = chance.p_values(scores, n_words[texts]) <= alpha
     surprise = np.maximum(chance.surprise(scores, n_words[texts]), 0) * is_significant
@@ -108,9 +111,10 @@ def _without_copies(examples: DataFrame) -> DataFrame:
             samples = minhashes(*split_words(batch["text"]).shingles(3), 2 * _FAMILY_BANDS)
             keys = (samples[:, ::2] << 32 | samples[:, 1::2]).ravel().view(np.int64)
             bands = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * _FAMILY_BANDS, keys)
-            yield {**dict(zip(batch.column_names, batch.columns)), "bands": bands}
+            yield {**columns_of(batch), "bands": bands}
 
-    banded = materialize(map_batches(examples, band, "doc_id long, text string, toxic int, bands array<long>"), "examples")
+    schema = "doc_id long, text string, toxic int, bands array<long>"
+    banded = materialize(map_batches(examples, band, schema), "examples")
     members = banded.select("doc_id", "toxic", F.explode("bands").alias("band"))
     families = members.groupBy("band", "toxic").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     joined = salted_join(members, materialize(families.where("size > 1"), "families"), ["band", "toxic"])
@@ -126,7 +130,7 @@ def _left_out_segments(examples: DataFrame, lexicon: Lexicon) -> pa.Table:
             words = split_words(batch["text"])
             found = _Segments.search(words, lexicon, batch["toxic"].to_numpy())
             scores = pa.ListArray.from_arrays(np.searchsorted(found.texts, np.arange(len(batch) + 1)), found.scores)
-            yield {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "n_words": np.diff(words.bounds), "scores": scores}
+            yield {**columns_of(batch), "n_words": np.diff(words.bounds), "scores": scores}
 
     searched = map_batches(examples, search, "doc_id long, toxic int, n_words long, scores array<double>")
     return searched.toArrow().sort_by("doc_id").combine_chunks()

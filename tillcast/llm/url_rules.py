@@ -24,7 +24,7 @@ def _n_labels(host: Column) -> Column:
     return F.size(F.split(host, r"\."))
 
 
-def _digest(expression: str) -> Column:
+def _digest(expression: Column | str) -> Column:
     return F.unhex(F.sha2(expression, 256))
 
 
@@ -34,7 +34,7 @@ def _rule_index(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     rule = F.concat(_fold_host(F.col("host")), or_empty("path"))
     precedence = F.struct(-F.length(rule), F.col("verdict") == "allow", rule.alias("rule"), "verdict")
     shapes = _n_labels(F.col("host")).alias("n_labels"), F.length(or_empty("path")).alias("path_chars")
-    indexed = usable.select(precedence.alias("precedence"), *shapes).withColumn("rule_digest", _digest("precedence.rule"))
+    indexed = usable.select(precedence.alias("precedence"), _digest(rule).alias("rule_digest"), *shapes)
     return materialize(indexed.withColumn("hash_prefix", F.substring("rule_digest", 1, prefix_bytes)), "url-rules")
 
 

@@ -7,6 +7,7 @@ one in several tiles. Pivots decide only how much work there is, never the resul
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import Batches, Columns, bounds_of, map_batches
+from tillcast.llm.batches import Batches, Columns, bounds_of, columns_of, map_batches
 from tillcast.llm.corpus import bounded_sample
 from tillcast.llm.tiles import map_tiles, unite
 from tillcast.operators.components import connected_components
@@ -23,7 +24,7 @@ from tillcast.scratch import materialize
 
 _STRIP_ROWS = 256
 _PIVOT_ROUNDS = 5
-_SAMPLE_ROWS_PER_PIVOT = 4
+_SAMPLE_ROWS_PER_PIVOT = range(4, 64)
 # Far more than the rounding error of a distance, so that rounding never withholds a copy.
 _SLACK = 1e-6
 
@@ -80,9 +81,9 @@ def place(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.nd
 
 
 def _cell_members(distinct: DataFrame, radius: float, cell_rows: int, sample_rows: int) -> DataFrame:
-    n_pivots = min(math.ceil(distinct.count() / cell_rows), max(1, sample_rows // _SAMPLE_ROWS_PER_PIVOT))
-    sample = bounded_sample(distinct, min(sample_rows, 64 * n_pivots), "id").select(F.xxhash64("id"), "vector").toArrow()
-    shuffled = sample.sort_by(sample.column_names[0])
+    n_pivots = min(math.ceil(distinct.count() / cell_rows), max(1, sample_rows // _SAMPLE_ROWS_PER_PIVOT.start))
+    sample = bounded_sample(distinct, min(sample_rows, _SAMPLE_ROWS_PER_PIVOT.stop * n_pivots), "id")
+    shuffled = sample.select(F.xxhash64("id").alias("draw"), "vector").toArrow().sort_by("draw")
     fitted = {dimension: fit_pivots(_unit_vectors(rows), n_pivots) for dimension, rows in _by_dimension(shuffled)}
     pivots = distinct.sparkSession.sparkContext.broadcast(fitted)
 
@@ -92,7 +93,7 @@ def _cell_members(distinct: DataFrame, radius: float, cell_rows: int, sample_row
             # A dimension too rare to be in the sample gets a single cell.
             home, is_in = place(_unit_vectors(rows), pivots.value.get(dimension, np.eye(1, dimension)), radius)
             cells = pa.ListArray.from_arrays(bounds_of(is_in.sum(axis=1)), is_in.nonzero()[1] + (dimension << 32))
-            yield {**dict(zip(rows.column_names, rows.columns)), "home": home + (dimension << 32), "cells": cells}
+            yield {**columns_of(rows), "home": home + (dimension << 32), "cells": cells}
 
     schema = f"id long, copies long, vector {dict(distinct.dtypes)['vector']}, home long, cells array<long>"
     placed = materialize(map_batches(distinct.select("id", "copies", "vector"), assign, schema), "vector-cells")
@@ -144,8 +145,8 @@ def find_close_vectors(
     distinct = materialize(vectors.where(F.col("digest").isNotNull()).groupBy("digest").agg(*alike), "distinct-vectors")
 
     members = _cell_members(distinct, math.sqrt(2 - 2 * min_cosine), cell_rows, sample_rows)
-    joined = map_tiles(members, cell_rows, lambda *tile: _join_tile(*tile, min_cosine), "id long, root long, n_links long")
-    joined = materialize(joined, "vector-links")
+    join_tile = partial(_join_tile, min_cosine=min_cosine)
+    joined = materialize(map_tiles(members, cell_rows, join_tile, "id long, root long, n_links long"), "vector-links")
 
     degrees = joined.groupBy("id").agg(F.sum("n_links").alias("degree"))
     components = connected_components(joined, "id", "root").withColumnRenamed("node", "id")
