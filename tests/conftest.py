@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             # Far from both UTC and the stores' zone, so that any result that leans on the session's zone is wrong.
             "spark.sql.session.timeZone": "America/Los_Angeles",

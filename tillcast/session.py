@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Landed files are mostly small; a lower charge per file packs more of them into a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # Jobs that go day by day or round by round repeat their plans; the default cache would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams forget no key, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
