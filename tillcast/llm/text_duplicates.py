@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.batches import Batches, Columns, bounds_of, bytes_of, map_batches, ranges, slices, to_binary
 from tillcast.llm.corpus import texts_of
+from tillcast.llm.link_graph import components_of
 from tillcast.llm.odd_sketches import Sketcher
 from tillcast.llm.tiles import Linked, spanning_links
 from tillcast.llm.words import AT_WHITE_SPACE, Words
-from tillcast.operators.components import connected_components
 from tillcast.operators.salting import salted_join
 from tillcast.scratch import materialize
 
@@ -93,14 +93,14 @@ def _components(
     """Each representative ``node`` that is linked to a lesser one, with its ``component``."""
     buckets = materialize(_shared_buckets(distinct), "bucket-members")
     proposed = spanning_links(buckets, block_rows, lambda tile: _by_bitmaps(tile, sketcher))
-    clusters = connected_components(proposed, "id", "root")
+    clusters = components_of(proposed)
 
     ends = clusters.select(F.col("component").alias("group"), F.explode(F.array("node", "component")).alias("id"))
     members = ends.distinct().join(distinct.select("id", "bitmap"), "id").join(texts.toDF("id", "text"), "id")
     weight = 1 + F.octet_length("text") / _BYTES_PER_MEMBER
     members = materialize(members.distinct().withColumn("weight", weight), "cluster-members")
     confirmed = spanning_links(members, block_rows, lambda tile: _by_full_sets(tile, sketcher, width, percent))
-    return connected_components(confirmed, "id", "root")
+    return components_of(confirmed)
 
 
 def find_near_duplicates(

@@ -134,4 +134,4 @@ def spanning_links(members: DataFrame, block_weight: int, linker: Callable[[pa.R
     split = in_blocks.where("is_split").groupBy("group", "id")
     standing = split.agg(F.min("root").alias("root"), (~F.max("is_settled")).alias("is_home"))
     unsettled = materialize(members.join(standing, ["group", "id"]), "split-groups")
-    return links.union(map_tiles(unsettled, block_weight, compare, "id long, root long"))
+    return links.union(materialize(map_tiles(unsettled, block_weight, compare, "id long, root long"), "tile-links"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.batches import Batches, Columns, bounds_of, columns_of, map_batches
 from tillcast.llm.corpus import bounded_sample
+from tillcast.llm.link_graph import components_of
 from tillcast.llm.tiles import map_tiles, unite
-from tillcast.operators.components import connected_components
 from tillcast.operators.salting import salted_join
 from tillcast.scratch import materialize
 
@@ -149,7 +149,7 @@ def find_close_vectors(
     joined = materialize(map_tiles(members, cell_rows, join_tile, "id long, root long, n_links long"), "vector-links")
 
     degrees = joined.groupBy("id").agg(F.sum("n_links").alias("degree"))
-    components = connected_components(joined, "id", "root").withColumnRenamed("node", "id")
+    components = components_of(joined).withColumnRenamed("node", "id")
     n_links = F.coalesce("degree", F.lit(0)) + F.col("copies") - 1
     classes = distinct.join(degrees, "id", "left").join(components, "id", "left")
     classes = classes.select("digest", n_links.alias("n_links"), F.coalesce("component", "id").alias("component"))
