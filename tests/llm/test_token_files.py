@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import as_bytes, crc_of, documents, jumbles, odd_rows, plain_ids, prose, sample_rows
 from tests.support import assert_rows, rows_of, sample_tables
 from tillcast.llm import simple8b
+from tillcast.llm.byte_pairs import PlainWords
 from tillcast.llm.queries import FILE_TOKENIZER, PACKING_TOKENIZER, token_file_round_trip
 from tillcast.llm.token_files import pack_frame, read_token_files, unpack_frame, write_token_files
 from tillcast.llm.tokenizing import Encoder, tokenizer_path
@@ -33,6 +34,18 @@ def test_remembered_pieces_give_the_ids_of_whole_texts_even_when_the_memory_over
         assert encoded(encoder, texts) == [plain_ids(name, text) for text in texts]
 
 
+def test_plain_words_are_encoded_the_quick_way_only_where_that_is_sure_to_agree():
+    definition = json.loads(Path(tokenizer_path(PACKING_TOKENIZER)).read_text())
+    quick = PlainWords.like(Tokenizer.from_str(json.dumps(definition)))
+    words = [lead + word for word in jumbles([*"aeinorstÉßñŁ", "tion", "the"], 2000, 6) for lead in ("", " ", "\n")]
+    ids, bounds = quick.encode(pa.array(words))
+    assert quick.accepts(pa.array(words)).all() and not quick.accepts(pa.array(["  a", "a×b", "a\n", "it's"])).any()
+    assert [[*ids[start:end], 1] for start, end in pairwise(bounds)] == [plain_ids(PACKING_TOKENIZER, w) for w in words]
+    definition["model"]["merges"].reverse()
+    assert PlainWords.like(Tokenizer.from_str(json.dumps(definition))) is None
+    assert PlainWords.like(Tokenizer.from_file(tokenizer_path(FILE_TOKENIZER))) is None
+
+
 def test_a_tokenizer_that_cannot_be_fed_pieces_gets_whole_texts():
     definition = json.loads(Path(tokenizer_path(PACKING_TOKENIZER)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -26,6 +26,12 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy have an allocator each, and neither can use what the other holds."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def columns_of(batch: pa.RecordBatch) -> Columns:
     """A batch's columns by name, to be passed on."""
     return dict(zip(batch.column_names, batch.columns, strict=True))

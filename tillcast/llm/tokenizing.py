@@ -5,8 +5,7 @@ places where they are sure to split, and its ids put together from the remembere
 """
 
 import os
-from collections.abc import Callable
-from itertools import batched
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -15,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillcast.llm.batches import bytes_of, to_binary
+from tillcast.llm.batches import bounds_of, bytes_of, release_memory, slices, to_binary
+from tillcast.llm.byte_pairs import PlainWords
 
 _MEMO = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
-_PIECES_PER_CALL = 100
+_PIECES_PER_CALL = 256
 # No piece can hold this, because texts are cut between a letter and a full stop.
 _SEPARATOR = "\x00a.\x00"
 _PROBES = ["It's one,  two.\n\n Three\t'll 45 é. Ünd \u00a0 \u3000x ΟΣ.Α a\r\n", " , .", "a b", "end "]
@@ -44,6 +44,24 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of texts, and their bounds by text."""
+    data, text_bounds = bytes_of(texts)
+    is_bound = np.append(_safe_cuts(data), True)
+    is_bound[text_bounds] = True
+    piece_bounds = np.flatnonzero(is_bound)
+    return to_binary(data, piece_bounds).cast(pa.binary()), np.searchsorted(piece_bounds, text_bounds)
+
+
+def _number_pieces(parts: Sequence[pa.Array]) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+    """The distinct pieces of all parts, and for each part the numbers of its pieces with their bounds by text."""
+    pieces, bounds = zip(*map(_cut, parts), strict=True)
+    encoded = pa.chunked_array(pieces).dictionary_encode().chunks
+    numbers = np.concatenate([np.zeros(0, np.int32), *(chunk.indices.to_numpy() for chunk in encoded)])
+    by_part = np.split(numbers, np.cumsum([len(part) for part in pieces[:-1]], dtype=np.int64))
+    return encoded[0].dictionary if encoded else pieces[0], list(zip(by_part, bounds, strict=True))
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -59,9 +77,9 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._memo, self._memo_bytes = _load(definition), _MEMO.empty_table(), memo_bytes
         probes = _PROBES + [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
-        expected = self._whole(pa.array(probes))
+        expected, self._plain_words = self._whole(pa.array(probes)), PlainWords.like(self._tokenizer)
         self._tokenizer.add_special_tokens([_SEPARATOR])
-        self.cuts_texts = self._by_pieces(pa.array(probes)) == expected
+        self.cuts_texts = next(self._by_pieces([pa.array(probes)])) == expected
         if not self.cuts_texts:
             self._tokenizer = _load(definition)
 
@@ -71,45 +89,56 @@ class Encoder:
     def _whole(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.large_binary())
 
-    def _learn(self, pieces: pa.Array) -> pa.Table:
-        """Tokenize pieces, many to a call, since a call costs more than a word."""
-        texts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        calls = (self._ids(_SEPARATOR.join(group) + _SEPARATOR) for group in batched(texts, _PIECES_PER_CALL))
-        ids = np.concatenate([np.zeros(0, "<u4"), *calls])
+    def _separated(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces and their bounds, from a single call, since a call costs more than a word."""
+        ids = self._ids(_SEPARATOR.join([*pieces.to_numpy(zero_copy_only=False), ""]))
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
-        encoded = to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-        return pa.table([pieces, encoded], schema=_MEMO)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        """The ids of pieces that are not remembered."""
+        texts, encoded = pieces.cast(pa.string()), []
+        is_plain = self._plain_words.accepts(texts) if self._plain_words else np.zeros(len(texts), bool)
+        for plain, own in ((False, texts.filter(~is_plain)), (True, texts.filter(is_plain))):
+            for start in range(0, len(own), _PIECES_PER_CALL):
+                encode = self._plain_words.encode if plain else self._separated
+                encoded.append(to_binary(*encode(own[start : start + _PIECES_PER_CALL])))
+        places = np.where(is_plain, np.cumsum(is_plain) + (~is_plain).sum(), np.cumsum(~is_plain)) - 1
+        return pa.chunked_array(encoded, pa.large_binary()).combine_chunks().take(places).cast(pa.binary())
 
     def _look_up(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The ids of distinct pieces in some order, and each piece's place in it."""
         if self._memo.nbytes > self._memo_bytes:
             # Frequent pieces turn up early, so the older half is the one to keep.
             self._memo = self._memo.take(np.arange(len(self._memo) // 2))
-        matches = pc.index_in(self._memo["piece"], distinct.cast(pa.binary()))
+        matches = pc.index_in(self._memo["piece"], distinct)
         known = matches.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(distinct)), known)
         remembered, learnt = self._memo["ids"].filter(matches.is_valid()), self._learn(distinct.take(unknown))
         if len(learnt):
-            self._memo = pa.concat_tables([self._memo, learnt])
+            self._memo = pa.concat_tables([self._memo, pa.table([distinct.take(unknown), learnt], schema=_MEMO)])
         places = np.empty(len(distinct), np.int32)
         places[np.concatenate((known, unknown))] = np.arange(len(distinct))
-        return pa.chunked_array(remembered.chunks + learnt["ids"].chunks, pa.binary()).combine_chunks(), places
-
-    def _by_pieces(self, texts: pa.Array) -> pa.Array:
-        data, text_bounds = bytes_of(texts)
-        is_bound = np.append(_safe_cuts(data), True)
-        is_bound[text_bounds] = True
-        piece_bounds = np.flatnonzero(is_bound)
-        pieces = to_binary(data, piece_bounds).dictionary_encode()
-        found, places = self._look_up(pieces.dictionary)
-        ids, id_bounds = bytes_of(found.cast(pa.large_binary()).take(places[pieces.indices.to_numpy()]))
-        return to_binary(ids, id_bounds[np.searchsorted(piece_bounds, text_bounds)])
+        return pa.concat_arrays([*remembered.chunks, learnt]), places
+
+    def _by_pieces(self, parts: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of each part of some texts. The parts share one look-up, but are otherwise handled in turn."""
+        distinct, numbered = _number_pieces(parts)
+        release_memory()
+        found, places = self._look_up(distinct)
+        for numbers, text_bounds in numbered:
+            ids, piece_bounds = bytes_of(found.take(places[numbers]))
+            yield to_binary(ids, piece_bounds[text_bounds])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts, none of them null, each followed by ``end_id``, and their bounds by text."""
-        encoded = self._by_pieces(texts) if self.cuts_texts else self._whole(texts)
-        data, bounds = bytes_of(encoded)
-        return np.insert(data.view("<u4"), bounds[1:] // 4, end_id), bounds // 4 + np.arange(len(bounds))
+        """The ids of one or more texts, none of them null, each followed by ``end_id``, and their bounds by text."""
+        parts = [part["text"] for part in slices([pa.record_batch({"text": texts})], "text")]
+        ids, lengths = [], []
+        for data, bounds in map(bytes_of, self._by_pieces(parts) if self.cuts_texts else map(self._whole, parts)):
+            ids.append(np.insert(data.view("<u4"), bounds[1:] // 4, end_id))
+            lengths.append(np.diff(bounds) // 4 + 1)
+        release_memory()
+        return np.concatenate(ids), bounds_of(np.concatenate(lengths))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
