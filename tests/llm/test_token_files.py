@@ -30,7 +30,7 @@ def encoded(encoder, texts):
 def test_remembered_pieces_give_the_ids_of_whole_texts_even_when_the_memory_overflows(name):
     encoder = Encoder(Path(tokenizer_path(name)).read_text(), memo_bytes=50_000)
     assert encoder.cuts_texts
-    for texts in (TEXTS[:1], TEXTS[:1500], TEXTS[1000:], TEXTS):
+    for texts in (TEXTS[:1], TEXTS[:1500], TEXTS[1000:], TEXTS, jumbles([*"aeİıſßÉŉ \n"], 300)):
         assert encoded(encoder, texts) == [plain_ids(name, text) for text in texts]
 
 

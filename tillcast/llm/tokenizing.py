@@ -77,7 +77,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._memo, self._memo_bytes = _load(definition), _MEMO.empty_table(), memo_bytes
         probes = _PROBES + [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
-        expected, self._plain_words = self._whole(pa.array(probes)), PlainWords.like(self._tokenizer)
+        expected, self._encode_plain = self._whole(pa.array(probes)), self._way_for_plain_words()
         self._tokenizer.add_special_tokens([_SEPARATOR])
         self.cuts_texts = next(self._by_pieces([pa.array(probes)])) == expected
         if not self.cuts_texts:
@@ -95,13 +95,28 @@ class Encoder:
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
         return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
+    def _way_for_plain_words(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        """Plain words need no separator if there is a stand-in for the tokenizer, or if it marks the ends of words."""
+        if stand_in := PlainWords.like(self._tokenizer):
+            return stand_in.encode
+        if not (suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None)):
+            return self._separated
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        ends_word = np.array([(token or "").endswith(suffix) for token in tokens])
+
+        def by_word_ends(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            ids = self._ids(" ".join(pc.ascii_ltrim_whitespace(words).to_numpy(zero_copy_only=False)))
+            ends = np.flatnonzero(ends_word[ids]) + 1
+            return (ids, np.append(0, ends)) if len(ends) == len(words) else self._separated(words)
+
+        return by_word_ends
+
     def _learn(self, pieces: pa.Array) -> pa.Array:
         """The ids of pieces that are not remembered."""
         texts, encoded = pieces.cast(pa.string()), []
-        is_plain = self._plain_words.accepts(texts) if self._plain_words else np.zeros(len(texts), bool)
-        for plain, own in ((False, texts.filter(~is_plain)), (True, texts.filter(is_plain))):
+        is_plain = PlainWords.accepts(texts)
+        for encode, own in ((self._separated, texts.filter(~is_plain)), (self._encode_plain, texts.filter(is_plain))):
             for start in range(0, len(own), _PIECES_PER_CALL):
-                encode = self._plain_words.encode if plain else self._separated
                 encoded.append(to_binary(*encode(own[start : start + _PIECES_PER_CALL])))
         places = np.where(is_plain, np.cumsum(is_plain) + (~is_plain).sum(), np.cumsum(~is_plain)) - 1
         return pa.chunked_array(encoded, pa.large_binary()).combine_chunks().take(places).cast(pa.binary())
