@@ -9,7 +9,8 @@ from tests.llm.support import documents, made_up_words, odd_rows, prose, sample_
 from tests.support import frame, rows_of, sample_tables
 from tillcast.llm.queries import toxicity_scores
 from tillcast.llm.segments import ExtremeValues, maximal_segments
-from tillcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tillcast.llm.toxic_lexicon import MARKER_PRIOR, Priors
+from tillcast.llm.toxicity import drop_toxic, fit_curve, fit_toxicity, score_toxicity
 
 INSULTS = ["grobnik", "snarfle", "vexwit", "plonkard", "plonkish", "plonkery"]
 COPIED = made_up_words(77, 150)
@@ -69,6 +70,20 @@ def test_p_values_hold_their_level_for_short_and_long_texts():
         assert np.mean(chance.p_values(best, n_tokens) <= 0.05) == pytest.approx(0.05, abs=0.02)
 
 
+@pytest.mark.parametrize("strength, marker_share", [(10.0, 0.01), (300.0, 0.001)])
+def test_the_priors_are_recovered_from_counts_that_were_drawn_from_them(strength, marker_share):
+    draw, size = np.random.default_rng(0), 200_000
+    neutral, marker = draw.beta(0.1 * strength, 0.9 * strength, size), draw.beta(*MARKER_PRIOR, size)
+    toxic = draw.binomial(30, np.where(draw.random(size) < marker_share, marker, neutral))
+    toxic, n_tokens = np.unique(toxic, return_counts=True)
+    assert Priors.fit(0.1, toxic, 30 - toxic, n_tokens) == Priors(0.1, strength, marker_share)
+
+
+def test_a_few_misleading_examples_cannot_make_passages_lower_a_score():
+    intercept, slope = fit_curve(np.array([3.0, 2.0, 0, 0, 0, 0]), np.array([0, 0, 0, 0, 1, 1]))
+    assert intercept < 0 and slope == 0
+
+
 def test_every_passage_is_found_at_its_code_points_however_long_the_text(spark, model):
     passage, filler = "Grobnik, you VEXWIT snarfle plonkard", f" 😀É {prose(1, 50_000, 400)} "
     text = filler + passage + filler + passage

@@ -2,14 +2,16 @@
 
 How a token's documents divide between the two classes has one of two Dirichlet priors. Nearly all tokens are neutral:
 their prior is strong and centred on the division of the corpus. A few are markers, with a weak prior that leans to
-toxic. A token scores its posterior log-odds as a marker, times the probability that it is one. Word beginnings are
-counted as tokens too, so that an unseen form of a known insult scores.
+toxic. How strong the first prior is, and how few the markers are, is learnt from the counts. A token scores its
+posterior log-odds as a marker, times the probability that it is one. Word beginnings are counted as tokens too, so
+that an unseen form of a known insult scores.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,9 @@ from tillcast.llm.words import AT_PUNCTUATION, Words
 from tillcast.scratch import materialize
 
 STEM_BYTES = (4, 6)
-NEUTRAL_STRENGTH = 30.0
 MARKER_PRIOR = (3.0, 0.5)
-MARKER_SHARE = 0.001
+NEUTRAL_STRENGTHS = (3.0, 10.0, 30.0, 100.0, 300.0, 1000.0)
+MARKER_SHARES = (0.0001, 0.0003, 0.001, 0.003, 0.01)
 
 _LEAST_SCORE = 0.5
 _LEAST_DRIFT = 0.01
@@ -47,18 +49,36 @@ def _log_rising(start: float, n_factors: np.ndarray) -> np.ndarray:
     return np.vectorize(math.lgamma, otypes=[float])(start + n_factors) - math.lgamma(start)
 
 
-def log_odds(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The scores of tokens found in so many toxic and clean documents; 0 where the evidence is slight."""
+@dataclass(frozen=True)
+class Priors:
+    """The centre and the strength of the neutral tokens' prior, and the share of tokens that are markers instead."""
+
+    toxic_share: float
+    neutral_strength: float
+    marker_share: float
+
+    @classmethod
+    def fit(cls, toxic_share: float, toxic: np.ndarray, clean: np.ndarray, n_tokens: np.ndarray) -> "Priors":
+        """The priors that best explain that ``n_tokens`` are each in so many toxic and clean documents."""
+        candidates = (cls(toxic_share, *choice) for choice in product(NEUTRAL_STRENGTHS, MARKER_SHARES))
+        return max(candidates, key=lambda priors: n_tokens @ np.logaddexp(*priors._log_likelihoods(toxic, clean)))
+
+    def _log_likelihoods(self, toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How likely it is that tokens are neutral and have these counts, and that they are markers and have them."""
 
-    def log_likelihood(for_toxic: float, for_clean: float) -> np.ndarray:
-        both = _log_rising(for_toxic + for_clean, toxic + clean)
-        return _log_rising(for_toxic, toxic) + _log_rising(for_clean, clean) - both
+        def under(share: float, for_toxic: float, for_clean: float) -> np.ndarray:
+            both = _log_rising(for_toxic + for_clean, toxic + clean)
+            return math.log(share) + _log_rising(for_toxic, toxic) + _log_rising(for_clean, clean) - both
 
-    as_neutral = log_likelihood(NEUTRAL_STRENGTH * toxic_share, NEUTRAL_STRENGTH * (1 - toxic_share))
-    as_marker = log_likelihood(*MARKER_PRIOR) + math.log(MARKER_SHARE / (1 - MARKER_SHARE))
-    odds = (toxic + MARKER_PRIOR[0]) / (clean + MARKER_PRIOR[1]) * (1 - toxic_share) / toxic_share
-    scores = np.exp(as_marker - np.logaddexp(as_marker, as_neutral)) * np.log(odds)
-    return np.where(scores >= _LEAST_SCORE, scores, 0)
+        neutral = self.neutral_strength * self.toxic_share, self.neutral_strength * (1 - self.toxic_share)
+        return under(1 - self.marker_share, *neutral), under(self.marker_share, *MARKER_PRIOR)
+
+    def log_odds(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        """The scores of tokens found in so many toxic and clean documents; 0 where the evidence is slight."""
+        as_neutral, as_marker = self._log_likelihoods(toxic, clean)
+        odds = (toxic + MARKER_PRIOR[0]) / (clean + MARKER_PRIOR[1]) * (1 - self.toxic_share) / self.toxic_share
+        scores = np.exp(as_marker - np.logaddexp(as_marker, as_neutral)) * np.log(odds)
+        return np.where(scores >= _LEAST_SCORE, scores, 0)
 
 
 @dataclass(frozen=True)
@@ -103,20 +123,26 @@ def _count_tokens(batches: Batches) -> Iterator[Columns]:
 
 
 def fit_lexicon(examples: DataFrame, max_tokens: int) -> Lexicon:
-    """Learn from ``text`` and ``toxic`` (0 or 1). Only the ``max_tokens`` most toxic leave the executors."""
+    """Learn from ``text`` and ``toxic`` (0 or 1).
+
+    Only the ``max_tokens`` most toxic tokens leave the executors, and as many of the commonest pairs of counts.
+    """
     schema = "token long, is_word boolean, toxic long, clean long"
     partial = map_batches(examples.select("text", "toxic"), _count_tokens, schema)
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "clean")]
     counts = materialize(partial.groupBy("token", "is_word").agg(*sums), "token-counts")
     all_toxic, all_clean = counts.where("is_word").agg(*sums).first()
     share = (all_toxic + 1) / (all_toxic + all_clean + 2)
+    tally = counts.where("is_word").groupBy("toxic", "clean").count()
+    commonest = tally.orderBy(F.desc("count"), "toxic", "clean").limit(max_tokens)
+    priors = Priors.fit(share, *(column.to_numpy() for column in commonest.toArrow().columns))
 
     n_documents = F.col("toxic") + F.col("clean")
     lean = (F.col("toxic") - n_documents * share) / F.sqrt(n_documents)
     leaning = counts.where((lean > 0) & (F.col("toxic") > 1)).orderBy(lean.desc(), "token").limit(max_tokens)
     tokens, is_word, toxic, clean = (column.to_numpy() for column in leaning.toArrow().sort_by("token").columns)
     variants = (toxic, np.maximum(clean - 1, 0)), (toxic - 1, clean), (toxic, clean)
-    scores = np.array([log_odds(*variant, share) for variant in variants])
+    scores = np.array([priors.log_odds(*variant) for variant in variants])
     # Markers take this share of toxic text, and by so much every other word is likelier in clean text.
     marker_mass = toxic[is_word & (scores[-1] > 0)].sum() / (all_toxic + 1)
     known = scores.any(axis=0)

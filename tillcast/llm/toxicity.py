@@ -64,13 +64,18 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The intercept and slope of a ridge logistic regression, by Newton's method."""
+def fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The intercept and slope of a ridge logistic regression, by Newton's method.
+
+    The slope is never negative: a handful of examples may suggest that toxic passages clear a text, but they do not.
+    """
     inputs, weights = np.stack((np.ones_like(evidence), evidence), axis=1), np.zeros(2)
     for _ in range(30):
         fitted = _logistic(inputs @ weights)
         curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + _RIDGE * np.eye(2)
         weights += np.linalg.solve(curvature, inputs.T @ (labels - fitted) - _RIDGE * weights)
+    if weights[1] < 0:
+        return fit_curve(np.zeros_like(evidence), labels)
     return float(weights[0]), float(weights[1])
 
 
@@ -155,7 +160,7 @@ def fit_toxicity(
     toxic, n_words = searched["toxic"].to_numpy(), searched["n_words"].to_numpy()
     texts, scores = (part(searched["scores"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
     chance = ExtremeValues.fit(scores[toxic[texts] == 0], int(n_words[toxic == 0].sum()))
-    return ToxicityModel(lexicon, chance, alpha, *_fit_curve(_evidence(chance, alpha, texts, scores, n_words), toxic))
+    return ToxicityModel(lexicon, chance, alpha, *fit_curve(_evidence(chance, alpha, texts, scores, n_words), toxic))
 
 
 def _verdict(model: ToxicityModel) -> Column:
