@@ -6,7 +6,7 @@ import pytest
 from tests.llm.support import least_reachable, sample_rows, with_clashes
 from tests.support import assert_rows, frame, sample_tables, settings
 from tillcast.llm.queries import close_embeddings
-from tillcast.llm.vector_duplicates import find_close_vectors, fit_pivots, place
+from tillcast.llm.vector_duplicates import choose_pivots, close_panels, find_close_vectors, fit_pivots, place
 
 
 def embeddings(spark, rows):
@@ -32,13 +32,34 @@ def test_every_close_pair_meets_in_exactly_one_cell_and_far_cells_are_ruled_out(
     assert is_in.sum(axis=1).mean() < 10
 
 
+def test_pivots_are_many_where_they_rule_cells_out_and_few_where_they_only_cause_copies():
+    draw = np.random.default_rng(2)
+    scattered = draw.normal(size=(4096, 64))
+    clustered = draw.normal(size=(200, 64))[draw.integers(200, size=4096)] + 0.05 * scattered
+    assert len(choose_pivots(unit(clustered), 1_000_000, 256, radius=0.2)) == 256
+    assert len(choose_pivots(unit(scattered), 50_000, 13, radius=0.45)) == 4
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_panels_hold_each_close_pair_once_even_a_hair_from_the_threshold(split):
+    draw = np.random.default_rng(3)
+    starts, aside = unit(draw.normal(size=(2300, 64))), draw.normal(size=(2300, 64))
+    aside = unit(aside - (aside * starts).sum(axis=1, keepdims=True) * starts)
+    cosines = 0.9 + np.where(np.arange(2300) % 2, 1e-12, -1e-12)[:, None]
+    vectors, rows = np.vstack([starts, cosines * starts + np.sqrt(1 - cosines**2) * aside]), np.arange(4600)
+    panels = close_panels(vectors, *(np.split(rows, 2) if split else (rows, None)), 0.9)
+    found = [(these[one], those[other]) for these, those, is_close in panels for one, other in np.argwhere(is_close)]
+    assert sorted(found) == [(row, row + 2300) for row in range(1, 2300, 2)]
+
+
 @pytest.mark.parametrize("cell_rows, threshold", [(4096, "10m"), (40, "-1")])
 def test_links_and_components_equal_brute_force(spark, cell_rows, threshold):
     draw = np.random.default_rng(1)
     scattered, crowd = draw.normal(size=(400, 10)), 1 + 0.3 * draw.normal(size=(300, 10))
     vectors = draw.permutation(np.vstack([scattered, crowd, np.tile(crowd[0], (200, 1)), 3 * scattered[:20]]))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        found = find_close_vectors(embeddings(spark, enumerate(vectors.tolist())), cell_rows=cell_rows)
+        table = embeddings(spark, enumerate(vectors.tolist()))
+        found = find_close_vectors(table, cell_rows=cell_rows, block_values=64 * cell_rows)
         assert_rows(found, brute_force(vectors, 0.9))
 
 

@@ -11,15 +11,21 @@ from tillcast.operators.components import connected_components
 from tillcast.scratch import materialize
 
 
+def merge_links(roots: np.ndarray, links: np.ndarray) -> None:
+    """Update ``roots``, the least position that each position reaches, for two rows of newly linked positions."""
+    ends = roots[links]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots[:] = further
+        ends = roots[ends]
+
+
 def least_reachable(links: np.ndarray) -> Columns:
     """For two rows of linked ids, each ``node`` that reaches a lesser one, with the least as its ``component``."""
     nodes, ends = np.unique(links, return_inverse=True)
     parents = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(parents, grandparents := parents[parents]):
-            parents = grandparents
-        ends = parents[ends]
+    merge_links(parents, ends)
     has_parent = parents != np.arange(len(nodes))
     return {"node": nodes[has_parent], "component": nodes[parents[has_parent]]}
 

@@ -2,7 +2,8 @@
 
 On the unit sphere a cosine threshold is a radius. Every vector is at home in the cell of its nearest pivot, and is
 a guest of each other cell that the triangle inequality cannot rule out. The cells then join independently, a large
-one in several tiles. Pivots decide only how much work there is, never the result.
+one in several tiles. Pivots decide only how much work there is, never the result, so their number is chosen by
+weighing the comparisons that they spare against the guests that they cause.
 """
 
 import math
@@ -17,14 +18,20 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.batches import Batches, Columns, bounds_of, columns_of, map_batches
 from tillcast.llm.corpus import bounded_sample
-from tillcast.llm.link_graph import components_of
-from tillcast.llm.tiles import map_tiles, unite
+from tillcast.llm.link_graph import components_of, merge_links
+from tillcast.llm.tiles import map_tiles
 from tillcast.operators.salting import salted_join
 from tillcast.scratch import materialize
 
 _STRIP_ROWS = 256
+_PANEL_ROWS = 2048
 _PIVOT_ROUNDS = 5
 _SAMPLE_ROWS_PER_PIVOT = range(4, 64)
+_FEWEST_PIVOTS = 4
+# Shuffling a vector to one more cell takes about as long as this many comparisons.
+_COMPARISONS_PER_COPY = 2000
+# A shorter vector takes the room of this many values in a block all the same, for its id and its counts.
+_LEAST_WEIGHT = 64
 # Far more than the rounding error of a distance, so that rounding never withholds a copy.
 _SLACK = 1e-6
 
@@ -80,11 +87,29 @@ def place(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.nd
     return home[:, 0], (cell == home) | (within_reach & takes_guests)
 
 
+def choose_pivots(sample: np.ndarray, n_vectors: int, most_pivots: int, radius: float) -> np.ndarray:
+    """Of ``most_pivots``, half as many and so on, the pivots that make joining ``n_vectors`` like these cheapest."""
+
+    def cost(pivots: np.ndarray) -> float:
+        n_cells = place(sample[-_STRIP_ROWS:], pivots, radius)[1].sum(axis=1).mean()
+        # A vector meets every home vector of the cells that it visits, and half of those in its own.
+        return (n_cells - 0.5) * n_vectors / len(pivots) + n_cells * _COMPARISONS_PER_COPY
+
+    counts = [most_pivots]
+    while counts[-1] > _FEWEST_PIVOTS:
+        counts.append(max(counts[-1] // 2, _FEWEST_PIVOTS))
+    return min((fit_pivots(sample, count) for count in counts), key=cost)
+
+
 def _cell_members(distinct: DataFrame, radius: float, cell_rows: int, sample_rows: int) -> DataFrame:
-    n_pivots = min(math.ceil(distinct.count() / cell_rows), max(1, sample_rows // _SAMPLE_ROWS_PER_PIVOT.start))
+    n_vectors = distinct.count()
+    n_pivots = min(math.ceil(n_vectors / cell_rows), max(1, sample_rows // _SAMPLE_ROWS_PER_PIVOT.start))
     sample = bounded_sample(distinct, min(sample_rows, _SAMPLE_ROWS_PER_PIVOT.stop * n_pivots), "id")
     shuffled = sample.select(F.xxhash64("id").alias("draw"), "vector").toArrow().sort_by("draw")
-    fitted = {dimension: fit_pivots(_unit_vectors(rows), n_pivots) for dimension, rows in _by_dimension(shuffled)}
+    fitted = {
+        dimension: choose_pivots(_unit_vectors(rows), n_vectors * len(rows) // len(shuffled), n_pivots, radius)
+        for dimension, rows in _by_dimension(shuffled)
+    }
     pivots = distinct.sparkSession.sparkContext.broadcast(fitted)
 
     def assign(batches: Batches) -> Iterator[Columns]:
@@ -98,36 +123,56 @@ def _cell_members(distinct: DataFrame, radius: float, cell_rows: int, sample_row
     schema = f"id long, copies long, vector {dict(distinct.dtypes)['vector']}, home long, cells array<long>"
     placed = materialize(map_batches(distinct.select("id", "copies", "vector"), assign, schema), "vector-cells")
     members = placed.withColumn("group", F.explode("cells"))
-    return members.withColumns({"is_home": F.col("group") == F.col("home"), "weight": F.lit(1)}).drop("home", "cells")
+    weight = F.greatest(F.size("vector"), F.lit(_LEAST_WEIGHT))
+    return members.withColumns({"is_home": F.col("group") == F.col("home"), "weight": weight}).drop("home", "cells")
+
+
+def close_panels(
+    vectors: np.ndarray, first: np.ndarray, second: np.ndarray | None, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of two blocks of unit vectors, or of one, with a matrix of which are close. Each close pair comes once.
+
+    Single precision, with room for its worst rounding error, rules out most rows. Double precision decides the rest.
+    """
+    others = first if second is None else second
+    rough, rough_others = (vectors[block].astype(np.float32) for block in (first, others))
+    least_rough = min_cosine - (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    for top in range(0, len(first), _STRIP_ROWS):
+        for left in range(top if second is None else 0, len(others), _PANEL_ROWS):
+            strip, panel = slice(top, top + _STRIP_ROWS), slice(left, left + _PANEL_ROWS)
+            may_link = (rough[strip] @ rough_others[panel].T).max(axis=1) >= least_rough
+            if may_link.any():
+                rows, columns = first[strip][may_link], others[panel]
+                is_close = vectors[rows] @ vectors[columns].T >= min_cosine
+                yield rows, columns, is_close & (rows[:, None] < columns) if second is None else is_close
 
 
 def _join_tile(tile: pa.RecordBatch, first: np.ndarray, second: np.ndarray | None, min_cosine: float) -> Columns:
     """Each linked vector of a tile, with how many links it has there and the least id that it reaches."""
-    vectors, ids, copies = _unit_vectors(tile), tile["id"].to_numpy(), tile["copies"].to_numpy()
-    n_links, roots = np.zeros(len(ids), np.int64), ids.copy()
-    for start in range(0, len(first), _STRIP_ROWS):
-        strip, others = first[start : start + _STRIP_ROWS], first[start:] if second is None else second
-        is_close = vectors[strip] @ vectors[others].T >= min_cosine
-        if second is None:
-            is_close[:, : len(strip)] &= strip[:, None] < strip
-        for at in np.flatnonzero(is_close.any(axis=1)):
-            row, close = strip[at], others[is_close[at]]
-            n_links[row] += copies[close].sum()
-            n_links[close] += copies[row]
-            if len(apart := close[roots[close] != roots[row]]):
-                unite(roots, row, apart)
-    return {"id": ids[n_links > 0], "root": roots[n_links > 0], "n_links": n_links[n_links > 0]}
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for rows, columns, is_close in close_panels(_unit_vectors(tile), first, second, min_cosine):
+        n_links[rows] += is_close @ copies[columns]
+        n_links[columns] += np.einsum("r,rc->c", copies[rows], is_close)
+        these, those = np.nonzero(is_close & (roots[rows, None] != roots[columns]))
+        merge_links(roots, np.stack((rows[these], columns[those])))
+    return {"id": ids[n_links > 0], "root": ids[roots[n_links > 0]], "n_links": n_links[n_links > 0]}
 
 
 def find_close_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.9, cell_rows: int = 4096, sample_rows: int = 16_384
+    embeddings: DataFrame,
+    min_cosine: float = 0.9,
+    cell_rows: int = 4096,
+    sample_rows: int = 16_384,
+    block_values: int = 1 << 21,
 ) -> DataFrame:
     """Each ``vec_id`` with ``n_links``, its ``component_id`` and whether it is ``kept``.
 
     Two vectors are linked exactly if the cosine of their ``embedding``, in double precision, is ``min_cosine`` or
     more. A component is named after its least id, which is the one kept. Equal vectors are joined once and counted
-    as often as they occur. Cells and blocks hold about ``cell_rows`` vectors, and the pivots are fitted on at most
-    ``sample_rows``. Vectors without any clusters leave little to rule out, and then the work is nearly quadratic.
+    as often as they occur. Cells hold about ``cell_rows`` vectors or more, and the pivots are fitted on at most
+    ``sample_rows``. A task holds two blocks of about ``block_values`` numbers at a time, whatever the dimension.
+    Vectors without any clusters leave little to rule out, and then the comparisons are nearly quadratic.
 
     A vector that is null, empty, zero or has a null or non-finite component is linked with nothing, and neither are
     vectors of different lengths. Rows that repeat an id give one row, for their greatest usable vector. Rows without
@@ -146,7 +191,8 @@ def find_close_vectors(
 
     members = _cell_members(distinct, math.sqrt(2 - 2 * min_cosine), cell_rows, sample_rows)
     join_tile = partial(_join_tile, min_cosine=min_cosine)
-    joined = materialize(map_tiles(members, cell_rows, join_tile, "id long, root long, n_links long"), "vector-links")
+    joined = map_tiles(members, block_values, join_tile, "id long, root long, n_links long")
+    joined = materialize(joined, "vector-links")
 
     degrees = joined.groupBy("id").agg(F.sum("n_links").alias("degree"))
     components = components_of(joined).withColumnRenamed("node", "id")
