@@ -49,6 +49,12 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path, sta
     assert masked == as_bytes(plain_ids(PACKING_TOKENIZER, "Write to <EMAIL> today"))
 
 
+def test_toxic_documents_go_even_if_none_of_a_stages_input_is_labelled(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, (CLEAN | TOXIC).items(), [(n, int(n in TOXIC)) for n in range(240)], [])
+    fresh = documents(spark, [(500, prose(500, 60, 300)), (501, f"vexwit {prose(501, 60, 300)} grobnik vexwit")])
+    assert rows_of(corpus_pipeline.remove_toxic(spark, fresh, folder), "doc_id") == [(500,)]
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     held_out = [(n, int(n in TOXIC)) for n in range(240) if zlib.crc32(str(n).encode()) % 3 == 1]
     folder = write_tables(spark, tmp_path, [], held_out, [])
