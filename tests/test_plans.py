@@ -1,10 +1,13 @@
 """The physical plans have the properties that the jobs rely on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import document, final_plan, frame, march, sample_tables, settings
 from tillcast import schemas
+from tillcast.analytics import dashboards
 from tillcast.analytics import queries as analytics
 from tillcast.analytics.weather_matching import latest_reading_before_sale, with_daily_weather
 from tillcast.audits.files import duplicate_files
@@ -95,6 +98,27 @@ def test_top_rows_are_picked_before_the_shuffle(spark, query):
     )
 
 
+@pytest.fixture
+def summing_width(spark, hot_store, tmp_path):
+    """The width of the shuffle that comes before a report's first sum, when a task is given so many stored bytes."""
+    sales, silver = hot_store
+    sales.write.parquet(folder := str(tmp_path / "sales"))
+
+    def width(report, split_bytes):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            plan = report(spark.read.parquet(folder), silver)._jdf.queryExecution().executedPlan().toString()
+        return int(re.findall(r"(\d+)\), REPARTITION_BY_NUM|$", plan.rpartition("partial_sum")[2])[0] or 0)
+
+    return width
+
+
+def test_top_products_are_summed_in_more_tasks_as_the_sales_outgrow_one(summing_width):
+    def report(sales, silver):
+        return dashboards.top_products(gold_rows(sales, silver))
+
+    assert summing_width(report, 2000) > 3 * summing_width(report, 8000) > 0
+
+
 def test_gold_parses_each_value_once_and_never_leaves_the_jvm(spark):
     plan = final_plan(plans.build_gold_local_days(spark, sample_tables("sf0.001")))
     assert (plan.count("parseJson"), plan.count("(?!0000)")) == (1, 1)

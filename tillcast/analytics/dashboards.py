@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from tillcast.analytics.store_days import daily_weather, sales_totals
 from tillcast.functions.times import SECONDS_PER_HOUR, iso_weekday, week_start
 from tillcast.operators.keyed import join_summary
+from tillcast.operators.sizing import grouping_partitions
 from tillcast.plans.sales import placed_sales, with_products
 from tillcast.plans.silver import STORE_DAY, observations
 from tillcast.schemas import MONEY_TOTAL
 from tillcast.scratch import materialize
 
+_PRODUCT_LOTS = 8
+
 
 def _summed_totals() -> list[Column]:
     return [
@@ -80,11 +83,17 @@ def revenue_cube(raw_sales: DataFrame, silver: DataFrame, stores: DataFrame, pro
 
 
 def top_products(gold: DataFrame, places: int = 3) -> DataFrame:
-    """Each store's best-earning products under each condition. Ties go to the name that sorts first."""
+    """Each store's best-earning products under each condition. Ties go to the name that sorts first.
+
+    There are nearly as many sums as sales, so they are made after a shuffle whose width follows the input. A store's
+    products go there in several lots, which spreads a hot store, and only the best of each lot go on to be ranked.
+    """
     keys = ["store_id", "weather_condition"]
     totals = (
         gold.dropna(subset=["weather_condition", "product_name", "sales_amount"])
-        .groupBy(*keys, "product_name")
+        .withColumn("_lot", F.pmod(F.xxhash64("product_name"), F.lit(_PRODUCT_LOTS)))
+        .repartition(grouping_partitions(gold), *keys, "_lot")
+        .groupBy(*keys, "_lot", "product_name")
         .agg(F.sum("sales_amount").alias("revenue"), F.count("*").alias("n_rows"))
     )
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("revenue"), "product_name"))

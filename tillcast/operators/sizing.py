@@ -4,6 +4,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Stored rows are compressed, and take some twenty times their size in a hash table or a sort.
+_GROUPED_BYTES = 8 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the tables that ``rows`` are read from, as far as Spark knows it."""
@@ -23,3 +26,10 @@ def shuffle_partitions(rows: DataFrame, at_least: int | None = None) -> int:
     spark = rows.sparkSession
     usual = at_least or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(usual, math.ceil(input_bytes(rows) / split_bytes(spark)))
+
+
+def grouping_partitions(rows: DataFrame) -> int:
+    """Enough partitions for each to hold its share of ``rows`` in memory, and at least one for each core."""
+    spark = rows.sparkSession
+    n_shares = math.ceil(input_bytes(rows) / min(_GROUPED_BYTES, split_bytes(spark)))
+    return max(spark.sparkContext.defaultParallelism, n_shares)
