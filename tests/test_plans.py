@@ -119,6 +119,14 @@ def test_top_products_are_summed_in_more_tasks_as_the_sales_outgrow_one(summing_
     assert summing_width(report, 2000) > 3 * summing_width(report, 8000) > 0
 
 
+def test_the_cube_is_summed_in_more_tasks_as_the_sales_outgrow_one(spark, summing_width):
+    def report(sales, silver):
+        masters = (frame(spark, [], schema) for schema in (schemas.DIM_STORE, schemas.DIM_PRODUCT))
+        return dashboards.revenue_cube(sales, silver, *masters)
+
+    assert summing_width(report, 2000) > 3 * summing_width(report, 8000) > 0
+
+
 def test_gold_parses_each_value_once_and_never_leaves_the_jvm(spark):
     plan = final_plan(plans.build_gold_local_days(spark, sample_tables("sf0.001")))
     assert (plan.count("parseJson"), plan.count("(?!0000)")) == (1, 1)

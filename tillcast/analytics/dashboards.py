@@ -62,16 +62,26 @@ def revenue_cube(raw_sales: DataFrame, silver: DataFrame, stores: DataFrame, pro
     """Totals by region, category and condition with every subtotal; ``rolled_up`` marks the columns summed over.
 
     The cube multiplies its input by eight, so sales are first reduced to one row per store, category and condition.
+    Those rows grow with the stores, so every step on the way runs after a shuffle whose width follows the input.
     """
-    daily = with_products(placed_sales(raw_sales), products).groupBy(*STORE_DAY, "category").agg(*sales_totals())
+    sales, n_partitions = with_products(placed_sales(raw_sales), products), grouping_partitions(raw_sales)
+    # Rows that were read apart are summed apart, which spreads a hot store-day.
+    daily = (
+        sales.select(*STORE_DAY, "category", "units_sold", "sales_amount", F.spark_partition_id().alias("_source"))
+        .repartition(n_partitions, *STORE_DAY, "_source")
+        .groupBy(*STORE_DAY, "_source", "category")
+        .agg(*sales_totals())
+    )
     per_store = (
-        daily.join(daily_weather(silver), STORE_DAY, "left")
+        daily.repartition(n_partitions, *STORE_DAY)
+        .join(daily_weather(silver).repartition(n_partitions, *STORE_DAY), STORE_DAY, "left")
+        .repartition(n_partitions, "store_id")
         .groupBy("store_id", "category", "weather_condition")
         .agg(*_summed_totals())
     )
     dimensions = ["region", "category", "weather_condition"]
     cube = (
-        per_store.join(stores.select("store_id", "region"), "store_id", "left")
+        per_store.join(stores.select("store_id", "region").repartition(n_partitions, "store_id"), "store_id", "left")
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
