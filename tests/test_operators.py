@@ -261,6 +261,15 @@ def test_days_are_numbered_where_their_rows_lie(spark):
         assert rows_of(numbered.read(day, "number"), "number") == [(n + 1,) for n in range(n_rows)]
 
 
+def test_a_partition_too_large_to_sort_is_dealt_out_and_its_days_numbered_without_gaps(spark, monkeypatch):
+    monkeypatch.setattr("tillcast.operators.numbering._ROWS_PER_SORT", 30)
+    day = F.date_add(F.lit(march(1)), (F.col("id") % 10 == 0).cast("int"))
+    numbered = NumberedDays.write(spark.range(0, 100, numPartitions=1).select("id", day.alias("date_key")))
+    assert (numbered.sizes(march(1)), numbered.sizes(march(2))) == ({0: 30, 1: 30, 2: 30}, {3: 10})
+    assert rows_of(numbered.read(march(1), "number"), "number") == [(n + 1,) for n in range(90)]
+    assert rows_of(numbered.placed, "id") == [(n,) for n in range(100)]
+
+
 @pytest.mark.parametrize("points", [[], [[1.0]] * 3, [[1.0], [1.0], [2.0]]])
 def test_kmeans_makes_no_more_clusters_than_there_are_distinct_points(spark, points):
     result = rows_of(kmeans(frame(spark, zip(points), "point array<double>"), "point", 4), "cluster", "distance")

@@ -4,7 +4,8 @@ Rows are written once with the partition that they fell in. The total of the par
 then its offset. Only those totals, one number per task, leave the executors.
 """
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,6 +19,7 @@ from tillcast.scratch import materialize, scratch_dir
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
 _WHOLE_NUMBER = "decimal(38,0)"
+_ROWS_PER_SORT = 500_000
 
 
 def _of_partition(values: Sequence[int], data_type: str, first: int = 0) -> Column:
@@ -59,6 +61,28 @@ def running_total(rows: DataFrame, name: str, value: str, order_by: str) -> Data
     return placed.select(*rows.columns, total.alias(name))
 
 
+def _in_sortable_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are, or if a partition has too many to sort, each day dealt over as many as it needs.
+
+    A partition is read by its stored bytes, and those of well compressed files can be many millions of rows.
+    """
+    by_partition, by_day = Counter(), Counter()
+    counted = rows.select("date_key", F.spark_partition_id().alias("_partition")).groupBy("date_key", "_partition")
+    for day, partition, n_rows in counted.count().collect():
+        by_partition[partition] += n_rows
+        by_day[day] += n_rows
+    if max(by_partition.values(), default=0) <= _ROWS_PER_SORT:
+        return rows
+    shares, n_parts = [], 0
+    for day, n_rows in sorted(by_day.items()):
+        needed = math.ceil(n_rows / _ROWS_PER_SORT)
+        shares += [F.lit(day), F.lit([n_parts, needed])]
+        n_parts += needed
+    share = F.create_map(*shares)[F.col("date_key")]
+    part = (share[0] + F.monotonically_increasing_id() % share[1]).cast("int")
+    return rows.withColumn("_part", part).repartitionById(n_parts, "_part").drop("_part")
+
+
 @dataclass(frozen=True)
 class NumberedDays:
     """Rows stored by ``date_key``, so that each day can be read alone and numbered 1, 2, ... without any shuffle.
@@ -73,7 +97,7 @@ class NumberedDays:
     def write(cls, rows: DataFrame, folder: str | None = None) -> "NumberedDays":
         """Store ``rows`` in a new ``folder``, by default a scratch one."""
         folder = folder or scratch_dir(rows.sparkSession, "numbered-days")
-        placed = _with_places(rows.sortWithinPartitions("date_key"))
+        placed = _with_places(_in_sortable_parts(rows).sortWithinPartitions("date_key"))
         placed.write.mode("append").partitionBy("date_key").parquet(folder)
         return cls.of(rows.sparkSession.read.schema(placed.schema).parquet(folder))
 
