@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.support import documents, jumbles, made_up_words, odd_rows, prose, with_clashes
 from tests.support import assert_rows, frame, rows_of
-from tillcast.llm.decontamination import drop_contaminated, find_contamination
+from tillcast.llm.decontamination import drop_contaminated, find_contamination, item_windows
 
 
 def benchmark(spark, items):
@@ -43,6 +43,20 @@ def test_hits_equal_brute_force(spark, size, block_windows):
     assert_rows(found, brute_force(rows, items, size))
 
 
+def test_only_ascii_signs_separate_words_and_only_ascii_letters_lose_their_case(spark):
+    # Made up for the test: every character up to U+017F, and some beyond, between two letters.
+    characters = [*map(chr, range(0x180)), "\u2003", "\u212a", "\ufffd", "😀"]
+    rows = [*enumerate(f"A{character}b" for character in characters), *odd_rows("a b")]
+    items = [(1, "a b"), (2, "akb"), (3, "aéb"), (4, None), (5, "")]
+    assert_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), brute_force(rows, items, 10))
+
+
+def test_words_are_matched_without_character_ranges(spark):
+    plan = item_windows(spark.range(1).selectExpr("id AS item_id", "string(id) AS text"), 10)._jdf.queryExecution()
+    classes = re.findall(r"\[\^(.*?)]\+", plan.optimizedPlan().toString())
+    assert classes and not any("-" in listed for listed in classes)
+
+
 def test_a_lower_containment_finds_passages_with_a_changed_word(spark):
     words = made_up_words(5, 10)
 

benchmark_overlap: list the word separators instead of using ranges

Symptom: The three passes that split the corpus into words took nearly all of the query's CPU.
Evidence: On 0.51 GB, the pass that only counts words took 97 s of JVM CPU, against 118 and 116 s for the two that also search. Java tests each character against a pattern's ranges one call at a time.
Fix: The word pattern names the same separators one by one, which Java looks up in a table. Words and hits are unchanged.
Effect: at 0.6 GB of input CPU 974 -> 396 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 8239 -> 1906 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 18.17 GB, longest task 65 -> 21 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 414 -> 235 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,8 +19,10 @@ from tillcast.operators.salting import salted_join
 from tillcast.scratch import materialize
 
 SHINGLE_WORDS = 3
+# Listed one by one: Java looks single characters up in a table, but tests ranges in a chain of calls, far more slowly.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # Digits, letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 def _words() -> Column:
